@@ -62,6 +62,11 @@ def none_null(names: Iterable[str], within: str | None = None) -> str:
     return all_of(f"{column} IS NOT NULL" for column in quoted(names, within))
 
 
+def null_count(names: Iterable[str]) -> str:
+    """How many of the named columns are null in a row."""
+    return "(" + " + ".join(f"int({column} IS NULL)" for column in quoted(names)) + ")"
+
+
 def choose(subject: str, cases: Mapping[str, str]) -> str:
     """The expression listed under the text that ``subject`` equals; null if there is none."""
     branches = " ".join(f"WHEN {literal(text)} THEN {result}" for text, result in cases.items())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from rowferry.functions.sql import key_of, packed, quote, quoted
-from rowferry.model import Catalog, Relation
+from rowferry.model import Catalog, Relation, TableSpec
 from rowferry.operators.frames import extend, keys_in, look_up, skew_join, summarize, union_all
 from rowferry.operators.ordering import rank_rows
 from rowferry.sources.database import Database
@@ -118,6 +118,6 @@ def occurrences(documents: DataFrame, layout: Layout, catalog: Catalog) -> dict[
     return {name: union_all(frames) for name, frames in found.items()}
 
 
-def stored_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def stored_once(rows: DataFrame, table: TableSpec) -> DataFrame:
     """One row per key. A keyless table keeps every occurrence, since its repeats are rows of their own."""
-    return rows.dropDuplicates(list(keys)) if keys else rows
+    return rows.dropDuplicates(list(table.keys)) if table.keys else rows

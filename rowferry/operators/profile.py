@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from rowferry.functions.render import plain_text
-from rowferry.functions.sql import any_of, array_of, comma_list, literal, quote, quoted, struct_of
+from rowferry.functions.sql import any_of, array_of, comma_list, literal, quote, struct_of
 from rowferry.model import ColumnSpec, TableSpec
 from rowferry.operators.frames import extend, summarize, union_all, unpivot
 from rowferry.operators.lines import per_table
@@ -22,11 +22,6 @@ _ORDERED_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType)
 _LENGTHS = {T.StringType: "char_length", T.BinaryType: "octet_length", T.ArrayType: "array_size"}
 
 
-def null_cells(names: Iterable[str]) -> str:
-    """An aggregate: the number of nulls in all the named columns."""
-    return "(" + " + ".join(f"count_if({column} IS NULL)" for column in quoted(names)) + ")"
-
-
 def measure_columns(database: Database, measures: Callable[[ColumnSpec], Mapping[str, str] | None]) -> DataFrame:
     """One row per column with the aggregates that ``measures`` gives for it, from one scan of each table."""
 

@@ -33,18 +33,23 @@ def read_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> DataFrame:
     """Read text files as ``file_path``, ``line_no`` and ``line_text``, blank lines included.
 
-    Lines count from 1 in each file or, with ``across_files``, through all files in name order. Large
-    files are read in parallel splits. A line's number is its place in its split plus the lengths of
-    the earlier splits, so only one row per split is ever sorted.
+    Lines count from 1 in each file or, with ``across_files``, through all files in name order.
     """
-    lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS read_no",
-            "value AS line_text",
-        )
-    )
+    return number_lines(with_splits(spark.read.text(path, recursiveFileLookup=True)), spark, across_files)
+
+
+def with_splits(text: DataFrame) -> DataFrame:
+    """Lines as a text source gives them, batch or stream, with the file split that each was read from."""
+    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line_text")
+
+
+def number_lines(lines: DataFrame, spark: SparkSession, across_files: bool) -> DataFrame:
+    """Number lines that come straight from ``with_splits``.
+
+    Large files are read in parallel splits. A line's number is its place in its split plus the lengths
+    of the earlier splits, so only one row per split is ever sorted.
+    """
+    lines = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS read_no"), spark)
     earlier_splits = "ORDER BY file_path, split_start" if across_files else "PARTITION BY file_path ORDER BY split_start"
     lines_through_split = f"sum(split_lines) OVER ({earlier_splits})"
     splits = (

@@ -35,6 +35,11 @@ class StreamJob:
         return self.result()
 
 
+def checkpointed(stream: DataFrame, out: OutputFolder) -> DataStreamWriter:
+    """A writer that keeps its progress and state beside its results."""
+    return stream.writeStream.option("checkpointLocation", out.path("_checkpoint"))
+
+
 def each_batch(
     stream: DataFrame, out: OutputFolder, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> DataStreamWriter:
@@ -43,7 +48,7 @@ def each_batch(
     That runs the stream's stateful part exactly once per batch, and lets ``handle`` work in the caller's
     session, where adaptive execution can split hot keys; a stateful stream's own session cannot.
     """
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", out.path("_checkpoint"))
+    writer = checkpointed(stream, out).outputMode(output_mode)
     return writer.foreachBatch(lambda batch, batch_id: handle(materialize(batch, out.spark), batch_id))
 
 

@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from rowferry.functions.sql import key_of, literal, packed, struct_of
 from rowferry.model import Catalog, TableSpec
 from rowferry.operators.changes import inserted_values
 from rowferry.operators.frames import extend, keys_in, look_up, summarize, union_all
 from rowferry.operators.lines import checked_lines, with_data
-from rowferry.operators.mutate import CREATES_ROW, apply_effects, effect_aggregates
+from rowferry.operators.mutate import CREATES_ROW, apply_effects, apply_in_order, effect_aggregates
+from rowferry.operators.push import Push
 from rowferry.operators.push_log import PushLog
+from rowferry.sources.ndjson import number_lines, with_splits
 from rowferry.sources.outputs import OutputFolder
 from rowferry.streaming.arrivals import LINE, arriving_changes, arriving_entries
-from rowferry.streaming.batches import BatchTable, StreamJob, commit_all, each_batch
+from rowferry.streaming.batches import BatchTable, StreamJob, checkpointed, commit_all, each_batch
+
+
+def _unapplied_lines(out: OutputFolder) -> BatchTable:
+    schema = T.StructType.fromDDL("push_id bigint, line_no bigint, reason string, line_text string")
+    return BatchTable(out, "unapplied", schema)
 
 
 def append_lines(target: DataFrame, log: PushLog, table: TableSpec, out: OutputFolder) -> StreamJob:
     """Add one row to a keyless table for each good line, exactly once."""
     changes = arriving_changes(log, table)
     added = BatchTable(out, table.name, table.schema)
-    unapplied = BatchTable(out, "unapplied", changes.unapplied().schema)
+    unapplied = _unapplied_lines(out)
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         batch = changes.with_lines(lines)
@@ -39,6 +50,49 @@ def reload_table(target: DataFrame, log: PushLog, table: TableSpec, out: OutputF
     return append_lines(target if reload.isEmpty() else target.limit(0), PushLog(reload, log.lines), table, out)
 
 
+@dataclass(frozen=True)
+class _Overlay:
+    """A stored table under the rows that batches have changed. A deleted row is kept as a key without ``data``."""
+
+    stored: DataFrame
+    table: TableSpec
+    changed: BatchTable
+
+    @classmethod
+    def on(cls, stored: DataFrame, table: TableSpec, out: OutputFolder) -> _Overlay:
+        schema = keys_in(stored, table.keys, data=packed(table.names)).schema
+        return cls(stored, table, BatchTable(out, table.name, schema, keys=["_key"]))
+
+    def changes(self, touched: DataFrame, rows: DataFrame) -> DataFrame:
+        """What to commit if ``rows`` are all that remains of the ``touched`` keys."""
+        remaining = keys_in(rows, self.table.keys, data=packed(self.table.names))
+        return touched.select("_key").join(remaining, "_key", "left")
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        newest = self.changed.read(before)
+        untouched = look_up(self.stored, key_of(self.table.keys), newest, "left_anti")
+        return untouched.unionByName(newest.where("data IS NOT NULL").select("data.*"))
+
+
+def push_arriving_files(target: DataFrame, table: TableSpec, folder: str, mode: str, out: OutputFolder) -> StreamJob:
+    """Apply bare NDJSON files by primary key as they appear in a folder, as one push that never ends.
+
+    Files that are found together apply in name order. A truncate empties the table once, before the first.
+    """
+    request = Push(mode)
+    overlay = _Overlay.on(target.limit(0) if mode == "truncate" else target, table, out)
+    unapplied = _unapplied_lines(out)
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        changes = request.parse(table, number_lines(lines, out.spark, across_files=True))
+        touched = changes.keyed().select("_key").distinct()
+        rows = apply_in_order(look_up(overlay.read(batch_id), key_of(table.keys), touched, "left_semi"), changes)
+        commit_all(batch_id, {overlay.changed: overlay.changes(touched, rows), unapplied: changes.unapplied()})
+
+    arriving = with_splits(out.spark.readStream.text(folder, recursiveFileLookup=True))
+    return StreamJob(checkpointed(arriving, out).foreachBatch(handle), overlay.read)
+
+
 def replicate(target: DataFrame, log: PushLog, table: TableSpec, out: OutputFolder) -> StreamJob:
     """Keep a table as if all insert, upsert, update and delete lines by primary key had been applied in order.
 
@@ -59,12 +113,9 @@ def replicate(target: DataFrame, log: PushLog, table: TableSpec, out: OutputFold
     def new_creations(batch: DataFrame) -> DataFrame:
         return batch.where("creation IS NOT NULL").select("_key", "creation.*")
 
-    def by_key(rows: DataFrame) -> DataFrame:
-        return keys_in(rows, table.keys, data=packed(table.names))
-
     creations = BatchTable(out, "_creations", new_creations(state).schema)
-    unapplied = BatchTable(out, "unapplied", changes.unapplied().schema)
-    changed = BatchTable(out, table.name, by_key(target).schema, keys=["_key"])
+    unapplied = _unapplied_lines(out)
+    overlay = _Overlay.on(target, table, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         effects = batch.where("_key IS NOT NULL AND creation IS NULL").drop("creation", "bad_line")
@@ -72,18 +123,13 @@ def replicate(target: DataFrame, log: PushLog, table: TableSpec, out: OutputFold
         rows = apply_effects(stored, effects, creations.read(batch_id).unionByName(new_creations(batch)), table)
         bad_lines = batch.where("bad_line IS NOT NULL").select("bad_line.*")
         results = {
-            changed: effects.select("_key").join(by_key(rows), "_key", "left"),
+            overlay.changed: overlay.changes(effects, rows),
             creations: new_creations(batch),
             unapplied: bad_lines.join(unapplied.read(batch_id), LINE, "left_anti"),
         }
         commit_all(batch_id, results)
 
-    def current() -> DataFrame:
-        newest = changed.read()
-        untouched = look_up(target, key_of(table.keys), newest, "left_anti")
-        return untouched.unionByName(newest.where("data IS NOT NULL").select("data.*"))
-
-    return StreamJob(each_batch(state, out, handle, "update"), current)
+    return StreamJob(each_batch(state, out, handle, "update"), overlay.read)
 
 
 def route_lines(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob:

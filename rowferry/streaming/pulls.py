@@ -13,7 +13,7 @@ from rowferry.operators.pull_log import blank_unselected, serve, typed_pulls
 from rowferry.sources.database import Database
 from rowferry.sources.ndjson import as_lines, read_rows
 from rowferry.sources.outputs import OutputFolder
-from rowferry.streaming.batches import BatchTable, StreamJob, each_batch
+from rowferry.streaming.batches import BatchTable, StreamJob, checkpointed, each_batch
 
 
 def export_by_month(rows: DataFrame, table: TableSpec, request: Pull, month_of: str, out: OutputFolder) -> StreamJob:
@@ -21,12 +21,12 @@ def export_by_month(rows: DataFrame, table: TableSpec, request: Pull, month_of:
     pulled = pull(Database(out.spark, Catalog((table,)), lambda _: rows), table.name, request)
     month = f"substring_index(CAST(CAST({quote(month_of)} AS date) AS string), '-', 2)"
     filed = extend(pulled, folder=f"coalesce({month}, 'unknown')")
-    writer = as_lines(filed, "folder").writeStream.format("text").partitionBy("folder")
+    writer = checkpointed(as_lines(filed, "folder"), out).format("text").partitionBy("folder")
 
     def exported() -> DataFrame:
         return read_rows(out.spark, out.path(table.name), filed.schema) if out.has(table.name) else no_rows(out.spark, filed.schema)
 
-    return StreamJob(writer.options(path=out.path(table.name), checkpointLocation=out.path("_checkpoint")), exported)
+    return StreamJob(writer.option("path", out.path(table.name)), exported)
 
 
 def serve_requests(stored: DataFrame, table: TableSpec, requests: DataFrame, out: OutputFolder, limited: bool = True) -> StreamJob:
