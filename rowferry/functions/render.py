@@ -7,21 +7,24 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import types as T
 
-from rowferry.functions.sql import literal, quoted
+from rowferry.functions.sql import literal, packed, quoted
+
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_JSON_OPTIONS = f"map('ignoreNullFields', 'false', 'timestampNTZFormat', {literal(_TIMESTAMP_FORMAT)})"
 
 
 def plain_text(value: str, data_type: T.DataType) -> str:
     """A value's output spelling without quotes: full decimal scale, microseconds, Base64. Null stays null."""
-    # try_cast never writes a decimal with an exponent, whether or not ANSI mode is on.
-    text = f"try_cast({value} AS string)"
     match data_type:
         case T.TimestampNTZType():
-            return f"concat(replace({text}, ' ', 'T'), substring('.000000', length(substring_index({text}, ' ', -1)) - 7))"
+            # date_format would pass through the session's time zone and move an hour that daylight saving skips.
+            return f"""btrim({json_text(value, data_type)}, '"')"""
         case T.BinaryType():
             return f"replace(base64({value}), '\\r\\n', '')"
         case T.ArrayType() | T.StructType() | T.MapType():
             return json_text(value, data_type)
-    return text
+    # Unlike CAST, this never writes a decimal with an exponent, whether or not ANSI mode is on.
+    return f"try_cast({value} AS string)"
 
 
 def json_text(value: str, data_type: T.DataType) -> str:
@@ -29,15 +32,15 @@ def json_text(value: str, data_type: T.DataType) -> str:
     match data_type:
         case T.IntegralType() | T.DecimalType() | T.BooleanType():
             return plain_text(value, data_type)
-        case T.TimestampNTZType() | T.DateType() | T.BinaryType():
-            return f"""concat('"', {plain_text(value, data_type)}, '"')"""
-        case T.ArrayType():
+        case T.ArrayType() if _has_fine_decimal(data_type):
             texts = f"transform({value}, item -> {json_text('item', data_type.elementType)})"
             return f"concat('[', array_join({texts}, ',', 'null'), ']')"
-        case T.StructType():
+        case T.StructType() if _has_fine_decimal(data_type):
             types = {field.name: field.dataType for field in data_type}
             return f"IF({value} IS NULL, NULL, {json_object(types, within=value)})"
-    return f"IF({value} IS NULL, NULL, btrim(to_json(array({value})), '[]'))"
+        case T.ArrayType() | T.StructType() | T.MapType():
+            return f"to_json({value}, {_JSON_OPTIONS})"
+    return f"IF({value} IS NULL, NULL, btrim(to_json(array({value}), {_JSON_OPTIONS}), '[]'))"
 
 
 def json_object(types: Mapping[str, T.DataType], within: str | None = None, only: str | None = None) -> str:
@@ -46,6 +49,8 @@ def json_object(types: Mapping[str, T.DataType], within: str | None = None, only
     ``only`` is an array of column names. The others are then left out row by row, which keeps an
     absent field apart from a null one; Spark's JSON writer can only drop all nulls or none.
     """
+    if not only and not any(map(_has_fine_decimal, types.values())):
+        return f"to_json({packed(types, within)}, {_JSON_OPTIONS})"
     members = []
     for (name, data_type), value in zip(types.items(), quoted(types, within), strict=True):
         label = literal(json.dumps(name, ensure_ascii=False) + ":")
@@ -54,6 +59,18 @@ def json_object(types: Mapping[str, T.DataType], within: str | None = None, only
     return f"concat('{{', concat_ws(',', {', '.join(members)}), '}}')"
 
 
+def _has_fine_decimal(data_type: T.DataType) -> bool:
+    """Whether Spark's JSON writer could spell a decimal in this type with an exponent, as in 0E-9."""
+    match data_type:
+        case T.DecimalType():
+            return data_type.scale > 6
+        case T.ArrayType():
+            return _has_fine_decimal(data_type.elementType)
+        case T.StructType():
+            return any(_has_fine_decimal(field.dataType) for field in data_type)
+    return False
+
+
 def key_text(parts: Iterable[str]) -> str:
     """A key's values separated by commas, to report keys of different tables in one column."""
     return f"concat_ws(',', {', '.join(f'try_cast({part} AS string)' for part in parts)})"

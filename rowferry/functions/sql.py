@@ -50,6 +50,15 @@ def packed(names: Iterable[str], within: str | None = None) -> str:
     return struct_of(dict(zip(names, quoted(names, within), strict=True)))
 
 
+def compiled_apart(expression: str) -> str:
+    """Keep the projection of a long expression out of whole-stage code generation.
+
+    That would put it into one Java method too large for the JIT compiler, which runs several times
+    slower. A projection with a higher-order function in it is compiled on its own, in small methods.
+    """
+    return f"array({expression})[aggregate(array(0), 0, (zero, unused) -> zero)]"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
 

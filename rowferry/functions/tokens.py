@@ -53,6 +53,11 @@ def field(fields: str, name: str) -> str:
     return f"{fields}[{literal(name)}]"
 
 
+def present(fields: str, names: str) -> str:
+    """Those of an array of names that are fields, even null ones, in the order given."""
+    return f"IF({fields} IS NULL, NULL, filter({names}, name -> map_contains_key({fields}, name)))"
+
+
 def is_string(token: str) -> str:
     return f"startswith({token}, ':')"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -45,18 +46,21 @@ class ChangeSet:
     - ``match_on``, the supplied columns that pick the rows to update or delete
     - ``enforced``, false if the push suspends foreign keys
     - ``fault``, the reason why the line does not apply; null if it does
+
+    ``match_columns`` are those that all pushes match on, where that is known without reading them.
     """
 
     table: TableSpec
     pushes: DataFrame
     lines: DataFrame
+    match_columns: Sequence[str] | None = None
 
     @classmethod
-    def of(cls, table: TableSpec, pushes: DataFrame, typed: DataFrame) -> ChangeSet:
+    def of(cls, table: TableSpec, pushes: DataFrame, typed: DataFrame, match_columns: Sequence[str] | None) -> ChangeSet:
         """Make a change set of lines that went through ``typed_lines``."""
         kept = ["push_id", "line_no", "push_mode", "read_at", "line_text", "data", "supplied", "match_on", "fault"]
         derived = {"seq": LINE_ORDER, "enforced": "disable_constraints IS NOT TRUE"}
-        return cls(table, pushes, typed.selectExpr(*kept, *named(derived)))
+        return cls(table, pushes, typed.selectExpr(*kept, *named(derived)), match_columns)
 
     def with_lines(self, lines: DataFrame) -> ChangeSet:
         return replace(self, lines=lines)
@@ -89,7 +93,8 @@ class ChangeSet:
 
     def _spread_faults(self, reason: str, condition: str) -> ChangeSet:
         kept = self.materialized()
-        return kept.failing(reason, condition, skew_join(kept.lines, kept.first_faults(), ["push_id"], "left"))
+        stops = materialize(kept.first_faults().drop("first_fault"))
+        return kept.failing(reason, condition, skew_join(kept.lines, stops, ["push_id"], "left"))
 
     def applied(self) -> DataFrame:
         return self.lines.where("fault IS NULL").drop("line_text", "fault")
@@ -115,6 +120,8 @@ class ChangeSet:
 
     def match_sets(self) -> list[list[str]]:
         """The different lists of columns that applied lines match on. The table's width bounds their number."""
+        if self.match_columns is not None and len(self.match_columns) == 1:
+            return [list(self.match_columns)]
         return sorted(row.match_on for row in self.applied().select("match_on").distinct().collect())
 
     def matching_on(self, names: list[str]) -> DataFrame:

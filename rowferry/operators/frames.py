@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowferry.functions.sql import array_of, key_of, named, quote, quoted, struct_of
+from rowferry.functions.sql import array_of, compiled_apart, key_of, named, quote, quoted, struct_of
 
 
 def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
@@ -23,7 +23,8 @@ def extend_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
     Spark pushes a filter through a projection by copying the projected expression into it, once per
     mention. It cannot do that through a generator, so each value is computed once per row.
     """
-    return rows.selectExpr("*", f"inline({array_of([struct_of(expressions)])})")
+    computed = rows.selectExpr("*", f"{compiled_apart(struct_of(expressions))} AS _computed")
+    return computed.selectExpr("* EXCEPT (_computed)", "inline(array(_computed))")
 
 
 def summarize(rows: DataFrame, by: Iterable[str], /, **aggregates: str) -> DataFrame:

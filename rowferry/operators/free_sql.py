@@ -31,7 +31,7 @@ from rowferry.sources.storage import materialize
 
 CONDITIONS_PER_SCAN = 64
 ANSWERS_SCHEMA = "pull_id bigint, table_name string, row_json string, refusal string"
-_CALLER_ERRORS = (AnalysisException, ArithmeticException, DateTimeException, NumberFormatException, SparkRuntimeException)
+_VALUE_ERRORS = (ArithmeticException, DateTimeException, NumberFormatException, SparkRuntimeException)
 
 
 def serve_conditions(database: Database, requests: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def _serve_texts(database: Database, table: TableSpec, pulls: DataFrame, texts:
     def attempt(conditions: Mapping[str, str], ordering: Sequence[SortKey]) -> Iterator[DataFrame]:
         try:
             yield materialize(_answers(database, table, pulls, conditions, ordering))
-        except _CALLER_ERRORS as error:
+        except _VALUE_ERRORS as error:
             items = list(conditions.items())
             if len(items) == 1:
                 yield refusal(items[0][0], error.getCondition() or type(error).__name__)
@@ -73,8 +73,11 @@ def _serve_texts(database: Database, table: TableSpec, pulls: DataFrame, texts:
     for text in texts:
         try:
             condition, ordering = respell(text)
+            select_from(database, table.name, condition=condition).orderBy(*map(_sort_column, ordering), *quoted(table.names))
         except RequestError as error:
             yield refusal(text, str(error))
+        except AnalysisException as error:
+            yield refusal(text, error.getCondition())
         else:
             by_ordering[ordering][text] = condition
     for ordering, conditions in by_ordering.items():

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from rowferry.functions.convert import convert
 from rowferry.functions.sql import choose, key_from, literal, names_where, quote, string_array, struct_of
-from rowferry.functions.tokens import field, object_fields
+from rowferry.functions.tokens import field, object_fields, present
 from rowferry.model import Catalog, ColumnSpec, TableSpec
 from rowferry.operators.frames import extend_once
 
@@ -45,7 +45,7 @@ def with_data(rows: DataFrame, table: TableSpec) -> DataFrame:
     converted = extend_once(
         rows,
         data=struct_of({name: convert(tokens[name], data_type) for name, data_type in table.types.items()}),
-        supplied=f"array_intersect({string_array(table.names)}, map_keys(fields))",
+        supplied=present("fields", string_array(table.names)),
     )
     is_bad = {name: f"data.{quote(name)} IS NULL AND {token} IS NOT NULL" for name, token in tokens.items()}
     return extend_once(converted, bad_values=names_where(is_bad))
@@ -58,7 +58,7 @@ def typed_lines(lines: DataFrame, table: TableSpec) -> DataFrame:
 
 def checked_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Lines for any tables with ``fields``, ``supplied``, ``match_on`` and ``fault``, in one pass."""
-    supplied = f"array_intersect({per_table(catalog.tables, lambda table: table.names)}, map_keys(fields))"
+    supplied = present("fields", per_table(catalog.tables, lambda table: table.names))
     fails = per_column(catalog, "name", lambda column: f"{convert('token', column.data_type)} IS NULL")
     bad_values = f"map_keys(map_filter(fields, (name, token) -> token IS NOT NULL AND {fails}))"
     return _with_fault(extend_once(with_fields(lines), supplied=supplied, bad_values=bad_values), catalog.tables)
@@ -92,7 +92,7 @@ def per_column(catalog: Catalog, name: str, expression: Callable[[ColumnSpec], s
 def _with_fault(lines: DataFrame, tables: Iterable[TableSpec]) -> DataFrame:
     """Add ``match_on``, the match columns that the line supplies, and the first fault that holds."""
     keys = per_table(tables, lambda table: table.keys)
-    match_on = f"array_intersect(supplied, coalesce(key_override, {keys}))"
+    match_on = f"filter(supplied, name -> array_contains(coalesce(key_override, {keys}), name))"
     # A delete looks at its match columns only, so its other fields cannot be at fault.
     fault = f"""
         CASE WHEN NOT {is_served(tables)} THEN 'bad_request'

@@ -83,7 +83,8 @@ def select_from(database: Database, name: str, added: Sequence[str] = (), condit
 
     Those are bound in a WITH clause, so no view names are left in the session or taken from it.
     """
-    query = f"SELECT {', '.join(['*', *added])} FROM {quote(name)} WHERE ({condition}\n)"
+    # Without an alias of its own, Spark would take "WHERE (active)" for one.
+    query = f"SELECT {', '.join(['*', *added])} FROM {quote(name)} AS {quote(name)} WHERE ({condition}\n)"
     mentioned = [other for other in database.catalog.names if re.search(rf"(?i)(?<!\w){re.escape(other)}(?!\w)", query)]
     frames = {f"table{place}": database.read(other) for place, other in enumerate(mentioned)}
     bindings = ", ".join(f"{quote(other)} AS (SELECT * FROM {{{slot}}})" for other, slot in zip(mentioned, frames, strict=True))

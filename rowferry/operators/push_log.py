@@ -29,6 +29,7 @@ class PushLog:
 
     requests: DataFrame
     lines: DataFrame
+    may_override_keys: bool = True
 
     def where(self, condition: str) -> PushLog:
         return replace(self, requests=self.requests.where(condition))
@@ -40,7 +41,7 @@ class PushLog:
         return self.where(mode_in(*modes))
 
     def by_primary_key(self) -> PushLog:
-        return self.where("key_override IS NULL")
+        return replace(self.where("key_override IS NULL"), may_override_keys=False)
 
     def by_override(self, *names: str) -> PushLog:
         """The pushes that choose their own match columns: exactly ``names``, or any if none are given."""
@@ -56,7 +57,8 @@ class PushLog:
     def changes(self, table: TableSpec) -> ChangeSet:
         """The pushes to one table as a change set in which only bad lines have a fault."""
         log = self.to_tables([table.name])
-        return ChangeSet.of(table, log.requests, typed_lines(log.entries(), table))
+        match_columns = None if self.may_override_keys else table.keys
+        return ChangeSet.of(table, log.requests, typed_lines(log.entries(), table), match_columns)
 
     def last_truncate(self, table: str) -> PushLog:
         """Only the table's last truncate push, if there is one: it wipes out whatever came before."""

@@ -24,6 +24,7 @@ THETA_LOG_SIZE = 15  # 0.003 of a similarity
 # With the block number that is 2.5 bytes per key, and about 0.2% of absent keys pass.
 FILTER_WORDS = 4
 KEYS_PER_BLOCK = 16
+BLOCKS_PER_FILE = 2_000_000
 
 
 def distinct_estimates(database: Database) -> DataFrame:
@@ -96,7 +97,9 @@ def key_filter(keys: DataFrame) -> DataFrame:
     words = {f"word{word}": _bits_of(word) for word in range(FILTER_WORDS)}
     marks = extend(_hashed(keys), block=_block_of(block_count), **words).select("block", *words)
     last_block = extend(keys.sparkSession.range(block_count - 1, block_count, 1, 1).toDF("block"), **dict.fromkeys(words, "0L"))
-    return summarize(marks.unionByName(last_block), ["block"], **{name: f"bit_or({name})" for name in words})
+    blocks = summarize(marks.unionByName(last_block), ["block"], **{name: f"bit_or({name})" for name in words})
+    # Few, full files: a footer per shuffle partition would outweigh a small filter.
+    return blocks.repartition(math.ceil(block_count / BLOCKS_PER_FILE), "block")
 
 
 def screen_keys(probes: DataFrame, summary: DataFrame) -> DataFrame:

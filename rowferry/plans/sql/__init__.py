@@ -6,7 +6,7 @@ Each file is named after its job. They document the jobs and let anyone check a
 from importlib.resources import files
 
 
-def statements() -> dict[str, str]:
-    """The SQL by job name."""
-    found = sorted(files(__name__).iterdir(), key=lambda file: file.name)
+def statements(package: str = __name__) -> dict[str, str]:
+    """The SQL files of a package by job name."""
+    found = sorted(files(package).iterdir(), key=lambda file: file.name)
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found if file.name.endswith(".sql")}

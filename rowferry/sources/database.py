@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from rowferry.errors import RequestError
 from rowferry.functions.sql import quoted
@@ -16,14 +17,16 @@ from rowferry.sources.storage import SharedPath
 SUFFIX = ".parquet"
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}{SUFFIX}"
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """``<folder>/<name>.parquet`` or else ``<folder>/<name>``, so that one job's output can be the next one's input."""
+    path = f"{folder.rstrip('/')}/{name}"
+    return path + SUFFIX if SharedPath(spark, path + SUFFIX).exists() else path
 
 
-def read_table(spark: SparkSession, folder: str, name: str, schema: object = None) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files. A known schema saves reading footers."""
+def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read a Parquet table, be it one file or a folder of files. A known schema saves reading footers."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(table_path(spark, folder, name))
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ class Database:
 
 
 def _folder_catalog(spark: SparkSession, folder: str) -> Catalog:
-    if SharedPath(spark, table_path(folder, "catalog_columns")).exists():
+    if SharedPath(spark, table_path(spark, folder, "catalog_columns")).exists():
         return read_catalog(
             read_table(spark, folder, "catalog_columns", COLUMNS_SCHEMA),
             read_table(spark, folder, "catalog_relations", RELATIONS_SCHEMA),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowferry.functions.render import json_object
-from rowferry.functions.sql import quoted
+from rowferry.functions.sql import compiled_apart, quoted
 from rowferry.sources.storage import materialize
 
 
@@ -18,7 +18,7 @@ def as_lines(rows: DataFrame, *beside: str, only: str | None = None) -> DataFram
     ``only`` names an array column that lists the fields to write for each row.
     """
     types = {field.name: field.dataType for field in rows.schema if field.name not in (*beside, only)}
-    return rows.selectExpr(f"{json_object(types, only=only)} AS value", *quoted(beside))
+    return rows.selectExpr(f"{compiled_apart(json_object(types, only=only))} AS value", *quoted(beside))
 
 
 def read_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowferry.errors import RequestError
 from rowferry.functions.sql import quoted
 from rowferry.session import side_by_side
 from rowferry.sources.ndjson import as_lines, read_rows
@@ -26,6 +28,14 @@ class OutputFolder:
         self.spark = spark
         self.root = root.rstrip("/") if root else f"{shared_folder(spark)}/rowferry-run-{uuid.uuid4().hex}"
 
+    def reserve(self, purpose: str) -> None:
+        """Tie the folder to one purpose, and refuse it if it holds results of another."""
+        mark = "_purpose-" + hashlib.sha256(purpose.encode()).hexdigest()[:16]
+        names = self.names_in(".")
+        if mark not in names and any(not name.startswith("_") for name in names):
+            raise RequestError(f"{self.root} holds the results of another run")
+        self.document(mark, {})
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

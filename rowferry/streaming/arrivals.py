@@ -35,4 +35,4 @@ def arriving_entries(log: PushLog, keep_strays: bool = False, once: bool = True)
 def arriving_changes(log: PushLog, table: TableSpec, once: bool = True) -> ChangeSet:
     """Like ``PushLog.changes`` for a log whose lines are a stream."""
     log = log.to_tables([table.name])
-    return ChangeSet.of(table, log.requests, typed_lines(arriving_entries(log, once=once), table))
+    return ChangeSet.of(table, log.requests, typed_lines(arriving_entries(log, once=once), table), match_columns=None)

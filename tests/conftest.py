@@ -5,6 +5,7 @@ import pytest
 from rowferry import OutputFolder, build_session
 from tests.model.world import World
 from tests.odd_tables import write_odd_tables, write_tables
+from tests.small_tables import RELATIONS, ROWS, database_of
 from tests.support import sample_folder
 
 # As on a cluster: nothing is small enough to broadcast, and every shuffle leaves several partitions.
@@ -56,6 +57,30 @@ def out(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path / "out"))
 
 
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Within the block, a job dies just before it would publish the named result."""
+    adopt = OutputFolder.adopt
+
+    @contextmanager
+    def stopping(stop_at):
+        def adopt_or_die(folder, staged, name):
+            if name == stop_at:
+                raise OSError("stopped by the test")
+            adopt(folder, staged, name)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(OutputFolder, "adopt", adopt_or_die)
+            yield
+
+    return stopping
+
+
+@pytest.fixture(scope="session")
+def warehouse(spark):
+    return database_of(spark, ROWS, RELATIONS)
+
+
 @pytest.fixture(scope="session")
 def sample():
     return World(sample_folder())

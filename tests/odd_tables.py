@@ -6,15 +6,13 @@ import json
 import random
 from decimal import Decimal
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from rowferry.operators.pull_log import PULLS_SCHEMA
 from rowferry.operators.push_log import LINES_SCHEMA, REQUESTS_SCHEMA
 from rowferry.plans.film_hire import CATALOG, MEMBERS
 from rowferry.sources.catalog import COLUMNS_SCHEMA, RELATIONS_SCHEMA
+from tests.support import arrow_table
 
 LOG_START = datetime.datetime(2025, 1, 12)
 WIDE = 2**62
@@ -221,9 +219,8 @@ def write_tables(folder, **tables):
         "lineitem": "l_orderkey bigint, l_linenumber int, l_quantity double",
     }
     tables = dict(zip(["catalog_columns", "catalog_relations"], catalog_rows(), strict=True)) | tables
-    for name, schema in (schemas | {name: StructType.fromDDL(text) for name, text in described.items()}).items():
-        rows = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), f"{folder}/{name}.parquet")
+    for name, schema in (schemas | described).items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), f"{folder}/{name}.parquet")
     return str(folder)
 
 

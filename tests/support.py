@@ -6,6 +6,9 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.model.wire import comparable
 
@@ -14,6 +17,17 @@ def sample_folder(scale="sf0.001"):
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+def arrow_table(rows, schema):
+    """Rows, given as dicts or tuples, with a Spark schema or its DDL."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    dicts = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(dicts, to_arrow_schema(schema))
+
+
+def frame_of(spark, rows, schema):
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
 def records(frame):
     return frame.toArrow().to_pylist()
 
