@@ -149,6 +149,13 @@ class Catalog:
     def children_of(self, parent: str) -> list[Relation]:
         return [relation for relation in self.relations if relation.parent == parent]
 
+    def referring_columns(self, relation: Relation) -> list[str]:
+        """A relation's child columns in the order of the parent's primary key, which it must refer to."""
+        referring, keys = dict(zip(relation.parent_keys, relation.child_keys, strict=True)), self.table(relation.parent).keys
+        if set(referring) != set(keys):
+            raise RequestError(f"relation {relation.name!r} does not refer to the primary key of {relation.parent!r}")
+        return [referring[key] for key in keys]
+
     def dependents(self, name: str) -> set[str]:
         """The other tables that refer to ``name`` through one or more relations."""
         reached = {self.table(name).name}

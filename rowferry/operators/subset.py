@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from rowferry.errors import RequestError
 from rowferry.functions.sql import key_of, quoted
 from rowferry.model import Relation, TableSpec
 from rowferry.operators.components import components
@@ -45,13 +44,13 @@ def with_parents(database: Database, start: Mapping[str, DataFrame]) -> dict[str
         if not relations:
             return materialize(own)
         demands = [
-            keys_in(included[relation.child], _in_key_order(relation, table))
+            keys_in(included[relation.child], database.catalog.referring_columns(relation))
             for relation in relations
             if not relation.is_recursive
         ]
         wanted = union_all([keys_in(own, table.keys), *demands]).distinct()
         chains = [
-            keys_in(rows, table.keys, parent=key_of(_in_key_order(relation, table)))
+            keys_in(rows, table.keys, parent=key_of(database.catalog.referring_columns(relation)))
             for relation in relations
             if relation.is_recursive
         ]
@@ -62,13 +61,6 @@ def with_parents(database: Database, start: Mapping[str, DataFrame]) -> dict[str
     return included
 
 
-def _in_key_order(relation: Relation, parent: TableSpec) -> list[str]:
-    referring = dict(zip(relation.parent_keys, relation.child_keys, strict=True))
-    if set(referring) != set(parent.keys):
-        raise RequestError(f"relation {relation.name!r} does not refer to the primary key of {parent.name!r}")
-    return [referring[key] for key in parent.keys]
-
-
 def _closed_under(keys: DataFrame, chains: list[DataFrame]) -> DataFrame:
     """Add ancestors along each chain. One chain is closed in one go; several take turns until none adds a key."""
     while True:

@@ -8,6 +8,8 @@ from rowferry.functions.sql import comma_list, key_of, string_array
 from rowferry.operators import compare, conflicts, constraints, mutate
 from rowferry.operators.frames import extend, flag_found, keys_in, look_up, summarize
 from rowferry.plans.film_hire import COPIES, FILMS, MEMBERS, PAYMENTS, RENTALS, database, push_log, pushes_by_key, stored
+from rowferry.replay.database import replay
+from rowferry.sources.database import Database
 from rowferry.sources.outputs import OutputFolder
 from rowferry.sources.storage import materialize
 from rowferry.workflows.loading import dispatch, publish_push, resume_updates, update_until_faults
@@ -55,6 +57,13 @@ def push_dispatch(spark: SparkSession, data_dir: str, output: str | None = None)
     return dispatch(push_log(spark, data_dir), stored(spark, data_dir, MEMBERS), MEMBERS, OutputFolder(spark, output))
 
 
+def replay_database(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replay the whole log over all tables as one live database would run it; returns each push's outcome."""
+    replayed = replay(Database.in_folder(spark, data_dir), push_log(spark, data_dir))
+    results = replayed.tables | {"unapplied": replayed.unapplied, "outcomes": replayed.outcomes}
+    return OutputFolder(spark, output).tables(results)["outcomes"]
+
+
 def push_key_override_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update members by email, which makes member_id an ordinary column, and flag the ids that then clash."""
     changes = push_log(spark, data_dir).in_modes("update").by_override("email").changes(MEMBERS).stop_at_first_fault()

@@ -1,0 +1,195 @@
+"""The replay from end to end."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from rowferry.functions.sql import all_of, any_of, literal, named, null_of, quote, quoted, string_array, struct_of
+from rowferry.model import Catalog, TableSpec
+from rowferry.operators.changes import LINE_ORDER, ChangeSet, inserted_values, supplies
+from rowferry.operators.frames import extend, extend_once, skew_join, summarize, union_all
+from rowferry.operators.lines import is_served, per_table
+from rowferry.operators.mutate import CREATES_ROW, WRITES_CELLS, overwritten
+from rowferry.operators.ordering import Sequences, in_sorted_blocks
+from rowferry.operators.push_log import PushLog
+from rowferry.replay.layout import IS_KEY, Layout
+from rowferry.replay.ledger import Guess, improve, row_steps, tenures
+from rowferry.session import side_by_side
+from rowferry.sources.database import Database
+from rowferry.sources.storage import materialize
+
+LINE = ["push_id", "line_no"]
+
+
+@dataclass(frozen=True)
+class Replay:
+    """The final ``tables``, the ``unapplied`` lines with their reasons, and the ``outcomes`` of all pushes."""
+
+    tables: dict[str, DataFrame]
+    unapplied: DataFrame
+    outcomes: DataFrame
+
+
+def replay(database: Database, log: PushLog) -> Replay:
+    """Run all pushes in order of arrival, each line as one statement, each push up to its first failing line.
+
+    - Updates and deletes match on the match columns that they supply, and may change any other, keys included.
+    - A line fails if it would leave a primary key null or repeated.
+    - Unless its push suspends them, it fails if it writes a reference to no parent, or takes away a
+      key that rows refer to. A delete of several rows fails even if those children would go with it.
+    - A truncate also empties every table that refers to its table, and needs no lines.
+    """
+    spark, catalog = database.spark, database.catalog
+    changes = side_by_side(spark, lambda name: log.changes(catalog.table(name)).stop_at_first_fault(), catalog.names)
+    layout = _layout(catalog, log, changes)
+    lines = _lines_in_turn(layout, log, changes)
+    stored = side_by_side(spark, lambda name: _with_row_ids(database, name), catalog.names)
+    emptied_at = summarize(lines.where("line_no IS NULL"), ["table_name"], emptied_at="min(turn)")
+    named_rows, bystanders = _split_stored(layout, stored, lines, emptied_at)
+
+    guess, fingerprint = Guess.hopeful(lines), None
+    while True:
+        steps = row_steps(layout, named_rows, guess)
+        guess = improve(layout, guess, steps, bystanders)
+        if fingerprint == (fingerprint := guess.fingerprint()):
+            break
+
+    verdicts = guess.lines.selectExpr(*LINE, "turn", "target", "IF(applied, NULL, 'push_stopped') AS halted", "fault AS found")
+    judged = side_by_side(spark, lambda name: _with_verdicts(changes[name], verdicts), catalog.names)
+    emptied = {row.table_name for row in emptied_at.collect()}
+    tables = {
+        name: _final_rows(layout, stored[name].limit(0) if name in emptied else stored[name], judged[name], steps)
+        for name in catalog.names
+    }
+    all_lines = union_all(change_set.lines.select(*LINE, "fault") for change_set in judged.values())
+    unapplied = union_all(change_set.unapplied() for change_set in judged.values())
+    return Replay(tables, unapplied, _outcomes(log.requests, all_lines, catalog))
+
+
+def _layout(catalog: Catalog, log: PushLog, changes: Mapping[str, ChangeSet]) -> Layout:
+    """Find the ways in which lines pick rows. The catalog bounds their number; a truncate matches on no columns."""
+    by_table = [extend(change_set.applied(), table_name=literal(name)) for name, change_set in changes.items()]
+    lines = union_all(part.select("table_name", "push_mode", "match_on") for part in [*by_table, _emptyings(catalog, log)])
+    ways = sorted(lines.where("push_mode IN ('update', 'delete')").distinct().collect())
+
+    def column_sets(*modes: str) -> dict[str, list[tuple[str, ...]]]:
+        chosen = {(way.table_name, tuple(way.match_on)) for way in ways if way.push_mode in modes}
+        return {name: sorted(columns for table, columns in chosen if table == name) for name in catalog.names}
+
+    deletes = {name: list(filter(None, sets)) for name, sets in column_sets("delete").items()}
+    return Layout(catalog, column_sets("update", "delete"), deletes)
+
+
+def _emptyings(catalog: Catalog, log: PushLog) -> DataFrame:
+    """Each truncate as unchecked deletes of all rows of its table and its dependents, ahead of its own lines."""
+    emptied = per_table(catalog.tables, lambda table: [table.name, *sorted(catalog.dependents(table.name))])
+    truncates = log.in_modes("truncate").requests.selectExpr("received_at", "push_id", f"explode({emptied}) AS table_name")
+    deletes = extend(truncates, line_no="CAST(NULL AS bigint)", push_mode="'delete'", enforced="false", match_on=string_array([]))
+    return extend(deletes, seq=LINE_ORDER).drop("received_at")
+
+
+def _lines_in_turn(layout: Layout, log: PushLog, changes: Mapping[str, ChangeSet]) -> DataFrame:
+    emptyings = _emptyings(layout.catalog, log)
+    lines = union_all(
+        _narrowed(layout, change_set.table, union_all([change_set.applied(), emptyings.where(f"table_name = {literal(name)}")]))
+        for name, change_set in changes.items()
+    )
+    in_turn = extend(in_sorted_blocks(materialize(lines), ["seq", "table_name"]), turn="_place + 1")
+    return materialize(in_turn.drop("seq", "_block", "_place"))
+
+
+def _narrowed(layout: Layout, table: TableSpec, lines: DataFrame) -> DataFrame:
+    """Typed lines in the common form.
+
+    ``target`` is the signature that a line looks for. ``writes`` are the cells that it sets on the rows
+    it finds, ``clears`` the same with null for its plain references, and ``whole`` the row that it may add.
+    """
+    data = dict(zip(table.names, quoted(table.names, "data"), strict=True))
+    plain, keys = layout.plain_references(table), string_array(table.in_table_order(table.keys))
+
+    def sets(name: str) -> str:
+        return f"({WRITES_CELLS} AND {supplies(name)} AND NOT array_contains(match_on, {literal(name)}))"
+
+    column_sets = [*layout.match_sets[table.name], *([tuple(table.in_table_order(table.keys))] if table.keys else [])]
+    targets = " ".join(f"WHEN {string_array(names)} THEN {layout.signature(table, names, 'given')}" for names in column_sets)
+    match_on = f"CASE WHEN NOT {CREATES_ROW} THEN match_on WHEN push_mode = 'upsert' AND {bool(table.keys)} THEN {keys} END"
+    nulls = {name: null_of(data_type) for name, data_type in table.types.items()}
+    described = {
+        "writes": layout.cells(table, data, sets),
+        "clears": layout.cells(table, nulls, lambda name: sets(name) if name in plain else "false"),
+        "whole": f"IF({CREATES_ROW}, {layout.cells(table, inserted_values(table))}, NULL)",
+        "regroups": any_of(sets(name) for name in layout.tracked(table) if name not in plain),
+        "sets_key": f"{bool(table.keys)} AND {all_of(map(sets, table.keys))}",
+        "voids_key": any_of(f"{sets(name)} AND {data[name]} IS NULL" for name in table.keys),
+    }
+    lines = extend_once(extend(lines, match_on=match_on), given=layout.cells(table, data), **described)
+    target = f"CASE match_on {targets} END" if targets else literal(None)
+    return lines.selectExpr(f"{literal(table.name)} AS table_name", *LINE, "seq", "push_mode", "enforced", f"{target} AS target", *described)
+
+
+def _with_row_ids(database: Database, name: str) -> DataFrame:
+    """Stored rows get negative ids that differ between tables; a pushed row's id is the turn that added it."""
+    names = database.catalog.names
+    return materialize(extend(database.read(name), _row_id=f"-1 - {names.index(name)} - {len(names)} * monotonically_increasing_id()"))
+
+
+def _split_stored(
+    layout: Layout, stored: Mapping[str, DataFrame], lines: DataFrame, emptied_at: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that some line names, and all others reduced to counts, which then need not be followed."""
+
+    def narrow(table: TableSpec) -> DataFrame:
+        cells = layout.cells(table, {name: quote(name) for name in table.names})
+        return stored[table.name].selectExpr(f"{literal(table.name)} AS table_name", "_row_id AS row_id", f"{cells} AS cells")
+
+    rows = materialize(union_all(map(narrow, layout.catalog.tables)))
+    targets = lines.where("line_no IS NOT NULL").selectExpr("target AS signature").distinct()
+    holdings = rows.selectExpr("*", f"explode({layout.held('cells')}) AS signature")
+    named_rows = materialize(skew_join(holdings, targets, ["signature"], "left_semi").drop("signature").distinct())
+
+    roles = [struct_of({"signatures": layout.held("cells"), "holds": "1"}), struct_of({"signatures": layout.referred_to("cells"), "holds": "0"})]
+    others = rows.join(named_rows, "row_id", "left_anti").selectExpr("table_name", f"inline(array({', '.join(roles)}))")
+    entries = others.selectExpr("table_name", "holds", "explode(signatures) AS signature").where(IS_KEY)
+    counts = summarize(entries, ["table_name", "signature"], held="sum(holds)", referred="sum(1 - holds)")
+    bookings = skew_join(counts, emptied_at, ["table_name"], "left").selectExpr("*", "explode(array(0L, emptied_at)) AS turn")
+    signed = named({"holders": "IF(turn = 0, held, -held)", "children": "IF(turn = 0, referred, -referred)"})
+    return named_rows, materialize(bookings.where("turn IS NOT NULL").selectExpr("signature", "turn", *signed))
+
+
+def _with_verdicts(changes: ChangeSet, verdicts: DataFrame) -> ChangeSet:
+    lines = extend(changes.lines.join(verdicts, LINE, "left"), fault="coalesce(fault, found, halted)")
+    return changes.with_lines(lines.drop("found", "halted")).materialized()
+
+
+def _final_rows(layout: Layout, stored: DataFrame, changes: ChangeSet, steps: DataFrame) -> DataFrame:
+    """The rows that are left, each with the last write per column that reached it under any of its signatures."""
+    table = changes.table
+    steps = steps.where(f"applied AND table_name = {literal(table.name)}")
+    born = changes.applied().join(steps.where("row_id = turn"), "turn", "left_semi")
+    rows = stored.unionByName(born.selectExpr(*named(inserted_values(table)), "turn AS _row_id"))
+    rows = rows.join(steps.where("after IS NULL").selectExpr("row_id AS _row_id"), "_row_id", "left_anti")
+
+    # The end of each tenure is sorted in among the updates of its signature, and reads the last ones off there.
+    writes = {f"_write{place}": name for place, name in enumerate(table.names)}
+    cells = {alias: f"IF({supplies(name)}, struct(moment AS seq, data.{quote(name)} AS value), NULL)" for alias, name in writes.items()}
+    updates = changes.applied().where(WRITES_CELLS).selectExpr("target AS signature", "turn AS moment", "supplied", "data")
+    ends = tenures(layout, steps).selectExpr("signature", f"coalesce(until, {2**63 - 1}) AS moment", "row_id AS _row_id", "turn")
+    seen = Sequences.of(union_all([updates, ends]), ["signature"], ["moment", "_row_id"]).previous(**cells).rows
+    latest = {alias: f"max(IF({alias}.seq > turn, {alias}, NULL))" for alias in writes}
+    written = rows.join(summarize(seen.where("_row_id IS NOT NULL"), ["_row_id"], **latest), "_row_id", "left")
+    return written.selectExpr(*named({name: overwritten(quote(name), alias) for alias, name in writes.items()}))
+
+
+def _outcomes(requests: DataFrame, lines: DataFrame, catalog: Catalog) -> DataFrame:
+    found = summarize(lines, ["push_id"], applied="count_if(fault IS NULL)", stop="min(IF(fault IS NULL, NULL, struct(line_no, fault)))")
+    served = is_served(catalog.tables)
+    return requests.join(found, "push_id", "left").selectExpr(
+        "push_id",
+        f"CASE WHEN NOT {served} THEN 'refused' WHEN stop IS NULL THEN 'applied' ELSE 'stopped' END AS outcome",
+        "coalesce(applied, 0) AS applied_lines",
+        f"IF({served}, stop.line_no, NULL) AS failed_line",
+        f"IF({served}, stop.fault, 'bad_request') AS reason",
+    )

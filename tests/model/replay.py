@@ -65,8 +65,11 @@ class LiveDatabase:
         written = set(line.values) - set(match)
         if not old and mode in ("insert", "truncate", "upsert"):
             new, written = [self.world.new_row(line)], set(self.world.types[name])
+        enforced = not line.push.disable_constraints
+        if enforced and mode == "delete" and len(old) > 1 and self.has_children(name, old):
+            return "referenced"
         table.swap(old, new)
-        if reason := self.violation(name, old, new, written, enforced=not line.push.disable_constraints):
+        if reason := self.violation(name, old, new, written, enforced):
             table.swap(new, old)
         return reason
 
@@ -82,9 +85,9 @@ class LiveDatabase:
                 references = [pick(row, link.child_keys) for row in new]
                 if any(None not in key and not self.tables[link.parent].find(link.parent_keys, key) for key in references):
                     return "orphan"
-        for link in links:
-            if link.parent == name:
-                lost = [key for row in old if not table.find(link.parent_keys, key := pick(row, link.parent_keys))]
-                if any(self.tables[link.child].find(link.child_keys, key) for key in lost):
-                    return "referenced"
-        return None
+        lost = [row for row in old if keys and not table.find(keys, pick(row, keys))]
+        return "referenced" if enforced and self.has_children(name, lost) else None
+
+    def has_children(self, name, rows):
+        links = [link for link in self.world.relations if link.parent == name]
+        return any(self.tables[link.child].find(link.child_keys, pick(row, link.parent_keys)) for link in links for row in rows)
