@@ -85,16 +85,19 @@ class ChangeSet:
 
     def stop_at_first_fault(self) -> ChangeSet:
         """A failing line stops its push: the lines before it apply, those after it get ``push_stopped``."""
-        return self._spread_faults("push_stopped", "line_no > first_bad_line")
+        return self.materialized().spread_faults(atomic=False)
 
     def all_or_nothing(self) -> ChangeSet:
         """A failing line voids its push: all its other lines get ``push_refused``."""
-        return self._spread_faults("push_refused", "first_bad_line IS NOT NULL")
-
-    def _spread_faults(self, reason: str, condition: str) -> ChangeSet:
-        kept = self.materialized()
-        stops = materialize(kept.first_faults().drop("first_fault"))
-        return kept.failing(reason, condition, skew_join(kept.lines, stops, ["push_id"], "left"))
+        return self.materialized().spread_faults(atomic=True)
+
+    def spread_faults(self, atomic: bool) -> ChangeSet:
+        """Either of the two above, for lines that are already cheap to read twice."""
+        stops = materialize(self.first_faults().drop("first_fault"))
+        lines = skew_join(self.lines, stops, ["push_id"], "left")
+        if atomic:
+            return self.failing("push_refused", "first_bad_line IS NOT NULL", lines)
+        return self.failing("push_stopped", "line_no > first_bad_line", lines)
 
     def applied(self) -> DataFrame:
         return self.lines.where("fault IS NULL").drop("line_text", "fault")

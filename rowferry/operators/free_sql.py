@@ -55,33 +55,40 @@ def serve_conditions(database: Database, requests: DataFrame) -> DataFrame:
 
 
 def _serve_texts(database: Database, table: TableSpec, pulls: DataFrame, texts: Sequence[str]) -> Iterator[DataFrame]:
-    def refusal(text: str, reason: str) -> DataFrame:
-        return pulls.where(f"where_text = {literal(text)}").selectExpr("pull_id", f"{literal(reason)} AS refusal")
+    refusals, by_ordering = {}, defaultdict(dict)
+    for text in texts:
+        try:
+            condition, ordering = _compiled(database, table, text)
+            by_ordering[ordering][text] = condition
+        except RequestError as error:
+            refusals[text] = str(error)
 
-    def attempt(conditions: Mapping[str, str], ordering: Sequence[SortKey]) -> Iterator[DataFrame]:
+    waiting = list(by_ordering.items())
+    while waiting:
+        ordering, conditions = waiting.pop()
         try:
             yield materialize(_answers(database, table, pulls, conditions, ordering))
         except _VALUE_ERRORS as error:
+            # Some condition fails on some row. Halve the batch until it is alone.
             items = list(conditions.items())
             if len(items) == 1:
-                yield refusal(items[0][0], error.getCondition() or type(error).__name__)
+                refusals[items[0][0]] = error.getCondition()
             else:
-                yield from attempt(dict(items[::2]), ordering)
-                yield from attempt(dict(items[1::2]), ordering)
-
-    by_ordering = defaultdict(dict)
-    for text in texts:
-        try:
-            condition, ordering = respell(text)
-            select_from(database, table.name, condition=condition).orderBy(*map(_sort_column, ordering), *quoted(table.names))
-        except RequestError as error:
-            yield refusal(text, str(error))
-        except AnalysisException as error:
-            yield refusal(text, error.getCondition())
-        else:
-            by_ordering[ordering][text] = condition
-    for ordering, conditions in by_ordering.items():
-        yield from attempt(conditions, ordering)
+                waiting += [(ordering, dict(items[::2])), (ordering, dict(items[1::2]))]
+    if refusals:
+        reason = choose("where_text", {text: literal(reason) for text, reason in refusals.items()})
+        yield pulls.selectExpr("pull_id", f"{reason} AS refusal").where("refusal IS NOT NULL")
+
+
+def _compiled(database: Database, table: TableSpec, text: str) -> tuple[str, tuple[SortKey, ...]]:
+    """Respell a text and have Spark analyse it, without running anything."""
+    condition, ordering = respell(text)
+    table.in_table_order(key.column for key in ordering)
+    try:
+        select_from(database, table.name, condition=condition)
+    except AnalysisException as error:
+        raise RequestError(error.getCondition()) from error
+    return condition, ordering
 
 
 def _answers(

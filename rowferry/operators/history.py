@@ -39,7 +39,7 @@ def _before_and_after(target: DataFrame, steps: DataFrame, order: list[str], tab
         rows = look_up(rows, "_key", keys_in(target, table.keys, stored=packed(table.names)), "inner")
         return extend(rows, before=struct_of(before), after=struct_of(after)).drop("stored", "_writes", *earlier.values())
 
-    return sequences.transform(complete)
+    return sequences.then(complete)
 
 
 def row_versions(target: DataFrame, changes: ChangeSet) -> DataFrame:
@@ -49,7 +49,7 @@ def row_versions(target: DataFrame, changes: ChangeSet) -> DataFrame:
     """
     table = changes.table
     steps = changes.keyed().selectExpr("_key", "seq", f"{_cells(table)} AS _writes")
-    changing = _before_and_after(target, steps, ["seq"], table).transform(
+    changing = _before_and_after(target, steps, ["seq"], table).then(
         lambda rows: materialize(rows.where("before <> after").drop("before"))
     )
     numbered = changing.total_before(earlier="1").following(valid_to="seq.received_at").rows

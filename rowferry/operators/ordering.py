@@ -2,24 +2,25 @@
 
 A window partitioned by key sends all rows of a hot key to one task. Here rows are range-partitioned
 by key *and* order into blocks of even size, so a hot key spreads over consecutive blocks. Windows run
-inside each block, and one summary row per block carries the result over block borders.
+inside each block, and a summary of each block's two end keys carries results over block borders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.functions.sql import array_of, named, packed, quote, quoted
+from rowferry.functions.sql import array_of, named, packed, quote, quoted, struct_of
 from rowferry.operators.frames import extend, skew_join, summarize
 from rowferry.sources.storage import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 ROW_BITS = 33
+_AT_BORDER = ["_block", "_border"]
 
 
 @dataclass(frozen=True)
@@ -35,16 +36,18 @@ class _Scan:
 _PREVIOUS = _Scan("last({0}, true)", "max_by({0}, IF({0} IS NULL, NULL, {1}))", "coalesce({0}, {1})")
 _FOLLOWING = _Scan("last({0}, true)", "min_by({0}, IF({0} IS NULL, NULL, {1}))", "coalesce({0}, {1})", forward=False)
 _TOTAL = _Scan("sum({0})", "sum({0})", "coalesce({0}, 0) + coalesce({1}, 0)")
+_XOR = _Scan("bit_xor({0})", "bit_xor({0})", "coalesce({0}, 0) ^ coalesce({1}, 0)")
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """The rows of each key in order. Each method adds columns computed from a row's own sequence."""
+    """The rows of each key in order. Methods name columns to compute along a row's sequence, and ``rows`` adds them."""
 
     blocks: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     has_borders: bool
+    scans: Mapping[str, tuple[_Scan, str]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -53,54 +56,53 @@ class Sequences:
         blocks = materialize(ranged.selectExpr("*", "spark_partition_id() AS _block"))
         return cls(blocks, tuple(keys), tuple(order), has_borders=len(blocks.inputFiles()) > 1)
 
-    @property
-    def rows(self) -> DataFrame:
-        return self.blocks.drop("_block")
-
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Sequences:
-        """Filter or widen the rows without sorting them again. ``step`` must keep the keys, the order and ``_block``."""
-        return replace(self, blocks=step(self.blocks))
-
     def previous(self, /, **values: str) -> Sequences:
         """For each expression, its last non-null value on an earlier row."""
-        return self._scan(_PREVIOUS, values)
+        return self._with(_PREVIOUS, values)
 
     def following(self, /, **values: str) -> Sequences:
         """For each expression, its first non-null value on a later row."""
-        return self._scan(_FOLLOWING, values)
+        return self._with(_FOLLOWING, values)
 
     def total_before(self, /, **values: str) -> Sequences:
         """For each expression, its sum over the earlier rows; 0 on the first."""
-        return self._scan(_TOTAL, values)
-
-    def _scan(self, scan: _Scan, values: Mapping[str, str]) -> Sequences:
-        values = {name: f"({value})" for name, value in values.items()}
-        window = _rows_before(["_block", *self.keys], self.order, scan.forward)
-        results = {name: f"{scan.along.format(value)} OVER {window}" for name, value in values.items()}
-        rows, carried = self.blocks, dict.fromkeys(values, "NULL")
-        if self.has_borders:
-            rows = rows.join(F.broadcast(self._carried(scan, values)), "_block", "left")
-            carried = {name: f"IF({packed(self.keys)} = _border, _carried.{quote(name)}, NULL)" for name in values}
-        added = {name: scan.combined.format(results[name], carried[name]) for name in values}
-        return replace(self, blocks=rows.selectExpr(*quoted(self.blocks.columns), *named(added)))
-
-    def _carried(self, scan: _Scan, values: Mapping[str, str]) -> DataFrame:
-        """What each block inherits for the one key that reaches into it. Broadcasts are one row per block."""
+        return self._with(_TOTAL, values)
+
+    def xor_before(self, /, **values: str) -> Sequences:
+        """For each expression, the bitwise XOR of its values on the earlier rows; 0 on the first."""
+        return self._with(_XOR, values)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._scanned().drop("_block")
+
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> Sequences:
+        """Filter or widen the computed rows without sorting them again. ``step`` must keep keys, order and ``_block``."""
+        return replace(self, blocks=step(self._scanned()), scans={})
+
+    def _with(self, scan: _Scan, values: Mapping[str, str]) -> Sequences:
+        return replace(self, scans={**self.scans, **{name: (scan, f"({value})") for name, value in values.items()}})
+
+    def _scanned(self) -> DataFrame:
+        rows, added = self.blocks, {}
+        if self.has_borders and self.scans:
+            rows = extend(rows, _border=packed(self.keys)).join(F.broadcast(self._carried()), _AT_BORDER, "left")
+        for name, (scan, value) in self.scans.items():
+            in_block = f"{scan.along.format(value)} OVER {_rows_before(['_block', *self.keys], self.order, scan.forward)}"
+            added[name] = scan.combined.format(in_block, f"_carried.{quote(name)}" if self.has_borders else "NULL")
+        return rows.selectExpr(*quoted(self.blocks.columns), *named(added))
+
+    def _carried(self) -> DataFrame:
+        """What the first and the last key of each block inherit from other blocks: at most two rows per block."""
         key = packed(self.keys)
         borders = summarize(self.blocks, ["_block"], _lowest=f"min({key})", _highest=f"max({key})")
         at_border = self.blocks.join(F.broadcast(borders), "_block").where(f"{key} = _lowest OR {key} = _highest")
-        totals = summarize(
-            extend(at_border, _border=key),
-            ["_block", "_border"],
-            **{name: scan.whole.format(value, packed(self.order)) for name, value in values.items()},
-        )
-        window = _rows_before(["_border"], ["_block"], scan.forward)
-        inherited = {name: f"{scan.along.format(quote(name))} OVER {window}" for name in values}
-        return (
-            totals.selectExpr("_block", "_border", f"count(*) OVER {window} AS _blocks_before", *named(inherited))
-            .where("_blocks_before > 0")
-            .selectExpr("_block", "_border", f"{packed(values)} AS _carried")
-        )
+        totals, inherited = {}, {}
+        for name, (scan, value) in self.scans.items():
+            totals[name] = scan.whole.format(value, packed(self.order))
+            inherited[name] = f"{scan.along.format(quote(name))} OVER {_rows_before(['_border'], ['_block'], scan.forward)}"
+        per_block = summarize(extend(at_border, _border=key), _AT_BORDER, **totals)
+        return per_block.selectExpr(*_AT_BORDER, f"{struct_of(inherited)} AS _carried")
 
 
 def _rows_before(partition: Sequence[str], order: Sequence[str], forward: bool) -> str:

@@ -12,16 +12,13 @@ from rowferry.replay.database import replay
 from rowferry.sources.database import Database
 from rowferry.sources.outputs import OutputFolder
 from rowferry.sources.storage import materialize
-from rowferry.workflows.loading import dispatch, publish_push, resume_updates, update_until_faults
+from rowferry.workflows.loading import dispatch, publish_push, resume_updates, run_inserts, update_until_faults
 from rowferry.workflows.mirroring import write_change_sets
 
 
 def push_insert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the insert pushes to rentals. Each stops at its first bad line, orphan or taken key."""
-    rentals, changes = stored(spark, data_dir, RENTALS), push_log(spark, data_dir).in_modes("insert").changes(RENTALS)
-    changes = constraints.check_inserted_references(changes, database(spark, data_dir))
-    changes = conflicts.insert_serially(rentals, changes, atomic=False)
-    return publish_push(mutate.insert(rentals, changes), changes, OutputFolder(spark, output))
+    return run_inserts(push_log(spark, data_dir), database(spark, data_dir), "rentals", OutputFolder(spark, output))
 
 
 def push_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,6 +76,17 @@ def push_key_override_delete(spark: SparkSession, data_dir: str, output: str | N
     return publish_push(mutate.delete(stored(spark, data_dir, PAYMENTS), changes), changes, OutputFolder(spark, output))
 
 
+def push_member_rental_deletes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Delete rentals by a column other than their key, such as all those of one member with a single line."""
+    changes = push_log(spark, data_dir).in_modes("delete").by_override().changes(RENTALS).stop_at_first_fault()
+    return publish_push(mutate.delete(stored(spark, data_dir, RENTALS), changes), changes, OutputFolder(spark, output))
+
+
+def push_copy_inserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Insert copies under a composite primary key and two foreign keys, which each push may suspend."""
+    return run_inserts(push_log(spark, data_dir), database(spark, data_dir), "copies", OutputFolder(spark, output))
+
+
 def push_partial_key_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update copies by film, copy number or both; a line with fewer key columns reaches every matching row."""
     changes = pushes_by_key(spark, data_dir, COPIES, "update").stop_at_first_fault()

@@ -16,6 +16,7 @@ from rowferry.sources.outputs import OutputFolder
 
 SAMPLE_SHARE = 0.1
 SAMPLE_SEED = 7
+LEVELS_WITH_OWN_FOLDER = 16
 
 
 def _referrals(members: DataFrame) -> DataFrame:
@@ -53,8 +54,12 @@ def row_load_order(spark: SparkSession, data_dir: str, output: str | None = None
     """Order members into load levels, so that every referrer is inserted before those it referred."""
     members = stored(spark, data_dir, MEMBERS)
     levels = hierarchy.load_levels(_referrals(members)).selectExpr("_key", "CAST(depth AS int) AS load_level", "origin AS root_id")
-    by_level = look_up(members, "member_id", levels, "inner").hint("rebalance", "load_level")
-    return OutputFolder(spark, output).table("members", by_level, "load_level").select("member_id", "load_level", "root_id")
+    # Deep levels are tiny and may be countless, so they share a folder per power of two, sorted by level.
+    folder = f"IF(load_level < {LEVELS_WITH_OWN_FOLDER}, load_level, shiftleft(1, length(bin(load_level)) - 1))"
+    filed = extend(look_up(members, "member_id", levels, "inner"), from_level=folder)
+    grouped = filed.orderBy("from_level", "load_level", "member_id")
+    written = OutputFolder(spark, output).table("members", grouped, "from_level")
+    return written.select("member_id", "load_level", "root_id")
 
 
 def reference_cycles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

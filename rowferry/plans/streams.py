@@ -6,11 +6,13 @@ import datetime
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from rowferry.operators.pull import Pull
-from rowferry.operators.push_log import PushLog
-from rowferry.plans.film_hire import MEMBERS, PAYMENT_RENTAL, PAYMENTS, RENTALS, database, pull_requests, push_log, stored
-from rowferry.sources.database import Database
+from rowferry.operators.pull_log import PULLS_SCHEMA
+from rowferry.operators.push_log import LINES_SCHEMA, PushLog
+from rowferry.plans.film_hire import MEMBERS, PAYMENT_RENTAL, PAYMENTS, RENTALS, database, push_log, stored
+from rowferry.sources.database import Database, table_path
 from rowferry.sources.outputs import OutputFolder
 from rowferry.streaming import holding, loads, monitors, pulls
 from rowferry.streaming.batches import backlog
@@ -19,9 +21,13 @@ BATCHES = 3
 PARENT_PATIENCE = datetime.timedelta(hours=24)
 
 
+def _arriving(data_dir: str, name: str, schema: T.StructType | str, out: OutputFolder) -> DataFrame:
+    return backlog(table_path(out.spark, data_dir, name), schema, out, BATCHES)
+
+
 def _arriving_log(spark: SparkSession, data_dir: str, output: str | None) -> tuple[PushLog, OutputFolder]:
     log, out = push_log(spark, data_dir), OutputFolder(spark, output)
-    return replace(log, lines=backlog(log.lines, out, BATCHES)), out
+    return replace(log, lines=_arriving(data_dir, "push_lines", LINES_SCHEMA, out)), out
 
 
 def stream_push_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -77,12 +83,12 @@ def stream_pull_export(spark: SparkSession, data_dir: str, output: str | None =
     """Run a standing pull that files each new rental with a fee in the NDJSON folder of its month."""
     out = OutputFolder(spark, output)
     request = Pull(columns=["rental_id", "member_id", "rented_at", "fee"], where="fee > 0")
-    rentals = backlog(stored(spark, data_dir, RENTALS), out, BATCHES)
+    rentals = _arriving(data_dir, "rentals", RENTALS.schema, out)
     return pulls.export_by_month(rentals, RENTALS, request, "rented_at", out).drain()
 
 
 def stream_serve_pulls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer pulls on payments that have no limit and no where text as they arrive."""
     out = OutputFolder(spark, output)
-    requests = backlog(pull_requests(spark, data_dir), out, BATCHES)
+    requests = _arriving(data_dir, "pull_requests", PULLS_SCHEMA, out)
     return pulls.serve_requests(stored(spark, data_dir, PAYMENTS), PAYMENTS, requests, out, limited=False).drain()

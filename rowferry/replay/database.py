@@ -19,7 +19,7 @@ from rowferry.replay.layout import IS_KEY, Layout
 from rowferry.replay.ledger import Guess, improve, row_steps, tenures
 from rowferry.session import side_by_side
 from rowferry.sources.database import Database
-from rowferry.sources.storage import materialize
+from rowferry.sources.storage import ScratchFolder, materialize
 
 LINE = ["push_id", "line_no"]
 
@@ -49,13 +49,7 @@ def replay(database: Database, log: PushLog) -> Replay:
     stored = side_by_side(spark, lambda name: _with_row_ids(database, name), catalog.names)
     emptied_at = summarize(lines.where("line_no IS NULL"), ["table_name"], emptied_at="min(turn)")
     named_rows, bystanders = _split_stored(layout, stored, lines, emptied_at)
-
-    guess, fingerprint = Guess.hopeful(lines), None
-    while True:
-        steps = row_steps(layout, named_rows, guess)
-        guess = improve(layout, guess, steps, bystanders)
-        if fingerprint == (fingerprint := guess.fingerprint()):
-            break
+    guess, steps = _settle(layout, Guess.hopeful(lines), named_rows, bystanders)
 
     verdicts = guess.lines.selectExpr(*LINE, "turn", "target", "IF(applied, NULL, 'push_stopped') AS halted", "fault AS found")
     judged = side_by_side(spark, lambda name: _with_verdicts(changes[name], verdicts), catalog.names)
@@ -69,6 +63,21 @@ def replay(database: Database, log: PushLog) -> Replay:
     return Replay(tables, unapplied, _outcomes(log.requests, all_lines, catalog))
 
 
+def _settle(layout: Layout, guess: Guess, named_rows: DataFrame, bystanders: DataFrame) -> tuple[Guess, DataFrame]:
+    """Improve the guess until it stays the same; returns it with the steps of all rows under it."""
+    fingerprint, last_scratch = None, None
+    while True:
+        scratch = ScratchFolder(named_rows.sparkSession)
+        with scratch.in_use():
+            steps = row_steps(layout, named_rows, guess)
+            guess = improve(layout, guess, steps, bystanders)
+        if last_scratch:
+            last_scratch.close()
+        last_fingerprint, fingerprint, last_scratch = fingerprint, guess.fingerprint(), scratch
+        if fingerprint == last_fingerprint:
+            return guess, steps
+
+
 def _layout(catalog: Catalog, log: PushLog, changes: Mapping[str, ChangeSet]) -> Layout:
     """Find the ways in which lines pick rows. The catalog bounds their number; a truncate matches on no columns."""
     by_table = [extend(change_set.applied(), table_name=literal(name)) for name, change_set in changes.items()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Streams and iterative jobs run the same plans again and again; the default cache is too small to keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_JOBS = 8
@@ -35,5 +38,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run ``job`` for each item at once, so that small tables fill the cores a large one leaves idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        running = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
         return {item: future.result() for item, future in running.items()}

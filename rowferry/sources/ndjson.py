@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +13,8 @@ from rowferry.functions.render import json_object
 from rowferry.functions.sql import compiled_apart, quoted
 from rowferry.sources.storage import materialize
 
+_SHIFTS = pa.schema({"file_path": pa.string(), "split_start": pa.int64(), "shift": pa.int64()})
+
 
 def as_lines(rows: DataFrame, *beside: str, only: str | None = None) -> DataFrame:
     """Each row as a JSON line in column ``value``. Works on streams too.
@@ -47,15 +52,16 @@ def number_lines(lines: DataFrame, spark: SparkSession, across_files: bool) -> D
     """Number lines that come straight from ``with_splits``.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the lengths
-    of the earlier splits, so only one row per split is ever sorted.
+    of the earlier splits. Those are one row per split, as many as the file listing has, so the lines
+    themselves are never sorted.
     """
     lines = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS read_no"), spark)
-    earlier_splits = "ORDER BY file_path, split_start" if across_files else "PARTITION BY file_path ORDER BY split_start"
-    lines_through_split = f"sum(split_lines) OVER ({earlier_splits})"
-    splits = (
-        lines.groupBy("file_path", "split_start")
-        .agg(F.expr("count(*) AS split_lines"), F.expr("max(read_no) AS last_read_no"))
-        .selectExpr("file_path", "split_start", f"{lines_through_split} - last_read_no AS shift")
-    )
-    numbered = lines.join(splits, ["file_path", "split_start"])
+    splits = lines.groupBy("file_path", "split_start").agg(F.count("*"), F.max("read_no")).collect()
+    lines_so_far, shifts = Counter(), []
+    for file_path, split_start, split_lines, last_read_no in sorted(splits):
+        counted_in = None if across_files else file_path
+        lines_so_far[counted_in] += split_lines
+        shift = lines_so_far[counted_in] - last_read_no
+        shifts.append({"file_path": file_path, "split_start": split_start, "shift": shift})
+    numbered = lines.join(spark.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS)), ["file_path", "split_start"])
     return numbered.selectExpr("file_path", "read_no + shift AS line_no", "line_text")

@@ -5,11 +5,15 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _scratch_folders: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 class SharedPath:
@@ -22,6 +26,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
     def child_names(self) -> list[str]:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
@@ -39,12 +46,31 @@ class SharedPath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self._path.toString()} to {target._path.toString()}")
 
-    def create_until_exit(self) -> None:
-        """Create a new folder that is removed again when the application ends."""
+
+class ScratchFolder(SharedPath):
+    """A new folder for intermediate tables. It is the only kind of path that this library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = f"{shared_folder(spark)}/rowferry-scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         if self.exists() or not self._files.mkdirs(self._path):
-            raise OSError(f"cannot create {self._path.toString()}")
+            raise OSError(f"cannot create {self.path}")
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Put what is materialized within the block here, so that a long-running job can let go of it early."""
+        token = _step_folder.set(self.path)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
+
+    def close(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -58,14 +84,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A fresh path in this application's own scratch folder, which lasts as long as the application."""
+    """A fresh path in the scratch folder in use, or else in one that lasts as long as the application."""
     with _scratch_lock:
         owner = (spark.sparkContext.applicationId, shared_folder(spark))
         if owner not in _scratch_folders:
-            folder = f"{owner[1]}/rowferry-scratch-{uuid.uuid4().hex}"
-            SharedPath(spark, folder).create_until_exit()
-            _scratch_folders[owner] = folder
-    return f"{_scratch_folders[owner]}/{uuid.uuid4().hex}"
+            _scratch_folders[owner] = ScratchFolder(spark).path
+    return f"{_step_folder.get() or _scratch_folders[owner]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,8 +15,9 @@ from rowferry.functions.sql import packed
 from rowferry.operators.frames import no_rows, summarize
 from rowferry.session import side_by_side
 from rowferry.sources.outputs import OutputFolder
-from rowferry.sources.storage import materialize
+from rowferry.sources.storage import ScratchFolder, SharedPath, materialize
 
+FILES_PER_BATCH = 1000
 SNAPSHOT_EVERY = 16
 
 
@@ -41,29 +43,40 @@ def checkpointed(stream: DataFrame, out: OutputFolder) -> DataStreamWriter:
 
 
 def each_batch(
-    stream: DataFrame, out: OutputFolder, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+    stream: DataFrame,
+    out: OutputFolder,
+    handle: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
+    store: Callable[[DataFrame, SparkSession], DataFrame] = materialize,
 ) -> DataStreamWriter:
-    """Hand each batch to ``handle`` as a stored table.
+    """Hand each batch to ``handle`` as a stored table. The batch's scratch tables are removed after it.
 
-    That runs the stream's stateful part exactly once per batch, and lets ``handle`` work in the caller's
+    Storing runs the stream's stateful part exactly once per batch, and lets ``handle`` work in the caller's
     session, where adaptive execution can split hot keys; a stateful stream's own session cannot.
     """
-    writer = checkpointed(stream, out).outputMode(output_mode)
-    return writer.foreachBatch(lambda batch, batch_id: handle(materialize(batch, out.spark), batch_id))
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with closing(ScratchFolder(out.spark)) as scratch, scratch.in_use():
+            handle(store(batch, out.spark), batch_id)
 
-def backlog(rows: DataFrame, out: OutputFolder, batches: int) -> DataFrame:
-    """A stored table as a stream that delivers its rows in about ``batches`` batches.
+    return checkpointed(stream, out).outputMode(output_mode).foreachBatch(run)
 
-    A file stream cannot split a file between batches, so the rows are first laid out in enough files.
+
+def backlog(path: str, schema: T.StructType | str, out: OutputFolder, batches: int) -> DataFrame:
+    """A Parquet table as a stream that takes at least about ``batches`` batches to deliver what is there now.
+
+    A file stream cannot split a file between batches, so a table that is a single file is cut up first.
     """
+    rows = out.spark.read.schema(schema).parquet(path)
 
-    def lay_out(path: str) -> None:
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+    def cut_up(folder: str) -> None:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
 
-    folder = out.publish("_backlog", lay_out)
-    files = sum(name.endswith(".parquet") for name in out.names_in("_backlog"))
-    return out.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+    if SharedPath(out.spark, path).is_file():
+        path = out.publish("backlog", cut_up)
+    files = len(out.spark.read.schema(schema).parquet(path).inputFiles())
+    per_batch = min(max(1, math.ceil(files / batches)), FILES_PER_BATCH)
+    return out.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
 @dataclass(frozen=True, eq=False)

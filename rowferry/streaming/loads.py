@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -19,7 +20,7 @@ from rowferry.operators.push_log import PushLog
 from rowferry.sources.ndjson import number_lines, with_splits
 from rowferry.sources.outputs import OutputFolder
 from rowferry.streaming.arrivals import LINE, arriving_changes, arriving_entries
-from rowferry.streaming.batches import BatchTable, StreamJob, checkpointed, commit_all, each_batch
+from rowferry.streaming.batches import BatchTable, StreamJob, commit_all, each_batch
 
 
 def _unapplied_lines(out: OutputFolder) -> BatchTable:
@@ -84,13 +85,13 @@ def push_arriving_files(target: DataFrame, table: TableSpec, folder: str, mode:
     unapplied = _unapplied_lines(out)
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        changes = request.parse(table, number_lines(lines, out.spark, across_files=True))
+        changes = request.parse(table, lines)
         touched = changes.keyed().select("_key").distinct()
         rows = apply_in_order(look_up(overlay.read(batch_id), key_of(table.keys), touched, "left_semi"), changes)
         commit_all(batch_id, {overlay.changed: overlay.changes(touched, rows), unapplied: changes.unapplied()})
 
     arriving = with_splits(out.spark.readStream.text(folder, recursiveFileLookup=True))
-    return StreamJob(checkpointed(arriving, out).foreachBatch(handle), overlay.read)
+    return StreamJob(each_batch(arriving, out, handle, store=partial(number_lines, across_files=True)), overlay.read)
 
 
 def replicate(target: DataFrame, log: PushLog, table: TableSpec, out: OutputFolder) -> StreamJob:

@@ -8,9 +8,12 @@ from rowferry.functions.sql import key_of, packed, quoted
 from rowferry.model import TableSpec
 from rowferry.operators import mutate
 from rowferry.operators.changes import ChangeSet
+from rowferry.operators.conflicts import insert_serially
+from rowferry.operators.constraints import check_inserted_references
 from rowferry.operators.frames import extend, look_up, skew_join
 from rowferry.operators.lines import mode_in
 from rowferry.operators.push_log import PushLog
+from rowferry.sources.database import Database
 from rowferry.sources.outputs import OutputFolder
 
 DISPATCHED_MODES = ("insert", "update", "delete", "truncate")
@@ -21,6 +24,13 @@ def publish_push(rows: DataFrame, changes: ChangeSet, out: OutputFolder, /, **re
     return out.tables({changes.table.name: rows, "unapplied": changes.unapplied(), **reports})[changes.table.name]
 
 
+def run_inserts(log: PushLog, database: Database, name: str, out: OutputFolder) -> DataFrame:
+    """Run a keyed table's insert pushes in order of arrival, each up to its first bad line, orphan or taken key."""
+    target, changes = database.read(name), log.in_modes("insert").changes(database.catalog.table(name))
+    changes = insert_serially(target, check_inserted_references(changes, database), atomic=False)
+    return publish_push(mutate.insert(target, changes), changes, out)
+
+
 def dispatch(log: PushLog, target: DataFrame, table: TableSpec, out: OutputFolder) -> DataFrame:
     """Run the table's pushes by primary key in order of arrival, each in its own mode and up to its first bad line.
 

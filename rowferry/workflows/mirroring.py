@@ -11,7 +11,6 @@ from rowferry.operators.frames import union_all
 from rowferry.operators.mutate import apply_in_order
 from rowferry.operators.push import Push
 from rowferry.session import side_by_side
-from rowferry.sources.ndjson import read_lines
 from rowferry.sources.outputs import OutputFolder
 from rowferry.sources.storage import materialize
 
@@ -35,10 +34,11 @@ def synchronize(source: DataFrame, mirror: DataFrame, table: TableSpec, out: Out
     folders = write_change_sets(materialize(compare.row_changes(source, mirror, table)), out)
 
     def read_back(mode: str) -> ChangeSet:
-        return Push(mode).changes(table, read_lines(out.spark, folders[mode], across_files=True))
+        lines = out.spark.read.text(folders[mode]).selectExpr("monotonically_increasing_id() AS line_no", "value AS line_text")
+        return Push(mode).parse(table, lines)
 
+    # Every key is on one line only, so line order does not matter and the three pushes can be applied together.
     pushes = side_by_side(out.spark, read_back, CHANGE_MODES).values()
-    # Every key is on one line only, so the three pushes can be applied together.
     changes = ChangeSet(table, union_all(push.pushes for push in pushes), union_all(push.lines for push in pushes))
     compare.verify_equal(source, out.table("mirror", apply_in_order(mirror, changes)), "the mirror")
     return changes

@@ -125,6 +125,21 @@ def push_key_override_delete(world):
     return _deleted(world.rows("payments"), world.applied_lines("payments", "delete", override=lambda names: names is not None))
 
 
+def push_member_rental_deletes(world):
+    return _deleted(world.rows("rentals"), world.applied_lines("rentals", "delete", override=lambda names: names is not None))
+
+
+def push_copy_inserts(world):
+    rows = {pick(row, world.keys["copies"]): row for row in world.rows("copies")}
+    for push, lines in world.pushes("copies", "insert"):
+        for line in before_fault(lines):
+            key = pick(line.values, world.keys["copies"])
+            if key in rows or not push.disable_constraints and world.is_orphan("copies", line.values):
+                break
+            rows[key] = world.new_row(line)
+    return rows.values()
+
+
 def push_partial_key_update(world):
     return _updated(world.rows("copies"), world.applied_lines("copies", "update", override=by_key))
 
