@@ -16,6 +16,11 @@ def quoted(names: Iterable[str], within: str | None = None) -> list[str]:
     return [f"{within}.{quote(name)}" if within else quote(name) for name in names]
 
 
+def by_name(names: Iterable[str], within: str | None = None) -> dict[str, str]:
+    """Like ``quoted``, as a mapping from each name to its reference."""
+    return {name: quoted([name], within)[0] for name in names}
+
+
 def literal(text: str | None) -> str:
     """A string literal. The dollar sign is escaped because Spark substitutes ``${...}`` in SQL text."""
     if text is None:
@@ -46,8 +51,7 @@ def struct_of(fields: Mapping[str, str]) -> str:
 
 def packed(names: Iterable[str], within: str | None = None) -> str:
     """The named columns as one struct. Structs compare field by field, with nulls equal."""
-    names = list(names)
-    return struct_of(dict(zip(names, quoted(names, within), strict=True)))
+    return struct_of(by_name(names, within))
 
 
 def compiled_apart(expression: str) -> str:

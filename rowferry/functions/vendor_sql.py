@@ -9,6 +9,7 @@ from rowferry.errors import RequestError
 from rowferry.functions.sql import literal, quote
 
 _QUOTED = re.compile(r"""'(?:[^']|'')*'|"(?:[^"]|"")*\"""")
+_PLACEHOLDER = re.compile(r"`[^`]*`|@(\d+)@")
 
 # What Spark spells differently. While these apply, a string literal stands as @number@.
 _RESPELLINGS = (
@@ -47,6 +48,9 @@ def respell(where: str) -> tuple[str, tuple[SortKey, ...]]:
         strings.append(body.replace("''", "'"))
         return f"@{len(strings) - 1}@"
 
+    def put_back(match: re.Match[str]) -> str:
+        return literal(strings[int(match[1])]) if match[1] else match[0]
+
     if re.search(r"""[@`'"\\]""", _QUOTED.sub("", where)):
         raise RequestError("the condition has a stray quote or sign")
     text = _QUOTED.sub(set_aside, where)
@@ -57,7 +61,7 @@ def respell(where: str) -> tuple[str, tuple[SortKey, ...]]:
         text, ordering = text[: trailing.start()], tuple(map(_sort_key, trailing[1].split(",")))
     for pattern, replacement in _RESPELLINGS:
         text = re.sub(pattern, replacement, text, flags=re.IGNORECASE)
-    return re.sub(r"`[^`]*`|@(\d+)@", lambda match: literal(strings[int(match[1])]) if match[1] else match[0], text), ordering
+    return _PLACEHOLDER.sub(put_back, text), ordering
 
 
 def _sort_key(item: str) -> SortKey:

@@ -151,7 +151,8 @@ class Catalog:
 
     def referring_columns(self, relation: Relation) -> list[str]:
         """A relation's child columns in the order of the parent's primary key, which it must refer to."""
-        referring, keys = dict(zip(relation.parent_keys, relation.child_keys, strict=True)), self.table(relation.parent).keys
+        keys = self.table(relation.parent).keys
+        referring = dict(zip(relation.parent_keys, relation.child_keys, strict=True))
         if set(referring) != set(keys):
             raise RequestError(f"relation {relation.name!r} does not refer to the primary key of {relation.parent!r}")
         return [referring[key] for key in keys]

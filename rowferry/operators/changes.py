@@ -23,6 +23,14 @@ def supplies(name: str) -> str:
     return f"array_contains(supplied, {literal(name)})"
 
 
+def write_to(name: str, at: str = "seq") -> str:
+    """A line's write to a column as the struct ``(seq, value)``, or null if it leaves the column alone.
+
+    The wrapping struct is what tells "set to null" from "not supplied".
+    """
+    return f"IF({supplies(name)}, struct({at} AS seq, data.{quote(name)} AS value), NULL)"
+
+
 def inserted_values(table: TableSpec) -> dict[str, str]:
     """The row that a line inserts: an absent field takes the default, and a supplied null stays null."""
     values = {}
@@ -56,7 +64,9 @@ class ChangeSet:
     match_columns: Sequence[str] | None = None
 
     @classmethod
-    def of(cls, table: TableSpec, pushes: DataFrame, typed: DataFrame, match_columns: Sequence[str] | None) -> ChangeSet:
+    def of(
+        cls, table: TableSpec, pushes: DataFrame, typed: DataFrame, match_columns: Sequence[str] | None
+    ) -> ChangeSet:
         """Make a change set of lines that went through ``typed_lines``."""
         kept = ["push_id", "line_no", "push_mode", "read_at", "line_text", "data", "supplied", "match_on", "fault"]
         derived = {"seq": LINE_ORDER, "enforced": "disable_constraints IS NOT TRUE"}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rowferry.functions.render import key_text
-from rowferry.functions.sql import any_of, key_from, key_of, key_parts, literal, named, quoted
+from rowferry.functions.sql import any_of, by_name, key_from, key_of, key_parts, literal, named
 from rowferry.model import Relation
 from rowferry.operators.changes import LINE_ORDER, ChangeSet, inserted_values
 from rowferry.operators.frames import extend_once, flag_found, keys_in, look_up, summarize, union_all
@@ -24,9 +24,10 @@ def check_inserted_references(changes: ChangeSet, database: Database) -> ChangeS
 def check_updated_references(changes: ChangeSet, database: Database) -> ChangeSet:
     """Give ``orphan`` to each enforced line that matches a stored key and supplies a reference to no stored parent."""
     table = changes.table
-    lines, dangles = _dangling(changes, dict(zip(table.names, quoted(table.names, "data"), strict=True)), database)
-    key = f"IF({dangles}, {key_of(table.keys, 'data')}, NULL)"
-    return changes.failing("orphan", "_hits", flag_found(lines, key, keys_in(database.read(table.name), table.keys), "_hits"))
+    lines, dangles = _dangling(changes, by_name(table.names, "data"), database)
+    stored_keys = keys_in(database.read(table.name), table.keys)
+    lines = flag_found(lines, key_of(table.keys, "data"), stored_keys, "_matches")
+    return changes.failing("orphan", f"_matches AND {dangles}", lines)
 
 
 def _dangling(changes: ChangeSet, values: dict[str, str], database: Database) -> tuple[DataFrame, str]:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from rowferry.functions.convert import convert
 from rowferry.functions.sql import array_of, literal
 from rowferry.model import Catalog
-from rowferry.operators.frames import extend_once, skew_join, summarize
+from rowferry.operators.frames import extend, extend_once, skew_join, summarize
 from rowferry.operators.lines import per_table, with_fields
 from rowferry.sources.storage import materialize
 
@@ -39,7 +39,8 @@ _TRAITS = (
 
 def trait_counts(lines: DataFrame, is_example: str) -> DataFrame:
     """Count the traits of all non-null field values, apart for the lines that meet ``is_example`` and the others."""
-    values = with_fields(lines).selectExpr("table_name", f"{is_example} AS is_example", "explode(fields) AS (field_name, token)")
+    parsed = extend(with_fields(lines), is_example=is_example)
+    values = parsed.selectExpr("table_name", "is_example", "explode(fields) AS (field_name, token)")
     looks_numeric, looks_dated = "token RLIKE '^:?[-+#0-9]'", "token RLIKE '^:[0-9]{4}-'"
     number = f"coalesce({convert('token', T.LongType())}, {convert('token', T.DoubleType())})"
     read = extend_once(
@@ -74,4 +75,6 @@ def predict_columns(counts: DataFrame, model: DataFrame) -> DataFrame:
     scores = summarize(compared, [*_FIELD, "value_count", "column_name"], overlap=overlap)
     best = summarize(scores, [*_FIELD, "value_count"], best="max(struct(overlap, column_name))")
     confidence = "least(CAST(coalesce(best.overlap, 0) AS double), 1D)"
-    return best.selectExpr(*_FIELD, "value_count", "best.column_name AS predicted_column", f"{confidence} AS confidence")
+    return best.selectExpr(
+        *_FIELD, "value_count", "best.column_name AS predicted_column", f"{confidence} AS confidence"
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import islice
+from itertools import batched
 
 from pyspark.errors import (
     AnalysisException,
@@ -41,17 +41,15 @@ def serve_conditions(database: Database, requests: DataFrame) -> DataFrame:
     evaluates a whole batch of texts. A text that does not compile or run refuses only its own pulls.
     """
 
-    def serve_table(name: str) -> list[DataFrame]:
-        table = database.catalog.table(name)
+    def serve_table(table: TableSpec) -> DataFrame:
         pulls = materialize(typed_pulls(requests, table).where("verdict = 'has_where'"))
         texts = (row.where_text for row in pulls.select("where_text").distinct().toLocalIterator())
-        results = []
-        while batch := list(islice(texts, CONDITIONS_PER_SCAN)):
-            results += [extend(result, table_name=literal(name)) for result in _serve_texts(database, table, pulls, batch)]
-        return results
+        results = [no_rows(database.spark, ANSWERS_SCHEMA)]
+        for batch in batched(texts, CONDITIONS_PER_SCAN):
+            results += _serve_texts(database, table, pulls, batch)
+        return extend(union_all(results), table_name=literal(table.name))
 
-    by_table = side_by_side(database.spark, serve_table, database.catalog.names)
-    return union_all([no_rows(database.spark, ANSWERS_SCHEMA), *(result for results in by_table.values() for result in results)])
+    return union_all(side_by_side(database.spark, serve_table, database.catalog.tables).values())
 
 
 def _serve_texts(database: Database, table: TableSpec, pulls: DataFrame, texts: Sequence[str]) -> Iterator[DataFrame]:

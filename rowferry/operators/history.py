@@ -7,18 +7,29 @@ import datetime
 from pyspark.sql import DataFrame
 
 from rowferry.functions.render import plain_text
-from rowferry.functions.sql import differing, key_of, key_parts, literal, named, packed, quote, string_array, struct_of
+from rowferry.functions.sql import (
+    by_name,
+    differing,
+    key_of,
+    key_parts,
+    literal,
+    named,
+    packed,
+    quote,
+    string_array,
+    struct_of,
+)
 from rowferry.model import TableSpec
-from rowferry.operators.changes import ChangeSet, supplies
-from rowferry.operators.frames import extend, keys_in, look_up, summarize, union_all, unpivot
+from rowferry.operators.changes import ChangeSet, write_to
+from rowferry.operators.frames import extend, extend_once, keys_in, look_up, summarize, union_all, unpivot
 from rowferry.operators.mutate import last_writes, overwritten
 from rowferry.operators.ordering import Sequences
 from rowferry.sources.storage import materialize
 
 
-def _cells(table: TableSpec) -> str:
-    """A line's writes, by column: a struct around the value, or null if the line leaves the column alone."""
-    return struct_of({name: f"IF({supplies(name)}, struct(data.{quote(name)} AS value), NULL)" for name in table.non_keys})
+def _line_steps(lines: DataFrame, table: TableSpec) -> DataFrame:
+    writes = struct_of({name: write_to(name) for name in table.non_keys})
+    return lines.selectExpr("_key", "seq", f"{writes} AS _writes")
 
 
 def _with_earlier_writes(steps: DataFrame, order: list[str], table: TableSpec) -> tuple[Sequences, dict[str, str]]:
@@ -31,13 +42,14 @@ def _with_earlier_writes(steps: DataFrame, order: list[str], table: TableSpec) -
 def _before_and_after(target: DataFrame, steps: DataFrame, order: list[str], table: TableSpec) -> Sequences:
     """The steps on stored keys, with the whole row as it was ``before`` and is ``after`` each step's ``_writes``."""
     sequences, earlier = _with_earlier_writes(steps, order, table)
-    before = {name: f"stored.{quote(name)}" for name in table.names}
+    before = by_name(table.names, "stored")
     before |= {name: overwritten(before[name], write) for name, write in earlier.items()}
     after = before | {name: overwritten(before[name], f"_writes.{quote(name)}") for name in earlier}
 
     def complete(rows: DataFrame) -> DataFrame:
         rows = look_up(rows, "_key", keys_in(target, table.keys, stored=packed(table.names)), "inner")
-        return extend(rows, before=struct_of(before), after=struct_of(after)).drop("stored", "_writes", *earlier.values())
+        rows = extend_once(rows, before=struct_of(before), after=struct_of(after))
+        return rows.drop("stored", "_writes", *earlier.values())
 
     return sequences.then(complete)
 
@@ -48,7 +60,7 @@ def row_versions(target: DataFrame, changes: ChangeSet) -> DataFrame:
     Version 0 is the stored row, and each line that changes a value makes the next.
     """
     table = changes.table
-    steps = changes.keyed().selectExpr("_key", "seq", f"{_cells(table)} AS _writes")
+    steps = _line_steps(changes.keyed(), table)
     changing = _before_and_after(target, steps, ["seq"], table).then(
         lambda rows: materialize(rows.where("before <> after").drop("before"))
     )
@@ -64,7 +76,7 @@ def push_effects(target: DataFrame, changes: ChangeSet) -> DataFrame:
     lines = extend(changes.keyed(), received_at="seq.received_at")
     steps = summarize(lines, ["_key", "received_at", "push_id"], _writes=last_writes(table.non_keys))
     effects = _before_and_after(target, steps, ["received_at", "push_id"], table).rows.where("before <> after")
-    return effects.selectExpr("push_id", "before", "after", f"{differing(table.non_keys, 'before', 'after')} AS changed")
+    return extend(effects.select("push_id", "before", "after"), changed=differing(table.non_keys, "before", "after"))
 
 
 def undo_lines(effects: DataFrame, table: TableSpec) -> DataFrame:
@@ -83,7 +95,7 @@ def overwritten_values(effects: DataFrame, table: TableSpec) -> DataFrame:
         }
         for name in table.non_keys
     ]
-    keyed = extend(effects, **{name: f"before.{quote(name)}" for name in table.keys})
+    keyed = extend(effects, **by_name(table.keys, "before"))
     all_cells = unpivot(keyed, ["push_id", *table.keys, "changed"], cells)
     return all_cells.where("array_contains(changed, column_name)").drop("changed")
 
@@ -91,10 +103,8 @@ def overwritten_values(effects: DataFrame, table: TableSpec) -> DataFrame:
 def lost_updates(target: DataFrame, changes: ChangeSet, within: datetime.timedelta) -> DataFrame:
     """The writes that another push replaced with a different value no more than ``within`` later."""
     table = changes.table
-    cells = {name: f"IF({supplies(name)}, struct(seq, data.{quote(name)} AS value), NULL)" for name in table.non_keys}
     lines = look_up(changes.keyed(), "_key", keys_in(target, table.keys), "left_semi")
-    steps = lines.selectExpr("_key", "seq", f"{struct_of(cells)} AS _writes")
-    sequences, earlier = _with_earlier_writes(steps, ["seq"], table)
+    sequences, earlier = _with_earlier_writes(_line_steps(lines, table), ["seq"], table)
 
     def replaced_write(name: str) -> dict[str, str]:
         old, new = earlier[name], f"_writes.{quote(name)}"

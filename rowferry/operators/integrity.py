@@ -20,17 +20,12 @@ def parent_keys(database: Database, relation: Relation) -> DataFrame:
     return keys if is_primary_key else keys.distinct()
 
 
-def reference_counts(database: Database, relation: Relation) -> DataFrame:
-    """``child_rows`` per reference (``_key``); references that hold a null count together under null.
+def key_usage(database: Database, relation: Relation) -> DataFrame:
+    """For each ``_key`` on either side of a relation, its ``parent_rows`` and ``child_rows``.
 
-    Counting comes before any join, so a parent with a third of all children is one row in it.
+    Both sides are counted in one aggregation instead of being joined, so a hot parent is no problem.
+    References that hold a null count together under a null key.
     """
-    references = database.read(relation.child).selectExpr(f"{key_of(relation.child_keys)} AS _key")
-    return summarize(references, ["_key"], child_rows="count(*)")
-
-
-def key_usage(database: Database, relation: Relation) -> DataFrame:
-    """For each ``_key`` on either side of a relation, its ``parent_rows`` and ``child_rows``, in one shuffle."""
     parents = keys_in(database.read(relation.parent), relation.parent_keys, is_parent="true")
     children = database.read(relation.child).selectExpr(f"{key_of(relation.child_keys)} AS _key", "false AS is_parent")
     both = parents.unionByName(children)
@@ -96,7 +91,7 @@ def orphan_keys(database: Database) -> DataFrame:
 
 
 def orphan_growth(before: Database, after: Database, relations: Sequence[Relation]) -> DataFrame:
-    """Per relation, the orphans in two states and the ``new_orphans``: those beyond what each missing key had before."""
+    """Per relation, the orphans in two states, and as ``new_orphans`` those beyond what each key had before."""
 
     def growth(relation: Relation) -> DataFrame:
         old = missing_parents(before, relation).withColumnRenamed("child_rows", "old")

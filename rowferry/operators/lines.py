@@ -18,6 +18,7 @@ from rowferry.model import Catalog, ColumnSpec, TableSpec
 from rowferry.operators.frames import extend_once
 
 MODES = ("insert", "update", "delete", "truncate", "upsert")
+LINE_ID = ["push_id", "line_no"]
 
 
 def mode_in(*modes: str) -> str:

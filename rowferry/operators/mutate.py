@@ -13,9 +13,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from rowferry.errors import RequestError
-from rowferry.functions.sql import key_of, named, packed, quote, quoted, string_array, struct_of
+from rowferry.functions.sql import by_name, key_of, named, packed, quote, quoted, string_array, struct_of
 from rowferry.model import TableSpec
-from rowferry.operators.changes import ChangeSet, inserted_values, supplies
+from rowferry.operators.changes import ChangeSet, inserted_values, write_to
 from rowferry.operators.frames import flag_found, keys_in, look_up, summarize, union_all
 from rowferry.operators.lines import mode_in
 from rowferry.operators.ordering import Sequences
@@ -26,15 +26,8 @@ COPIES_PER_TASK = 100_000
 
 
 def last_writes(names: Iterable[str]) -> str:
-    """An aggregate over lines: for each column the last write as ``(seq, value)``, or null if there is none.
-
-    The wrapping struct is what tells "set to null" from "never supplied".
-    """
-
-    def last_write(name: str) -> str:
-        return f"max(IF({WRITES_CELLS} AND {supplies(name)}, struct(seq, data.{quote(name)} AS value), NULL))"
-
-    return struct_of({name: last_write(name) for name in names})
+    """An aggregate over lines: a struct with the last ``write_to`` each column."""
+    return struct_of({name: f"max(IF({WRITES_CELLS}, {write_to(name)}, NULL))" for name in names})
 
 
 def overwritten(value: str, write: str, after: str | None = None) -> str:
@@ -61,11 +54,13 @@ def update(target: DataFrame, changes: ChangeSet) -> DataFrame:
     not be unique. Further columns of ``target`` pass through.
     """
     joined, writes = winning_writes(target, changes, changes.match_sets())
-    values = {name: overwritten(quote(name), writes[name]) if name in writes else quote(name) for name in target.columns}
-    return joined.selectExpr(*named(values))
+    new_values = {name: overwritten(quote(name), write) for name, write in writes.items()}
+    return joined.selectExpr(*named(by_name(target.columns) | new_values))
 
 
-def winning_writes(rows: DataFrame, changes: ChangeSet, match_sets: Sequence[list[str]]) -> tuple[DataFrame, dict[str, str]]:
+def winning_writes(
+    rows: DataFrame, changes: ChangeSet, match_sets: Sequence[list[str]]
+) -> tuple[DataFrame, dict[str, str]]:
     """Join rows to the update lines that match them; also returns, by column, an expression for its last write."""
     _require_stable_matches(changes, match_sets)
     rivals = defaultdict(list)
@@ -75,7 +70,7 @@ def winning_writes(rows: DataFrame, changes: ChangeSet, match_sets: Sequence[lis
         rows = look_up(rows, key_of(names), collapsed)
         for name in written:
             rivals[name].append(f"_writes{place}.{quote(name)}")
-    return rows, {name: f"greatest({', '.join(writes)})" if writes[1:] else writes[0] for name, writes in rivals.items()}
+    return rows, {name: f"greatest(NULL, {', '.join(writes)})" for name, writes in rivals.items()}
 
 
 def _require_stable_matches(changes: ChangeSet, match_sets: Sequence[list[str]]) -> None:
@@ -88,7 +83,10 @@ def _require_stable_matches(changes: ChangeSet, match_sets: Sequence[list[str]])
 
 def effect_aggregates(table: TableSpec) -> dict[str, str]:
     """What a key's lines leave behind, as aggregates that ignore their order of arrival and repeats."""
-    return {"_deleted_at": "max(IF(push_mode = 'delete', seq, NULL))", "_writes": last_writes(table.non_keys or table.keys)}
+    return {
+        "_deleted_at": "max(IF(push_mode = 'delete', seq, NULL))",
+        "_writes": last_writes(table.non_keys or table.keys),
+    }
 
 
 def apply_in_order(target: DataFrame, changes: ChangeSet) -> DataFrame:
@@ -114,12 +112,13 @@ def apply_effects(target: DataFrame, effects: DataFrame, creations: DataFrame, t
     timely = look_up(creations, "_key", effects.select("_key", "_deleted_at"), "inner")
     timely = timely.where("_deleted_at IS NULL OR seq > _deleted_at")
     births = summarize(timely, ["_key"], _birth="min(struct(seq, data))").join(effects, "_key")
-    born = flag_found(births, "_key", keys_in(target, table.keys), "_stored").where("NOT _stored OR _deleted_at IS NOT NULL")
+    births = flag_found(births, "_key", keys_in(target, table.keys), "_stored")
+    born = births.where("NOT _stored OR _deleted_at IS NOT NULL")
     return survivors.unionByName(born.selectExpr(*_after_writes(table, "_birth.data", "_birth.seq")))
 
 
 def _after_writes(table: TableSpec, row: str | None = None, after: str | None = None) -> list[str]:
-    values = dict(zip(table.names, quoted(table.names, row), strict=True))
+    values = by_name(table.names, row)
     return named(values | {name: overwritten(values[name], f"_writes.{quote(name)}", after) for name in table.non_keys})
 
 
@@ -135,8 +134,8 @@ def skip_existing_inserts(target: DataFrame, changes: ChangeSet) -> ChangeSet:
     lines = in_order.previous(_existed="push_mode <> 'delete'").rows
     lines = flag_found(lines, "_key", keys_in(target, changes.table.keys), "_stored")
     is_duplicate = f"{mode_in('insert', 'truncate')} AND coalesce(_existed, _stored)"
-    judged = changes.failing("duplicate_key", is_duplicate, lines)
-    return changes.with_lines(judged.lines.unionByName(changes.lines.where(f"NOT {decides}")))
+    decided = changes.failing("duplicate_key", is_duplicate, lines)
+    return changes.with_lines(decided.lines.unionByName(changes.lines.where(f"NOT {decides}")))
 
 
 def missing_copies(target: DataFrame, changes: ChangeSet) -> DataFrame:

@@ -48,11 +48,15 @@ class Layout:
 
     def schema(self, catalog: Catalog) -> T.StructType:
         def row_type(name: str, parents: Sequence[Parent]) -> T.StructType:
-            embedded = [T.StructField(parent.field, row_type(parent.relation.parent, parent.parents)) for parent in parents]
-            return T.StructType([*catalog.table(name).schema, *embedded])
+            row = catalog.table(name).schema
+            for parent in parents:
+                row.add(parent.field, row_type(parent.relation.parent, parent.parents))
+            return row
 
-        lists = [T.StructField(part.field, T.ArrayType(row_type(part.relation.child, part.parents))) for part in self.lists]
-        return T.StructType([*row_type(self.table, self.parents), *lists, T.StructField(PAGE, T.LongType())])
+        document = row_type(self.table, self.parents)
+        for part in self.lists:
+            document.add(part.field, T.ArrayType(row_type(part.relation.child, part.parents)))
+        return document.add(PAGE, T.LongType())
 
 
 def nest(database: Database, layout: Layout, page_rows: int = PAGE_ROWS) -> DataFrame:
@@ -85,7 +89,7 @@ def _with_parents(database: Database, rows: DataFrame, parents: Sequence[Parent]
 
 
 def _pages(database: Database, part: Children, page_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The children as ``_items`` per ``_key`` and ``PAGE``, and the keys, if any, whose ``_rows`` need several pages."""
+    """The children as ``_items`` per ``_key`` and ``PAGE``, and any keys whose ``_rows`` need several pages."""
     stored = database.read(part.relation.child)
     sizes = summarize(keys_in(stored, part.relation.child_keys), ["_key"], _rows="count(*)")
     crowded = materialize(sizes.where(f"_rows > {page_rows}"))
@@ -110,7 +114,8 @@ def occurrences(documents: DataFrame, layout: Layout, catalog: Catalog) -> dict[
             yield from objects(embedded, parent.relation.parent, parent.parents)
 
     starts = [(documents.where(f"coalesce({PAGE}, 0) = 0"), layout.table, layout.parents)]
-    starts += [(documents.selectExpr(f"inline({quote(part.field)})"), part.relation.child, part.parents) for part in layout.lists]
+    for part in layout.lists:
+        starts.append((documents.selectExpr(f"inline({quote(part.field)})"), part.relation.child, part.parents))
     found = defaultdict(list)
     for start in starts:
         for name, rows in objects(*start):

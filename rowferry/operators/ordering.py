@@ -77,7 +77,7 @@ class Sequences:
         return self._scanned().drop("_block")
 
     def then(self, step: Callable[[DataFrame], DataFrame]) -> Sequences:
-        """Filter or widen the computed rows without sorting them again. ``step`` must keep keys, order and ``_block``."""
+        """Filter or widen the computed rows in their blocks. ``step`` must keep keys, order and ``_block``."""
         return replace(self, blocks=step(self._scanned()), scans={})
 
     def _with(self, scan: _Scan, values: Mapping[str, str]) -> Sequences:
@@ -88,7 +88,8 @@ class Sequences:
         if self.has_borders and self.scans:
             rows = extend(rows, _border=packed(self.keys)).join(F.broadcast(self._carried()), _AT_BORDER, "left")
         for name, (scan, value) in self.scans.items():
-            in_block = f"{scan.along.format(value)} OVER {_rows_before(['_block', *self.keys], self.order, scan.forward)}"
+            window = _rows_before(["_block", *self.keys], self.order, scan.forward)
+            in_block = f"{scan.along.format(value)} OVER {window}"
             added[name] = scan.combined.format(in_block, f"_carried.{quote(name)}" if self.has_borders else "NULL")
         return rows.selectExpr(*quoted(self.blocks.columns), *named(added))
 
@@ -100,7 +101,8 @@ class Sequences:
         totals, inherited = {}, {}
         for name, (scan, value) in self.scans.items():
             totals[name] = scan.whole.format(value, packed(self.order))
-            inherited[name] = f"{scan.along.format(quote(name))} OVER {_rows_before(['_border'], ['_block'], scan.forward)}"
+            window = _rows_before(["_border"], ["_block"], scan.forward)
+            inherited[name] = f"{scan.along.format(quote(name))} OVER {window}"
         per_block = summarize(extend(at_border, _border=key), _AT_BORDER, **totals)
         return per_block.selectExpr(*_AT_BORDER, f"{struct_of(inherited)} AS _carried")
 
@@ -116,7 +118,8 @@ def in_sorted_blocks(rows: DataFrame, order: Sequence[Column | str], block_count
     # Ties are broken by where a row was read, so that even very many equal rows spread over blocks.
     ranged = extend(rows, _read_in="spark_partition_id()")
     ranged = ranged.repartitionByRange(*([block_count] if block_count else []), *order, "_read_in").drop("_read_in")
-    return extend(ranged.sortWithinPartitions(*order), _block="spark_partition_id()", _place="monotonically_increasing_id()")
+    in_order = ranged.sortWithinPartitions(*order)
+    return extend(in_order, _block="spark_partition_id()", _place="monotonically_increasing_id()")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:

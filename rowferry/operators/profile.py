@@ -1,22 +1,17 @@
-"""What tables hold, column by column, and the keys and relations that their data suggests."""
+"""What tables hold, column by column."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
-from itertools import combinations
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from rowferry.functions.render import plain_text
-from rowferry.functions.sql import any_of, array_of, comma_list, literal, quote, struct_of
+from rowferry.functions.sql import array_of, literal, quote, struct_of
 from rowferry.model import ColumnSpec, TableSpec
-from rowferry.operators.frames import extend, summarize, union_all, unpivot
-from rowferry.operators.lines import per_table
-from rowferry.operators.matching import Matcher
+from rowferry.operators.frames import union_all
 from rowferry.sources.database import Database
-from rowferry.sources.storage import materialize
 
 _ORDERED_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType)
 _LENGTHS = {T.StringType: "char_length", T.BinaryType: "octet_length", T.ArrayType: "array_size"}
@@ -52,113 +47,3 @@ def profile_columns(database: Database) -> DataFrame:
         }
 
     return measure_columns(database, measures)
-
-
-def uniqueness(rows: DataFrame, table: TableSpec, column_sets: Sequence[Sequence[str]]) -> DataFrame:
-    """How well each set of ``columns`` identifies rows, exactly and from one scan. An empty table gives no rows."""
-    matcher = Matcher(table, column_sets)
-    values = unpivot(rows, [], ({"set_no": str(place), "_key": matcher.row_key(names)} for place, names in enumerate(column_sets)))
-    measured = summarize(
-        summarize(values, ["set_no", "_key"], holders="count(*)"),
-        ["set_no"],
-        row_count="sum(holders)",
-        null_rows="sum(IF(_key IS NULL, holders, 0))",
-        distinct_values="count(_key)",
-        shared_values="count_if(_key IS NOT NULL AND holders > 1)",
-        max_rows="max(IF(_key IS NULL, 0, holders))",
-    )
-    labels = array_of(literal(",".join(names)) for names in column_sets)
-    return extend(measured, table_name=literal(table.name), columns=f"{labels}[set_no]").drop("set_no")
-
-
-def audit_overrides(database: Database, requests: DataFrame) -> DataFrame:
-    """For each valid set of match columns that pushes chose, how many pushes did and how unique it really is."""
-    columns = per_table(database.catalog.tables, lambda table: table.names)
-    valid = requests.where(f"array_size(key_override) > 0 AND array_size(array_except(key_override, {columns})) = 0")
-    chosen = valid.selectExpr("table_name", f"array_intersect({columns}, key_override) AS names")
-    chosen = materialize(extend(summarize(chosen, ["table_name", "names"], push_count="count(*)"), columns=comma_list("names")))
-    # One row per table and set of its columns: bounded by the catalog, however many pushes there are.
-    column_sets = dict(summarize(chosen, ["table_name"], sets="collect_list(names)").collect())
-    figures = ["null_rows", "distinct_values", "shared_values", "max_rows"]
-    no_figures = extend(chosen.select("table_name", "columns").limit(0), **dict.fromkeys(figures, "0L"))
-    measured = [uniqueness(database.read(name), database.catalog.table(name), sets) for name, sets in column_sets.items()]
-    report = chosen.join(union_all([no_figures, *measured]), ["table_name", "columns"], "left").fillna(0, figures)
-    return report.selectExpr("table_name", "columns AS match_columns", "push_count", *figures)
-
-
-def candidate_keys(rows: DataFrame, table: TableSpec, share: Fraction) -> DataFrame:
-    """The columns, and the pairs of other columns, with at least ``share`` as many distinct values as rows.
-
-    A pair is only counted if the exact figures of its two columns leave it a chance.
-    """
-    singles = materialize(uniqueness(rows, table, [[name] for name in table.names]))
-    figures = {row["columns"]: row for row in singles.collect()}
-
-    def has_a_chance(pair: tuple[str, str]) -> bool:
-        first, second = (figures[name] for name in pair)
-        needed = share * first.row_count
-        most = min(first.distinct_values * second.distinct_values, first.row_count - max(first.null_rows, second.null_rows))
-        return max(first.distinct_values, second.distinct_values) < needed <= most
-
-    pairs = list(filter(has_a_chance, combinations(table.names, 2))) if figures else []
-    candidates = singles.unionByName(uniqueness(rows, table, pairs)) if pairs else singles
-    return candidates.where(f"distinct_values * {share.denominator} >= row_count * {share.numerator}").selectExpr(
-        "table_name", "columns AS key_columns", "row_count", "distinct_values", "distinct_values = row_count AS is_key"
-    )
-
-
-def candidate_relations(database: Database, share: Fraction) -> DataFrame:
-    """The bigint columns of which at least ``share`` of the distinct values are keys of some table.
-
-    All columns are shuffled once, by value, to learn which columns each value occurs in. Values with
-    the same answer are counted together, so no pair of columns needs a join of its own.
-    """
-    catalog = database.catalog
-    columns = [
-        (table, column.name)
-        for table in catalog.tables
-        for column in table.columns
-        if column.data_type == T.LongType() or (table.keys == (column.name,) and isinstance(column.data_type, T.IntegralType))
-    ]
-
-    def cells(table: TableSpec) -> list[dict[str, str]]:
-        own = [(place, name) for place, (owner, name) in enumerate(columns) if owner is table]
-        return [{"place": str(place), "value": f"CAST({quote(name)} AS bigint)"} for place, name in own]
-
-    values = union_all(unpivot(database.read(table.name), [], cells(table)) for table in catalog.tables if cells(table))
-    marks = {
-        f"marks{word}": f"bit_or(IF(place DIV 64 = {word}, shiftleft(1L, place), 0L))" for word in range(len(columns) // 64 + 1)
-    }
-    patterns = summarize(summarize(values.where("value IS NOT NULL"), ["value"], **marks), marks, values="count(*)")
-
-    def occurs(place: int) -> str:
-        return f"getbit(marks{place // 64}, {place % 64})"
-
-    is_key = [table.keys == (name,) for table, name in columns]
-    pairs = [
-        {
-            "child_table": literal(child.name),
-            "child_column": literal(name),
-            "parent_table": literal(parent.name),
-            "in_child": occurs(child_place),
-            "in_parent": occurs(parent_place),
-        }
-        for child_place, (child, name) in enumerate(columns)
-        for parent_place, (parent, _) in enumerate(columns)
-        if is_key[parent_place] and not is_key[child_place]
-    ]
-    overlaps = summarize(
-        unpivot(patterns, ["values"], pairs),
-        ["child_table", "child_column", "parent_table"],
-        child_values="sum(in_child * values)",
-        found_values="sum(in_child * in_parent * values)",
-        parent_rows="sum(in_parent * values)",
-    )
-    declared = any_of(
-        f"child_table = {literal(relation.child)} AND child_column = {literal(relation.child_keys[0])} "
-        f"AND parent_table = {literal(relation.parent)}"
-        for relation in catalog.relations
-        if len(relation.child_keys) == 1
-    )
-    likely = overlaps.where(f"found_values > 0 AND found_values * {share.denominator} >= child_values * {share.numerator}")
-    return extend(likely, is_declared=declared)

@@ -86,11 +86,13 @@ def select_from(database: Database, name: str, added: Sequence[str] = (), condit
     # Without an alias of its own, Spark would take "WHERE (active)" for one.
     query = f"SELECT {', '.join(['*', *added])} FROM {quote(name)} AS {quote(name)} WHERE ({condition}\n)"
     mentioned = [other for other in database.catalog.names if re.search(rf"(?i)(?<!\w){re.escape(other)}(?!\w)", query)]
-    frames = {f"table{place}": database.read(other) for place, other in enumerate(mentioned)}
-    bindings = ", ".join(f"{quote(other)} AS (SELECT * FROM {{{slot}}})" for other, slot in zip(mentioned, frames, strict=True))
+    slots = {other: f"table{place}" for place, other in enumerate(mentioned)}
+    bindings = ", ".join(f"{quote(other)} AS (SELECT * FROM {{{slot}}})" for other, slot in slots.items())
+    frames = {slot: database.read(other) for other, slot in slots.items()}
     return database.spark.sql(f"WITH {bindings} " + query.replace("{", "{{").replace("}", "}}"), **frames)
 
 
 def portable_columns(rows: DataFrame) -> DataFrame:
     """Make every column a scalar or an array of strings, which any consumer of NDJSON can take."""
-    return rows.selectExpr(*named({column.name: portable(quote(column.name), column.dataType) for column in rows.schema}))
+    values = {column.name: portable(quote(column.name), column.dataType) for column in rows.schema}
+    return rows.selectExpr(*named(values))

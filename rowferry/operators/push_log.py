@@ -66,8 +66,9 @@ class PushLog:
 
     def precedes_last_truncate(self, table: str, within: str | None = None) -> str:
         """The condition that a ``received_at`` and ``push_id`` come before the table's last truncate push."""
-        truncates = self.to_tables([table]).in_modes("truncate").requests.selectExpr("max(struct(received_at, push_id)) AS push")
-        moment, last_id = truncates.selectExpr("CAST(push.received_at AS string)", "push.push_id").collect()[0]
+        truncates = self.to_tables([table]).in_modes("truncate").requests
+        last = truncates.selectExpr("max(struct(received_at, push_id)) AS push")
+        moment, last_id = last.selectExpr("CAST(push.received_at AS string)", "push.push_id").collect()[0]
         if last_id is None:
             return "false"
         received_at, push_id = quoted(["received_at", "push_id"], within)
@@ -93,7 +94,7 @@ def verdicts(requests: DataFrame, checked: DataFrame, catalog: Catalog) -> DataF
         line_count="count(*)",
         applied_lines="count_if(first_bad_line IS NULL OR line_no < first_bad_line)",
     )
-    verdict = f"CASE WHEN NOT {is_served(catalog.tables)} THEN 'refused' WHEN bad_lines > 0 THEN 'stopped' ELSE 'ok' END"
+    verdict = f"IF({is_served(catalog.tables)}, IF(bad_lines > 0, 'stopped', 'ok'), 'refused')"
     return (
         requests.join(counts, "push_id", "left")
         .join(stops, "push_id", "left")

@@ -8,9 +8,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowferry.functions.sql import key_from, literal, quote
-from rowferry.operators.frames import extend, keys_in, look_up, summarize, union_all
+from rowferry.operators.frames import keys_in, look_up, summarize, union_all
 from rowferry.operators.ordering import number_rows
 from rowferry.sources.database import Database
 
@@ -27,7 +28,8 @@ def survivors(rows: DataFrame, key: str, natural_key: Sequence[str]) -> DataFram
     identified = rows.selectExpr(f"{quote(key)} AS own_key", f"explode(array({key_from(natural_key)})) AS _key")
     identified = identified.where("_key IS NOT NULL")
     groups = summarize(identified, ["_key"], new_key="min(own_key)", size="count(*)").where("size > 1")
-    return look_up(identified, "_key", groups, "inner").where("own_key <> new_key").selectExpr("own_key AS _key", "new_key")
+    duplicates = look_up(identified, "_key", groups, "inner").where("own_key <> new_key")
+    return duplicates.selectExpr("own_key AS _key", "new_key")
 
 
 def renumber(database: Database, name: str, key_map: DataFrame) -> dict[str, DataFrame]:
@@ -51,7 +53,8 @@ def moved_references(database: Database, name: str, key_map: DataFrame) -> DataF
     """The key map with one more column per relation to the table: how many stored rows refer to the old key."""
     relations = database.catalog.children_of(name)
     references = union_all(
-        keys_in(database.read(relation.child), relation.child_keys, relation=literal(relation.name)) for relation in relations
+        keys_in(database.read(relation.child), relation.child_keys, relation=literal(relation.name))
+        for relation in relations
     )
     counts = {relation.name: f"count_if(relation = {literal(relation.name)})" for relation in relations}
     moved = summarize(look_up(references, "_key", key_map, "left_semi"), ["_key"], **counts)
@@ -64,11 +67,12 @@ def _with_references_mapped(
     tables = {name: rows}
     for relation in database.catalog.children_of(name):
         (column,) = relation.child_keys
-        tables[relation.child] = _mapped(database.with_tables(tables).read(relation.child), column, key_map, keep_unmapped)
+        children = database.with_tables(tables).read(relation.child)
+        tables[relation.child] = _mapped(children, column, key_map, keep_unmapped)
     return tables
 
 
 def _mapped(rows: DataFrame, column: str, key_map: DataFrame, keep_unmapped: bool) -> DataFrame:
     joined = look_up(rows, quote(column), key_map.selectExpr("_key", "new_key AS _new_key"))
     value = f"coalesce(_new_key, {quote(column)})" if keep_unmapped else "_new_key"
-    return extend(joined, **{column: f"CAST({value} AS {rows.schema[column].dataType.simpleString()})"}).drop("_new_key")
+    return joined.withColumn(column, F.expr(value).cast(rows.schema[column].dataType)).drop("_new_key")

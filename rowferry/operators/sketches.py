@@ -35,7 +35,10 @@ def distinct_estimates(database: Database) -> DataFrame:
             return None
         value = quote(column.name)
         sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {HLL_LOG_SIZE})"
-        return {"filled_rows": f"count({value})", "distinct_estimate": f"least(hll_sketch_estimate({sketch}), count({value}))"}
+        return {
+            "filled_rows": f"count({value})",
+            "distinct_estimate": f"least(hll_sketch_estimate({sketch}), count({value}))",
+        }
 
     return measure_columns(database, measures)
 
@@ -67,7 +70,8 @@ def hot_keys(database: Database, share: float) -> DataFrame:
     def of_relation(relation: Relation) -> DataFrame:
         referring = database.read(relation.child).where(none_null(relation.child_keys))
         frequent = f"approx_top_k({key_text(quoted(relation.child_keys))}, {math.ceil(2 / share)}, {tracked})"
-        found = referring.selectExpr(f"{frequent} AS frequent", "count(*) AS total").selectExpr("inline(frequent)", "total")
+        sketched = referring.selectExpr(f"{frequent} AS frequent", "count(*) AS total")
+        found = sketched.selectExpr("inline(frequent)", "total")
         return found.where(f"count >= {share} * total").selectExpr(
             f"{literal(relation.name)} AS fk_name", "item AS parent_key", "count AS rows_estimate"
         )
@@ -80,8 +84,9 @@ def _block_of(block_count: int) -> str:
 
 
 def _bits_of(word: int) -> str:
-    first, second = (f"shiftleft(1L, CAST(shiftright(_hash, {6 * part}) & 63 AS int))" for part in (2 * word, 2 * word + 1))
-    return f"({first} | {second})"
+    """A key's two bits in one word, each placed by six bits of its hash."""
+    places = (f"CAST(shiftright(_hash, {start}) & 63 AS int)" for start in (12 * word, 12 * word + 6))
+    return "(" + " | ".join(f"shiftleft(1L, {place})" for place in places) + ")"
 
 
 def _hashed(keys: DataFrame) -> DataFrame:
@@ -96,7 +101,7 @@ def key_filter(keys: DataFrame) -> DataFrame:
     block_count = max(1, math.ceil(keys.count() / KEYS_PER_BLOCK))
     words = {f"word{word}": _bits_of(word) for word in range(FILTER_WORDS)}
     marks = extend(_hashed(keys), block=_block_of(block_count), **words).select("block", *words)
-    last_block = extend(keys.sparkSession.range(block_count - 1, block_count, 1, 1).toDF("block"), **dict.fromkeys(words, "0L"))
+    last_block = extend(keys.sparkSession.sql(f"SELECT {block_count - 1}L AS block"), **dict.fromkeys(words, "0L"))
     blocks = summarize(marks.unionByName(last_block), ["block"], **{name: f"bit_or({name})" for name in words})
     # Few, full files: a footer per shuffle partition would outweigh a small filter.
     return blocks.repartition(math.ceil(block_count / BLOCKS_PER_FILE), "block")
@@ -128,6 +133,8 @@ def sketch_similarity(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     parts = ours.join(theirs.withColumnRenamed("sketch", "other"), "column_name").selectExpr(
         "column_name",
         "theta_sketch_estimate(theta_intersection(sketch, other)) AS shared",
-        "theta_sketch_estimate(theta_difference(sketch, other)) + theta_sketch_estimate(theta_difference(other, sketch)) AS apart",
+        "theta_sketch_estimate(theta_difference(sketch, other)) AS ours",
+        "theta_sketch_estimate(theta_difference(other, sketch)) AS theirs",
     )
-    return parts.selectExpr("column_name", "IF(apart = 0, 1D, shared / (shared + apart)) AS similarity_estimate")
+    similarity = "IF(ours + theirs = 0, 1D, shared / (shared + ours + theirs))"
+    return parts.selectExpr("column_name", f"{similarity} AS similarity_estimate")

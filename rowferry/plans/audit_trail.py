@@ -33,12 +33,13 @@ def push_undo_log(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def push_lost_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find values that one push wrote and another overwrote within a day, to expose senders working against each other."""
+    """Find values that one push wrote and another overwrote within a day, to expose senders at odds."""
     return history.lost_updates(*_members_and_updates(spark, data_dir), within=LOST_WITHIN)
 
 
 def pull_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each logged lookup of a member with the row as it stood at that moment."""
-    by_key = typed_pulls(pull_requests(spark, data_dir), MEMBERS).where("verdict = 'ok' AND match_on = array('member_id')")
+    pulls = typed_pulls(pull_requests(spark, data_dir), MEMBERS)
+    by_key = pulls.where("verdict = 'ok' AND match_on = array('member_id')")
     lookups = materialize(by_key.selectExpr("pull_id", "received_at", "data.member_id AS _key"))
     return history.rows_as_of(*_members_and_updates(spark, data_dir), lookups)

@@ -81,5 +81,5 @@ def push_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def push_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrange the pushes to rentals in waves that can run in parallel while pushes that share a key keep their order."""
+    """Arrange the pushes to rentals in parallel waves, so that pushes that share a key keep their order."""
     return conflicts.waves(pushes_by_key(spark, data_dir, RENTALS, "insert", "update", "delete").stop_at_first_fault())

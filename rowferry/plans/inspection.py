@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.functions.sql import literal
-from rowferry.operators import integrity, profile, sketches
+from rowferry.operators import discovery, integrity, profile, sketches
 from rowferry.operators.frames import keys_in, union_all
 from rowferry.plans.film_hire import COPIES, MEMBERS, PAYMENTS, RENTALS, push_log, stored
 from rowferry.session import side_by_side
@@ -57,14 +57,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def override_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how unique the match columns that callers choose are, and how many rows one line could hit."""
-    return profile.audit_overrides(Database.in_folder(spark, data_dir), push_log(spark, data_dir).requests)
+    return discovery.audit_overrides(Database.in_folder(spark, data_dir), push_log(spark, data_dir).requests)
 
 
 def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns and column pairs that identify rows, or nearly do, as candidates for a key override."""
     found = side_by_side(
         spark,
-        lambda table: profile.candidate_keys(stored(spark, data_dir, table), table, NEARLY_UNIQUE),
+        lambda table: discovery.candidate_keys(stored(spark, data_dir, table), table, NEARLY_UNIQUE),
         [COPIES, MEMBERS, RENTALS, PAYMENTS],
     )
     return union_all(found.values())
@@ -72,7 +72,7 @@ def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose foreign keys from the data, and say which of them are declared."""
-    return profile.candidate_relations(Database.in_folder(spark, data_dir), MOSTLY_FOUND)
+    return discovery.candidate_relations(Database.in_folder(spark, data_dir), MOSTLY_FOUND)
 
 
 def approx_column_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def sync_mirror(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def reconcile_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare counts and digests per range of 100 member ids, so that only differing ranges need to be pulled again."""
-    source, mirror = (compare.range_digests(side, MEMBERS, KEYS_PER_RANGE) for side in _source_and_mirror(spark, data_dir))
+    sides = _source_and_mirror(spark, data_dir)
+    source, mirror = (compare.range_digests(side, MEMBERS, KEYS_PER_RANGE) for side in sides)
     return compare.compare_digests(source, mirror)
 
 

@@ -47,7 +47,7 @@ def pull_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pull_late_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rentals that came back after their due date: columns, values and a condition on unselected columns together."""
+    """The rentals that came back late: a column list, values and a condition on unselected columns together."""
     request = Pull(
         columns=["rental_id", "member_id", "fee"],
         values={"rental_status": "returned"},
@@ -119,7 +119,8 @@ def pull_nested_documents(spark: SparkSession, data_dir: str, output: str | None
         "size(payments) AS listed",
         f"aggregate(payments, CAST(0 AS decimal(20, 2)), (total, payment) -> {total}) AS paid",
     )
-    return summarize(pages, pages.columns[:-2], payment_count="sum(listed)", paid_total="CAST(sum(paid) AS decimal(20, 2))")
+    totals = {"payment_count": "sum(listed)", "paid_total": "CAST(sum(paid) AS decimal(20, 2))"}
+    return summarize(pages, ["rental_id", "has_member", "has_copy", "email", "shelf", "title"], **totals)
 
 
 def pull_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +129,7 @@ def pull_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pull_batch_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Serve all logged pulls on rentals that have no where text together, each with its own values, columns and limit."""
+    """Serve the logged pulls on rentals without where text together, each with its values, columns and limit."""
     pulls = materialize(pull_log.typed_pulls(pull_requests(spark, data_dir), RENTALS).where("verdict = 'ok'"))
     answers = materialize(pull_log.serve(stored(spark, data_dir, RENTALS), RENTALS, pulls))
     OutputFolder(spark, output).lines("answers", pull_log.answer_lines(answers), only="selected")

@@ -7,8 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from rowferry.functions.sql import comma_list, key_of, string_array
 from rowferry.operators import compare, conflicts, constraints, mutate
 from rowferry.operators.frames import extend, flag_found, keys_in, look_up, summarize
-from rowferry.plans.film_hire import COPIES, FILMS, MEMBERS, PAYMENTS, RENTALS, database, push_log, pushes_by_key, stored
-from rowferry.replay.database import replay
+from rowferry.plans.film_hire import (
+    COPIES,
+    FILMS,
+    MEMBERS,
+    PAYMENTS,
+    RENTALS,
+    database,
+    push_log,
+    pushes_by_key,
+    stored,
+)
+from rowferry.replay.run import replay
 from rowferry.sources.database import Database
 from rowferry.sources.outputs import OutputFolder
 from rowferry.sources.storage import materialize
@@ -38,7 +48,8 @@ def push_delete(spark: SparkSession, data_dir: str, output: str | None = None) -
 def push_truncate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reload payments from its last truncate push, up to that push's first bad line or orphan."""
     reload = push_log(spark, data_dir).last_truncate("payments")
-    changes = constraints.check_inserted_references(reload.changes(PAYMENTS), database(spark, data_dir)).stop_at_first_fault()
+    changes = reload.changes(PAYMENTS)
+    changes = constraints.check_inserted_references(changes, database(spark, data_dir)).stop_at_first_fault()
     rows = stored(spark, data_dir, PAYMENTS) if reload.requests.isEmpty() else changes.new_rows()
     return publish_push(rows, changes, OutputFolder(spark, output))
 
@@ -46,7 +57,8 @@ def push_truncate(spark: SparkSession, data_dir: str, output: str | None = None)
 def push_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the upsert pushes into films: add new keys, and overwrite only the supplied columns of existing ones."""
     changes = pushes_by_key(spark, data_dir, FILMS, "upsert").stop_at_first_fault()
-    return publish_push(mutate.apply_in_order(stored(spark, data_dir, FILMS), changes), changes, OutputFolder(spark, output))
+    films = mutate.apply_in_order(stored(spark, data_dir, FILMS), changes)
+    return publish_push(films, changes, OutputFolder(spark, output))
 
 
 def push_dispatch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -144,7 +156,9 @@ def push_net_changes(spark: SparkSession, data_dir: str, output: str | None = No
     net = materialize(compare.row_changes(mutate.apply_in_order(touched, changes), touched, RENTALS))
     write_change_sets(net, OutputFolder(spark, output))
     changed = comma_list(f"array_except(supplied, {string_array(RENTALS.keys)})")
-    return net.selectExpr(*RENTALS.names, "push_mode AS net_mode", f"IF(push_mode = 'update', {changed}, NULL) AS changed_columns")
+    return net.selectExpr(
+        *RENTALS.names, "push_mode AS net_mode", f"IF(push_mode = 'update', {changed}, NULL) AS changed_columns"
+    )
 
 
 def push_keyless_top_up(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -47,11 +47,13 @@ def push_unchecked_orphans(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def delete_cascade(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Delete the members that pushes name with everything that refers to them, to any depth; returns the removed rows."""
+    """Delete the members that pushes name and all that refers to them, to any depth; returns the removed rows."""
     deletes = pushes_by_key(spark, data_dir, MEMBERS, "delete").stop_at_first_fault()
     marked = cascade.mark_deletions(Database.in_folder(spark, data_dir), "members", deletes.keyed())
     OutputFolder(spark, output).tables({name: cascade.remaining(rows) for name, rows in marked.items()})
-    removed = union_all(extend(cascade.removed(rows, "depth"), table_name=literal(name)) for name, rows in marked.items())
+    removed = union_all(
+        extend(cascade.removed(rows, "depth"), table_name=literal(name)) for name, rows in marked.items()
+    )
     return removed.select("table_name", "member_id", "rental_id", "depth")
 
 
@@ -70,7 +72,7 @@ def prune_orphans(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def renumber_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give members ids above those in the mirror and rewrite all references; returns each rental's old and new member."""
+    """Give members ids above those in the mirror and rewrite all references; returns the change per rental."""
     database, out = film_hire.database(spark, data_dir), OutputFolder(spark, output)
     fresh = rekey.fresh_keys(database.read("members"), mirror_members(spark, data_dir), "member_id")
     key_map = out.table("id_map", fresh.toDF("old_member_id", "new_member_id")).toDF(*fresh.columns)

@@ -27,7 +27,8 @@ def subset_extract(spark: SparkSession, data_dir: str, output: str | None = None
     """Extract the lost rentals with their payments and every parent they need, as a slice that can be loaded."""
     database, out = Database.in_folder(spark, data_dir), OutputFolder(spark, output)
     lost = database.read("rentals").where("rental_status = 'lost'")
-    included = subset.with_parents(database, {"rentals": lost, "payments": subset.children(database, PAYMENT_RENTAL, lost)})
+    start = {"rentals": lost, "payments": subset.children(database, PAYMENT_RENTAL, lost)}
+    included = subset.with_parents(database, start)
     side_by_side(spark, lambda name: out.lines(name, included[name]), included)
     keys = [
         rows.selectExpr(
@@ -47,13 +48,16 @@ def subset_sample(spark: SparkSession, data_dir: str, output: str | None = None)
     payments = out.table("payments", subset.children(database, PAYMENT_RENTAL, rentals))
     paid = rentals.join(summarize(payments, ["rental_id"], payments="count(*)"), "rental_id", "left")
     brought = union_all([members.select("member_id"), paid.select("member_id", "rental_id", "payments")])
-    return summarize(brought, ["member_id"], rental_count="count(rental_id)", payment_count="coalesce(sum(payments), 0)")
+    return summarize(
+        brought, ["member_id"], rental_count="count(rental_id)", payment_count="coalesce(sum(payments), 0)"
+    )
 
 
 def row_load_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Order members into load levels, so that every referrer is inserted before those it referred."""
     members = stored(spark, data_dir, MEMBERS)
-    levels = hierarchy.load_levels(_referrals(members)).selectExpr("_key", "CAST(depth AS int) AS load_level", "origin AS root_id")
+    depths = hierarchy.load_levels(_referrals(members))
+    levels = depths.selectExpr("_key", "CAST(depth AS int) AS load_level", "origin AS root_id")
     # Deep levels are tiny and may be countless, so they share a folder per power of two, sorted by level.
     folder = f"IF(load_level < {LEVELS_WITH_OWN_FOLDER}, load_level, shiftleft(1, length(bin(load_level)) - 1))"
     filed = extend(look_up(members, "member_id", levels, "inner"), from_level=folder)

@@ -33,7 +33,8 @@ def _arriving_log(spark: SparkSession, data_dir: str, output: str | None) -> tup
 def stream_push_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply update lines to members as they arrive, in whatever order."""
     log, out = _arriving_log(spark, data_dir, output)
-    return loads.replicate(stored(spark, data_dir, MEMBERS), log.in_modes("update").by_primary_key(), MEMBERS, out).drain()
+    log = log.in_modes("update").by_primary_key()
+    return loads.replicate(stored(spark, data_dir, MEMBERS), log, MEMBERS, out).drain()
 
 
 def stream_mixed_modes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ apply, works out in parallel what each would then find at its turn, corrects the
 a line finds depends only on earlier lines, so the guess that no longer changes is the serial outcome.
 The number of passes follows the longest chain of failures that cause each other, not the log's length.
 
-- ``layout`` reduces the rows of all tables to one narrow form.
+- ``layout`` defines one narrow form for the rows of all tables, and ``inputs`` brings everything into it.
 - ``ledger`` is one pass: row histories, then running counts per key.
-- ``database`` prepares the log, repeats the pass and builds the final tables.
+- ``run`` repeats the pass and builds the final tables.
 """

@@ -19,7 +19,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Streams and iterative jobs run the same plans again and again; the default cache is too small to keep them compiled.
+    # Streams and iterative jobs repeat their plans, and the default cache is too small to keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from rowferry.model import TableSpec
 from rowferry.operators.changes import ChangeSet
 from rowferry.operators.frames import extend
-from rowferry.operators.lines import typed_lines
+from rowferry.operators.lines import LINE_ID, typed_lines
 from rowferry.operators.push_log import PushLog
 
 BROADCAST_REQUESTS = 500_000
 SALTS = 16
-LINE = ["push_id", "line_no"]
 
 
 def arriving_entries(log: PushLog, keep_strays: bool = False, once: bool = True) -> DataFrame:
@@ -28,8 +27,9 @@ def arriving_entries(log: PushLog, keep_strays: bool = False, once: bool = True)
         entries = log.lines.join(F.broadcast(log.requests), "push_id", how)
     else:
         salted = log.requests.selectExpr("*", f"explode(sequence(0L, {SALTS - 1}L)) AS _salt").hint("merge")
-        entries = extend(log.lines, _salt=f"pmod(line_no, {SALTS})").join(salted, ["push_id", "_salt"], how).drop("_salt")
-    return entries.dropDuplicates(LINE) if once else entries.repartition(*LINE)
+        lines = extend(log.lines, _salt=f"pmod(line_no, {SALTS})")
+        entries = lines.join(salted, ["push_id", "_salt"], how).drop("_salt")
+    return entries.dropDuplicates(LINE_ID) if once else entries.repartition(*LINE_ID)
 
 
 def arriving_changes(log: PushLog, table: TableSpec, once: bool = True) -> ChangeSet:

@@ -94,7 +94,7 @@ class BatchTable:
     keys: Sequence[str] = ()
     snapshot_every: int = SNAPSHOT_EVERY
 
-    def commit(self, batch_id: int, rows: DataFrame) -> None:
+    def commit(self, rows: DataFrame, batch_id: int) -> None:
         if self._is_snapshot(batch_id):
             rows = self.read().join(rows, list(self.keys), "left_anti").unionByName(rows)
         self.out.publish(f"{self.name}/_batch={batch_id}", rows.write.parquet)
@@ -119,4 +119,4 @@ class BatchTable:
 
 def commit_all(batch_id: int, rows: dict[BatchTable, DataFrame]) -> None:
     """Commit one batch to independent tables side by side."""
-    side_by_side(next(iter(rows)).out.spark, lambda table: table.commit(batch_id, rows[table]), rows)
+    side_by_side(next(iter(rows)).out.spark, lambda table: table.commit(rows[table], batch_id), rows)

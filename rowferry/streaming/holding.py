@@ -10,15 +10,15 @@ from rowferry.functions.sql import key_parts, literal, named
 from rowferry.model import Catalog, Relation
 from rowferry.operators.frames import extend, extend_once, flag_found, look_up, summarize, union_all
 from rowferry.operators.integrity import parent_keys
-from rowferry.operators.lines import carried_key, checked_lines
+from rowferry.operators.lines import LINE_ID, carried_key, checked_lines
 from rowferry.operators.push_log import PushLog
 from rowferry.sources.database import Database
 from rowferry.sources.outputs import OutputFolder
 from rowferry.sources.storage import materialize
-from rowferry.streaming.arrivals import LINE, arriving_entries
+from rowferry.streaming.arrivals import arriving_entries
 from rowferry.streaming.batches import BatchTable, StreamJob, commit_all, each_batch
 
-_CHILD = [*LINE, "_key", "read_at", "line_text"]
+_CHILD = [*LINE_ID, "_key", "read_at", "line_text"]
 
 
 def hold_children(
@@ -40,36 +40,43 @@ def hold_children(
     def parents_in(batch: DataFrame) -> DataFrame:
         return batch.selectExpr("parent_key AS _key", "read_at AS parent_at").where("_key IS NOT NULL")
 
-    judged_schema = extend(children_in(lines), was="''", outcome="''", released_at="read_at").schema
+    decided_schema = extend(children_in(lines), was="''", outcome="''", released_at="read_at").schema
     parents = BatchTable(out, "_parents", parents_in(lines).schema)
-    held = BatchTable(out, "held", judged_schema, keys=LINE)
-    released, expired = (BatchTable(out, name, judged_schema) for name in ("released", "expired"))
+    held = BatchTable(out, "held", decided_schema, keys=LINE_ID)
+    released, expired = (BatchTable(out, name, decided_schema) for name in ("released", "expired"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         now = f"CAST({literal(batch.selectExpr('CAST(max(read_at) AS string)').collect()[0][0])} AS timestamp_ntz)"
         arrived = flag_found(children_in(batch), "_key", parent_keys(database, relation), "is_stored")
         waiting = flag_found(held.read(batch_id), "_key", parents_in(batch).select("_key").distinct(), "has_news")
         woken = waiting.where(f"outcome <> 'ready' AND has_news OR outcome = 'held' AND {deadline} < {now}")
-        first_seen = summarize(parents.read(batch_id).unionByName(parents_in(batch)), ["_key"], parent_at="min(parent_at)")
+        first_seen = summarize(
+            parents.read(batch_id).unionByName(parents_in(batch)), ["_key"], parent_at="min(parent_at)"
+        )
         children = look_up(union_all([arrived, woken.selectExpr(*_CHILD, "outcome AS was")]), "_key", first_seen)
         outcome = f"""CASE WHEN is_stored OR parent_at <= read_at THEN 'ready'
                            WHEN parent_at <= {deadline} THEN 'waited'
                            WHEN {deadline} < {now} OR was = 'expired' THEN 'expired'
                            ELSE 'held' END"""
         released_at = "CASE outcome WHEN 'ready' THEN read_at WHEN 'waited' THEN parent_at END"
-        judged = materialize(extend(extend(children, outcome=outcome), released_at=released_at).select(*judged_schema.names))
+        decided = materialize(
+            extend(extend(children, outcome=outcome), released_at=released_at).select(*decided_schema.names)
+        )
         results = {
             parents: parents_in(batch),
-            held: judged.where("outcome <> 'ready' OR was IS NOT NULL"),
-            released: judged.where("released_at IS NOT NULL AND NOT (was <=> 'waited')"),
-            expired: judged.where("outcome = 'expired' AND NOT (was <=> 'expired')"),
+            held: decided.where("outcome <> 'ready' OR was IS NOT NULL"),
+            released: decided.where("released_at IS NOT NULL AND NOT (was <=> 'waited')"),
+            expired: decided.where("outcome = 'expired' AND NOT (was <=> 'expired')"),
         }
         commit_all(batch_id, results)
 
     def outcomes() -> DataFrame:
         children = released.read().where("outcome = 'ready' AND was IS NULL").unionByName(held.read())
         return children.selectExpr(
-            *LINE, *named(key_parts("_key", relation.child_keys)), "IF(outcome = 'held', 'expired', outcome) AS outcome", "released_at"
+            *LINE_ID,
+            *named(key_parts("_key", relation.child_keys)),
+            "IF(outcome = 'held', 'expired', outcome) AS outcome",
+            "released_at",
         )
 
     return StreamJob(each_batch(lines, out, handle), outcomes)
@@ -84,4 +91,4 @@ def _parent_and_child_lines(catalog: Catalog, log: PushLog, relation: Relation)
         parent_key=carried_key(catalog.table(relation.parent), relation.parent_keys),
         child_key=carried_key(catalog.table(relation.child), relation.child_keys),
     )
-    return keyed.select(*LINE, "read_at", "line_text", "parent_key", "child_key")
+    return keyed.select(*LINE_ID, "read_at", "line_text", "parent_key", "child_key")

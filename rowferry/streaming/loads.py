@@ -13,13 +13,13 @@ from rowferry.functions.sql import key_of, literal, packed, struct_of
 from rowferry.model import Catalog, TableSpec
 from rowferry.operators.changes import inserted_values
 from rowferry.operators.frames import extend, keys_in, look_up, summarize, union_all
-from rowferry.operators.lines import checked_lines, with_data
+from rowferry.operators.lines import LINE_ID, checked_lines, with_data
 from rowferry.operators.mutate import CREATES_ROW, apply_effects, apply_in_order, effect_aggregates
 from rowferry.operators.push import Push
 from rowferry.operators.push_log import PushLog
 from rowferry.sources.ndjson import number_lines, with_splits
 from rowferry.sources.outputs import OutputFolder
-from rowferry.streaming.arrivals import LINE, arriving_changes, arriving_entries
+from rowferry.streaming.arrivals import arriving_changes, arriving_entries
 from rowferry.streaming.batches import BatchTable, StreamJob, commit_all, each_batch
 
 
@@ -126,7 +126,7 @@ def replicate(target: DataFrame, log: PushLog, table: TableSpec, out: OutputFold
         results = {
             overlay.changed: overlay.changes(effects, rows),
             creations: new_creations(batch),
-            unapplied: bad_lines.join(unapplied.read(batch_id), LINE, "left_anti"),
+            unapplied: bad_lines.join(unapplied.read(batch_id), LINE_ID, "left_anti"),
         }
         commit_all(batch_id, results)
 
@@ -143,10 +143,10 @@ def route_lines(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob:
 
     def share_of(destination: str, lines: DataFrame) -> DataFrame:
         if destination == "quarantine":
-            return lines.where("fault IS NOT NULL").select(*LINE, "table_name", "fault", "line_text")
+            return lines.where("fault IS NOT NULL").select(*LINE_ID, "table_name", "fault", "line_text")
         good = lines.where(f"fault IS NULL AND table_name = {literal(destination)}")
         typed = with_data(good, catalog.table(destination))
-        return typed.select("received_at", *LINE, "push_mode", "disable_constraints", "match_on", "supplied", "data")
+        return typed.select("received_at", *LINE_ID, "push_mode", "disable_constraints", "match_on", "supplied", "data")
 
     folders = {name: BatchTable(out, f"changes/{name}", share_of(name, checked).schema) for name in catalog.names}
     folders["quarantine"] = BatchTable(out, "quarantine", share_of("quarantine", checked).schema)

@@ -25,9 +25,11 @@ def hourly_rates(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob
         table_name=f"IF(array_contains({string_array(catalog.names)}, table_name), table_name, 'unknown')",
     )
     keys = ["hour_start", "table_name"]
-    totals = summarize(lines, keys, line_count="count(*)", bad_lines="count(fault)", byte_count="sum(octet_length(line_text))")
+    totals = summarize(
+        lines, keys, line_count="count(*)", bad_lines="count(fault)", byte_count="sum(octet_length(line_text))"
+    )
     rates = BatchTable(out, "rates", totals.schema, keys)
-    return StreamJob(each_batch(totals, out, lambda batch, batch_id: rates.commit(batch_id, batch), "update"), rates.read)
+    return StreamJob(each_batch(totals, out, rates.commit, "update"), rates.read)
 
 
 def push_progress(lines: DataFrame, out: OutputFolder) -> StreamJob:
@@ -48,19 +50,25 @@ def push_progress(lines: DataFrame, out: OutputFolder) -> StreamJob:
     progress = BatchTable(out, "progress", _progress(words.read()).schema, keys=["push_id"])
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        words.commit(batch_id, changed)
+        words.commit(changed, batch_id)
         touched = skew_join(words.read(), changed.select("push_id").distinct(), ["push_id"], "left_semi")
-        progress.commit(batch_id, _progress(touched))
+        progress.commit(_progress(touched), batch_id)
 
     return StreamJob(each_batch(seen, out, handle, "update"), progress.read)
 
 
 def _progress(words: DataFrame) -> DataFrame:
     # The first gap is in a word that is not full. If that word is wholly missing, it is the first or follows another.
-    suspects = [{"word_no": "word_no", "bits": "bits"}, {"word_no": "word_no + 1", "bits": "0L"}, {"word_no": "0L", "bits": "0L"}]
+    suspects = [
+        {"word_no": "word_no", "bits": "bits"},
+        {"word_no": "word_no + 1", "bits": "0L"},
+        {"word_no": "0L", "bits": "0L"},
+    ]
     filled = summarize(unpivot(words, ["push_id"], suspects), ["push_id", "word_no"], bits="bit_or(bits)")
     first_missing = f"word_no * {LINES_PER_WORD} + bit_count(bits ^ (bits + 1))"
-    gaps = summarize(filled.where(f"bit_count(bits) < {LINES_PER_WORD}"), ["push_id"], resume_at=f"min({first_missing})")
+    gaps = summarize(
+        filled.where(f"bit_count(bits) < {LINES_PER_WORD}"), ["push_id"], resume_at=f"min({first_missing})"
+    )
     totals = summarize(
         words,
         ["push_id"],

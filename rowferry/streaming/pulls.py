@@ -24,12 +24,16 @@ def export_by_month(rows: DataFrame, table: TableSpec, request: Pull, month_of:
     writer = checkpointed(as_lines(filed, "folder"), out).format("text").partitionBy("folder")
 
     def exported() -> DataFrame:
-        return read_rows(out.spark, out.path(table.name), filed.schema) if out.has(table.name) else no_rows(out.spark, filed.schema)
+        if not out.has(table.name):
+            return no_rows(out.spark, filed.schema)
+        return read_rows(out.spark, out.path(table.name), filed.schema)
 
     return StreamJob(writer.option("path", out.path(table.name)), exported)
 
 
-def serve_requests(stored: DataFrame, table: TableSpec, requests: DataFrame, out: OutputFolder, limited: bool = True) -> StreamJob:
+def serve_requests(
+    stored: DataFrame, table: TableSpec, requests: DataFrame, out: OutputFolder, limited: bool = True
+) -> StreamJob:
     """Answer each good pull without a where text exactly once, with one scan of the table per batch.
 
     Pulls that have a limit are left out unless ``limited``.
@@ -38,6 +42,6 @@ def serve_requests(stored: DataFrame, table: TableSpec, requests: DataFrame, out
     answers = BatchTable(out, "answers", T.StructType([T.StructField("pull_id", T.LongType()), *table.schema]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        answers.commit(batch_id, blank_unselected(serve(stored, table, batch), table))
+        answers.commit(blank_unselected(serve(stored, table, batch), table), batch_id)
 
     return StreamJob(each_batch(pulls, out, handle), answers.read)

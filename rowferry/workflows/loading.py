@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rowferry.functions.sql import key_of, packed, quoted
+from rowferry.functions.sql import key_of, packed
 from rowferry.model import TableSpec
 from rowferry.operators import mutate
 from rowferry.operators.changes import ChangeSet
@@ -20,7 +20,7 @@ DISPATCHED_MODES = ("insert", "update", "delete", "truncate")
 
 
 def publish_push(rows: DataFrame, changes: ChangeSet, out: OutputFolder, /, **reports: DataFrame) -> DataFrame:
-    """Write a table's new rows, the ``unapplied`` lines with their reasons and any reports; return the written table."""
+    """Write a table's new rows, the ``unapplied`` lines with their reasons and any reports; return the table."""
     return out.tables({changes.table.name: rows, "unapplied": changes.unapplied(), **reports})[changes.table.name]
 
 
@@ -46,15 +46,14 @@ def dispatch(log: PushLog, target: DataFrame, table: TableSpec, out: OutputFolde
     refused = log.requests.where(is_refused).selectExpr(
         "push_id", "push_mode", "IF(push_mode IS NULL, 'no_mode', 'unsupported_mode') AS reason"
     )
-    return publish_push(mutate.apply_in_order(target, changes), mutate.skip_existing_inserts(target, changes), out, refused=refused)
+    rows = mutate.apply_in_order(target, changes)
+    return publish_push(rows, mutate.skip_existing_inserts(target, changes), out, refused=refused)
 
 
 def update_until_faults(target: DataFrame, changes: ChangeSet, out: OutputFolder) -> tuple[DataFrame, DataFrame]:
-    """Apply each update push up to its first bad line. Writes and returns the table and where each push stopped."""
-    stopped = changes.stop_at_first_fault()
-    written = out.tables({f"first_run/{changes.table.name}": mutate.update(target, stopped), "first_run/stops": changes.first_faults()})
-    table, stops = written.values()
-    return table, stops
+    """Apply materialized update pushes up to their first bad lines. Writes and returns the table and those stops."""
+    rows = mutate.update(target, changes.spread_faults(atomic=False))
+    return out.table(f"first_run/{changes.table.name}", rows), out.table("first_run/stops", changes.first_faults())
 
 
 def resume_updates(first_run: DataFrame, stops: DataFrame, changes: ChangeSet, out: OutputFolder) -> DataFrame:
@@ -64,7 +63,8 @@ def resume_updates(first_run: DataFrame, stops: DataFrame, changes: ChangeSet, o
     cannot overwrite what a later line has already set.
     """
     table = changes.table
-    leftover = skew_join(changes.keyed(), stops, ["push_id"]).where("line_no > first_bad_line").select("_key").distinct()
-    competing = changes.with_lines(look_up(changes.lines, key_of(table.keys, "data"), leftover, "left_semi"))
+    leftover = skew_join(changes.keyed(), stops, ["push_id"]).where("line_no > first_bad_line")
+    touched = leftover.select("_key").distinct()
+    competing = changes.with_lines(look_up(changes.lines, key_of(table.keys, "data"), touched, "left_semi"))
     rows = mutate.update(extend(first_run, _before=packed(table.names)), competing)
-    return publish_push(rows.selectExpr(*quoted(table.names), f"_before <> {packed(table.names)} AS resumed"), changes, out)
+    return publish_push(extend(rows, resumed=f"_before <> {packed(table.names)}").drop("_before"), changes, out)

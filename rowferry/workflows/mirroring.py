@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from rowferry.model import TableSpec
 from rowferry.operators import compare
 from rowferry.operators.changes import ChangeSet
-from rowferry.operators.frames import union_all
+from rowferry.operators.frames import extend, union_all
+from rowferry.operators.lines import mode_in
 from rowferry.operators.mutate import apply_in_order
 from rowferry.operators.push import Push
 from rowferry.session import side_by_side
@@ -18,10 +19,11 @@ CHANGE_MODES = ("insert", "update", "delete")
 
 
 def write_change_sets(row_changes: DataFrame, out: OutputFolder) -> dict[str, str]:
-    """Write ``row_changes`` as one NDJSON folder per mode, each line holding only what it supplies. Returns the folders."""
+    """Write ``row_changes`` as one NDJSON folder per mode, each line with only what it supplies."""
 
     def write(mode: str) -> str:
-        return out.lines(f"changes/{mode}", row_changes.where(f"push_mode = '{mode}'").drop("push_mode"), only="supplied")
+        in_mode = row_changes.where(mode_in(mode)).drop("push_mode")
+        return out.lines(f"changes/{mode}", in_mode, only="supplied")
 
     return side_by_side(out.spark, write, CHANGE_MODES)
 
@@ -34,8 +36,8 @@ def synchronize(source: DataFrame, mirror: DataFrame, table: TableSpec, out: Out
     folders = write_change_sets(materialize(compare.row_changes(source, mirror, table)), out)
 
     def read_back(mode: str) -> ChangeSet:
-        lines = out.spark.read.text(folders[mode]).selectExpr("monotonically_increasing_id() AS line_no", "value AS line_text")
-        return Push(mode).parse(table, lines)
+        lines = out.spark.read.text(folders[mode]).toDF("line_text")
+        return Push(mode).parse(table, extend(lines, line_no="monotonically_increasing_id()"))
 
     # Every key is on one line only, so line order does not matter and the three pushes can be applied together.
     pushes = side_by_side(out.spark, read_back, CHANGE_MODES).values()

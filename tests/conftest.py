@@ -6,10 +6,7 @@ from rowferry import OutputFolder, build_session
 from tests.model.world import World
 from tests.odd_tables import write_odd_tables, write_tables
 from tests.small_tables import RELATIONS, ROWS, database_of
-from tests.support import sample_folder
-
-# As on a cluster: nothing is small enough to broadcast, and every shuffle leaves several partitions.
-SCATTERED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.support import SCATTERED, WORLDS, configured, sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -28,23 +25,11 @@ def spark(tmp_path_factory):
     return session
 
 
-@contextmanager
-def _configured(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 @pytest.fixture
 def configure(spark):
     """Change session settings for the rest of one test."""
     with ExitStack() as changes:
-        yield lambda settings: changes.enter_context(_configured(spark, settings))
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
@@ -101,9 +86,8 @@ def empty(spark, tmp_path_factory):
     return World(write_tables(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.fixture(params=["sample", "odd", "odd_scattered", "empty"])
+@pytest.fixture(params=WORLDS)
 def world(request, configure):
     """The sample tables, two sets of odd ones (one run as on a cluster) and empty ones, in turn."""
-    if request.param == "odd_scattered":
-        configure(SCATTERED)
+    configure(WORLDS[request.param])
     return request.getfixturevalue(request.param)

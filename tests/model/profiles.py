@@ -19,7 +19,9 @@ def column_profile(world):
                 "null_count": len(rows) - len(values),
                 "min_value": plain(min(ordered, default=None)),
                 "max_value": plain(max(ordered, default=None)),
-                "max_length": max((len(value) for value in values if isinstance(value, str | bytes | tuple)), default=None),
+                "max_length": max(
+                    (len(value) for value in values if isinstance(value, str | bytes | tuple)), default=None
+                ),
             }
 
 

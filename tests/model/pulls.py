@@ -17,7 +17,9 @@ def _answers(pulls, rows, always=()):
     find = Finder(rows)
     for pull in pulls:
         for row in find(pull.values)[: pull.limit]:
-            yield {"pull_id": pull.pull_id} | {name: row[name] if name in (*pull.selected, *always) else None for name in row}
+            yield {"pull_id": pull.pull_id} | {
+                name: row[name] if name in (*pull.selected, *always) else None for name in row
+            }
 
 
 def pull_batch_rows(world):

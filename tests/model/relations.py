@@ -20,7 +20,12 @@ def push_unchecked_orphans(world):
         after[name] = [row for row in before[name] if row[world.keys[name][0]] in left]
     for link in world.relations:
         old, new = (set(map(id, _orphans(tables, link))) for tables in (before, after))
-        yield {"fk_name": link.name, "orphans_before": len(old), "orphans_after": len(new), "new_orphans": len(new - old)}
+        yield {
+            "fk_name": link.name,
+            "orphans_before": len(old),
+            "orphans_after": len(new),
+            "new_orphans": len(new - old),
+        }
 
 
 def delete_cascade(world):
@@ -36,7 +41,9 @@ def delete_cascade(world):
         reached = {}
         for link in world.relations:
             if gone := {pick(row, link.parent_keys) for name, row in frontier.values() if name == link.parent}:
-                reached |= {id(row): (link.child, row) for row in tables[link.child] if pick(row, link.child_keys) in gone}
+                reached |= {
+                    id(row): (link.child, row) for row in tables[link.child] if pick(row, link.child_keys) in gone
+                }
         frontier = {mark: found for mark, found in reached.items() if mark not in seen}
 
 
@@ -82,7 +89,11 @@ def _walks(world):
 def row_load_order(world):
     for path, beyond in _walks(world):
         has_root = beyond not in path[:-1]
-        yield {"member_id": path[0], "load_level": len(path) - 1 if has_root else None, "root_id": path[-1] if has_root else None}
+        yield {
+            "member_id": path[0],
+            "load_level": len(path) - 1 if has_root else None,
+            "root_id": path[-1] if has_root else None,
+        }
 
 
 def reference_cycles(world):

@@ -2,7 +2,10 @@
 
 from collections import defaultdict
 
+import pyarrow.parquet as pq
+
 from tests.model.world import MODES, pick
+from tests.support import assert_same_rows
 
 
 class LiveTable:
@@ -36,7 +39,13 @@ class LiveDatabase:
     def run(self):
         """Yield each push's outcome."""
         for push, lines in self.world.pushes():
-            report = {"push_id": push.push_id, "outcome": "applied", "applied_lines": 0, "failed_line": None, "reason": None}
+            report = {
+                "push_id": push.push_id,
+                "outcome": "applied",
+                "applied_lines": 0,
+                "failed_line": None,
+                "reason": None,
+            }
             if push.table_name not in self.tables or push.push_mode not in MODES:
                 yield report | {"outcome": "refused", "reason": "bad_request"}
                 continue
@@ -59,7 +68,9 @@ class LiveDatabase:
         """Run one statement, check the constraints, and undo it if one fails."""
         name, mode = line.push.table_name, line.push.push_mode
         table, keys = self.tables[name], self.world.keys[name]
-        match = line.match if mode in ("update", "delete") else {key: line.values[key] for key in keys if mode == "upsert"}
+        match = line.match if mode in ("update", "delete") else {
+            key: line.values[key] for key in keys if mode == "upsert"
+        }
         old = list(table.find(match, match.values())) if match else []
         new = [] if mode == "delete" else [row | line.values for row in old]
         written = set(line.values) - set(match)
@@ -83,11 +94,22 @@ class LiveDatabase:
         for link in links:
             if link.child == name and written.intersection(link.child_keys):
                 references = [pick(row, link.child_keys) for row in new]
-                if any(None not in key and not self.tables[link.parent].find(link.parent_keys, key) for key in references):
+                if any(
+                    None not in key and not self.tables[link.parent].find(link.parent_keys, key) for key in references
+                ):
                     return "orphan"
         lost = [row for row in old if keys and not table.find(keys, pick(row, keys))]
         return "referenced" if enforced and self.has_children(name, lost) else None
 
     def has_children(self, name, rows):
         links = [link for link in self.world.relations if link.parent == name]
-        return any(self.tables[link.child].find(link.child_keys, pick(row, link.parent_keys)) for link in links for row in rows)
+        return any(
+            self.tables[link.child].find(link.child_keys, pick(row, link.parent_keys)) for link in links for row in rows
+        )
+
+
+def assert_replayed_like_live(world, outcomes, folder):
+    live = LiveDatabase(world)
+    assert_same_rows(outcomes, list(live.run()))
+    for name, table in live.tables.items():
+        assert_same_rows(pq.read_table(f"{folder}/{name}").to_pylist(), table.rows.values())

@@ -89,9 +89,13 @@ class World:
     @cached_property
     def defaults(self):
         def default(column):
-            return convert(parse_object(f'{{"value": {column["default_json"] or "null"}}}')["value"], column["type_name"])
+            return convert(
+                parse_object(f'{{"value": {column["default_json"] or "null"}}}')["value"], column["type_name"]
+            )
 
-        return {name: {column["column_name"]: default(column) for column in parts} for name, parts in self.columns.items()}
+        return {
+            name: {column["column_name"]: default(column) for column in parts} for name, parts in self.columns.items()
+        }
 
     def new_row(self, line):
         return self.defaults[line.push.table_name] | line.values
@@ -125,7 +129,9 @@ class World:
             return "malformed"
         types, keys = self.types[push.table_name], self.keys[push.table_name]
         match_columns = set(keys if push.key_override is None else push.key_override) & set(types)
-        fields = {name: value for name, value in line.fields.items() if push.push_mode != "delete" or name in match_columns}
+        fields = {
+            name: value for name, value in line.fields.items() if push.push_mode != "delete" or name in match_columns
+        }
         if set(fields) - set(types):
             return "unknown_field"
         line.values = {name: convert(value, types[name]) for name, value in fields.items()}
@@ -140,7 +146,9 @@ class World:
         """The chosen pushes in order of arrival, each with its lines."""
         lines = grouped(self.all_lines, lambda line: line.push_id)
         for push in sorted(self.requests.values(), key=lambda push: (push.received_at, push.push_id)):
-            if table in (None, push.table_name) and push.push_mode in (modes or [push.push_mode]) and override(push.key_override):
+            if table in (None, push.table_name) and push.push_mode in (
+                modes or [push.push_mode]
+            ) and override(push.key_override):
                 yield push, lines[push.push_id]
 
     def good_lines(self, *choice, **options):

@@ -23,10 +23,41 @@ IDS = {
     "member_id": [*range(1, 61), -101, -100, -1, WIDE, WIDE + 1, -(2**63)],
     "rental_id": [*range(1, 121), WIDE + 1, WIDE + 2, WIDE + 3, -5],
 }
-UNUSED_IDS = {"store_id": range(8, 10), "film_id": range(8, 12), "copy_no": range(8, 10), "member_id": range(70, 90), "rental_id": range(200, 290)}
-TEXTS = ["", " ", "plain", "Plain", "plain ", 'say "hi"\\', "two\nlines\r", "é", "e\u0301", "🎞" * 9, ":1", "1:", "[x]", "null", "x" * 90]
+UNUSED_IDS = {
+    "store_id": range(8, 10),
+    "film_id": range(8, 12),
+    "copy_no": range(8, 10),
+    "member_id": range(70, 90),
+    "rental_id": range(200, 290),
+}
+TEXTS = [
+    "",
+    " ",
+    "plain",
+    "Plain",
+    "plain ",
+    'say "hi"\\',
+    "two\nlines\r",
+    "é",
+    "e\u0301",
+    "🎞" * 9,
+    ":1",
+    "1:",
+    "[x]",
+    "null",
+    "x" * 90,
+]
 VALUES = {
-    "email": ["none@x.example", "none@x.example", " NONE@X.example ", "É@x.example", "é@x.example", "a@x.example", "", "  "],
+    "email": [
+        "none@x.example",
+        "none@x.example",
+        " NONE@X.example ",
+        "É@x.example",
+        "é@x.example",
+        "a@x.example",
+        "",
+        "  ",
+    ],
     "full_name": ["Ab Cd", "Ab Cd", "ab cd", "Ef Gh", ""],
     "rental_status": ["open", "returned", "returned", "overdue", "lost", "Lost", "void", "returned "],
     "opens_at": ["08:00:00", "09:15:00", "10:00:00"],
@@ -39,7 +70,12 @@ VALUES = {
     "real": [0.0, 0.1, 3.4e38, 1e-45, float("nan"), float("-inf")],
     "double": [0.1, 1e300, 5e-324, float("nan"), float("inf")],
     "boolean": [True, False],
-    "date": [datetime.date(1, 1, 1), datetime.date(1582, 10, 10), datetime.date(2023, 5, 6), datetime.date(2024, 2, 29)],
+    "date": [
+        datetime.date(1, 1, 1),
+        datetime.date(1582, 10, 10),
+        datetime.date(2023, 5, 6),
+        datetime.date(2024, 2, 29),
+    ],
     "timestamp": [
         datetime.datetime(1, 1, 1),
         datetime.datetime(1969, 12, 31, 23, 59, 59, 999999),
@@ -62,7 +98,12 @@ PUSH_KINDS = [
     *[("members", "update", None)] * 8,
     *[("rentals", "insert", None)] * 8,
     *[(table, mode, None) for table in ("members", "rentals", "copies") for mode in ("insert", "update", "delete")] * 2,
-    *[("members", "upsert", None), ("films", "upsert", None), ("payments", "insert", None), ("members", "update", ["email"])] * 2,
+    *[
+        ("members", "upsert", None),
+        ("films", "upsert", None),
+        ("payments", "insert", None),
+        ("members", "update", ["email"]),
+    ] * 2,
     ("films", "insert", None),
     ("stores", "update", None),
     ("payments", "truncate", None),
@@ -70,7 +111,13 @@ PUSH_KINDS = [
     ("payments", "delete", ["rental_id", "amount", "nonsense", None]),
     ("rentals", "delete", ["member_id", "due_on", "member_id"]),
 ]
-ODD_PUSH_KINDS = [("Members", "insert", None), ("members", "INSERT", None), ("members", None, None), ("payments", "update", None), ("payments", "delete", [])]
+ODD_PUSH_KINDS = [
+    ("Members", "insert", None),
+    ("members", "INSERT", None),
+    ("members", None, None),
+    ("payments", "update", None),
+    ("payments", "delete", []),
+]
 
 
 class OddTables:
@@ -104,8 +151,17 @@ class OddTables:
         rows = [self.row(table, **key) for key in keys]
         if table is MEMBERS:
             # A long chain, a ring with a tail, a ring of two and a self-reference.
-            links = {key: key + 1 for key in [*range(10, 32), *range(40, 48)]} | {48: 42, 50: 51, 51: 50, 52: 52, 1: None}
-            rows = [row | {"referred_by": links[key], "store_id": 1} if (key := row["member_id"]) in links else row for row in rows]
+            links = {key: key + 1 for key in [*range(10, 32), *range(40, 48)]} | {
+                48: 42,
+                50: 51,
+                51: 50,
+                52: 52,
+                1: None,
+            }
+            rows = [
+                row | {"referred_by": links[key], "store_id": 1} if (key := row["member_id"]) in links else row
+                for row in rows
+            ]
         return self.random.sample(rows, len(rows))
 
     def mirror(self, members):
@@ -122,11 +178,26 @@ class OddTables:
             return "[" + ", ".join(map(self.spelled, value)) + "]"
         if isinstance(value, int) and not isinstance(value, bool):
             sign, size = "-" if value < 0 else choose(["", "+"]), abs(value)
-            return choose([str(value), str(value), f'"{sign}{size}"', f'"{sign}0x{size:X}"', f'"{sign}#00{size:x}"', f'"{sign}0{size:o}"'])
+            return choose(
+                [
+                    str(value),
+                    str(value),
+                    f'"{sign}{size}"',
+                    f'"{sign}0x{size:X}"',
+                    f'"{sign}#00{size:x}"',
+                    f'"{sign}0{size:o}"',
+                ]
+            )
         if isinstance(value, Decimal):
             return choose([f"{value:f}", f"{value:e}", f"{value:.9f}4"])
         if isinstance(value, datetime.datetime):
-            local = choose([value.isoformat(), value.isoformat(timespec="microseconds") + "999", value.isoformat(timespec="minutes")])
+            local = choose(
+                [
+                    value.isoformat(),
+                    value.isoformat(timespec="microseconds") + "999",
+                    value.isoformat(timespec="minutes"),
+                ]
+            )
             return json.dumps(local + choose(["", "Z", "-05:00", "+99:99[Some/Where]"]))
         if isinstance(value, datetime.date):
             return json.dumps(value.isoformat() + choose(["", "T23:59-12:00"]))
@@ -153,7 +224,9 @@ class OddTables:
             usually = 0.8 if len(override or table.keys) > 1 else 0.98
             if self.chance(usually if is_match_column else 0.35 if mode == "update" else 0.7):
                 is_new_key = is_match_column and mode == "insert"
-                values[column.name] = self.value(column, unused_ids=0.95 if is_new_key else 0.15 if is_match_column else 0.04)
+                values[column.name] = self.value(
+                    column, unused_ids=0.95 if is_new_key else 0.15 if is_match_column else 0.04
+                )
                 if is_match_column and values[column.name] is None:
                     values[column.name] = self.value(column)
         return self.json_object(values, oddness=0.015)
@@ -177,9 +250,17 @@ class OddTables:
         values = self.json_object({column.name: self.value(column) for column in columns}, oddness=0.02)
         limit = choose(['"5"', "null", "1.0", "2147483648"] if self.chance(0.04) else ["0", "-1", "0", "1", "3", "8"])
         limit = "2147483647" if self.seed % 2 and self.chance(0.03) else limit
-        where = choose(['"where": "1 = 1",', '"where": "\\u00a0",', '"where": 1,'] if self.chance(0.08) else ["", '"where": null,', '"where": " \\t",'])
-        selected = choose([[], [None], ["FEE"]]) if self.chance(0.04) else choose([None, self.random.choices(table.names, k=3)])
-        filter_json = choose([None, "{}", "[]", ""]) if self.chance(0.04) else f'{{"values": {values}, {where} "limit": {limit}}}'
+        where = choose(
+            ['"where": "1 = 1",', '"where": "\\u00a0",', '"where": 1,']
+            if self.chance(0.08)
+            else ["", '"where": null,', '"where": " \\t",']
+        )
+        selected = choose([[], [None], ["FEE"]]) if self.chance(0.04) else choose(
+            [None, self.random.choices(table.names, k=3)]
+        )
+        filter_json = choose(
+            [None, "{}", "[]", ""]
+        ) if self.chance(0.04) else f'{{"values": {values}, {where} "limit": {limit}}}'
         received_at = LOG_START + datetime.timedelta(hours=3 * self.random.randrange(-2, 50))
         return pull_id, received_at, table.name.upper() if self.chance(0.02) else table.name, selected, filter_json
 

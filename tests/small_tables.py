@@ -34,14 +34,24 @@ RELATIONS = (
 # Mode, match columns, lines, and the rows of item afterwards.
 ITEM_PUSHES = [
     ("insert", None, ['{"id":4}', '{"id":5,"qty":null}'], [*ITEMS, (4, None, 1), (5, None, None)]),
-    ("update", None, ['{"id":1,"name":"x","qty":5}', '{"id":1,"name":null}', '{"id":9,"qty":0}'], [(1, None, 5), *ITEMS[1:]]),
+    (
+        "update",
+        None,
+        ['{"id":1,"name":"x","qty":5}', '{"id":1,"name":null}', '{"id":9,"qty":0}'],
+        [(1, None, 5), *ITEMS[1:]],
+    ),
     ("update", ["qty"], ['{"qty":20,"name":"z"}'], [(1, "a", 10), (2, "z", 20), (3, "z", 20)]),
     ("update", ["name"], ['{"name":"a","id":"0x10"}', '{"name":null,"qty":0}'], [*ITEMS[1:], (16, "a", 10)]),
     ("delete", None, ['{"id":2,"name":7,"other":1}', '{"id":2}', '{"id":null}'], [(1, "a", 10), (3, None, 20)]),
     ("delete", ["qty"], ['{"qty":"024"}'], [(1, "a", 10)]),
     ("truncate", None, ['{"id":7,"name":""}'], [(7, "", 1)]),
     ("truncate", None, [], []),
-    ("upsert", None, ['{"id":1,"qty":0}', '{"id":4,"name":"d"}', '{"id":4,"qty":2}', '{"id":5}'], [(1, "a", 0), *ITEMS[1:], (4, "d", 2), (5, None, 1)]),
+    (
+        "upsert",
+        None,
+        ['{"id":1,"qty":0}', '{"id":4,"name":"d"}', '{"id":4,"qty":2}', '{"id":5}'],
+        [(1, "a", 0), *ITEMS[1:], (4, "d", 2), (5, None, 1)],
+    ),
 ]
 
 

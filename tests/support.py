@@ -3,6 +3,7 @@
 import json
 import os
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,26 @@ from pyspark.sql.types import StructType
 
 from tests.model.wire import comparable
 
+# As on a cluster: nothing is small enough to broadcast, and every shuffle leaves several partitions.
+SCATTERED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# The fixtures of the folders that jobs are run on, each with the settings to run them under.
+WORLDS = {"sample": {}, "odd": {}, "odd_scattered": SCATTERED, "empty": {}}
+
+
+@contextmanager
+def configured(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def sample_folder(scale="sf0.001"):
     return str(Path(os.environ["TEST_DATA_DIR"], scale))

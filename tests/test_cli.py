@@ -13,10 +13,14 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def test_rows_travel_from_a_folder_to_a_database_and_back(spark, odd, tmp_path, capsys):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    JdbcSource(spark, url).run(['CREATE TABLE "stores" ("store_id" BIGINT PRIMARY KEY, "store_name" CLOB DEFAULT \'moved\')'])
+    JdbcSource(spark, url).run(
+        ['CREATE TABLE "stores" ("store_id" BIGINT PRIMARY KEY, "store_name" CLOB DEFAULT \'moved\')']
+    )
     there, back, pushed = (str(tmp_path / name) for name in ("there", "back", "pushed"))
 
-    assert main(["pull", odd.folder, "stores", "--columns", "store_id", "--where", "store_id < 3", "--output", there]) == 0
+    assert main(
+        ["pull", odd.folder, "stores", "--columns", "store_id", "--where", "store_id < 3", "--output", there]
+    ) == 0
     assert main(["push", url, "stores", f"{there}/stores", "--mode", "insert"]) == 0
     assert "2 rows affected" in capsys.readouterr().out
     assert main(["pull", url, "stores", "--values", '{"store_id": "0x2"}', "--output", back]) == 0
@@ -31,7 +35,10 @@ def test_describe(sample, tmp_path):
     assert tables["version"] == relations["version"] == "v1"
     assert tables["tables"][0]["keys"] == ["film_id", "copy_no"]
     assert tables["tables"][0]["columns"][3] == {"name": "shelf", "type": 12, "typeName": "varchar", "size": 8}
-    ends = {"parent": {"name": "copies", "keys": ["film_id", "copy_no"]}, "child": {"name": "rentals", "keys": ["film_id", "copy_no"]}}
+    ends = {
+        "parent": {"name": "copies", "keys": ["film_id", "copy_no"]},
+        "child": {"name": "rentals", "keys": ["film_id", "copy_no"]},
+    }
     assert {"name": "rentals_copy_fk"} | ends in relations["relations"]
 
 

@@ -30,7 +30,9 @@ def test_split_points(spark, world):
     for name, column in (("rentals", "rental_id"), ("rentals", "member_id"), ("payments", "rental_id")):
         values = sorted(row[column] for row in world.rows(name) if row[column] is not None)
         boundaries = [row[3] for row in splits[name, column]]
-        assert boundaries == sorted(boundaries) and set(boundaries) <= set(values) and len(boundaries) == 31 * bool(values)
+        assert boundaries == sorted(
+            boundaries
+        ) and set(boundaries) <= set(values) and len(boundaries) == 31 * bool(values)
         for *_, split_no, boundary in splits[name, column]:
             rank, slack = len(values) * split_no / 32, 0.005 * len(values) + 1
             assert bisect.bisect_left(values, boundary) - slack <= rank <= bisect.bisect_right(values, boundary) + slack
@@ -66,7 +68,9 @@ def test_the_key_filter_is_small_and_rarely_wrong(spark, scattered, out, count):
 def test_mirror_overlap(spark, world):
     estimates = dict(tuples(mirrors.approx_mirror_overlap(spark, world.folder)))
     for name in MEMBERS.names:
-        ours, theirs = ({(row["member_id"], row[name]) for row in world.rows(side)} for side in ("members", "mirror_members"))
+        ours, theirs = (
+            {(row["member_id"], row[name]) for row in world.rows(side)} for side in ("members", "mirror_members")
+        )
         assert estimates[name] == pytest.approx(len(ours & theirs) / len(ours | theirs) if ours else 1, abs=0.02)
 
 
@@ -80,10 +84,16 @@ def test_overlap_of_tables_far_larger_than_their_sketches(spark):
 
 def test_range_digests_differ_exactly_where_rows_do(spark, world):
     source, mirror = (
-        grouped(sorted(world.by_id(side).items()), lambda item: item[0] // 100) for side in ("members", "mirror_members")
+        grouped(sorted(world.by_id(side).items()), lambda item: item[0] // 100)
+        for side in ("members", "mirror_members")
     )
     expected = [
-        {"range_no": number, "source_rows": len(source[number]), "mirror_rows": len(mirror[number]), "in_sync": source[number] == mirror[number]}
+        {
+            "range_no": number,
+            "source_rows": len(source[number]),
+            "mirror_rows": len(mirror[number]),
+            "in_sync": source[number] == mirror[number],
+        }
         for number in {*source, *mirror}
     ]
     ranges = mirrors.reconcile_key_ranges(spark, world.folder).where("length(source_digest || mirror_digest) <= 128")
@@ -92,12 +102,16 @@ def test_range_digests_differ_exactly_where_rows_do(spark, world):
 
 def test_range_digests_ignore_row_order(spark, odd):
     members = stored(spark, odd.folder, MEMBERS)
-    assert tuples(compare.range_digests(members, MEMBERS, 7)) == tuples(compare.range_digests(members.repartition(5), MEMBERS, 7))
+    assert tuples(compare.range_digests(members, MEMBERS, 7)) == tuples(
+        compare.range_digests(members.repartition(5), MEMBERS, 7)
+    )
 
 
 def test_a_sample_brings_exactly_its_children(spark, world):
     sampled = tuples(slices.subset_sample(spark, world.folder))
-    rentals, payments = grouped(world.rows("rentals"), lambda row: row["member_id"]), holders(world.rows("payments"), ["rental_id"])
+    rentals, payments = grouped(world.rows("rentals"), lambda row: row["member_id"]), holders(
+        world.rows("payments"), ["rental_id"]
+    )
     for member_id, *counts in sampled:
         assert counts == [len(rentals[member_id]), sum(payments[row["rental_id"],] for row in rentals[member_id])]
     members = len(world.rows("members"))

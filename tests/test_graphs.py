@@ -62,7 +62,9 @@ def family(spark):
     """A line of descent that alternates between two self-relations."""
     person = table("person", ["id"], id="integer", mother="integer", father="integer")
     rows = [(1, None, 99), (2, 1, None), (3, None, 2), (4, 3, None), (5, 2, 4), (6, None, 6)]
-    return database_of(spark, {person: rows}, [Relation(name, "person", ("id",), "person", (name,)) for name in ("mother", "father")])
+    return database_of(
+        spark, {person: rows}, [Relation(name, "person", ("id",), "person", (name,)) for name in ("mother", "father")]
+    )
 
 
 def test_removals_spread_through_several_self_relations(family):

@@ -82,7 +82,10 @@ def test_tables_in_a_subfolder_and_in_the_spark_catalog(spark, warehouse, tmp_pa
     warehouse.read("item").write.parquet(str(tmp_path / "shop" / "item.parquet"))
     spark.sql(f"CREATE SCHEMA shop LOCATION '{tmp_path / 'managed'}'")
     warehouse.read("item").write.saveAsTable("shop.item")
-    for database in (Database.in_folder(spark, str(tmp_path), schema="shop"), Database.in_spark_catalog(spark, warehouse.catalog, "shop")):
+    for database in (
+        Database.in_folder(spark, str(tmp_path), schema="shop"),
+        Database.in_spark_catalog(spark, warehouse.catalog, "shop"),
+    ):
         assert tuples(pull(database, "item", Pull(values={"id": "#2"}))) == [(2, "b", 20)]
 
 
@@ -137,4 +140,6 @@ def test_logged_conditions_are_served_or_refused_one_by_one(spark, odd, tmp_path
 
     answers = records(pull_batch_free_sql(spark, write_tables(tmp_path, **odd.database(), pull_requests=requests)))
     assert {row["pull_id"] for row in answers if row["refusal"]} == refused
-    assert_same_rows([{"pull_id": row["pull_id"]} | json.loads(row["row_json"]) for row in answers if row["row_json"]], expected)
+    assert_same_rows(
+        [{"pull_id": row["pull_id"]} | json.loads(row["row_json"]) for row in answers if row["row_json"]], expected
+    )

@@ -85,7 +85,9 @@ def test_composite_keys_are_audited_as_a_whole(warehouse):
 
 
 def test_lines_that_cannot_be_collapsed_together_are_refused(spark, odd):
-    members, by_id_and_by_email = stored(spark, odd.folder, MEMBERS), push_log(spark, odd.folder).in_modes("update").changes(MEMBERS)
+    members, by_id_and_by_email = stored(
+        spark, odd.folder, MEMBERS
+    ), push_log(spark, odd.folder).in_modes("update").changes(MEMBERS)
     with pytest.raises(RequestError, match="one after another"):
         mutate.update(members, by_id_and_by_email)
     with pytest.raises(Exception, match="whole primary key"):

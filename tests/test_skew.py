@@ -25,7 +25,10 @@ def largest_block(rows):
 
 def test_a_hot_key_is_split_even_between_two_groupings_by_it(skewed, configure):
     sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
-    configure({f"spark.sql.adaptive.{size}": "1KB" for size in sizes} | {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"})
+    configure(
+        {f"spark.sql.adaptive.{size}": "1KB" for size in sizes}
+        | {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    )
     firsts = summarize(skewed, ["_key"], first="min(id)")
     plain, split = (
         summarize(joined, ["_key"], later="count_if(id > first)")
@@ -39,8 +42,16 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(skewed, configure):
 def test_sequences_equal_plain_windows_but_spread_the_hot_key(skewed):
     sequences = Sequences.of(skewed, ["_key"], ["id"])
     assert largest_block(sequences.blocks) < ROWS / 6
-    before, after = (f"OVER (PARTITION BY _key ORDER BY id {way} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)" for way in ("ASC", "DESC"))
-    windows = skewed.selectExpr("*", f"last(rare, true) {before} AS a", f"last(rare, true) {after} AS b", f"coalesce(sum(rare) {before}, 0) AS c")
+    before, after = (
+        f"OVER (PARTITION BY _key ORDER BY id {way} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        for way in ("ASC", "DESC")
+    )
+    windows = skewed.selectExpr(
+        "*",
+        f"last(rare, true) {before} AS a",
+        f"last(rare, true) {after} AS b",
+        f"coalesce(sum(rare) {before}, 0) AS c",
+    )
     assert tuples(sequences.previous(a="rare").following(b="rare").total_before(c="rare").rows) == tuples(windows)
 
 

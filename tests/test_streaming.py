@@ -44,7 +44,9 @@ def test_a_stop_inside_a_batch_neither_loses_nor_repeats_anything(spark, odd, ou
         assert_same_rows(records(bad_lines), [line.id | {"reason": line.fault} for line in lines if line.fault])
     if job == "stream_hold_children":
         released = spark.read.parquet(out.path("released")).select("push_id", "line_no")
-        assert Counter(tuples(released)) == Counter((row["push_id"], row["line_no"]) for row in result if row["released_at"])
+        assert Counter(tuples(released)) == Counter(
+            (row["push_id"], row["line_no"]) for row in result if row["released_at"]
+        )
 
 
 def test_a_standing_pull_does_not_repeat_a_batch_whose_commit_was_lost(spark, odd, out):
@@ -58,7 +60,7 @@ def test_a_standing_pull_does_not_repeat_a_batch_whose_commit_was_lost(spark, od
 def test_a_keyed_table_is_read_from_its_last_snapshot(spark, out):
     table = BatchTable(out, "item", ITEM.schema, keys=["id"], snapshot_every=3)
     for batch_id in range(5):
-        table.commit(batch_id, frame_of(spark, [(batch_id, "own", 1), (9, "shared", batch_id)], ITEM.schema))
+        table.commit(frame_of(spark, [(batch_id, "own", 1), (9, "shared", batch_id)], ITEM.schema), batch_id)
     assert tuples(table.read()) == [*((batch_id, "own", 1) for batch_id in range(5)), (9, "shared", 4)]
     assert tuples(table.read(before=2)) == [(0, "own", 1), (1, "own", 1), (9, "shared", 1)]
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"_batch=3", "_batch=4"}

@@ -25,7 +25,21 @@ CONVERSIONS = {
         31: ["31", '"31"', '"+31"', '"0x1F"', '"0X1f"', '"#1F"', '"037"', '"0x' + "0" * 30 + '1f"'],
         -16: ['"-0x10"', '"-020"', '"-#10"'],
         0: ['"0"', '"00"', "-0", '"-0"', '"0x0"'],
-        None: ['"08"', '" 7"', '"7\\n"', "1.0", "1e1", '""', '"0x"', '"0x-1"', '"+-1"', '"٣"', "true", "[1]", "2147483648"],
+        None: [
+            '"08"',
+            '" 7"',
+            '"7\\n"',
+            "1.0",
+            "1e1",
+            '""',
+            '"0x"',
+            '"0x-1"',
+            '"+-1"',
+            '"٣"',
+            "true",
+            "[1]",
+            "2147483648",
+        ],
     },
     "smallint": {32767: ['"0x7FFF"'], -32768: ['"-0100000"'], None: ['"0x8000"']},
     "bigint": {
@@ -65,7 +79,9 @@ CONVERSIONS = {
 def test_values_convert_by_their_type(spark, configure, type_name, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     expected = {f'{{"v": {text}}}': value for value, texts in CONVERSIONS[type_name].items() for text in texts}
-    converted = with_fields(lines_of(spark, expected)).selectExpr("line_text", convert("fields['v']", resolve_type(type_name)[1]))
+    converted = with_fields(lines_of(spark, expected)).selectExpr(
+        "line_text", convert("fields['v']", resolve_type(type_name)[1])
+    )
     assert dict(tuples(converted)) == expected
 
 
@@ -81,16 +97,23 @@ def test_exactly_the_strict_json_objects_are_accepted(spark):
             text = text[:at] + chance.choice([*pieces, "", ""]) + text[at + chance.randrange(2) :]
         texts.append(text)
     nulled = "sort_array(map_keys(map_filter(fields, (name, token) -> token IS NULL))) AS nulled"
-    for text, names, nulls in tuples(with_fields(lines_of(spark, texts)).selectExpr("line_text", "sort_array(map_keys(fields))", nulled)):
+    for text, names, nulls in tuples(
+        with_fields(lines_of(spark, texts)).selectExpr("line_text", "sort_array(map_keys(fields))", nulled)
+    ):
         fields = parse_object(text)
-        expected = (None, None) if fields is None else (sorted(fields), sorted(name for name in fields if fields[name] is None))
+        expected = (None, None) if fields is None else (
+            sorted(fields), sorted(name for name in fields if fields[name] is None)
+        )
         assert (names, nulls) == comparable(expected), text
 
 
 def test_very_long_lines_are_read_whole(spark):
     text = 'a\\"\n' * 500_000
     lines = lines_of(spark, [json.dumps({"v": text, "w": [None, 1] * 50_000})])
-    values = [convert(f"fields['{name}']", resolve_type(kind)[1]) + f" AS {name}" for name, kind in (("v", "varchar"), ("w", "integer[]"))]
+    values = [
+        convert(f"fields['{name}']", resolve_type(kind)[1]) + f" AS {name}"
+        for name, kind in (("v", "varchar"), ("w", "integer[]"))
+    ]
     assert tuples(with_fields(lines).selectExpr(*values)) == [(text, (None, 1) * 50_000)]
 
 
@@ -102,7 +125,9 @@ def test_literals_survive_quotes_backslashes_and_variables(spark):
 def test_output_spelling(spark):
     schema = "i bigint, d decimal(38,9), b boolean, day date, at timestamp_ntz, bytes binary, `a.b` string"
     skipped_hour = datetime.datetime(2024, 3, 10, 2, 30)
-    rows = frame_of(spark, [(2**63 - 1, Decimal(0), True, datetime.date(1, 2, 3), skipped_hour, b"\x01\x02", None)], schema)
+    rows = frame_of(
+        spark, [(2**63 - 1, Decimal(0), True, datetime.date(1, 2, 3), skipped_hour, b"\x01\x02", None)], schema
+    )
     assert as_lines(rows).first().value == (
         '{"i":9223372036854775807,"d":0.000000000,"b":true,"day":"0001-02-03",'
         '"at":"2024-03-10T02:30:00.000000","bytes":"AQI=","a.b":null}'
@@ -114,7 +139,10 @@ def test_output_spelling(spark):
 def test_written_lines_are_good_lines_with_every_column(spark, odd, out):
     ndjson_round_trip(spark, odd.folder, out.root)
     types = odd.types["films"]
-    written = [{name: wire.convert(value, types[name]) for name, value in parse_object(line).items()} for line in text_lines(out.path("films"))]
+    written = [
+        {name: wire.convert(value, types[name]) for name, value in parse_object(line).items()}
+        for line in text_lines(out.path("films"))
+    ]
     assert_same_rows(written, odd.rows("films"))
 
 
@@ -127,7 +155,10 @@ def test_a_damaged_file_fails_instead_of_giving_nulls(spark, tmp_path):
 @pytest.mark.parametrize("across_files", [False, True])
 def test_line_order_is_recovered_from_split_files(spark, configure, tmp_path, across_files):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
-    files = {name: ["" if n % 7 == 0 else f"{name}{n}" * (n % 5 + 1) for n in range(size)] for name, size in (("a", 90), ("b", 400), ("c", 1))}
+    files = {
+        name: ["" if n % 7 == 0 else f"{name}{n}" * (n % 5 + 1) for n in range(size)]
+        for name, size in (("a", 90), ("b", 400), ("c", 1))
+    }
     expected = []
     for name, lines in files.items():
         (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
