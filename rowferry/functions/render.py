@@ -43,19 +43,22 @@ def json_text(value: str, data_type: T.DataType) -> str:
     return f"IF({value} IS NULL, NULL, btrim(to_json(array({value}), {_JSON_OPTIONS}), '[]'))"
 
 
-def json_object(types: Mapping[str, T.DataType], within: str | None = None, only: str | None = None) -> str:
+def json_object(
+    types: Mapping[str, T.DataType], within: str | None = None, only_if: Mapping[str, str] | None = None
+) -> str:
     """Columns as one JSON object with nulls written out.
 
-    ``only`` is an array of column names. The others are then left out row by row, which keeps an
+    ``only_if`` gives some columns a condition without which a row leaves them out. That keeps an
     absent field apart from a null one; Spark's JSON writer can only drop all nulls or none.
     """
-    if not only and not any(map(_has_fine_decimal, types.values())):
+    only_if = only_if or {}
+    if not only_if and not any(map(_has_fine_decimal, types.values())):
         return f"to_json({packed(types, within)}, {_JSON_OPTIONS})"
     members = []
     for (name, data_type), value in zip(types.items(), quoted(types, within), strict=True):
         label = literal(json.dumps(name, ensure_ascii=False) + ":")
         member = f"concat({label}, coalesce({json_text(value, data_type)}, 'null'))"
-        members.append(f"IF(array_contains({only}, {literal(name)}), {member}, NULL)" if only else member)
+        members.append(f"IF({only_if[name]}, {member}, NULL)" if name in only_if else member)
     return f"concat('{{', concat_ws(',', {', '.join(members)}), '}}')"
 
 

@@ -91,6 +91,11 @@ def names_where(conditions: Mapping[str, str]) -> str:
     return f"array_compact({array_of(f'IF({test}, {literal(name)}, NULL)' for name, test in conditions.items())})"
 
 
+def flags(names: Iterable[str], listed: str) -> str:
+    """A struct that says of each name whether it is in the array ``listed``."""
+    return struct_of({name: f"array_contains({listed}, {literal(name)})" for name in names})
+
+
 def differing(names: Iterable[str], left: str, right: str) -> str:
     """An array of the fields in which two structs differ, nulls being equal."""
     return names_where({name: f"NOT ({left}.{quote(name)} <=> {right}.{quote(name)})" for name in names})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import RequestError
 from rowferry.functions.render import json_object
-from rowferry.functions.sql import array_of, choose, literal, quote, quoted, string_array
+from rowferry.functions.sql import array_of, by_name, choose, compiled_apart, literal, quote, quoted, string_array
 from rowferry.functions.vendor_sql import SortKey, respell
 from rowferry.model import TableSpec
 from rowferry.operators.frames import extend, no_rows, union_all
@@ -103,7 +103,8 @@ def _answers(
         extend(pulls, _key=f"struct({matcher.probe_key()} AS _key, _number)"),
         [*map(_sort_column, ordering), *quoted(table.keys or table.names)],
     )
-    return answers.selectExpr("pull_id", f"{json_object(table.types, only='selected')} AS row_json")
+    row_json = json_object(table.types, only_if=by_name(table.names, "selected"))
+    return answers.selectExpr("pull_id", f"{compiled_apart(row_json)} AS row_json")
 
 
 def _sort_column(key: SortKey) -> Column:

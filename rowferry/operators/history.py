@@ -10,13 +10,13 @@ from rowferry.functions.render import plain_text
 from rowferry.functions.sql import (
     by_name,
     differing,
+    flags,
     key_of,
     key_parts,
     literal,
     named,
     packed,
     quote,
-    string_array,
     struct_of,
 )
 from rowferry.model import TableSpec
@@ -80,9 +80,8 @@ def push_effects(target: DataFrame, changes: ChangeSet) -> DataFrame:
 
 
 def undo_lines(effects: DataFrame, table: TableSpec) -> DataFrame:
-    """Update lines that put back what each push overwrote, with ``_fields`` listing what each line holds."""
-    fields = f"concat({string_array(['push_id', *table.keys])}, changed)"
-    return effects.selectExpr("push_id", "before.*", f"{fields} AS _fields")
+    """Update lines that put back what each push overwrote. ``_restores`` flags the columns that each must hold."""
+    return effects.selectExpr("push_id", "before.*", f"{flags(table.non_keys, 'changed')} AS _restores")
 
 
 def overwritten_values(effects: DataFrame, table: TableSpec) -> DataFrame:

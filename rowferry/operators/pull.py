@@ -20,6 +20,11 @@ from rowferry.sources.database import Database
 # Spark finishes a limit in a single task. Beyond this many rows they are numbered in parallel instead.
 SINGLE_TASK_LIMIT = 100_000
 
+# Quoted text is matched only to be passed over.
+_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_IN_SUBQUERY = re.compile(rf"{_QUOTED}|(?P<start>\bIN\s*\(\s*SELECT\b(?!\s+DISTINCT\b))", re.IGNORECASE | re.DOTALL)
+_REPEATS_COUNT = re.compile(r"""\b(?:ALL|LIMIT|OFFSET|BY)\b|--|/\*|\|>|\br['"]""", re.IGNORECASE)
+
 
 @dataclass(frozen=True)
 class Pull:
@@ -85,6 +90,7 @@ def select_from(database: Database, name: str, added: Sequence[str] = (), condit
     """
     # Without an alias of its own, Spark would take "WHERE (active)" for one.
     query = f"SELECT {', '.join(['*', *added])} FROM {quote(name)} AS {quote(name)} WHERE ({condition}\n)"
+    query = _with_distinct_in_lists(query)
     mentioned = [other for other in database.catalog.names if re.search(rf"(?i)(?<!\w){re.escape(other)}(?!\w)", query)]
     slots = {other: f"table{place}" for place, other in enumerate(mentioned)}
     bindings = ", ".join(f"{quote(other)} AS (SELECT * FROM {{{slot}}})" for other, slot in slots.items())
@@ -92,6 +98,17 @@ def select_from(database: Database, name: str, added: Sequence[str] = (), condit
     return database.spark.sql(f"WITH {bindings} " + query.replace("{", "{{").replace("}", "}}"), **frames)
 
 
+def _with_distinct_in_lists(query: str) -> str:
+    """Make the subqueries after IN distinct, which Spark does not do by itself.
+
+    A value that they return for a third of a table would otherwise reach one task that many times.
+    The query is left alone if repeats could count in it, or comments or raw strings could hide its quotes.
+    """
+    if _REPEATS_COUNT.search(query):
+        return query
+    return _IN_SUBQUERY.sub(lambda match: match[0] + (" DISTINCT" if match["start"] else ""), query)
+
+
 def portable_columns(rows: DataFrame) -> DataFrame:
     """Make every column a scalar or an array of strings, which any consumer of NDJSON can take."""
     values = {column.name: portable(quote(column.name), column.dataType) for column in rows.schema}

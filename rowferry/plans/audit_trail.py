@@ -28,7 +28,7 @@ def row_history(spark: SparkSession, data_dir: str, output: str | None = None) -
 def push_undo_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Record the values that each update push overwrites, and write the lines that would roll it back."""
     effects = materialize(history.push_effects(*_members_and_updates(spark, data_dir)))
-    OutputFolder(spark, output).lines("undo", history.undo_lines(effects, MEMBERS), only="_fields")
+    OutputFolder(spark, output).lines("undo", history.undo_lines(effects, MEMBERS), only="_restores")
     return history.overwritten_values(effects, MEMBERS)
 
 

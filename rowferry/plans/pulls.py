@@ -132,7 +132,7 @@ def pull_batch_rows(spark: SparkSession, data_dir: str, output: str | None = Non
     """Serve the logged pulls on rentals without where text together, each with its values, columns and limit."""
     pulls = materialize(pull_log.typed_pulls(pull_requests(spark, data_dir), RENTALS).where("verdict = 'ok'"))
     answers = materialize(pull_log.serve(stored(spark, data_dir, RENTALS), RENTALS, pulls))
-    OutputFolder(spark, output).lines("answers", pull_log.answer_lines(answers), only="selected")
+    OutputFolder(spark, output).lines("answers", answers, only="selected")
     return pull_log.blank_unselected(answers, RENTALS, always=RENTALS.keys)
 
 

@@ -154,7 +154,7 @@ def push_net_changes(spark: SparkSession, data_dir: str, output: str | None = No
     touched_keys = changes.keyed().select("_key").distinct()
     touched = materialize(look_up(stored(spark, data_dir, RENTALS), key_of(RENTALS.keys), touched_keys, "left_semi"))
     net = materialize(compare.row_changes(mutate.apply_in_order(touched, changes), touched, RENTALS))
-    write_change_sets(net, OutputFolder(spark, output))
+    write_change_sets(net, RENTALS, OutputFolder(spark, output))
     changed = comma_list(f"array_except(supplied, {string_array(RENTALS.keys)})")
     return net.selectExpr(
         *RENTALS.names, "push_mode AS net_mode", f"IF(push_mode = 'update', {changed}, NULL) AS changed_columns"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowferry.functions.render import json_object
-from rowferry.functions.sql import compiled_apart, quoted
+from rowferry.functions.sql import by_name, compiled_apart, quoted
 from rowferry.sources.storage import materialize
 
 _SHIFTS = pa.schema({"file_path": pa.string(), "split_start": pa.int64(), "shift": pa.int64()})
@@ -19,11 +19,12 @@ _SHIFTS = pa.schema({"file_path": pa.string(), "split_start": pa.int64(), "shift
 def as_lines(rows: DataFrame, *beside: str, only: str | None = None) -> DataFrame:
     """Each row as a JSON line in column ``value``. Works on streams too.
 
-    The columns ``beside`` stay out of the line and are kept next to it, to divide files by.
-    ``only`` names an array column that lists the fields to write for each row.
+    The columns ``beside`` stay out of the line and are kept next to it, to divide files by. ``only``
+    names a struct column with a boolean for each field that some rows leave out.
     """
     types = {field.name: field.dataType for field in rows.schema if field.name not in (*beside, only)}
-    return rows.selectExpr(f"{compiled_apart(json_object(types, only=only))} AS value", *quoted(beside))
+    line = json_object(types, only_if=by_name(rows.schema[only].dataType.names, only) if only else None)
+    return rows.selectExpr(f"{compiled_apart(line)} AS value", *quoted(beside))
 
 
 def read_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -30,11 +30,12 @@ class OutputFolder:
 
     def reserve(self, purpose: str) -> None:
         """Tie the folder to one purpose, and refuse it if it holds results of another."""
-        mark = "_purpose-" + hashlib.sha256(purpose.encode()).hexdigest()[:16]
-        names = self.names_in(".")
-        if mark not in names and any(not name.startswith("_") for name in names):
+        digest, marks = hashlib.sha256(purpose.encode()).hexdigest()[:16], self.names_in("_purpose")
+        if marks and marks[-1].endswith(digest):
+            return
+        if set(self.names_in(".")) - {"_purpose", "_staging"}:
             raise RequestError(f"{self.root} holds the results of another run")
-        self.document(mark, {})
+        self.document(f"_purpose/{len(marks):06}-{digest}", {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -26,9 +26,6 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._files.getFileStatus(self._path).isFile()
-
     def child_names(self) -> list[str]:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)

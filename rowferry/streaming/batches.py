@@ -15,7 +15,7 @@ from rowferry.functions.sql import packed
 from rowferry.operators.frames import no_rows, summarize
 from rowferry.session import side_by_side
 from rowferry.sources.outputs import OutputFolder
-from rowferry.sources.storage import ScratchFolder, SharedPath, materialize
+from rowferry.sources.storage import ScratchFolder, materialize
 
 FILES_PER_BATCH = 1000
 SNAPSHOT_EVERY = 16
@@ -63,20 +63,21 @@ def each_batch(
 
 
 def backlog(path: str, schema: T.StructType | str, out: OutputFolder, batches: int) -> DataFrame:
-    """A Parquet table as a stream that takes at least about ``batches`` batches to deliver what is there now.
+    """A Parquet table as a stream that takes about ``batches`` batches, or more if it is large, to deliver it.
 
-    A file stream cannot split a file between batches, so a table that is a single file is cut up first.
+    A file stream cannot split a file between batches, so a table of too few files is cut up first.
     """
-    rows = out.spark.read.schema(schema).parquet(path)
+
+    def read(folder: str) -> DataFrame:
+        return out.spark.read.schema(schema).parquet(folder)
 
     def cut_up(folder: str) -> None:
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        read(path).write.option("maxRecordsPerFile", math.ceil(read(path).count() / batches)).parquet(folder)
 
-    if SharedPath(out.spark, path).is_file():
-        path = out.publish("backlog", cut_up)
-    files = len(out.spark.read.schema(schema).parquet(path).inputFiles())
-    per_batch = min(max(1, math.ceil(files / batches)), FILES_PER_BATCH)
-    return out.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    is_too_coarse = out.has("backlog") or len(read(path).inputFiles()) < batches
+    source = out.publish("backlog", cut_up) if is_too_coarse else path
+    per_batch = min(math.ceil(len(read(source).inputFiles()) / batches), FILES_PER_BATCH)
+    return out.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(source)
 
 
 @dataclass(frozen=True, eq=False)

@@ -110,9 +110,10 @@ def replicate(target: DataFrame, log: PushLog, table: TableSpec, out: OutputFold
         f"explode(IF(fault IS NULL AND {CREATES_ROW}, array(NULL, {creation}), array(NULL))) AS creation",
     )
     state = summarize(tagged, ["_key", "creation", "bad_line"], **effect_aggregates(table))
+    may_create = not changes.pushes.where(CREATES_ROW).isEmpty()
 
     def new_creations(batch: DataFrame) -> DataFrame:
-        return batch.where("creation IS NOT NULL").select("_key", "creation.*")
+        return batch.where(f"{may_create} AND creation IS NOT NULL").select("_key", "creation.*")
 
     creations = BatchTable(out, "_creations", new_creations(state).schema)
     unapplied = _unapplied_lines(out)
@@ -125,10 +126,9 @@ def replicate(target: DataFrame, log: PushLog, table: TableSpec, out: OutputFold
         bad_lines = batch.where("bad_line IS NOT NULL").select("bad_line.*")
         results = {
             overlay.changed: overlay.changes(effects, rows),
-            creations: new_creations(batch),
             unapplied: bad_lines.join(unapplied.read(batch_id), LINE_ID, "left_anti"),
         }
-        commit_all(batch_id, results)
+        commit_all(batch_id, results | ({creations: new_creations(batch)} if may_create else {}))
 
     return StreamJob(each_batch(state, out, handle, "update"), overlay.read)
 

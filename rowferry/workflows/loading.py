@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame
 
+from rowferry.errors import DatabaseError
 from rowferry.functions.sql import key_of, packed
+from rowferry.jdbc.describe import describe_table
+from rowferry.jdbc.writer import apply_changes
 from rowferry.model import TableSpec
 from rowferry.operators import mutate
 from rowferry.operators.changes import ChangeSet
@@ -12,6 +17,7 @@ from rowferry.operators.conflicts import insert_serially
 from rowferry.operators.constraints import check_inserted_references
 from rowferry.operators.frames import extend, look_up, skew_join
 from rowferry.operators.lines import mode_in
+from rowferry.operators.push import Push
 from rowferry.operators.push_log import PushLog
 from rowferry.sources.database import Database
 from rowferry.sources.outputs import OutputFolder
@@ -50,6 +56,30 @@ def dispatch(log: PushLog, target: DataFrame, table: TableSpec, out: OutputFolde
     return publish_push(rows, mutate.skip_existing_inserts(target, changes), out, refused=refused)
 
 
+def push_modes_to_database(source: JdbcSource, log: PushLog, name: str, modes: Sequence[str]) -> None:
+    """Apply a table's logged pushes inside a database: one change set and one commit per mode, in the order given.
+
+    Each push counts up to its first bad line, and an insert of an existing key is skipped.
+    """
+    changes = log.in_modes(*modes).by_primary_key().changes(describe_table(source, name)).stop_at_first_fault()
+    for mode in modes:
+        apply_changes(source, changes.in_modes(mode), Push(mode), skip_existing=True)
+
+
+def run_transactions(source: JdbcSource, steps: Iterable[tuple[ChangeSet, Push]]) -> DataFrame:
+    """Apply change sets to a database one after another. One that it refuses is rolled back, and the others go on."""
+    report = []
+    for step_no, (changes, request) in enumerate(steps, 1):
+        try:
+            outcome, affected_rows = "committed", apply_changes(source, changes, request, skip_existing=True)
+        except DatabaseError:
+            outcome, affected_rows = "rolled_back", 0
+        name = changes.table.name
+        report.append((step_no, name, request.mode, outcome, affected_rows, source.count_rows(name)))
+    schema = "step_no int, table_name string, push_mode string, outcome string, affected_rows bigint, rows_after bigint"
+    return source.spark.createDataFrame(report, schema)
+
+
 def update_until_faults(target: DataFrame, changes: ChangeSet, out: OutputFolder) -> tuple[DataFrame, DataFrame]:
     """Apply materialized update pushes up to their first bad lines. Writes and returns the table and those stops."""
     rows = mutate.update(target, changes.spread_faults(atomic=False))

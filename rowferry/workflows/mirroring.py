@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rowferry.functions.sql import flags
 from rowferry.model import TableSpec
 from rowferry.operators import compare
 from rowferry.operators.changes import ChangeSet
@@ -18,11 +19,11 @@ from rowferry.sources.storage import materialize
 CHANGE_MODES = ("insert", "update", "delete")
 
 
-def write_change_sets(row_changes: DataFrame, out: OutputFolder) -> dict[str, str]:
+def write_change_sets(row_changes: DataFrame, table: TableSpec, out: OutputFolder) -> dict[str, str]:
     """Write ``row_changes`` as one NDJSON folder per mode, each line with only what it supplies."""
 
     def write(mode: str) -> str:
-        in_mode = row_changes.where(mode_in(mode)).drop("push_mode")
+        in_mode = extend(row_changes.where(mode_in(mode)), supplied=flags(table.names, "supplied")).drop("push_mode")
         return out.lines(f"changes/{mode}", in_mode, only="supplied")
 
     return side_by_side(out.spark, write, CHANGE_MODES)
@@ -33,7 +34,7 @@ def synchronize(source: DataFrame, mirror: DataFrame, table: TableSpec, out: Out
 
     The new mirror is written as ``mirror``. Returns the lines as they were read back from the files.
     """
-    folders = write_change_sets(materialize(compare.row_changes(source, mirror, table)), out)
+    folders = write_change_sets(materialize(compare.row_changes(source, mirror, table)), table, out)
 
     def read_back(mode: str) -> ChangeSet:
         lines = out.spark.read.text(folders[mode]).toDF("line_text")

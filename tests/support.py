@@ -15,8 +15,9 @@ from tests.model.wire import comparable
 
 # As on a cluster: nothing is small enough to broadcast, and every shuffle leaves several partitions.
 SCATTERED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+UNUSUAL = {"spark.sql.ansi.enabled": "false", "spark.sql.caseSensitive": "true"}
 # The fixtures of the folders that jobs are run on, each with the settings to run them under.
-WORLDS = {"sample": {}, "odd": {}, "odd_scattered": SCATTERED, "empty": {}}
+WORLDS = {"sample": {}, "odd": UNUSUAL, "odd_scattered": SCATTERED, "empty": {}}
 
 
 @contextmanager

@@ -22,6 +22,8 @@ from tests.support import assert_same_rows, executed_plan, json_lines, query, re
         (Pull(where="true", limit=-1), [1, 2, 3]),
         (Pull(limit=2, order_by=["name"]), [1, 2]),
         (Pull(where="name RLIKE '^[a-b]{1}$' -- a comment"), [1, 2]),
+        (Pull(where="id IN (SELECT box_id FROM tag) AND length('IN (SELECT') = 10"), [1]),
+        (Pull(where="qty IN (SELECT qty FROM item ORDER BY qty DESC LIMIT 2)"), [2, 3]),
         (Pull(where="EXISTS (SELECT 1 FROM Tag WHERE tag.parent_id = item.id)"), [1]),
     ],
 )

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowferry.operators import mutate
-from rowferry.operators.frames import look_up, summarize
+from rowferry.operators.frames import look_up, summarize, tiled_join
 from rowferry.operators.ordering import Sequences, first_rows, in_sorted_blocks, number_rows
 from tests.support import executed_plan, frame_of, tuples
 
@@ -39,6 +39,14 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(skewed, configure):
     assert tuples(split) == tuples(plain)
 
 
+def test_a_key_that_is_hot_on_both_sides_of_a_join_spreads_its_result(skewed):
+    few = skewed.where("id < 300").selectExpr("_key", "id AS other")
+    joined = tiled_join(skewed, few, ["_key"], tile_rows=40)
+    totals = ["count(*) AS rows", "sum(id * other) AS checksum"]
+    assert tuples(joined.selectExpr(*totals)) == tuples(skewed.join(few, "_key").selectExpr(*totals))
+    assert largest_block(joined.selectExpr("spark_partition_id() AS _block")) < joined.count() / 5
+
+
 def test_sequences_equal_plain_windows_but_spread_the_hot_key(skewed):
     sequences = Sequences.of(skewed, ["_key"], ["id"])
     assert largest_block(sequences.blocks) < ROWS / 6
