@@ -8,20 +8,22 @@ import json
 import sys
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 from pathlib import Path
 
 from rowferry.errors import DatabaseError, RequestError, VerificationError
 from rowferry.jdbc.connection import JdbcSource
 from rowferry.jdbc.describe import describe_database
+from rowferry.jdbc.reader import pull_table
 from rowferry.jdbc.writer import push_lines
-from rowferry.operators.pull import Pull
+from rowferry.operators.pull import Pull, pull
 from rowferry.operators.push import Push
 from rowferry.plans.registry import JOBS
 from rowferry.session import build_session
 from rowferry.sources.database import Database
 from rowferry.sources.ndjson import read_lines
 from rowferry.sources.outputs import OutputFolder
-from rowferry.workflows.transfer import pull_database_to_files, pull_to_files, push_files, write_description
+from rowferry.workflows.transfer import push_files, write_description
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -40,32 +42,35 @@ def _parser() -> argparse.ArgumentParser:
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("database", help="a folder of Parquet tables, or a JDBC URL")
     database.add_argument("--schema", help="the database schema, or a subfolder")
+    database.add_argument("--after", nargs="+", default=(), help="the output folders of earlier pushes, oldest first")
     database.add_argument("--properties", type=Path, help="a JSON file of JDBC properties, such as user and password")
 
     describe = commands.add_parser("describe", parents=[database], help="write tables.json and relations.json")
     describe.add_argument("--output", required=True)
     describe.set_defaults(command=_describe)
 
-    pull = commands.add_parser("pull", parents=[database], help="write rows of a table as NDJSON")
-    pull.add_argument("table")
-    pull.add_argument("--output", required=True)
-    pull.add_argument("--columns", nargs="+")
-    pull.add_argument("--values", default="{}", help="a JSON object of values that columns must equal")
-    pull.add_argument("--where", help="a SQL condition")
-    pull.add_argument("--limit", type=int, default=0, help="the most rows; 0 or less means all")
-    pull.add_argument("--order-by", nargs="+", default=(), help="the columns that say which rows a limit keeps")
-    pull.set_defaults(command=_pull)
-
-    push = commands.add_parser("push", parents=[database], help="apply NDJSON files to a table, all or nothing")
-    push.add_argument("table")
-    push.add_argument("files", help="an NDJSON file, or a folder of them that is read in name order")
-    push.add_argument("--mode", required=True, help="insert, update, delete, truncate or upsert")
-    push.add_argument("--keys", nargs="+", help="the columns to match on instead of the primary key")
-    push.add_argument("--partial-keys", action="store_true", help="let a line leave out some of the match columns")
-    push.add_argument("--disable-constraints", action="store_true", help="suspend foreign keys")
-    push.add_argument("--cascade", action="store_true", help="let a truncate empty the tables that refer to this one")
-    push.add_argument("--output", help="where changed Parquet tables go; a JDBC database is changed in place")
-    push.set_defaults(command=_push)
+    pulling = commands.add_parser("pull", parents=[database], help="write rows of a table as NDJSON")
+    pulling.add_argument("table")
+    pulling.add_argument("--output", required=True)
+    pulling.add_argument("--columns", nargs="+")
+    pulling.add_argument("--values", default="{}", help="a JSON object of values that columns must equal")
+    pulling.add_argument("--where", help="a SQL condition")
+    pulling.add_argument("--limit", type=int, default=0, help="the most rows; 0 or less means all")
+    pulling.add_argument("--order-by", nargs="+", default=(), help="the columns that say which rows a limit keeps")
+    pulling.set_defaults(command=_pull)
+
+    pushing = commands.add_parser("push", parents=[database], help="apply NDJSON files to a table, all or nothing")
+    pushing.add_argument("table")
+    pushing.add_argument("files", help="an NDJSON file, or a folder of them that is read in name order")
+    pushing.add_argument("--mode", required=True, help="insert, update, delete, truncate or upsert")
+    pushing.add_argument("--keys", nargs="+", help="the columns to match on instead of the primary key")
+    pushing.add_argument("--partial-keys", action="store_true", help="let a line leave out some of the match columns")
+    pushing.add_argument("--disable-constraints", action="store_true", help="suspend foreign keys")
+    pushing.add_argument(
+        "--cascade", action="store_true", help="let a truncate empty the tables that refer to this one"
+    )
+    pushing.add_argument("--output", help="where changed Parquet tables go; a JDBC database is changed in place")
+    pushing.set_defaults(command=_push)
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
     run = commands.add_parser("run", help="run a ready-made job and write its result")
@@ -84,7 +89,8 @@ def _jdbc_source(arguments: argparse.Namespace) -> JdbcSource | None:
 
 
 def _folder_database(arguments: argparse.Namespace) -> Database:
-    return Database.in_folder(build_session(), arguments.database, schema=arguments.schema)
+    stored = Database.in_folder(build_session(), arguments.database, schema=arguments.schema)
+    return reduce(Database.with_folder, arguments.after, stored)
 
 
 def _output(arguments: argparse.Namespace) -> OutputFolder:
@@ -103,12 +109,11 @@ def _describe(arguments: argparse.Namespace) -> str:
 def _pull(arguments: argparse.Namespace) -> str:
     values = json.loads(arguments.values, parse_float=Decimal)
     request = Pull(arguments.columns, values, arguments.where, arguments.limit, arguments.order_by)
-    source, out = _jdbc_source(arguments), _output(arguments)
-    if source:
-        pull_database_to_files(source, arguments.table, request, out.root)
+    if source := _jdbc_source(arguments):
+        rows = pull_table(source, arguments.table, request)
     else:
-        pull_to_files(out.spark, arguments.database, arguments.table, request, schema=arguments.schema, output=out.root)
-    return out.path(arguments.table)
+        rows = pull(_folder_database(arguments), arguments.table, request)
+    return _output(arguments).lines(arguments.table, rows)
 
 
 def _push(arguments: argparse.Namespace) -> str:

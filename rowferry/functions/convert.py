@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from rowferry.errors import RequestError
-from rowferry.functions.sql import literal
+from rowferry.functions.sql import literal, null_of
 from rowferry.functions.tokens import elements, is_string, number_text, string_text, token_of
 
 # Integers written as strings. The digit counts keep them within the 64 bits that conv() accepts.
@@ -17,10 +16,12 @@ _DECIMAL_STRING = r"^:[+-]?(?:0|[1-9][0-9]*+)\z"
 _HEX_STRING = r"^:[+-]?(?:0[xX]|#)0*([0-9a-fA-F]{1,16})\z"
 _OCTAL_STRING = r"^:[+-]?0+(1?[0-7]{1,21})\z"
 
-# ISO dates and date-times. The offset and the bracketed zone are checked for form and then dropped.
+# ISO dates and date-times. The offset and the bracketed zone are checked for form only.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"T(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?"
-_ZONE = r"(?:(?:Z|[+-][0-9]{2}:[0-9]{2})(?:\[[^\]]++\])?)?"
+_OFFSET = r"Z|[+-][0-9]{2}:[0-9]{2}"
+_ZONE = rf"(?:(?:{_OFFSET})(?:\[[^\]]++\])?)?"
+_OFFSET_STRING = rf"^:{_DAY}{_TIME}({_OFFSET})"
 _TIMESTAMP_STRING = rf"^:({_DAY}{_TIME}){_ZONE}\z"
 _DATE_STRING = rf"^:({_DAY})(?:{_TIME}{_ZONE})?\z"
 
@@ -28,7 +29,10 @@ _BASE64_STRING = r"^:(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3
 
 
 def convert(token: str, data_type: T.DataType) -> str:
-    """The value of a token as ``data_type``; null if the token is null or does not convert."""
+    """The value of a token as ``data_type``; null if the token is null or does not convert.
+
+    Nothing converts to a map, struct or interval. Such columns can be set to null, and otherwise pass through.
+    """
     target = data_type.simpleString()
     match data_type:
         case T.IntegralType():
@@ -44,13 +48,15 @@ def convert(token: str, data_type: T.DataType) -> str:
             return string_text(token)
         case T.TimestampNTZType():
             return f"try_cast(regexp_extract({token}, {literal(_TIMESTAMP_STRING)}) AS {target})"
+        case T.TimestampType():
+            return _instant(token)
         case T.DateType():
             return f"try_cast(regexp_extract({token}, {literal(_DATE_STRING)}) AS {target})"
         case T.BinaryType():
             return f"IF({token} RLIKE {literal(_BASE64_STRING)}, unbase64(substring({token}, 2)), NULL)"
         case T.ArrayType():
             return _array(token, data_type.elementType)
-    raise RequestError(f"values of type {target} cannot be read from JSON")
+    return null_of(data_type)
 
 
 def constant(value: object, data_type: T.DataType) -> str:
@@ -76,6 +82,12 @@ def _decimal_text(token: str) -> str:
     return f"IF(abs(try_cast({number} AS double)) < 1e-40, '0', {number})"
 
 
+def _instant(token: str) -> str:
+    """An instant, unlike a local time, needs its offset. Without one, the session's time zone applies."""
+    local, offset = convert(token, T.TimestampNTZType()), f"regexp_extract({token}, {literal(_OFFSET_STRING)})"
+    return f"try_cast(concat(CAST({local} AS string), {offset}) AS timestamp_ltz)"
+
+
 def _array(token: str, element_type: T.DataType) -> str:
     value = convert("element", element_type)
     all_convert = f"forall(tokens, element -> element IS NULL OR {value} IS NOT NULL)"

@@ -9,8 +9,11 @@ from pyspark.sql import types as T
 
 from rowferry.functions.sql import literal, packed, quoted
 
-_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-_JSON_OPTIONS = f"map('ignoreNullFields', 'false', 'timestampNTZFormat', {literal(_TIMESTAMP_FORMAT)})"
+_LOCAL_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_JSON_OPTIONS = (
+    f"map('ignoreNullFields', 'false', 'timestampNTZFormat', {literal(_LOCAL_TIME)}, "
+    f"'timestampFormat', {literal(_LOCAL_TIME + 'XXX')}, 'timeZone', 'UTC')"
+)
 
 
 def plain_text(value: str, data_type: T.DataType) -> str:

@@ -143,6 +143,12 @@ class Catalog:
                 return table
         raise RequestError(f"unknown table {name!r}")
 
+    def require_relations(self) -> tuple[Relation, ...]:
+        """The relations, for a job that is about them."""
+        if not self.relations:
+            raise RequestError("the catalog declares no relations")
+        return self.relations
+
     def parents_of(self, child: str) -> list[Relation]:
         return [relation for relation in self.relations if relation.child == child]
 

@@ -72,7 +72,7 @@ def violations_in_order(inserts: DataFrame, database: Database) -> DataFrame:
     order from a parent that is really missing.
     """
     catalog, keys = database.catalog, {}
-    for place, relation in enumerate(catalog.relations):
+    for place, relation in enumerate(catalog.require_relations()):
         keys[f"needs{place}"] = carried_key(catalog.table(relation.child), relation.child_keys)
         keys[f"brings{place}"] = carried_key(catalog.table(relation.parent), relation.parent_keys)
     lines = extend_once(inserts, seq=LINE_ORDER, enforced="disable_constraints IS NOT TRUE", **keys)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowferry.functions.sql import array_of, compiled_apart, key_of, named, quote, quoted, struct_of
+from rowferry.functions.sql import array_of, compiled_apart, key_of, named, packed, quote, quoted, struct_of
 
 TILE_ROWS = 500
 
@@ -20,13 +20,20 @@ def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
 
 
 def extend_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add columns that are costly to compute.
+    """Add columns that are costly to compute."""
+    return extend_in_steps(rows, [expressions], keep=expressions)
+
+
+def extend_in_steps(rows: DataFrame, steps: Iterable[Mapping[str, str]], keep: Iterable[str]) -> DataFrame:
+    """Compute costly columns, each step from those before it, and add the ones to ``keep``.
 
     Spark pushes a filter through a projection by copying the projected expression into it, once per
-    mention. It cannot do that through a generator, so each value is computed once per row.
+    mention. It cannot do that through the generator at the end, so each value is computed once per row.
     """
-    computed = rows.selectExpr("*", f"{compiled_apart(struct_of(expressions))} AS _computed")
-    return computed.selectExpr("* EXCEPT (_computed)", "inline(array(_computed))")
+    computed = rows
+    for step in steps:
+        computed = computed.selectExpr("*", *named({name: compiled_apart(value) for name, value in step.items()}))
+    return computed.selectExpr(*quoted(rows.columns), f"inline(array({packed(keep)}))")
 
 
 def summarize(rows: DataFrame, by: Iterable[str], /, **aggregates: str) -> DataFrame:

@@ -74,7 +74,7 @@ def push_effects(target: DataFrame, changes: ChangeSet) -> DataFrame:
     """For each push and row that it changes: the row ``before`` and ``after`` it, and the ``changed`` columns."""
     table = changes.table
     lines = extend(changes.keyed(), received_at="seq.received_at")
-    steps = summarize(lines, ["_key", "received_at", "push_id"], _writes=last_writes(table.non_keys))
+    steps = summarize(lines, ["_key", "received_at", "push_id"], _writes=last_writes(table, table.non_keys))
     effects = _before_and_after(target, steps, ["received_at", "push_id"], table).rows.where("before <> after")
     return extend(effects.select("push_id", "before", "after"), changed=differing(table.non_keys, "before", "after"))
 
@@ -131,7 +131,9 @@ def rows_as_of(target: DataFrame, changes: ChangeSet, lookups: DataFrame) -> Dat
     table = changes.table
     lines = look_up(changes.keyed(), "_key", lookups.select("_key").distinct(), "left_semi")
     writes = summarize(
-        extend(lines, received_at="seq.received_at"), ["_key", "received_at"], _writes=last_writes(table.non_keys)
+        extend(lines, received_at="seq.received_at"),
+        ["_key", "received_at"],
+        _writes=last_writes(table, table.non_keys),
     )
     # Writes have no pull_id and nulls sort first, so a lookup sees the writes of its own instant.
     moments = _before_and_after(target, union_all([writes, lookups]), ["received_at", "pull_id"], table).rows

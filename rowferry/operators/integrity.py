@@ -70,7 +70,7 @@ def audit_relations(database: Database) -> DataFrame:
         }
         return key_usage(database, relation).selectExpr(*named(report))
 
-    return union_all(map(audit, database.catalog.relations))
+    return union_all(map(audit, database.catalog.require_relations()))
 
 
 def missing_parents(database: Database, relation: Relation) -> DataFrame:
@@ -86,7 +86,7 @@ def orphan_keys(database: Database) -> DataFrame:
             f"{key_text(key_parts('_key', relation.parent_keys).values())} AS parent_key",
             "child_rows",
         )
-        for relation in database.catalog.relations
+        for relation in database.catalog.require_relations()
     )
 
 
@@ -130,7 +130,7 @@ def fanout(database: Database) -> DataFrame:
         bars = summarize(parents, ["child_rows"], parents="sum(parent_rows)")
         return bars.selectExpr(f"{literal(relation.name)} AS fk_name", "child_rows", "parents")
 
-    relations = database.catalog.relations
+    relations = database.catalog.require_relations()
     names = database.spark.sql(f"SELECT explode({string_array(relation.name for relation in relations)}) AS fk_name")
     bars = union_all([*map(histogram, relations), names]).selectExpr(
         "*",

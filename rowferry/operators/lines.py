@@ -15,10 +15,11 @@ from rowferry.functions.convert import convert
 from rowferry.functions.sql import choose, key_from, literal, names_where, quote, string_array, struct_of
 from rowferry.functions.tokens import field, object_fields, present
 from rowferry.model import Catalog, ColumnSpec, TableSpec
-from rowferry.operators.frames import extend_once
+from rowferry.operators.frames import extend_in_steps, extend_once
 
 MODES = ("insert", "update", "delete", "truncate", "upsert")
 LINE_ID = ["push_id", "line_no"]
+_PARSING = {"fields": object_fields("line_text")}
 
 
 def mode_in(*modes: str) -> str:
@@ -33,7 +34,7 @@ def is_served(tables: Iterable[TableSpec], modes: Iterable[str] = MODES) -> str:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the line's tokens by name; null unless the line is exactly one JSON object."""
-    return extend_once(lines, fields=object_fields("line_text"))
+    return extend_once(lines, **_PARSING)
 
 
 def with_data(rows: DataFrame, table: TableSpec) -> DataFrame:
@@ -42,27 +43,25 @@ def with_data(rows: DataFrame, table: TableSpec) -> DataFrame:
     Adds ``data``, a struct of the converted values, and two lists of columns in table order:
     ``supplied``, those that are present even if null, and ``bad_values``, those that do not convert.
     """
-    tokens = {name: field("fields", name) for name in table.names}
-    converted = extend_once(
-        rows,
-        data=struct_of({name: convert(tokens[name], data_type) for name, data_type in table.types.items()}),
-        supplied=present("fields", string_array(table.names)),
-    )
-    is_bad = {name: f"data.{quote(name)} IS NULL AND {token} IS NOT NULL" for name, token in tokens.items()}
-    return extend_once(converted, bad_values=names_where(is_bad))
+    return extend_in_steps(rows, [_conversion(table), _bad_values(table)], keep=["data", "supplied", "bad_values"])
 
 
 def typed_lines(lines: DataFrame, table: TableSpec) -> DataFrame:
     """Lines for one table with ``data``, ``supplied``, ``match_on`` and ``fault``."""
-    return _with_fault(with_data(with_fields(lines), table), [table]).drop("fields")
+    steps = [_PARSING, _conversion(table), _bad_values(table) | _match_columns([table]), _first_fault([table])]
+    return extend_in_steps(lines, steps, keep=["data", "supplied", "match_on", "fault"])
 
 
 def checked_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    """Lines for any tables with ``fields``, ``supplied``, ``match_on`` and ``fault``, in one pass."""
-    supplied = present("fields", per_table(catalog.tables, lambda table: table.names))
+    """Lines for any tables with ``fields``, ``match_on`` and ``fault``, in one pass."""
+    tables = catalog.tables
     fails = per_column(catalog, "name", lambda column: f"{convert('token', column.data_type)} IS NULL")
-    bad_values = f"map_keys(map_filter(fields, (name, token) -> token IS NOT NULL AND {fails}))"
-    return _with_fault(extend_once(with_fields(lines), supplied=supplied, bad_values=bad_values), catalog.tables)
+    inspection = {
+        "supplied": present("fields", per_table(tables, lambda table: table.names)),
+        "bad_values": f"map_keys(map_filter(fields, (name, token) -> token IS NOT NULL AND {fails}))",
+    }
+    steps = [_PARSING, inspection, _match_columns(tables), _first_fault(tables)]
+    return extend_in_steps(lines, steps, keep=["fields", "match_on", "fault"])
 
 
 def carried_key(table: TableSpec, names: Iterable[str]) -> str:
@@ -90,10 +89,23 @@ def per_column(catalog: Catalog, name: str, expression: Callable[[ColumnSpec], s
     return f"transform(array(concat(table_name, '.', {name})), path -> CASE {cases} END)[0]" if cases else "NULL"
 
 
-def _with_fault(lines: DataFrame, tables: Iterable[TableSpec]) -> DataFrame:
-    """Add ``match_on``, the match columns that the line supplies, and the first fault that holds."""
+def _conversion(table: TableSpec) -> dict[str, str]:
+    values = {name: convert(field("fields", name), data_type) for name, data_type in table.types.items()}
+    return {"data": struct_of(values), "supplied": present("fields", string_array(table.names))}
+
+
+def _bad_values(table: TableSpec) -> dict[str, str]:
+    is_bad = {name: f"data.{quote(name)} IS NULL AND {field('fields', name)} IS NOT NULL" for name in table.names}
+    return {"bad_values": names_where(is_bad)}
+
+
+def _match_columns(tables: Iterable[TableSpec]) -> dict[str, str]:
+    keys = per_table(tables, lambda table: table.keys)
+    return {"match_on": f"filter(supplied, name -> array_contains(coalesce(key_override, {keys}), name))"}
+
+
+def _first_fault(tables: Iterable[TableSpec]) -> dict[str, str]:
     keys = per_table(tables, lambda table: table.keys)
-    match_on = f"filter(supplied, name -> array_contains(coalesce(key_override, {keys}), name))"
     # A delete looks at its match columns only, so its other fields cannot be at fault.
     fault = f"""
         CASE WHEN NOT {is_served(tables)} THEN 'bad_request'
@@ -105,4 +117,4 @@ def _with_fault(lines: DataFrame, tables: Iterable[TableSpec]) -> DataFrame:
                   THEN 'no_key'
              WHEN push_mode = 'update' AND size(supplied) = size(match_on) THEN 'no_change'
         END"""
-    return extend_once(extend_once(lines, match_on=match_on), fault=fault).drop("bad_values")
+    return {"fault": fault}

@@ -25,9 +25,15 @@ WRITES_CELLS = mode_in("update", "upsert")
 COPIES_PER_TASK = 100_000
 
 
-def last_writes(names: Iterable[str]) -> str:
-    """An aggregate over lines: a struct with the last ``write_to`` each column."""
-    return struct_of({name: f"max(IF({WRITES_CELLS}, {write_to(name)}, NULL))" for name in names})
+def last_writes(table: TableSpec, names: Iterable[str]) -> str:
+    """An aggregate over lines: a struct with the last ``write_to`` each of the named columns."""
+
+    def last_write(name: str) -> str:
+        write = f"IF({WRITES_CELLS}, {write_to(name)}, NULL)"
+        # max() shuffles half as much as max_by(), but Spark cannot order a value with a map in it.
+        return f"max_by({write}, {write}.seq)" if "map<" in table.types[name].simpleString() else f"max({write})"
+
+    return struct_of({name: last_write(name) for name in names})
 
 
 def overwritten(value: str, write: str, after: str | None = None) -> str:
@@ -66,11 +72,20 @@ def winning_writes(
     rivals = defaultdict(list)
     for place, names in enumerate(match_sets):
         written = [name for name in changes.table.names if name not in names]
-        collapsed = summarize(changes.matching_on(names), ["_key"], **{f"_writes{place}": last_writes(written)})
+        collapsed = summarize(
+            changes.matching_on(names), ["_key"], **{f"_writes{place}": last_writes(changes.table, written)}
+        )
         rows = look_up(rows, key_of(names), collapsed)
         for name in written:
             rivals[name].append(f"_writes{place}.{quote(name)}")
-    return rows, {name: f"greatest(NULL, {', '.join(writes)})" for name, writes in rivals.items()}
+    return rows, {name: _latest(writes) for name, writes in rivals.items()}
+
+
+def _latest(writes: Sequence[str]) -> str:
+    if len(writes) == 1:
+        return writes[0]
+    moments = ", ".join(f"{write}.seq" for write in writes)
+    return f"CASE greatest({moments}) {' '.join(f'WHEN {write}.seq THEN {write}' for write in writes)} END"
 
 
 def _require_stable_matches(changes: ChangeSet, match_sets: Sequence[list[str]]) -> None:
@@ -85,7 +100,7 @@ def effect_aggregates(table: TableSpec) -> dict[str, str]:
     """What a key's lines leave behind, as aggregates that ignore their order of arrival and repeats."""
     return {
         "_deleted_at": "max(IF(push_mode = 'delete', seq, NULL))",
-        "_writes": last_writes(table.non_keys or table.keys),
+        "_writes": last_writes(table, table.non_keys or table.keys),
     }
 
 
@@ -111,7 +126,7 @@ def apply_effects(target: DataFrame, effects: DataFrame, creations: DataFrame, t
 
     timely = look_up(creations, "_key", effects.select("_key", "_deleted_at"), "inner")
     timely = timely.where("_deleted_at IS NULL OR seq > _deleted_at")
-    births = summarize(timely, ["_key"], _birth="min(struct(seq, data))").join(effects, "_key")
+    births = summarize(timely, ["_key"], _birth="min_by(struct(seq, data), seq)").join(effects, "_key")
     births = flag_found(births, "_key", keys_in(target, table.keys), "_stored")
     born = births.where("NOT _stored OR _deleted_at IS NOT NULL")
     return survivors.unionByName(born.selectExpr(*_after_writes(table, "_birth.data", "_birth.seq")))

@@ -76,7 +76,7 @@ def hot_keys(database: Database, share: float) -> DataFrame:
             f"{literal(relation.name)} AS fk_name", "item AS parent_key", "count AS rows_estimate"
         )
 
-    return union_all(map(of_relation, database.catalog.relations))
+    return union_all(map(of_relation, database.catalog.require_relations()))
 
 
 def _block_of(block_count: int) -> str:

@@ -66,6 +66,14 @@ class Database:
             self.spark, self.catalog, lambda table: tables[table.name] if table.name in tables else self.reader(table)
         )
 
+    def with_folder(self, folder: str) -> Database:
+        """The state after a job that wrote the tables it changed to ``folder``."""
+        written = SharedPath(self.spark, folder).child_names()
+        changed = [table for table in self.catalog.tables if table.name in written]
+        if not changed:
+            raise RequestError(f"no tables in {folder}")
+        return self.with_tables({spec.name: read_table(self.spark, folder, spec.name, spec.schema) for spec in changed})
+
 
 def _folder_catalog(spark: SparkSession, folder: str) -> Catalog:
     if SharedPath(spark, table_path(spark, folder, "catalog_columns")).exists():

@@ -139,7 +139,7 @@ def route_lines(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob:
     The result counts what the folders hold, by destination and by mode or fault.
     """
     checked = checked_lines(arriving_entries(log, keep_strays=True), catalog)
-    checked = extend(checked, line_text="IF(fault IS NULL, NULL, line_text)").drop("supplied")
+    checked = extend(checked, line_text="IF(fault IS NULL, NULL, line_text)")
 
     def share_of(destination: str, lines: DataFrame) -> DataFrame:
         if destination == "quarantine":

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from itertools import count, pairwise
 
-from tests.model.wire import BAD, convert, plain
+from tests.model.wire import BAD, comparable, convert, plain
 from tests.model.world import MODES, before_fault, by_key, equals, grouped, pick
 
 DAY = datetime.timedelta(hours=24)
@@ -48,8 +48,8 @@ class Finder:
     def __call__(self, values):
         names = tuple(values)
         if names not in self.indexes:
-            self.indexes[names] = grouped(self.rows, lambda row: pick(row, names))
-        return [row for row in self.indexes[names].get(tuple(values.values()), []) if equals(row, values)]
+            self.indexes[names] = grouped(self.rows, lambda row: comparable(pick(row, names)))
+        return [row for row in self.indexes[names].get(comparable([*values.values()]), []) if equals(row, values)]
 
 
 def push_insert(world):
@@ -210,9 +210,8 @@ def push_net_changes(world):
 def push_keyless_top_up(world):
     names = list(world.types["payments"])
     held = Counter(pick(row, names) for row in world.rows("payments"))
-    for row, pushed in Counter(
-        pick(world.new_row(line), names) for line in world.applied_lines("payments", "insert")
-    ).items():
+    lines = world.applied_lines("payments", "insert")
+    for row, pushed in Counter(pick(world.new_row(line), names) for line in lines).items():
         counts = {"pushed_count": pushed, "stored_count": held[row], "added_count": max(pushed - held[row], 0)}
         yield dict(zip(names, row, strict=True)) | counts
 
@@ -284,10 +283,8 @@ def schema_drift(world):
 def oversize_values(world):
     for line in world.good_lines(None, "insert", "update", "truncate", "upsert"):
         for column in world.columns[line.push.table_name]:
-            value = line.values.get(column["column_name"])
-            if column["type_name"] == "varchar" and value and column[
-                "column_size"
-            ] and len(value) > column["column_size"]:
+            value, size = line.values.get(column["column_name"]), column["column_size"]
+            if column["type_name"] == "varchar" and value and size and len(value) > size:
                 described = {name: column[name] for name in ("table_name", "column_name", "column_size")}
                 yield line.id | described | {"value_length": len(value)}
 
@@ -378,9 +375,8 @@ def row_history(world):
 
 def push_undo_log(world):
     rows = world.by_id("members")
-    for (push_id, key), lines in grouped(
-        _member_updates(world), lambda line: (line.push_id, line.values["member_id"])
-    ).items():
+    by_push_and_member = grouped(_member_updates(world), lambda line: (line.push_id, line.values["member_id"]))
+    for (push_id, key), lines in by_push_and_member.items():
         before = dict(rows[key])
         for line in lines:
             rows[key].update(line.values)
@@ -424,9 +420,8 @@ def stream_push_update(world):
 
 
 def stream_mixed_modes(world):
-    return run_lines(
-        world, "members", world.good_lines("members", "upsert", "update", "delete", override=by_key)
-    ).values()
+    lines = world.good_lines("members", "upsert", "update", "delete", override=by_key)
+    return run_lines(world, "members", lines).values()
 
 
 def stream_insert_once(world):

@@ -93,10 +93,8 @@ class LiveDatabase:
         links = self.world.relations if enforced else []
         for link in links:
             if link.child == name and written.intersection(link.child_keys):
-                references = [pick(row, link.child_keys) for row in new]
-                if any(
-                    None not in key and not self.tables[link.parent].find(link.parent_keys, key) for key in references
-                ):
+                parents, references = self.tables[link.parent], [pick(row, link.child_keys) for row in new]
+                if any(None not in key and not parents.find(link.parent_keys, key) for key in references):
                     return "orphan"
         lost = [row for row in old if keys and not table.find(keys, pick(row, keys))]
         return "referenced" if enforced and self.has_children(name, lost) else None

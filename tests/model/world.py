@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 
-from tests.model.wire import BAD, Number, convert, parse_object
+from tests.model.wire import BAD, Number, comparable, convert, parse_object
 
 MODES = ("insert", "update", "delete", "truncate", "upsert")
 
@@ -17,7 +17,7 @@ def pick(row, names):
 
 
 def equals(row, values):
-    return all(value is not None and row[name] == value for name, value in values.items())
+    return all(value is not None and comparable(row[name]) == comparable(value) for name, value in values.items())
 
 
 def grouped(items, key):
@@ -146,9 +146,8 @@ class World:
         """The chosen pushes in order of arrival, each with its lines."""
         lines = grouped(self.all_lines, lambda line: line.push_id)
         for push in sorted(self.requests.values(), key=lambda push: (push.received_at, push.push_id)):
-            if table in (None, push.table_name) and push.push_mode in (
-                modes or [push.push_mode]
-            ) and override(push.key_override):
+            in_mode = not modes or push.push_mode in modes
+            if table in (None, push.table_name) and in_mode and override(push.key_override):
                 yield push, lines[push.push_id]
 
     def good_lines(self, *choice, **options):

@@ -258,9 +258,9 @@ class OddTables:
         selected = choose([[], [None], ["FEE"]]) if self.chance(0.04) else choose(
             [None, self.random.choices(table.names, k=3)]
         )
-        filter_json = choose(
-            [None, "{}", "[]", ""]
-        ) if self.chance(0.04) else f'{{"values": {values}, {where} "limit": {limit}}}'
+        filter_json = f'{{"values": {values}, {where} "limit": {limit}}}'
+        if self.chance(0.04):
+            filter_json = choose([None, "{}", "[]", ""])
         received_at = LOG_START + datetime.timedelta(hours=3 * self.random.randrange(-2, 50))
         return pull_id, received_at, table.name.upper() if self.chance(0.02) else table.name, selected, filter_json
 

@@ -6,27 +6,29 @@ import pytest
 from rowferry import JdbcSource
 from rowferry.cli import main
 from rowferry.plans.registry import JOBS
-from tests.support import json_lines, tuples
+from tests.support import json_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
+def run(*arguments):
+    assert main(arguments) == 0
+
+
 def test_rows_travel_from_a_folder_to_a_database_and_back(spark, odd, tmp_path, capsys):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    JdbcSource(spark, url).run(
-        ['CREATE TABLE "stores" ("store_id" BIGINT PRIMARY KEY, "store_name" CLOB DEFAULT \'moved\')']
-    )
-    there, back, pushed = (str(tmp_path / name) for name in ("there", "back", "pushed"))
-
-    assert main(
-        ["pull", odd.folder, "stores", "--columns", "store_id", "--where", "store_id < 3", "--output", there]
-    ) == 0
-    assert main(["push", url, "stores", f"{there}/stores", "--mode", "insert"]) == 0
+    columns = """("store_id" BIGINT PRIMARY KEY, "store_name" CLOB DEFAULT 'moved')"""
+    JdbcSource(spark, url).run([f'CREATE TABLE "stores" {columns}'])
+    there, back, pushed, last = (str(tmp_path / name) for name in ("there", "back", "pushed", "last"))
+
+    run("pull", odd.folder, "stores", "--columns", "store_id", "--where", "store_id < 3", "--output", there)
+    run("push", url, "stores", f"{there}/stores", "--mode", "insert")
     assert "2 rows affected" in capsys.readouterr().out
-    assert main(["pull", url, "stores", "--values", '{"store_id": "0x2"}', "--output", back]) == 0
+    run("pull", url, "stores", "--values", '{"store_id": "0x2"}', "--output", back)
     assert json_lines(f"{back}/stores") == [{"store_id": 2, "store_name": "moved"}]
-    assert main(["push", odd.folder, "stores", f"{back}/stores", "--mode", "update", "--output", pushed]) == 0
-    assert tuples(spark.read.parquet(f"{pushed}/stores").where("store_name = 'moved'").select("store_id")) == [(2,)]
+    run("push", odd.folder, "stores", f"{back}/stores", "--mode", "update", "--output", pushed)
+    run("pull", odd.folder, "stores", "--after", pushed, "--where", "store_name = 'moved'", "--output", last)
+    assert [row["store_id"] for row in json_lines(f"{last}/stores")] == [2]
 
 
 def test_describe(sample, tmp_path):

@@ -30,9 +30,8 @@ def test_split_points(spark, world):
     for name, column in (("rentals", "rental_id"), ("rentals", "member_id"), ("payments", "rental_id")):
         values = sorted(row[column] for row in world.rows(name) if row[column] is not None)
         boundaries = [row[3] for row in splits[name, column]]
-        assert boundaries == sorted(
-            boundaries
-        ) and set(boundaries) <= set(values) and len(boundaries) == 31 * bool(values)
+        assert len(boundaries) == (31 if values else 0)
+        assert boundaries == sorted(boundaries) and set(boundaries) <= set(values)
         for *_, split_no, boundary in splits[name, column]:
             rank, slack = len(values) * split_no / 32, 0.005 * len(values) + 1
             assert bisect.bisect_left(values, boundary) - slack <= rank <= bisect.bisect_right(values, boundary) + slack

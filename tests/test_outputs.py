@@ -116,9 +116,9 @@ def test_undo_lines_restore_the_stored_table(spark, odd, out):
     JOBS["push_undo_log"](spark, odd.folder, out.root)
     rows = brute_force.run_lines(odd, "members", odd.applied_lines("members", "update", override=by_key))
     lines = written_lines(out, "undo", odd.types["members"])
-    for line in sorted(
-        lines, key=lambda line: (odd.requests[line["push_id"]].received_at, line.pop("push_id")), reverse=True
-    ):
+    lines.sort(key=lambda line: (odd.requests[line["push_id"]].received_at, line["push_id"]))
+    for line in reversed(lines):
+        del line["push_id"]
         rows[line["member_id"]].update(line)
     assert rows == odd.by_id("members")
 

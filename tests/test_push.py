@@ -6,14 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rowferry import Push, PushRefused, RequestError, push
+from rowferry import Catalog, Database, Pull, Push, PushRefused, RequestError, TableSpec, pull, push
 from rowferry.operators import mutate
 from rowferry.operators.integrity import audit_relations, audit_tables
 from rowferry.operators.push import rows_as_lines
 from rowferry.plans.film_hire import MEMBERS, push_log, stored
 from rowferry.workflows.transfer import push_files
 from tests.small_tables import ITEM_PUSHES, ITEMS, ROWS, SHELF, lines_of
-from tests.support import frame_of, tuples
+from tests.support import frame_of, json_lines, tuples
 
 
 @pytest.fixture(scope="module")
@@ -79,15 +79,25 @@ def test_a_dataframe_can_be_pushed(spark, warehouse):
     assert tuples(updated["item"]) == [(1, "late", 10), (2, None, 20), ITEMS[2]]
 
 
+@pytest.mark.parametrize("mode", ["update", "upsert"])
+def test_awkward_names_and_spark_only_types(spark, out, mode):
+    values = spark.sql("SELECT 1, 'x', 2, 3, TIMESTAMP '2020-01-01', map(1, 2)")
+    rows = values.toDF("a.b", "it's `odd`", "data", "seq", "fault", "select")
+    database = Database(spark, Catalog((TableSpec.from_schema("my table", rows.schema, ["a.b"]),)), lambda _: rows)
+    line = {"a.b": 1, "it's `odd`": None, "data": 5, "fault": "2024-03-10T02:30:00.000001+01:00"}
+    changed = database.with_tables(push(database, "my table", lines_of(spark, [json.dumps(line)]), Push(mode)))
+    pulled = out.lines("rows", pull(changed, "my table", Pull(values={"a.b": "1"}, where="data = 5")))
+    assert json_lines(pulled) == [line | {"seq": 3, "fault": "2024-03-10T01:30:00.000001Z", "select": {"1": 2}}]
+
+
 def test_composite_keys_are_audited_as_a_whole(warehouse):
     assert ("shelf", "site,slot") in tuples(audit_tables(warehouse).select("table_name", "key_columns"))
     assert ("box_shelf", 1, 1) in tuples(audit_relations(warehouse).select("fk_name", "null_rows", "orphan_rows"))
 
 
 def test_lines_that_cannot_be_collapsed_together_are_refused(spark, odd):
-    members, by_id_and_by_email = stored(
-        spark, odd.folder, MEMBERS
-    ), push_log(spark, odd.folder).in_modes("update").changes(MEMBERS)
+    members = stored(spark, odd.folder, MEMBERS)
+    by_id_and_by_email = push_log(spark, odd.folder).in_modes("update").changes(MEMBERS)
     with pytest.raises(RequestError, match="one after another"):
         mutate.update(members, by_id_and_by_email)
     with pytest.raises(Exception, match="whole primary key"):

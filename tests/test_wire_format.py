@@ -97,9 +97,8 @@ def test_exactly_the_strict_json_objects_are_accepted(spark):
             text = text[:at] + chance.choice([*pieces, "", ""]) + text[at + chance.randrange(2) :]
         texts.append(text)
     nulled = "sort_array(map_keys(map_filter(fields, (name, token) -> token IS NULL))) AS nulled"
-    for text, names, nulls in tuples(
-        with_fields(lines_of(spark, texts)).selectExpr("line_text", "sort_array(map_keys(fields))", nulled)
-    ):
+    parsed = with_fields(lines_of(spark, texts)).selectExpr("line_text", "sort_array(map_keys(fields))", nulled)
+    for text, names, nulls in tuples(parsed):
         fields = parse_object(text)
         expected = (None, None) if fields is None else (
             sorted(fields), sorted(name for name in fields if fields[name] is None)
