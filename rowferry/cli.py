@@ -7,6 +7,7 @@ import inspect
 import json
 import sys
 from collections.abc import Sequence
+from contextlib import suppress
 from decimal import Decimal
 from functools import reduce
 from pathlib import Path
@@ -53,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     pulling.add_argument("table")
     pulling.add_argument("--output", required=True)
     pulling.add_argument("--columns", nargs="+")
-    pulling.add_argument("--values", default="{}", help="a JSON object of values that columns must equal")
+    pulling.add_argument("--values", type=_json_object, default={}, help="a JSON object of what columns must equal")
     pulling.add_argument("--where", help="a SQL condition")
     pulling.add_argument("--limit", type=int, default=0, help="the most rows; 0 or less means all")
     pulling.add_argument("--order-by", nargs="+", default=(), help="the columns that say which rows a limit keeps")
@@ -81,6 +82,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _json_object(text: str) -> dict[str, object]:
+    with suppress(ValueError):
+        if isinstance(values := json.loads(text, parse_float=Decimal), dict):
+            return values
+    raise argparse.ArgumentTypeError("not a JSON object")
+
+
 def _jdbc_source(arguments: argparse.Namespace) -> JdbcSource | None:
     if not arguments.database.startswith("jdbc:"):
         return None
@@ -107,8 +115,7 @@ def _describe(arguments: argparse.Namespace) -> str:
 
 
 def _pull(arguments: argparse.Namespace) -> str:
-    values = json.loads(arguments.values, parse_float=Decimal)
-    request = Pull(arguments.columns, values, arguments.where, arguments.limit, arguments.order_by)
+    request = Pull(arguments.columns, arguments.values, arguments.where, arguments.limit, arguments.order_by)
     if source := _jdbc_source(arguments):
         rows = pull_table(source, arguments.table, request)
     else:

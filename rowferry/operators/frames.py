@@ -11,8 +11,6 @@ from pyspark.sql import types as T
 
 from rowferry.functions.sql import array_of, compiled_apart, key_of, named, packed, quote, quoted, struct_of
 
-TILE_ROWS = 500
-
 
 def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns."""
@@ -73,27 +71,6 @@ def skew_join(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return joined.selectExpr(*quoted(own_columns + added))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """An inner equi-join of two stored tables in which a key may have many rows on both sides.
-
-    Adaptive execution sees only what goes into a join, not the far larger result of such a key. So each
-    side of a key is cut into strips by its measured size, and each pair of strips is joined on its own.
-    """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sides = {"_left": left, "_right": right}
-    marked = union_all(rows.selectExpr(*quoted(keys), f"1 AS {side}") for side, rows in sides.items())
-    strips = {f"{side}_strips": f"least(ceil(count({side}) / {tile_rows}), {4 * tasks})" for side in sides}
-    grid = summarize(marked, keys, **strips).where("_left_strips > 0 AND _right_strips > 0")
-
-    def tiled(own: str, other: str) -> DataFrame:
-        rows = skew_join(extend(sides[own], _draw="xxhash64(monotonically_increasing_id())"), grid, keys)
-        own_strip, other_strips = f"pmod(_draw, {own}_strips)", f"explode(sequence(0L, {other}_strips - 1))"
-        tiles = rows.selectExpr(*quoted(sides[own].columns), *named({own: own_strip, other: other_strips}))
-        return tiles.repartition(tasks, *quoted(keys), *sides)
-
-    return tiled("_left", "_right").join(tiled("_right", "_left").hint("merge"), [*keys, *sides]).drop(*sides)
-
-
 def keys_in(rows: DataFrame, names: Sequence[str], /, **beside: str) -> DataFrame:
     """Each row's null-free values in the named columns as ``_key``, with further expressions beside it."""
     return rows.selectExpr(f"{key_of(names)} AS _key", *named(beside)).where("_key IS NOT NULL")

@@ -6,13 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched
 
-from pyspark.errors import (
-    AnalysisException,
-    ArithmeticException,
-    DateTimeException,
-    NumberFormatException,
-    SparkRuntimeException,
-)
+from pyspark.errors import ArithmeticException, DateTimeException, NumberFormatException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,10 +76,7 @@ def _compiled(database: Database, table: TableSpec, text: str) -> tuple[str, tup
     """Respell a text and have Spark analyse it, without running anything."""
     condition, ordering = respell(text)
     table.in_table_order(key.column for key in ordering)
-    try:
-        select_from(database, table.name, condition=condition)
-    except AnalysisException as error:
-        raise RequestError(error.getCondition()) from error
+    select_from(database, table.name, condition=condition)
     return condition, ordering
 
 

@@ -6,6 +6,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +96,10 @@ def select_from(database: Database, name: str, added: Sequence[str] = (), condit
     slots = {other: f"table{place}" for place, other in enumerate(mentioned)}
     bindings = ", ".join(f"{quote(other)} AS (SELECT * FROM {{{slot}}})" for other, slot in slots.items())
     frames = {slot: database.read(other) for other, slot in slots.items()}
-    return database.spark.sql(f"WITH {bindings} " + query.replace("{", "{{").replace("}", "}}"), **frames)
+    try:
+        return database.spark.sql(f"WITH {bindings} " + query.replace("{", "{{").replace("}", "}}"), **frames)
+    except AnalysisException as error:
+        raise RequestError(f"the condition does not compile: {error.getCondition()}") from error
 
 
 def _with_distinct_in_lists(query: str) -> str:

@@ -16,7 +16,7 @@ from rowferry.sources.outputs import OutputFolder
 
 SAMPLE_SHARE = 0.1
 SAMPLE_SEED = 7
-LEVELS_WITH_OWN_FOLDER = 16
+LEVELS_WITH_OWN_FOLDER = 128
 
 
 def _referrals(members: DataFrame) -> DataFrame:

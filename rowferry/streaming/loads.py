@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rowferry.functions.sql import key_of, literal, packed, struct_of
@@ -151,6 +151,10 @@ def route_lines(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob:
     folders = {name: BatchTable(out, f"changes/{name}", share_of(name, checked).schema) for name in catalog.names}
     folders["quarantine"] = BatchTable(out, "quarantine", share_of("quarantine", checked).schema)
 
+    def store(batch: DataFrame, spark: SparkSession) -> DataFrame:
+        """Sorted, so that each destination's scan can skip the pages of the others."""
+        return materialize(batch.sortWithinPartitions("fault", "table_name"), spark)
+
     def handle(lines: DataFrame, batch_id: int) -> None:
         commit_all(batch_id, {folder: share_of(destination, lines) for destination, folder in folders.items()})
 
@@ -165,4 +169,4 @@ def route_lines(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob:
         )
         return summarize(held, ["destination", "category"], line_count="count(*)", push_count="count(DISTINCT push_id)")
 
-    return StreamJob(each_batch(checked, out, handle), contents)
+    return StreamJob(each_batch(checked, out, handle, store=store), contents)

@@ -45,6 +45,8 @@ def test_columns_come_once_each_in_table_order(warehouse):
         ("rentals", Pull(values={"copy_no": "08"})),
         ("rentals", Pull(values={"copy_no": 40000})),
         ("rentals", Pull(values={"rental_status": {}})),
+        ("rentals", Pull(where="colour = 1")),
+        ("rentals", Pull(where="fee >")),
     ],
 )
 def test_a_bad_pull_is_refused_before_writing(spark, sample, tmp_path, table, request_):

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowferry.operators import mutate
-from rowferry.operators.frames import look_up, summarize, tiled_join
+from rowferry.operators.frames import look_up, summarize
 from rowferry.operators.ordering import Sequences, first_rows, in_sorted_blocks, number_rows
+from rowferry.operators.tiling import tiled_join
 from tests.support import executed_plan, frame_of, tuples
 
 ROWS = 30_000
