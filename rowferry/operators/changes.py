@@ -31,6 +31,11 @@ def write_to(name: str, at: str = "seq") -> str:
     return f"IF({supplies(name)}, struct({at} AS seq, data.{quote(name)} AS value), NULL)"
 
 
+def misses_primary_key(table: TableSpec) -> str:
+    """Whether a line picks its rows by anything other than the whole primary key."""
+    return f"({mode_in('update', 'delete')} AND match_on <> {string_array(table.in_table_order(table.keys))})"
+
+
 def inserted_values(table: TableSpec) -> dict[str, str]:
     """The row that a line inserts: an absent field takes the default, and a supplied null stays null."""
     values = {}
@@ -125,9 +130,8 @@ class ChangeSet:
 
         The job fails if an update or delete matches on anything but the whole primary key.
         """
-        whole_key = string_array(self.table.in_table_order(self.table.keys))
         complaint = literal(f"lines for {self.table.name} must match on the whole primary key here")
-        is_wider = f"{mode_in('update', 'delete')} AND fault IS NULL AND match_on <> {whole_key}"
+        is_wider = f"fault IS NULL AND {misses_primary_key(self.table)}"
         key = f"IF({is_wider}, raise_error({complaint}), {key_of(self.table.keys, 'data')})"
         return extend(self.lines, _key=key).where("fault IS NULL AND _key IS NOT NULL").drop("line_text", "fault")
 

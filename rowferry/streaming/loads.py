@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from rowferry.functions.sql import key_of, literal, packed, struct_of
 from rowferry.model import Catalog, TableSpec
-from rowferry.operators.changes import inserted_values
+from rowferry.operators.changes import inserted_values, misses_primary_key
 from rowferry.operators.frames import extend, keys_in, look_up, summarize, union_all
 from rowferry.operators.lines import LINE_ID, checked_lines, with_data
 from rowferry.operators.mutate import CREATES_ROW, apply_effects, apply_in_order, effect_aggregates
@@ -19,6 +19,7 @@ from rowferry.operators.push import Push
 from rowferry.operators.push_log import PushLog
 from rowferry.sources.ndjson import number_lines, with_splits
 from rowferry.sources.outputs import OutputFolder
+from rowferry.sources.storage import materialize
 from rowferry.streaming.arrivals import arriving_changes, arriving_entries
 from rowferry.streaming.batches import BatchTable, StreamJob, commit_all, each_batch
 
@@ -101,7 +102,7 @@ def replicate(target: DataFrame, log: PushLog, table: TableSpec, out: OutputFold
     arrival order or repeat can upset. Only lines that may create a row are remembered one by one, since
     a late delete can make any of them the one that counts. Each batch rewrites just the keys it touches.
     """
-    changes = arriving_changes(log, table, once=False)
+    changes = arriving_changes(log, table, once=False).failing("partial_key", misses_primary_key(table))
     creation = f"struct(seq, {struct_of(inserted_values(table))} AS data)"
     tagged = changes.lines.selectExpr(
         "*",

@@ -231,8 +231,8 @@ class OddTables:
                     values[column.name] = self.value(column)
         return self.json_object(values, oddness=0.015)
 
-    def push_log(self):
-        kinds = [*PUSH_KINDS * 9, *ODD_PUSH_KINDS, *[("members", "truncate", None)] * (self.seed % 2)]
+    def push_log(self, usual_kinds):
+        kinds = [*usual_kinds, *ODD_PUSH_KINDS, *[("members", "truncate", None)] * (self.seed % 2)]
         requests, lines = [], []
         for push_id, (name, mode, override) in zip(self.random.sample(range(1, 9999), len(kinds)), kinds, strict=True):
             received_at = LOG_START + datetime.timedelta(hours=6 * self.random.randrange(24))
@@ -305,10 +305,10 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def write_odd_tables(folder, seed):
+def write_odd_tables(folder, seed, push_kinds=None):
     maker = OddTables(seed)
     tables = {table.name: maker.stored(table) for table in CATALOG.tables}
-    requests, lines = maker.push_log()
+    requests, lines = maker.push_log(push_kinds or PUSH_KINDS * 9)
     choose = maker.random.choice
     return write_tables(
         folder,
