@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,11 @@ def summarize(rows: DataFrame, by: Iterable[str], /, **aggregates: str) -> DataF
     return rows.groupBy(*quoted(by)).agg(*map(F.expr, named(aggregates)))
 
 
+def single_value(rows: DataFrame, aggregate: str) -> Any:
+    """Compute one aggregate over all rows and fetch it."""
+    return rows.selectExpr(aggregate).collect()[0][0]
+
+
 def unpivot(rows: DataFrame, keep: Iterable[str], records: Iterable[Mapping[str, str]]) -> DataFrame:
     """Turn each row into one row per record of expressions, beside the columns ``keep``."""
     return rows.selectExpr(*quoted(keep), f"inline({array_of(map(struct_of, records))})")

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.sql import key_from, literal, quote
-from rowferry.operators.frames import keys_in, look_up, summarize, union_all
+from rowferry.operators.frames import keys_in, look_up, single_value, summarize, union_all
 from rowferry.operators.ordering import number_rows
 from rowferry.sources.database import Database
 
 
 def fresh_keys(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """A key map that gives ``rows`` consecutive keys, in key order, from one above the greatest in ``target``."""
-    greatest = target.selectExpr(f"coalesce(max({quote(key)}), 0)").collect()[0][0]
+    greatest = single_value(target, f"coalesce(max({quote(key)}), 0)")
     numbered, _ = number_rows(keys_in(rows, [key]), ["_key"], "place")
     return numbered.selectExpr("_key", f"{greatest}L + 1 + place AS new_key")
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from rowferry.functions.render import key_text
 from rowferry.functions.sql import all_of, array_of, literal, none_null, quote, quoted, struct_of
 from rowferry.model import ColumnSpec, Relation, TableSpec
-from rowferry.operators.frames import extend, look_up, summarize, union_all
+from rowferry.operators.frames import extend, look_up, single_value, summarize, union_all
 from rowferry.operators.profile import measure_columns
 from rowferry.sources.database import Database
 
@@ -109,7 +109,7 @@ def key_filter(keys: DataFrame) -> DataFrame:
 
 def screen_keys(probes: DataFrame, summary: DataFrame) -> DataFrame:
     """Each ``_key`` with ``may_exist``, from a ``key_filter`` alone. False is certain; true is likely."""
-    block_count = summary.selectExpr("max(block) + 1").collect()[0][0]
+    block_count = single_value(summary, "max(block) + 1")
     blocks = look_up(_hashed(probes), _block_of(block_count), summary.withColumnRenamed("block", "_key"))
     all_set = all_of(f"word{word} & {_bits_of(word)} = {_bits_of(word)}" for word in range(FILTER_WORDS))
     return blocks.selectExpr("_key", f"{all_set} IS TRUE AS may_exist")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rowferry.functions.sql import key_parts, literal, named
 from rowferry.model import Catalog, Relation
-from rowferry.operators.frames import extend, extend_once, flag_found, look_up, summarize, union_all
+from rowferry.operators.frames import extend, extend_once, flag_found, look_up, single_value, summarize, union_all
 from rowferry.operators.integrity import parent_keys
 from rowferry.operators.lines import LINE_ID, carried_key, checked_lines
 from rowferry.operators.push_log import PushLog
@@ -46,7 +46,8 @@ def hold_children(
     released, expired = (BatchTable(out, name, decided_schema) for name in ("released", "expired"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        now = f"CAST({literal(batch.selectExpr('CAST(max(read_at) AS string)').collect()[0][0])} AS timestamp_ntz)"
+        latest_read = single_value(batch, "CAST(max(read_at) AS string)")
+        now = f"CAST({literal(latest_read)} AS timestamp_ntz)"
         arrived = flag_found(children_in(batch), "_key", parent_keys(database, relation), "is_stored")
         waiting = flag_found(held.read(batch_id), "_key", parents_in(batch).select("_key").distinct(), "has_news")
         woken = waiting.where(f"outcome <> 'ready' AND has_news OR outcome = 'held' AND {deadline} < {now}")
