@@ -32,9 +32,13 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; fails if it exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
