@@ -21,8 +21,8 @@ from rowferry.llm.lattice import SPACE, Lattice, PieceModel
 from rowferry.llm.rows import spread, whole_text
 from rowferry.llm.tasks import Columns, map_chunks
 
-# A word's lattice is built once per chunk, so larger chunks save work.
-_CHUNK_BYTES = 4 << 20
+# A word's lattice is built once per chunk, so larger chunks save work; they take some sixty times their size in memory.
+_CHUNK_BYTES = 2 << 20
 _ENCODED = (
     "n_pieces long, piece_ids array<int>, score double, decodes_exactly boolean, "
     "alternatives array<struct<score: double, edits: array<struct<start: int, end: int, piece_ids: array<int>>>>>"
