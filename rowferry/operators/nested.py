@@ -9,15 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from rowferry.errors import RequestError
 from rowferry.functions.sql import key_of, packed, quote, quoted
 from rowferry.model import Catalog, Relation, TableSpec
-from rowferry.operators.frames import extend, keys_in, look_up, skew_join, summarize, union_all
-from rowferry.operators.ordering import rank_rows
+from rowferry.operators.frames import extend, keys_in, look_up, single_value, summarize, union_all
 from rowferry.sources.database import Database
-from rowferry.sources.storage import materialize
 
-PAGE = "_page"
-PAGE_ROWS = 100_000
+# The longest string that the JVM can hold.
+LONGEST_LINE_BYTES = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -56,26 +55,19 @@ class Layout:
         document = row_type(self.table, self.parents)
         for part in self.lists:
             document.add(part.field, T.ArrayType(row_type(part.relation.child, part.parents)))
-        return document.add(PAGE, T.LongType())
+        return document
 
 
-def nest(database: Database, layout: Layout, page_rows: int = PAGE_ROWS) -> DataFrame:
-    """One document per row of the start table.
+def nest(database: Database, layout: Layout, longest_list_bytes: int = LONGEST_LINE_BYTES) -> DataFrame:
+    """Exactly one document per row of the start table, with all its children.
 
-    A list must fit in one line and one task. So a list longer than ``page_rows`` goes on in further
-    documents for the same row, which ``PAGE`` numbers from 0. No child is left out.
+    A list must fit in one line and one task. Lists are therefore measured before any is gathered, and one
+    whose JSON exceeds ``longest_list_bytes`` raises ``RequestError``.
     """
-    documents = extend(database.read(layout.table), _last_page="0L")
-    pages = {}
+    documents = database.read(layout.table)
     for part in layout.lists:
-        pages[part], crowded = _pages(database, part, page_rows)
-        if crowded is not None:
-            documents = look_up(documents, key_of(part.relation.parent_keys), crowded)
-            documents = extend(documents, _last_page=f"greatest(_last_page, (_rows - 1) DIV {page_rows})").drop("_rows")
-    documents = documents.selectExpr("*", f"explode(sequence(0L, _last_page)) AS {PAGE}")
-    for part, lists in pages.items():
-        joined = skew_join(extend(documents, _key=key_of(part.relation.parent_keys)), lists, ["_key", PAGE], "left")
-        documents = extend(joined, **{part.field: "coalesce(_items, array())"}).drop("_key", "_items")
+        joined = look_up(documents, key_of(part.relation.parent_keys), _lists(database, part, longest_list_bytes))
+        documents = extend(joined, **{part.field: "coalesce(_items, array())"}).drop("_items")
     # Parents come last because they make the rows wide.
     return _with_parents(database, documents, layout.parents).selectExpr(*quoted(layout.schema(database.catalog).names))
 
@@ -88,20 +80,15 @@ def _with_parents(database: Database, rows: DataFrame, parents: Sequence[Parent]
     return rows
 
 
-def _pages(database: Database, part: Children, page_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The children as ``_items`` per ``_key`` and ``PAGE``, and any keys whose ``_rows`` need several pages."""
-    stored = database.read(part.relation.child)
-    sizes = summarize(keys_in(stored, part.relation.child_keys), ["_key"], _rows="count(*)")
-    crowded = materialize(sizes.where(f"_rows > {page_rows}"))
-    whole = _with_parents(database, stored, part.parents)
+def _lists(database: Database, part: Children, longest_bytes: int) -> DataFrame:
+    """The children as ``_items`` per ``_key``. Orphans are in no document, so they are not gathered."""
+    whole = _with_parents(database, database.read(part.relation.child), part.parents)
     items = keys_in(whole, part.relation.child_keys, _item=packed(whole.columns))
-    if crowded.isEmpty():
-        crowded, paged = None, extend(items, **{PAGE: "0L"})
-    else:
-        many = rank_rows(look_up(items, "_key", crowded, "left_semi"), ["_item"])
-        few = extend(look_up(items, "_key", crowded, "left_anti"), **{PAGE: "0L"})
-        paged = few.unionByName(many.selectExpr("_key", "_item", f"(_rank - 1) DIV {page_rows} AS {PAGE}"))
-    return summarize(paged, ["_key", PAGE], _items="sort_array(collect_list(_item))"), crowded
+    items = look_up(items, "_key", keys_in(database.read(part.relation.parent), part.relation.parent_keys), "left_semi")
+    sizes = summarize(items, ["_key"], size="sum(octet_length(to_json(_item, map('ignoreNullFields', 'false'))) + 1)")
+    if longest := single_value(sizes.where(f"size > {longest_bytes}"), "max(struct(size, string(_key) AS owner))"):
+        raise RequestError(f"the {part.field} of {longest.owner} take {longest.size} bytes, too many for one document")
+    return summarize(items, ["_key"], _items="sort_array(collect_list(_item))")
 
 
 def occurrences(documents: DataFrame, layout: Layout, catalog: Catalog) -> dict[str, DataFrame]:
@@ -113,7 +100,7 @@ def occurrences(documents: DataFrame, layout: Layout, catalog: Catalog) -> dict[
             embedded = rows.where(f"{quote(parent.field)} IS NOT NULL").selectExpr(f"{quote(parent.field)}.*")
             yield from objects(embedded, parent.relation.parent, parent.parents)
 
-    starts = [(documents.where(f"coalesce({PAGE}, 0) = 0"), layout.table, layout.parents)]
+    starts = [(documents, layout.table, layout.parents)]
     for part in layout.lists:
         starts.append((documents.selectExpr(f"inline({quote(part.field)})"), part.relation.child, part.parents))
     found = defaultdict(list)
