@@ -132,7 +132,7 @@ def _push(arguments: argparse.Namespace) -> str:
         return f"{push_lines(source, arguments.table, lines, request)} rows affected"
     if not arguments.output:
         raise RequestError("Parquet tables are never changed in place; give --output")
-    out = _output(arguments)
+    out = OutputFolder(build_session(), arguments.output)
     written = push_files(_folder_database(arguments), arguments.table, arguments.files, request, out)
     return "\n".join(map(out.path, written))
 
@@ -142,7 +142,10 @@ def _list_jobs(arguments: argparse.Namespace) -> str:
 
 
 def _run(arguments: argparse.Namespace) -> str:
-    job, out = JOBS[arguments.job], _output(arguments)
+    """A job that writes reserves its folder itself."""
+    job, out = JOBS[arguments.job], OutputFolder(build_session(), arguments.output)
     options = {"output": out.root} if "output" in inspect.signature(job).parameters else {}
+    if not options:
+        out.reserve(repr((arguments.job, arguments.folder)))
     out.table("result", job(out.spark, arguments.folder, **options))
     return out.path("result")

@@ -22,13 +22,15 @@ def _members_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def row_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn members and their sparse updates into full row versions with validity periods."""
-    return OutputFolder(spark, output).table("history", history.row_versions(*_members_and_updates(spark, data_dir)))
+    out = OutputFolder.reserved(spark, output, "row_history", data_dir)
+    return out.table("history", history.row_versions(*_members_and_updates(spark, data_dir)))
 
 
 def push_undo_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Record the values that each update push overwrites, and write the lines that would roll it back."""
+    out = OutputFolder.reserved(spark, output, "push_undo_log", data_dir)
     effects = materialize(history.push_effects(*_members_and_updates(spark, data_dir)))
-    OutputFolder(spark, output).lines("undo", history.undo_lines(effects, MEMBERS), only="_restores")
+    out.lines("undo", history.undo_lines(effects, MEMBERS), only="_restores")
     return history.overwritten_values(effects, MEMBERS)
 
 

@@ -54,11 +54,12 @@ def oversize_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def push_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check every logged push against the schema and say where it would stop; bad lines are written aside."""
+    out = OutputFolder.reserved(spark, output, "push_validate", data_dir)
     catalog, log = Database.in_folder(spark, data_dir).catalog, push_log(spark, data_dir)
     checked = checked_lines(log.entries(keep_strays=True), catalog).select("push_id", "line_no", "fault", "line_text")
     checked = materialize(extend(checked, line_text="IF(fault IS NULL, NULL, line_text)"))
     results = {"verdicts": verdicts(log.requests, checked, catalog), "bad_lines": checked.where("fault IS NOT NULL")}
-    return OutputFolder(spark, output).tables(results)["verdicts"]
+    return out.tables(results)["verdicts"]
 
 
 def row_exists(spark: SparkSession, data_dir: str) -> DataFrame:

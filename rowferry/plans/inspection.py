@@ -23,15 +23,17 @@ HOT_SHARE = 0.015
 
 def describe_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a JSON description of every table, and check each declared key against the data."""
+    out = OutputFolder.reserved(spark, output, "describe_tables", data_dir)
     database = Database.in_folder(spark, data_dir)
-    OutputFolder(spark, output).document("tables.json", tables_document(database.catalog))
+    out.document("tables.json", tables_document(database.catalog))
     return integrity.audit_tables(database)
 
 
 def describe_relations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a JSON description of every foreign key, and count the rows that break it."""
+    out = OutputFolder.reserved(spark, output, "describe_relations", data_dir)
     database = Database.in_folder(spark, data_dir)
-    OutputFolder(spark, output).document("relations.json", relations_document(database.catalog))
+    out.document("relations.json", relations_document(database.catalog))
     return integrity.audit_relations(database)
 
 
@@ -98,8 +100,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_row_exists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Screen pushed rental ids against a small summary of the stored ones, so that surely new rows need no lookup."""
+    out = OutputFolder.reserved(spark, output, "approx_row_exists", data_dir)
     stored_keys = keys_in(stored(spark, data_dir, RENTALS), RENTALS.keys)
-    summary = OutputFolder(spark, output).table("key_filter", sketches.key_filter(stored_keys))
+    summary = out.table("key_filter", sketches.key_filter(stored_keys))
     lines = push_log(spark, data_dir).in_modes("insert", "update").changes(RENTALS).applied()
     probes = keys_in(lines.select("data.*"), RENTALS.keys).distinct()
     return sketches.screen_keys(probes, summary).withColumnRenamed("_key", "rental_id")

@@ -21,7 +21,8 @@ def _source_and_mirror(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def copy_database(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Describe the database, pull every table as NDJSON, load it into an empty target and verify the copy."""
-    return copy_tables(Database.in_folder(spark, data_dir), OutputFolder(spark, output))
+    out = OutputFolder.reserved(spark, output, "copy_database", data_dir)
+    return copy_tables(Database.in_folder(spark, data_dir), out)
 
 
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_mirror(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Make the smallest change sets that turn the mirror into members, push them and verify; returns their lines."""
-    changes = synchronize(*_source_and_mirror(spark, data_dir), MEMBERS, OutputFolder(spark, output))
+    out = OutputFolder.reserved(spark, output, "sync_mirror", data_dir)
+    changes = synchronize(*_source_and_mirror(spark, data_dir), MEMBERS, out)
     return changes.lines.selectExpr("data.*", "push_mode", f"{comma_list('supplied')} AS supplied")
 
 
@@ -50,10 +52,12 @@ def approx_mirror_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pull_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the mirror by pulling only the members that changed since its newest timestamp."""
-    return refresh(*_source_and_mirror(spark, data_dir), MEMBERS, "last_update", OutputFolder(spark, output))
+    out = OutputFolder.reserved(spark, output, "pull_incremental", data_dir)
+    return refresh(*_source_and_mirror(spark, data_dir), MEMBERS, "last_update", out)
 
 
 def merge_newest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge members and its mirror after both were edited, keeping the newer version of each row."""
+    out = OutputFolder.reserved(spark, output, "merge_newest", data_dir)
     merged = compare.merge_newest(*_source_and_mirror(spark, data_dir), MEMBERS, "last_update")
-    return OutputFolder(spark, output).table("members", merged)
+    return out.table("members", merged)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators import free_sql, nested, pull_log
-from rowferry.operators.frames import summarize
 from rowferry.operators.pull import Pull, portable_columns, pull
 from rowferry.plans import film_hire
 from rowferry.plans.film_hire import CATALOG, RENTALS, database, pull_requests, stored
@@ -102,25 +101,25 @@ def export_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pull_chunked_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export rentals as 32 even, key-ordered NDJSON chunks, so that a stopped export or load can resume."""
-    return export_in_chunks(stored(spark, data_dir, RENTALS), RENTALS, EXPORT_CHUNKS, OutputFolder(spark, output))
+    out = OutputFolder.reserved(spark, output, "pull_chunked_export", data_dir)
+    return export_in_chunks(stored(spark, data_dir, RENTALS), RENTALS, EXPORT_CHUNKS, out)
 
 
 def pull_nested_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one JSON document per rental with its member, copy, film and payments, and sum up what each holds."""
-    documents = OutputFolder(spark, output).ndjson("documents", nested.nest(database(spark, data_dir), RENTAL_DOCUMENT))
+    out = OutputFolder.reserved(spark, output, "pull_nested_documents", data_dir)
+    documents = out.ndjson("documents", nested.nest(database(spark, data_dir), RENTAL_DOCUMENT))
     total = "CAST(total + coalesce(payment.amount, 0) AS decimal(20, 2))"
-    pages = documents.selectExpr(
+    return documents.selectExpr(
         "rental_id",
         "member.member_id IS NOT NULL AS has_member",
         "copy.film_id IS NOT NULL AS has_copy",
         "member.email",
         "copy.shelf",
         "copy.film.title",
-        "size(payments) AS listed",
-        f"aggregate(payments, CAST(0 AS decimal(20, 2)), (total, payment) -> {total}) AS paid",
+        "bigint(size(payments)) AS payment_count",
+        f"aggregate(payments, CAST(0 AS decimal(20, 2)), (total, payment) -> {total}) AS paid_total",
     )
-    totals = {"payment_count": "sum(listed)", "paid_total": "CAST(sum(paid) AS decimal(20, 2))"}
-    return summarize(pages, ["rental_id", "has_member", "has_copy", "email", "shelf", "title"], **totals)
 
 
 def pull_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,13 +129,15 @@ def pull_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pull_batch_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Serve the logged pulls on rentals without where text together, each with its values, columns and limit."""
+    out = OutputFolder.reserved(spark, output, "pull_batch_rows", data_dir)
     pulls = materialize(pull_log.typed_pulls(pull_requests(spark, data_dir), RENTALS).where("verdict = 'ok'"))
     answers = materialize(pull_log.serve(stored(spark, data_dir, RENTALS), RENTALS, pulls))
-    OutputFolder(spark, output).lines("answers", answers, only="selected")
+    out.lines("answers", answers, only="selected")
     return pull_log.blank_unselected(answers, RENTALS, always=RENTALS.keys)
 
 
 def pull_batch_free_sql(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Serve the logged pulls that carry SQL conditions, with subqueries and PostgreSQL's operators."""
+    out = OutputFolder.reserved(spark, output, "pull_batch_free_sql", data_dir)
     answers = free_sql.serve_conditions(database(spark, data_dir), pull_requests(spark, data_dir))
-    return OutputFolder(spark, output).table("answers", answers)
+    return out.table("answers", answers)

@@ -28,49 +28,56 @@ from rowferry.workflows.mirroring import write_change_sets
 
 def push_insert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the insert pushes to rentals. Each stops at its first bad line, orphan or taken key."""
-    return run_inserts(push_log(spark, data_dir), database(spark, data_dir), "rentals", OutputFolder(spark, output))
+    out = OutputFolder.reserved(spark, output, "push_insert", data_dir)
+    return run_inserts(push_log(spark, data_dir), database(spark, data_dir), "rentals", out)
 
 
 def push_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the sparse updates to members by primary key. Each push stops at its first bad line or orphan."""
+    out = OutputFolder.reserved(spark, output, "push_update", data_dir)
     changes = pushes_by_key(spark, data_dir, MEMBERS, "update")
     changes = constraints.check_updated_references(changes, database(spark, data_dir)).stop_at_first_fault()
-    return publish_push(mutate.update(stored(spark, data_dir, MEMBERS), changes), changes, OutputFolder(spark, output))
+    return publish_push(mutate.update(stored(spark, data_dir, MEMBERS), changes), changes, out)
 
 
 def push_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete rentals by key. Each push stops at its first bad line or, if it enforces constraints, paid rental."""
+    out = OutputFolder.reserved(spark, output, "push_delete", data_dir)
     changes = pushes_by_key(spark, data_dir, RENTALS, "delete")
     changes = constraints.check_deleted_parents(changes, database(spark, data_dir)).stop_at_first_fault()
-    return publish_push(mutate.delete(stored(spark, data_dir, RENTALS), changes), changes, OutputFolder(spark, output))
+    return publish_push(mutate.delete(stored(spark, data_dir, RENTALS), changes), changes, out)
 
 
 def push_truncate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reload payments from its last truncate push, up to that push's first bad line or orphan."""
+    out = OutputFolder.reserved(spark, output, "push_truncate", data_dir)
     reload = push_log(spark, data_dir).last_truncate("payments")
     changes = reload.changes(PAYMENTS)
     changes = constraints.check_inserted_references(changes, database(spark, data_dir)).stop_at_first_fault()
     rows = stored(spark, data_dir, PAYMENTS) if reload.requests.isEmpty() else changes.new_rows()
-    return publish_push(rows, changes, OutputFolder(spark, output))
+    return publish_push(rows, changes, out)
 
 
 def push_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the upsert pushes into films: add new keys, and overwrite only the supplied columns of existing ones."""
+    out = OutputFolder.reserved(spark, output, "push_upsert", data_dir)
     changes = pushes_by_key(spark, data_dir, FILMS, "upsert").stop_at_first_fault()
     films = mutate.apply_in_order(stored(spark, data_dir, FILMS), changes)
-    return publish_push(films, changes, OutputFolder(spark, output))
+    return publish_push(films, changes, out)
 
 
 def push_dispatch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run every logged push to members in its own mode, in order of arrival."""
-    return dispatch(push_log(spark, data_dir), stored(spark, data_dir, MEMBERS), MEMBERS, OutputFolder(spark, output))
+    out = OutputFolder.reserved(spark, output, "push_dispatch", data_dir)
+    return dispatch(push_log(spark, data_dir), stored(spark, data_dir, MEMBERS), MEMBERS, out)
 
 
 def replay_database(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the whole log over all tables as one live database would run it; returns each push's outcome."""
+    out = OutputFolder.reserved(spark, output, "replay_database", data_dir)
     replayed = replay(Database.in_folder(spark, data_dir), push_log(spark, data_dir))
     results = replayed.tables | {"unapplied": replayed.unapplied, "outcomes": replayed.outcomes}
-    return OutputFolder(spark, output).tables(results)["outcomes"]
+    return out.tables(results)["outcomes"]
 
 
 def push_key_override_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,47 +91,54 @@ def push_key_override_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def push_key_override_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete from payments, which has no key, by whichever columns each push chooses to match on."""
+    out = OutputFolder.reserved(spark, output, "push_key_override_delete", data_dir)
     changes = push_log(spark, data_dir).in_modes("delete").by_override().changes(PAYMENTS).stop_at_first_fault()
-    return publish_push(mutate.delete(stored(spark, data_dir, PAYMENTS), changes), changes, OutputFolder(spark, output))
+    return publish_push(mutate.delete(stored(spark, data_dir, PAYMENTS), changes), changes, out)
 
 
 def push_member_rental_deletes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete rentals by a column other than their key, such as all those of one member with a single line."""
+    out = OutputFolder.reserved(spark, output, "push_member_rental_deletes", data_dir)
     changes = push_log(spark, data_dir).in_modes("delete").by_override().changes(RENTALS).stop_at_first_fault()
-    return publish_push(mutate.delete(stored(spark, data_dir, RENTALS), changes), changes, OutputFolder(spark, output))
+    return publish_push(mutate.delete(stored(spark, data_dir, RENTALS), changes), changes, out)
 
 
 def push_copy_inserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Insert copies under a composite primary key and two foreign keys, which each push may suspend."""
-    return run_inserts(push_log(spark, data_dir), database(spark, data_dir), "copies", OutputFolder(spark, output))
+    out = OutputFolder.reserved(spark, output, "push_copy_inserts", data_dir)
+    return run_inserts(push_log(spark, data_dir), database(spark, data_dir), "copies", out)
 
 
 def push_partial_key_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update copies by film, copy number or both; a line with fewer key columns reaches every matching row."""
+    out = OutputFolder.reserved(spark, output, "push_partial_key_update", data_dir)
     changes = pushes_by_key(spark, data_dir, COPIES, "update").stop_at_first_fault()
-    return publish_push(mutate.update(stored(spark, data_dir, COPIES), changes), changes, OutputFolder(spark, output))
+    return publish_push(mutate.update(stored(spark, data_dir, COPIES), changes), changes, out)
 
 
 def push_partial_key_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete copies by film, copy number or both."""
+    out = OutputFolder.reserved(spark, output, "push_partial_key_delete", data_dir)
     changes = pushes_by_key(spark, data_dir, COPIES, "delete").stop_at_first_fault()
-    return publish_push(mutate.delete(stored(spark, data_dir, COPIES), changes), changes, OutputFolder(spark, output))
+    return publish_push(mutate.delete(stored(spark, data_dir, COPIES), changes), changes, out)
 
 
 def push_all_or_nothing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update rentals from only those pushes whose lines are all good, so that none lands halfway."""
+    out = OutputFolder.reserved(spark, output, "push_all_or_nothing", data_dir)
     changes = pushes_by_key(spark, data_dir, RENTALS, "update").all_or_nothing()
     rentals = mutate.update(stored(spark, data_dir, RENTALS), changes)
-    return publish_push(rentals, changes, OutputFolder(spark, output), refused=changes.first_faults())
+    return publish_push(rentals, changes, out, refused=changes.first_faults())
 
 
 def push_insert_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Insert every rental that can be inserted and quarantine the other lines; returns each line's outcome."""
+    out = OutputFolder.reserved(spark, output, "push_insert_quarantine", data_dir)
     rentals, changes = stored(spark, data_dir, RENTALS), push_log(spark, data_dir).in_modes("insert").changes(RENTALS)
     changes = constraints.check_inserted_references(changes, database(spark, data_dir))
     changes = conflicts.skip_duplicate_keys(rentals, changes)
     quarantine = changes.unapplied().withColumnRenamed("reason", "outcome")
-    OutputFolder(spark, output).tables({"rentals": mutate.insert(rentals, changes), "quarantine": quarantine})
+    out.tables({"rentals": mutate.insert(rentals, changes), "quarantine": quarantine})
     return changes.lines.selectExpr(
         "push_id",
         "line_no",
@@ -135,26 +149,29 @@ def push_insert_quarantine(spark: SparkSession, data_dir: str, output: str | Non
 
 def push_serial_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decide which insert pushes to rentals commit when each is one transaction and retries collide on keys."""
+    out = OutputFolder.reserved(spark, output, "push_serial_transactions", data_dir)
     rentals, changes = stored(spark, data_dir, RENTALS), push_log(spark, data_dir).in_modes("insert").changes(RENTALS)
     changes = conflicts.insert_serially(rentals, changes, atomic=True)
-    publish_push(mutate.insert(rentals, changes), changes, OutputFolder(spark, output))
+    publish_push(mutate.insert(rentals, changes), changes, out)
     return conflicts.transaction_outcomes(changes)
 
 
 def push_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the updates to rentals, then finish the pushes that stopped without undoing what later ones wrote."""
-    changes, out = pushes_by_key(spark, data_dir, RENTALS, "update").materialized(), OutputFolder(spark, output)
+    out = OutputFolder.reserved(spark, output, "push_resume", data_dir)
+    changes = pushes_by_key(spark, data_dir, RENTALS, "update").materialized()
     first_run, stops = update_until_faults(stored(spark, data_dir, RENTALS), changes, out)
     return resume_updates(first_run, stops, changes, out)
 
 
 def push_net_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the inserts, updates and deletes on rentals into at most one change per key with the same effect."""
+    out = OutputFolder.reserved(spark, output, "push_net_changes", data_dir)
     changes = pushes_by_key(spark, data_dir, RENTALS, "insert", "update", "delete").stop_at_first_fault()
     touched_keys = changes.keyed().select("_key").distinct()
     touched = materialize(look_up(stored(spark, data_dir, RENTALS), key_of(RENTALS.keys), touched_keys, "left_semi"))
     net = materialize(compare.row_changes(mutate.apply_in_order(touched, changes), touched, RENTALS))
-    write_change_sets(net, RENTALS, OutputFolder(spark, output))
+    write_change_sets(net, RENTALS, out)
     changed = comma_list(f"array_except(supplied, {string_array(RENTALS.keys)})")
     return net.selectExpr(
         *RENTALS.names, "push_mode AS net_mode", f"IF(push_mode = 'update', {changed}, NULL) AS changed_columns"
@@ -163,8 +180,9 @@ def push_net_changes(spark: SparkSession, data_dir: str, output: str | None = No
 
 def push_keyless_top_up(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Repeat the load of payments safely, adding only the copies of each row that it does not hold yet."""
+    out = OutputFolder.reserved(spark, output, "push_keyless_top_up", data_dir)
     changes = push_log(spark, data_dir).in_modes("insert").changes(PAYMENTS).stop_at_first_fault()
-    payments, out = stored(spark, data_dir, PAYMENTS), OutputFolder(spark, output)
+    payments = stored(spark, data_dir, PAYMENTS)
     missing = out.table("counts", mutate.missing_copies(payments, changes))
     publish_push(mutate.top_up(payments, missing), changes, out)
     return missing

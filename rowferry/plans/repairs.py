@@ -17,9 +17,10 @@ from rowferry.sources.outputs import OutputFolder
 
 def truncate_cascade(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reload members from its mirror, emptying every table that refers to it; returns each table's row counts."""
+    out = OutputFolder.reserved(spark, output, "truncate_cascade", data_dir)
     before = Database.in_folder(spark, data_dir)
     changed = cascade.truncate_with_dependents(before, "members", mirror_members(spark, data_dir))
-    after = before.with_tables(OutputFolder(spark, output).tables(changed))
+    after = before.with_tables(out.tables(changed))
 
     def counts(name: str) -> DataFrame:
         effect = "reloaded" if name == "members" else "emptied" if name in changed else "kept"
@@ -36,7 +37,8 @@ def truncate_cascade(spark: SparkSession, data_dir: str, output: str | None = No
 
 def push_unchecked_orphans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the deletes on members and rentals with foreign keys suspended, then measure the orphans they leave."""
-    before, out = Database.in_folder(spark, data_dir), OutputFolder(spark, output)
+    out = OutputFolder.reserved(spark, output, "push_unchecked_orphans", data_dir)
+    before = Database.in_folder(spark, data_dir)
 
     def run_deletes(name: str) -> DataFrame:
         changes = pushes_by_key(spark, data_dir, before.catalog.table(name), "delete").stop_at_first_fault()
@@ -48,9 +50,10 @@ def push_unchecked_orphans(spark: SparkSession, data_dir: str, output: str | Non
 
 def delete_cascade(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete the members that pushes name and all that refers to them, to any depth; returns the removed rows."""
+    out = OutputFolder.reserved(spark, output, "delete_cascade", data_dir)
     deletes = pushes_by_key(spark, data_dir, MEMBERS, "delete").stop_at_first_fault()
     marked = cascade.mark_deletions(Database.in_folder(spark, data_dir), "members", deletes.keyed())
-    OutputFolder(spark, output).tables({name: cascade.remaining(rows) for name, rows in marked.items()})
+    out.tables({name: cascade.remaining(rows) for name, rows in marked.items()})
     removed = union_all(
         extend(cascade.removed(rows, "depth"), table_name=literal(name)) for name, rows in marked.items()
     )
@@ -59,10 +62,11 @@ def delete_cascade(spark: SparkSession, data_dir: str, output: str | None = None
 
 def prune_orphans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove orphans, then the orphans that this creates, until all foreign keys hold; counts the rows per step."""
+    out = OutputFolder.reserved(spark, output, "prune_orphans", data_dir)
     marked = cascade.mark_orphans(Database.in_folder(spark, data_dir))
     repaired = {name: cascade.remaining(rows) for name, rows in marked.items()}
     quarantined = {f"quarantine/{name}": cascade.removed(rows, "round_no") for name, rows in marked.items()}
-    OutputFolder(spark, output).tables(repaired | quarantined)
+    out.tables(repaired | quarantined)
     fates = [
         rows.selectExpr(f"{literal(name)} AS table_name", f"coalesce({cascade.DEPTH}, 0) AS round_no", "1 AS rows")
         for name, rows in marked.items()
@@ -73,7 +77,8 @@ def prune_orphans(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def renumber_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give members ids above those in the mirror and rewrite all references; returns the change per rental."""
-    database, out = film_hire.database(spark, data_dir), OutputFolder(spark, output)
+    out = OutputFolder.reserved(spark, output, "renumber_keys", data_dir)
+    database = film_hire.database(spark, data_dir)
     fresh = rekey.fresh_keys(database.read("members"), mirror_members(spark, data_dir), "member_id")
     key_map = out.table("id_map", fresh.toDF("old_member_id", "new_member_id")).toDF(*fresh.columns)
     out.tables(rekey.renumber(database, "members", key_map))
@@ -83,7 +88,8 @@ def renumber_keys(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def merge_duplicate_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collapse members with the same name and email into the lowest id, moving everything that refers to the others."""
-    database, out = film_hire.database(spark, data_dir), OutputFolder(spark, output)
+    out = OutputFolder.reserved(spark, output, "merge_duplicate_rows", data_dir)
+    database = film_hire.database(spark, data_dir)
     same_person = ["nullif(full_name, '')", f"nullif({ascii_lower('trim(email)')}, '')"]
     duplicates = rekey.survivors(database.read("members"), "member_id", same_person)
     key_map = out.table("id_map", duplicates.toDF("member_id", "survivor_id")).toDF(*duplicates.columns)

@@ -16,7 +16,6 @@ from rowferry.sources.outputs import OutputFolder
 
 SAMPLE_SHARE = 0.1
 SAMPLE_SEED = 7
-LEVELS_WITH_OWN_FOLDER = 128
 
 
 def _referrals(members: DataFrame) -> DataFrame:
@@ -25,7 +24,8 @@ def _referrals(members: DataFrame) -> DataFrame:
 
 def subset_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract the lost rentals with their payments and every parent they need, as a slice that can be loaded."""
-    database, out = Database.in_folder(spark, data_dir), OutputFolder(spark, output)
+    out = OutputFolder.reserved(spark, output, "subset_extract", data_dir)
+    database = Database.in_folder(spark, data_dir)
     lost = database.read("rentals").where("rental_status = 'lost'")
     start = {"rentals": lost, "payments": subset.children(database, PAYMENT_RENTAL, lost)}
     included = subset.with_parents(database, start)
@@ -42,7 +42,8 @@ def subset_extract(spark: SparkSession, data_dir: str, output: str | None = None
 
 def subset_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Draw a repeatable tenth of the members with all their rentals and those rentals' payments, as a test database."""
-    database, out = film_hire.database(spark, data_dir), OutputFolder(spark, output)
+    out = OutputFolder.reserved(spark, output, "subset_sample", data_dir)
+    database = film_hire.database(spark, data_dir)
     members = out.table("members", subset.sample_by_key(database.read("members"), MEMBERS, SAMPLE_SHARE, SAMPLE_SEED))
     rentals = out.table("rentals", subset.children(database, RENTAL_MEMBER, members))
     payments = out.table("payments", subset.children(database, PAYMENT_RENTAL, rentals))
@@ -55,20 +56,21 @@ def subset_sample(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def row_load_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Order members into load levels, so that every referrer is inserted before those it referred."""
+    out = OutputFolder.reserved(spark, output, "row_load_order", data_dir)
     members = stored(spark, data_dir, MEMBERS)
     depths = hierarchy.load_levels(_referrals(members))
     levels = depths.selectExpr("_key", "CAST(depth AS int) AS load_level", "origin AS root_id")
-    # Deep levels are tiny and may be countless, so they share a folder per power of two, sorted by level.
-    folder = f"IF(load_level < {LEVELS_WITH_OWN_FOLDER}, load_level, shiftleft(1, length(bin(load_level)) - 1))"
-    filed = extend(look_up(members, "member_id", levels, "inner"), from_level=folder)
-    grouped = filed.orderBy("from_level", "load_level", "member_id")
-    written = OutputFolder(spark, output).table("members", grouped, "from_level")
+    # Levels may be countless, so each is a consecutive run of the sorted table rather than a folder.
+    filed = extend(look_up(members, "member_id", levels, "inner"), has_level="load_level IS NOT NULL")
+    grouped = filed.orderBy("has_level", "load_level", "member_id")
+    written = out.table("members", grouped, "has_level")
     return written.select("member_id", "load_level", "root_id")
 
 
 def reference_cycles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find rings of members who referred each other, and defer one referral per ring to a later update."""
-    members, out = stored(spark, data_dir, MEMBERS), OutputFolder(spark, output)
+    out = OutputFolder.reserved(spark, output, "reference_cycles", data_dir)
+    members = stored(spark, data_dir, MEMBERS)
     rings = extend(hierarchy.rings(_referrals(members)), is_deferred="_key = ring_id")
     marked = flag_found(members, "member_id", rings.where("is_deferred"), "is_deferred")
     out.table("members", extend(marked, referred_by="IF(is_deferred, NULL, referred_by)").drop("is_deferred"))

@@ -25,64 +25,69 @@ def _arriving(data_dir: str, name: str, schema: T.StructType | str, out: OutputF
     return backlog(table_path(out.spark, data_dir, name), schema, out, BATCHES)
 
 
-def _arriving_log(spark: SparkSession, data_dir: str, output: str | None) -> tuple[PushLog, OutputFolder]:
-    log, out = push_log(spark, data_dir), OutputFolder(spark, output)
-    return replace(log, lines=_arriving(data_dir, "push_lines", LINES_SCHEMA, out)), out
+def _arriving_log(data_dir: str, out: OutputFolder) -> PushLog:
+    return replace(push_log(out.spark, data_dir), lines=_arriving(data_dir, "push_lines", LINES_SCHEMA, out))
 
 
 def stream_push_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply update lines to members as they arrive, in whatever order."""
-    log, out = _arriving_log(spark, data_dir, output)
-    log = log.in_modes("update").by_primary_key()
+    out = OutputFolder.reserved(spark, output, "stream_push_update", data_dir)
+    log = _arriving_log(data_dir, out).in_modes("update").by_primary_key()
     return loads.replicate(stored(spark, data_dir, MEMBERS), log, MEMBERS, out).drain()
 
 
 def stream_mixed_modes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a replica of members current from upserts, updates and deletes that arrive out of order."""
-    log, out = _arriving_log(spark, data_dir, output)
-    log = log.in_modes("upsert", "update", "delete").by_primary_key()
+    out = OutputFolder.reserved(spark, output, "stream_mixed_modes", data_dir)
+    log = _arriving_log(data_dir, out).in_modes("upsert", "update", "delete").by_primary_key()
     return loads.replicate(stored(spark, data_dir, MEMBERS), log, MEMBERS, out).drain()
 
 
 def stream_insert_once(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append arriving lines to payments, which has no key, exactly once despite redelivery and restarts."""
-    log, out = _arriving_log(spark, data_dir, output)
+    out = OutputFolder.reserved(spark, output, "stream_insert_once", data_dir)
+    log = _arriving_log(data_dir, out)
     return loads.append_lines(stored(spark, data_dir, PAYMENTS), log.in_modes("insert"), PAYMENTS, out).drain()
 
 
 def stream_truncate_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reload payments from the lines of its last truncate push, emptying it once and never again after a restart."""
-    log, out = _arriving_log(spark, data_dir, output)
+    out = OutputFolder.reserved(spark, output, "stream_truncate_reload", data_dir)
+    log = _arriving_log(data_dir, out)
     return loads.reload_table(stored(spark, data_dir, PAYMENTS), log, PAYMENTS, out).drain()
 
 
 def stream_route_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the stream of raw lines into typed change folders per table, with a quarantine for bad lines."""
-    log, out = _arriving_log(spark, data_dir, output)
+    out = OutputFolder.reserved(spark, output, "stream_route_lines", data_dir)
+    log = _arriving_log(data_dir, out)
     return loads.route_lines(log, Database.in_folder(spark, data_dir).catalog, out).drain()
 
 
 def stream_hourly_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch push traffic as it arrives: lines, bytes and bad lines per table and hour."""
-    log, out = _arriving_log(spark, data_dir, output)
+    out = OutputFolder.reserved(spark, output, "stream_hourly_rates", data_dir)
+    log = _arriving_log(data_dir, out)
     return monitors.hourly_rates(log, Database.in_folder(spark, data_dir).catalog, out).drain()
 
 
 def stream_push_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track how much of each push has arrived without a gap, so that a stopped sender knows where to resume."""
-    log, out = _arriving_log(spark, data_dir, output)
+    out = OutputFolder.reserved(spark, output, "stream_push_progress", data_dir)
+    log = _arriving_log(data_dir, out)
     return monitors.push_progress(log.lines, out).drain()
 
 
 def stream_hold_children(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hold each inserted payment back until its rental arrives, for up to a day."""
-    log, out = _arriving_log(spark, data_dir, output)
+    out = OutputFolder.reserved(spark, output, "stream_hold_children", data_dir)
+    log = _arriving_log(data_dir, out)
     return holding.hold_children(database(spark, data_dir), log, PAYMENT_RENTAL, PARENT_PATIENCE, out).drain()
 
 
 def stream_pull_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a standing pull that files each new rental with a fee in the NDJSON folder of its month."""
-    out = OutputFolder(spark, output)
+    out = OutputFolder.reserved(spark, output, "stream_pull_export", data_dir)
     request = Pull(columns=["rental_id", "member_id", "rented_at", "fee"], where="fee > 0")
     rentals = _arriving(data_dir, "rentals", RENTALS.schema, out)
     return pulls.export_by_month(rentals, RENTALS, request, "rented_at", out).drain()
@@ -90,6 +95,6 @@ def stream_pull_export(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_serve_pulls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer pulls on payments that have no limit and no where text as they arrive."""
-    out = OutputFolder(spark, output)
+    out = OutputFolder.reserved(spark, output, "stream_serve_pulls", data_dir)
     requests = _arriving(data_dir, "pull_requests", PULLS_SCHEMA, out)
     return pulls.serve_requests(stored(spark, data_dir, PAYMENTS), PAYMENTS, requests, out, limited=False).drain()

@@ -28,6 +28,14 @@ class OutputFolder:
         self.spark = spark
         self.root = root.rstrip("/") if root else f"{shared_folder(spark)}/rowferry-run-{uuid.uuid4().hex}"
 
+    @classmethod
+    def reserved(cls, spark: SparkSession, root: str | None, *purpose: object) -> OutputFolder:
+        """The folder for the job and arguments ``purpose``. Raises ``RequestError`` if it holds another's results."""
+        folder = cls(spark, root)
+        if root:
+            folder.reserve(repr(purpose))
+        return folder
+
     def reserve(self, purpose: str) -> None:
         """Tie the folder to one purpose, and refuse it if it holds results of another."""
         digest, marks = hashlib.sha256(purpose.encode()).hexdigest()[:16], self.names_in("_purpose")
@@ -66,6 +74,14 @@ class OutputFolder:
         path = self.publish(name, rows.write.partitionBy(*divided_by).parquet)
         return self.spark.read.schema(rows.schema).parquet(path).selectExpr(*quoted(rows.columns))
 
+    def revise(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the Parquet table ``name``. Its earlier version, if any, is kept under ``_superseded``."""
+        staged = self.staging_path()
+        rows.write.parquet(staged)
+        if self.has(name):
+            self.adopt(self.path(name), f"_superseded/{name}/{len(self.names_in(f'_superseded/{name}')):06}")
+        self.adopt(staged, name)
+
     def tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent Parquet tables side by side."""
         return side_by_side(self.spark, lambda name: self.table(name, tables[name]), tables)

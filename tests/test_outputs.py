@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rowferry import Database, OutputFolder, VerificationError
@@ -69,7 +70,19 @@ def test_a_restart_keeps_what_was_finished_and_gives_the_same_result(
     assert finished.items() <= files_in(out).items()
 
 
+def test_load_levels_have_one_layout_at_every_depth(spark, tmp_path, out):
+    referrers = {key: key - 1 for key in range(300)} | {500: 501, 501: 500}
+    rows = [dict.fromkeys(MEMBERS.names) | {"member_id": key, "referred_by": by} for key, by in referrers.items()]
+    JOBS["row_load_order"](spark, write_tables(tmp_path, members=rows), out.root)
+    levels = {
+        folder.name: [level for file in sorted(folder.glob("part-*")) for level in pq.read_table(file)["load_level"].to_pylist()]
+        for folder in Path(out.path("members")).glob("has_level=*")
+    }
+    assert levels == {"has_level=true": list(range(300)), "has_level=false": [None, None]}
+
+
 def test_a_faulty_copy_is_noticed(spark, odd, out):
+    OutputFolder.reserved(spark, out.root, "copy_database", odd.folder)
     out.table("target/payments", film_hire.database(spark, odd.folder).read("payments").distinct())
     with pytest.raises(VerificationError, match="payments"):
         JOBS["copy_database"](spark, odd.folder, out.root)
