@@ -26,7 +26,9 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _UP_TO_SCALAR = rf'(?:[\s{{}}\[\],:]++|null|"{_STRING_BODY}"\s*+:)*+'
 _NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:"({_STRING_BODY})"|({_NUMBER}|true|false)(?!\s*+:))'
 _AS_TOKEN = '$1"$3:$2"'
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# The JSON parser refuses strings over 20 million characters unless it is given another limit.
+LONGEST_STRING = 2**31 - 1
+_STRICT = f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '{LONGEST_STRING}')"
 
 # Parsed after the line, as the second element of an array. Its value is no token, so a line cannot
 # imitate it, and it is in second place only if the line was exactly one JSON value.
@@ -74,12 +76,12 @@ def number_text(token: str) -> str:
 
 def elements(token: str) -> str:
     """The tokens inside a JSON array; null for any other token."""
-    return f"IF(startswith({token}, '['), from_json({token}, 'array<string>'), NULL)"
+    return f"IF(startswith({token}, '['), from_json({token}, 'array<string>', {_STRICT}), NULL)"
 
 
 def nested_fields(token: str) -> str:
     """The fields of a nested JSON object; null for any other token."""
-    parsed = f"from_json({token}, 'map<string,string>')"
+    parsed = f"from_json({token}, 'map<string,string>', {_STRICT})"
     return f"IF(startswith({token}, '{{'), transform(array({parsed}), raw -> {_last_of_each_name('raw')})[0], NULL)"
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rowferry.functions.render import key_text
-from rowferry.functions.sql import any_of, by_name, key_from, key_of, key_parts, literal, named
+from rowferry.functions.sql import any_of, by_name, key_from, key_of, key_parts, literal, named, packed, quote
 from rowferry.model import Relation
-from rowferry.operators.changes import LINE_ORDER, ChangeSet, inserted_values
+from rowferry.operators.changes import LINE_ORDER, ChangeSet, inserted_values, supplies
 from rowferry.operators.frames import extend_once, flag_found, keys_in, look_up, summarize, union_all
 from rowferry.operators.integrity import parent_keys
 from rowferry.operators.lines import carried_key
@@ -22,21 +22,30 @@ def check_inserted_references(changes: ChangeSet, database: Database) -> ChangeS
 
 
 def check_updated_references(changes: ChangeSet, database: Database) -> ChangeSet:
-    """Give ``orphan`` to each enforced line that matches a stored key and supplies a reference to no stored parent."""
-    table = changes.table
-    lines, dangles = _dangling(changes, by_name(table.names, "data"), database)
-    stored_keys = keys_in(database.read(table.name), table.keys)
-    lines = flag_found(lines, key_of(table.keys, "data"), stored_keys, "_matches")
-    return changes.failing("orphan", f"_matches AND {dangles}", lines)
+    """Give ``orphan`` to each enforced line that matches a stored key and supplies a reference to no stored parent.
 
-
-def _dangling(changes: ChangeSet, values: dict[str, str], database: Database) -> tuple[DataFrame, str]:
+    Where a line supplies part of a composite reference, the stored row gives the rest.
+    """
+    table, relations = changes.table, database.catalog.parents_of(changes.table.name)
+    composite = [name for relation in relations if len(relation.child_keys) > 1 for name in relation.child_keys]
+    carried = packed(table.in_table_order([*table.keys, *composite]))
+    stored = keys_in(database.read(table.name), table.keys, _stored=carried)
+    matched = changes.with_lines(look_up(changes.lines, key_of(table.keys, "data"), stored))
+    merged = {name: f"IF({supplies(name)}, data.{quote(name)}, _stored.{quote(name)})" for name in composite}
+    lines, dangles = _dangling(matched, by_name(table.names, "data") | merged, database, only_supplied=True)
+    return changes.failing("orphan", f"_stored IS NOT NULL AND {dangles}", lines)
+
+
+def _dangling(
+    changes: ChangeSet, values: dict[str, str], database: Database, only_supplied: bool = False
+) -> tuple[DataFrame, str]:
     """The lines joined to their parents, and the condition that an enforced reference found none."""
     lines, misses = changes.lines, []
     for place, relation in enumerate(database.catalog.parents_of(changes.table.name)):
         reference = key_from([values[name] for name in relation.child_keys])
         lines = flag_found(lines, reference, parent_keys(database, relation), f"_parent{place}")
-        misses.append(f"{reference} IS NOT NULL AND NOT _parent{place}")
+        is_written = any_of(map(supplies, relation.child_keys)) if only_supplied else "true"
+        misses.append(f"{is_written} AND {reference} IS NOT NULL AND NOT _parent{place}")
     return lines, f"(enforced AND {any_of(misses)})"
 
 

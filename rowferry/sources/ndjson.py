@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowferry.functions.render import json_object
 from rowferry.functions.sql import by_name, compiled_apart, quoted
+from rowferry.functions.tokens import LONGEST_STRING
+from rowferry.operators.frames import summarize
+from rowferry.operators.ordering import Sequences
 from rowferry.sources.storage import materialize
 
-_SHIFTS = pa.schema({"file_path": pa.string(), "split_start": pa.int64(), "shift": pa.int64()})
-
 
 def as_lines(rows: DataFrame, *beside: str, only: str | None = None) -> DataFrame:
     """Each row as a JSON line in column ``value``. Works on streams too.
@@ -33,7 +30,8 @@ def read_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     This suits files in output spelling. Lines from other senders go through ``read_lines`` and the
     strict conversions of a change set.
     """
-    return spark.read.schema(schema).json(path, mode="FAILFAST", allowSingleQuotes=False)
+    reader = spark.read.schema(schema).option("maxStringLen", LONGEST_STRING)
+    return reader.json(path, mode="FAILFAST", allowSingleQuotes=False)
 
 
 def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> DataFrame:
@@ -53,16 +51,12 @@ def number_lines(lines: DataFrame, spark: SparkSession, across_files: bool) -> D
     """Number lines that come straight from ``with_splits``.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the lengths
-    of the earlier splits. Those are one row per split, as many as the file listing has, so the lines
-    themselves are never sorted.
+    of the earlier splits. Only one row per split is sorted for that, never the lines themselves.
     """
     lines = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS read_no"), spark)
-    splits = lines.groupBy("file_path", "split_start").agg(F.count("*"), F.max("read_no")).collect()
-    lines_so_far, shifts = Counter(), []
-    for file_path, split_start, split_lines, last_read_no in sorted(splits):
-        counted_in = None if across_files else file_path
-        lines_so_far[counted_in] += split_lines
-        shift = lines_so_far[counted_in] - last_read_no
-        shifts.append({"file_path": file_path, "split_start": split_start, "shift": shift})
-    numbered = lines.join(spark.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS)), ["file_path", "split_start"])
-    return numbered.selectExpr("file_path", "read_no + shift AS line_no", "line_text")
+    split = ["file_path", "split_start"]
+    counted_in = "''" if across_files else "file_path"
+    sizes = summarize(lines, split, counted_in=counted_in, split_lines="count(*)", first_read="min(read_no)")
+    placed = Sequences.of(materialize(sizes), ["counted_in"], split).total_before(earlier="split_lines").rows
+    shifts = materialize(placed.selectExpr(*split, "earlier + 1 - first_read AS shift"))
+    return lines.join(shifts, split).selectExpr("file_path", "read_no + shift AS line_no", "line_text")
