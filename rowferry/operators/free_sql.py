@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched
+from contextlib import suppress
+from itertools import batched, groupby, zip_longest
 
+import pyarrow as pa
 from pyspark.errors import ArithmeticException, DateTimeException, NumberFormatException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import RequestError
 from rowferry.functions.render import json_object
-from rowferry.functions.sql import array_of, by_name, choose, compiled_apart, literal, quote, quoted, string_array
+from rowferry.functions.sql import array_of, by_name, compiled_apart, literal, quote, quoted
 from rowferry.functions.vendor_sql import SortKey, respell
 from rowferry.model import TableSpec
 from rowferry.operators.frames import extend, no_rows, union_all
@@ -24,38 +27,64 @@ from rowferry.sources.database import Database
 from rowferry.sources.storage import materialize
 
 CONDITIONS_PER_SCAN = 64
+TEXTS_PER_SHAPE_SCAN = 20_000
 ANSWERS_SCHEMA = "pull_id bigint, table_name string, row_json string, refusal string"
 _VALUE_ERRORS = (ArithmeticException, DateTimeException, NumberFormatException, SparkRuntimeException)
+_CALLERS_LITERAL = r"'(?:[^']++|'')*+'|\b\d++\b"
+# Quoted names are matched only to be passed over.
+_SPARK_LITERAL = re.compile(r"(`[^`]*`|'(?:[^'\\]|\\.)*'|(?<![\w.])\d+(?:\.\d+)?(?![\w.]))", re.DOTALL)
 
 
 def serve_conditions(database: Database, requests: DataFrame) -> DataFrame:
     """Answer the good pulls that have a where text: one ``row_json`` per pull and row, or one ``refusal`` per pull.
 
-    Each different text is compiled once, however many pulls carry it, and one scan of a table
-    evaluates a whole batch of texts. A text that does not compile or run refuses only its own pulls.
+    One scan of a table evaluates a whole batch of different texts. Many texts of one *shape*, which differ
+    only in their literals, are compiled once, with the literals as data. A text that does not compile or
+    run refuses only its own pulls.
     """
 
     def serve_table(table: TableSpec) -> DataFrame:
         pulls = materialize(typed_pulls(requests, table).where("verdict = 'has_where'"))
-        texts = (row.where_text for row in pulls.select("where_text").distinct().toLocalIterator())
         results = [no_rows(database.spark, ANSWERS_SCHEMA)]
-        for batch in batched(texts, CONDITIONS_PER_SCAN):
+        for batch in _batches_of_texts(pulls):
             results += _serve_texts(database, table, pulls, batch)
         return extend(union_all(results), table_name=literal(table.name))
 
     return union_all(side_by_side(database.spark, serve_table, database.catalog.tables).values())
 
 
+def _batches_of_texts(pulls: DataFrame) -> Iterator[Sequence[str]]:
+    """The different texts, a bounded number at a time: a common shape by itself, and rare ones together."""
+    shape = f"regexp_replace(where_text, {literal(_CALLERS_LITERAL)}, '?') AS shape"
+    texts = pulls.select("where_text").distinct().selectExpr(shape, "where_text").orderBy("shape", "where_text")
+    rare: list[str] = []
+    for _, rows in groupby(texts.toLocalIterator(), lambda row: row.shape):
+        for batch in batched((row.where_text for row in rows), TEXTS_PER_SHAPE_SCAN):
+            if len(batch) > CONDITIONS_PER_SCAN:
+                yield batch
+            elif len(rare) + len(batch) > CONDITIONS_PER_SCAN:
+                yield rare
+                rare = list(batch)
+            else:
+                rare += batch
+    yield rare
+
+
 def _serve_texts(database: Database, table: TableSpec, pulls: DataFrame, texts: Sequence[str]) -> Iterator[DataFrame]:
     refusals, by_ordering = {}, defaultdict(dict)
     for text in texts:
         try:
-            condition, ordering = _compiled(database, table, text)
+            condition, ordering = respell(text)
+            table.in_table_order(key.column for key in ordering)
             by_ordering[ordering][text] = condition
         except RequestError as error:
             refusals[text] = str(error)
 
-    waiting = list(by_ordering.items())
+    waiting = [
+        (ordering, batch)
+        for ordering, conditions in by_ordering.items()
+        for batch in _compiling_batches(database, table, conditions, refusals)
+    ]
     while waiting:
         ordering, conditions = waiting.pop()
         try:
@@ -68,26 +97,52 @@ def _serve_texts(database: Database, table: TableSpec, pulls: DataFrame, texts:
             else:
                 waiting += [(ordering, dict(items[::2])), (ordering, dict(items[1::2]))]
     if refusals:
-        reason = choose("where_text", {text: literal(reason) for text, reason in refusals.items()})
-        yield pulls.selectExpr("pull_id", f"{reason} AS refusal").where("refusal IS NOT NULL")
-
-
-def _compiled(database: Database, table: TableSpec, text: str) -> tuple[str, tuple[SortKey, ...]]:
-    """Respell a text and have Spark analyse it, without running anything."""
-    condition, ordering = respell(text)
-    table.in_table_order(key.column for key in ordering)
-    select_from(database, table.name, condition=condition)
-    return condition, ordering
+        reasons = database.spark.createDataFrame(pa.table({"where_text": [*refusals], "refusal": [*refusals.values()]}))
+        yield pulls.join(F.broadcast(reasons), "where_text").select("pull_id", "refusal")
+
+
+def _compiling_batches(
+    database: Database, table: TableSpec, conditions: Mapping[str, str], refusals: dict[str, str]
+) -> list[Mapping[str, str]]:
+    """Have Spark analyse the conditions, as one shape or else one by one. Those that fail are added to ``refusals``."""
+    if len(conditions) > CONDITIONS_PER_SCAN:
+        with suppress(RequestError):
+            select_from(database, table.name, condition=next(iter(conditions.values())))
+            select_from(database, table.name, added=[_numbers_met(list(conditions.values()))])
+            return [conditions]
+    for text, condition in conditions.items():
+        try:
+            select_from(database, table.name, condition=condition)
+        except RequestError as error:
+            refusals[text] = str(error)
+    compiling = (item for item in conditions.items() if item[0] not in refusals)
+    return list(map(dict, batched(compiling, CONDITIONS_PER_SCAN)))
+
+
+def _numbers_met(conditions: Sequence[str]) -> str:
+    """An array that holds the number, from 1, of each condition that a row meets. Many must be of one shape."""
+    if len(conditions) <= CONDITIONS_PER_SCAN:
+        return array_of(f"IF(({condition}), {number}L, NULL)" for number, condition in enumerate(conditions, 1))
+    pieces, shape = [_SPARK_LITERAL.split(condition) for condition in conditions], []
+    for place, variants in enumerate(zip_longest(*pieces, fillvalue="`")):
+        kinds = {"0" if variant[:1].isdigit() else variant[:1] for variant in variants}
+        if len(set(variants)) == 1:
+            shape.append(variants[0])
+        elif place % 2 and kinds in ({"0"}, {"'"}):
+            shape.append(f" element_at({array_of(variants)}, int(_variant)) ")
+        else:
+            raise RequestError("the conditions differ in more than their literals")
+    return f"filter(sequence(1L, {len(conditions)}L), _variant -> ({''.join(shape)}))"
 
 
 def _answers(
     database: Database, table: TableSpec, pulls: DataFrame, conditions: Mapping[str, str], ordering: Sequence[SortKey]
 ) -> DataFrame:
     """Treat "meets condition n" as one more equality value, so that the usual join serves these pulls too."""
-    met = array_of(f"IF(({condition}), {number}L, NULL)" for number, condition in enumerate(conditions.values(), 1))
-    rows = select_from(database, table.name, added=[f"{met} AS _met"])
-    rows = rows.selectExpr(*quoted(table.names), "explode(_met) AS _number").where("_number IS NOT NULL")
-    pulls = extend(pulls, _number=f"array_position({string_array(conditions)}, where_text)").where("_number > 0")
+    rows = select_from(database, table.name, added=[f"{_numbers_met(list(conditions.values()))} AS _met"])
+    rows = rows.selectExpr(*quoted(table.names), "explode_outer(_met) AS _number").where("_number IS NOT NULL")
+    numbers = pa.table({"where_text": list(conditions), "_number": range(1, len(conditions) + 1)})
+    pulls = pulls.join(F.broadcast(database.spark.createDataFrame(numbers)), "where_text")
     matcher = Matcher.for_probes(table, pulls)
     answers = answer(
         extend(matcher.spread(rows), _key="struct(_key, _number)"),

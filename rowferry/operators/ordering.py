@@ -114,12 +114,17 @@ def _rows_before(partition: Sequence[str], order: Sequence[str], forward: bool)
 
 
 def in_sorted_blocks(rows: DataFrame, order: Sequence[Column | str], block_count: int | None = None) -> DataFrame:
-    """Sort rows into consecutive blocks. Adds ``_block`` and ``_place``, which rises with ``order`` but has gaps."""
+    """Sort rows into consecutive blocks. Adds ``_block`` and ``_place``, which rises with ``order`` but has gaps.
+
+    Without an order, the blocks are the partitions as they are.
+    """
+    numbers = {"_block": "spark_partition_id()", "_place": "monotonically_increasing_id()"}
+    if not order:
+        return extend(rows, **numbers)
     # Ties are broken by where a row was read, so that even very many equal rows spread over blocks.
     ranged = extend(rows, _read_in="spark_partition_id()")
     ranged = ranged.repartitionByRange(*([block_count] if block_count else []), *order, "_read_in").drop("_read_in")
-    in_order = ranged.sortWithinPartitions(*order)
-    return extend(in_order, _block="spark_partition_id()", _place="monotonically_increasing_id()")
+    return extend(ranged.sortWithinPartitions(*order), **numbers)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:

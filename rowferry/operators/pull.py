@@ -14,8 +14,8 @@ from rowferry.errors import RequestError
 from rowferry.functions.convert import constant
 from rowferry.functions.render import portable
 from rowferry.functions.sql import named, names_where, quote, quoted
-from rowferry.model import TableSpec
-from rowferry.operators.ordering import number_rows
+from rowferry.model import Catalog, TableSpec
+from rowferry.operators.ordering import ROW_BITS, number_rows
 from rowferry.sources.database import Database
 
 # Spark finishes a limit in a single task. Beyond this many rows they are numbered in parallel instead.
@@ -24,7 +24,13 @@ SINGLE_TASK_LIMIT = 100_000
 # Quoted text is matched only to be passed over.
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _IN_SUBQUERY = re.compile(rf"{_QUOTED}|(?P<start>\bIN\s*\(\s*SELECT\b(?!\s+DISTINCT\b))", re.IGNORECASE | re.DOTALL)
+_PLAIN_EXISTS = re.compile(
+    rf"{_QUOTED}|(?P<start>\bEXISTS\s*\(\s*SELECT\s+[\w.*`]+\s+FROM\s+)`?(?P<table>\w+)`?"
+    r"(?P<alias>\s+(?:AS\s+)?[\w`]+)?(?=\s+WHERE\b)",
+    re.IGNORECASE | re.DOTALL,
+)
 _REPEATS_COUNT = re.compile(r"""\b(?:ALL|LIMIT|OFFSET|BY)\b|--|/\*|\|>|\br['"]""", re.IGNORECASE)
+_WHOLE_ROWS_COUNT = re.compile(r"\b(?:HAVING|UNION|INTERSECT|EXCEPT|MINUS|WITH)\b|[.(,]\s*\*", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -58,29 +64,34 @@ def pull(database: Database, name: str, request: Pull | None = None) -> DataFram
     """Serve one pull. An unknown table or column or a bad value is refused before anything is read."""
     request, table = request or Pull(), database.catalog.table(name)
     selected = request.selected(table)
-    table.in_table_order([*request.values, *request.order_by])
-    equalities = _equalities(database.spark, table, request.values)
+    table.in_table_order(request.order_by)
+    constants = converted_values(database.spark, table, request.values)
     rows = select_from(database, name, condition=request.where) if request.has_where else database.read(name)
-    for equality in equalities:
-        rows = rows.where(equality)
-    return _limited(rows, request, table).selectExpr(*quoted(selected))
+    for column, value in constants.items():
+        rows = rows.where(f"{quote(column)} = {value}")
+    return _limited(rows, request).selectExpr(*quoted(selected))
 
 
-def _equalities(spark: SparkSession, table: TableSpec, values: Mapping[str, object]) -> list[str]:
+def converted_values(spark: SparkSession, table: TableSpec, values: Mapping[str, object]) -> dict[str, str]:
+    """Each value as a constant of its column's type. Refuses an unknown column or a value that does not convert."""
+    table.in_table_order(values)
     constants = {name: constant(value, table.types[name]) for name, value in values.items()}
     if checks := {name: f"{constants[name]} IS NULL" for name, value in values.items() if value is not None}:
         if bad := spark.sql(f"SELECT {names_where(checks)} FROM VALUES (0)").first()[0]:
             raise RequestError(f"bad value for {', '.join(bad)}")
-    return [f"{quote(name)} = {value}" for name, value in constants.items()]
+    return constants
 
 
-def _limited(rows: DataFrame, request: Pull, table: TableSpec) -> DataFrame:
+def _limited(rows: DataFrame, request: Pull) -> DataFrame:
+    """Without an order nothing is sorted: each partition fills what the ones before it leave of the limit."""
     if request.limit <= 0:
         return rows
     ordering = [F.asc_nulls_last(column) for column in quoted(request.order_by)]
     if request.limit <= SINGLE_TASK_LIMIT:
         return (rows.orderBy(*ordering) if ordering else rows).limit(request.limit)
-    numbered, _ = number_rows(rows, ordering or quoted(table.keys or table.names), "_row_no")
+    if not ordering:
+        rows = rows.where(f"monotonically_increasing_id() % {1 << ROW_BITS} < {request.limit}")
+    numbered, _ = number_rows(rows, ordering, "_row_no")
     return numbered.where(f"_row_no < {request.limit}")
 
 
@@ -91,7 +102,7 @@ def select_from(database: Database, name: str, added: Sequence[str] = (), condit
     """
     # Without an alias of its own, Spark would take "WHERE (active)" for one.
     query = f"SELECT {', '.join(['*', *added])} FROM {quote(name)} AS {quote(name)} WHERE ({condition}\n)"
-    query = _with_distinct_in_lists(query)
+    query = _with_distinct_subqueries(query, database.catalog)
     mentioned = [other for other in database.catalog.names if re.search(rf"(?i)(?<!\w){re.escape(other)}(?!\w)", query)]
     slots = {other: f"table{place}" for place, other in enumerate(mentioned)}
     bindings = ", ".join(f"{quote(other)} AS (SELECT * FROM {{{slot}}})" for other, slot in slots.items())
@@ -102,14 +113,26 @@ def select_from(database: Database, name: str, added: Sequence[str] = (), condit
         raise RequestError(f"the condition does not compile: {error.getCondition()}") from error
 
 
-def _with_distinct_in_lists(query: str) -> str:
-    """Make the subqueries after IN distinct, which Spark does not do by itself.
+def _with_distinct_subqueries(query: str, catalog: Catalog) -> str:
+    """Make the subqueries after IN and EXISTS distinct, which Spark does not do by itself.
 
     A value that they return for a third of a table would otherwise reach one task that many times.
     The query is left alone if repeats could count in it, or comments or raw strings could hide its quotes.
     """
+
+    def over_distinct_values(match: re.Match[str]) -> str:
+        table = next((table for table in catalog.tables if table.name.lower() == (match["table"] or "").lower()), None)
+        rest = query[match.start() :].lower()
+        used = [name for name in table.names if quote(name)[1:-1].lower() in rest] if table else []
+        if not used or any("map<" in table.types[name].simpleString() for name in used):
+            return match[0]
+        values = f"(SELECT DISTINCT {', '.join(quoted(used))} FROM {quote(table.name)})"
+        return f"{match['start']}{values} {match['alias'] or quote(match['table'])}"
+
     if _REPEATS_COUNT.search(query):
         return query
+    if not _WHOLE_ROWS_COUNT.search(query):
+        query = _PLAIN_EXISTS.sub(over_distinct_values, query)
     return _IN_SUBQUERY.sub(lambda match: match[0] + (" DISTINCT" if match["start"] else ""), query)
 
 

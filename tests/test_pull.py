@@ -4,8 +4,9 @@ import json
 import pytest
 
 from rowferry import Database, Pull, RequestError, pull
+from rowferry.operators import free_sql
 from rowferry.plans import film_hire
-from rowferry.plans.pulls import pull_batch_free_sql, pull_batch_rows
+from rowferry.plans.pulls import pull_batch_free_sql, pull_batch_rows, pull_where_subquery
 from rowferry.workflows.transfer import pull_to_files
 from tests.model.world import equals
 from tests.odd_tables import write_tables
@@ -25,6 +26,8 @@ from tests.support import assert_same_rows, executed_plan, json_lines, query, re
         (Pull(where="id IN (SELECT box_id FROM tag) AND length('IN (SELECT') = 10"), [1]),
         (Pull(where="qty IN (SELECT qty FROM item ORDER BY qty DESC LIMIT 2)"), [2, 3]),
         (Pull(where="EXISTS (SELECT 1 FROM Tag WHERE tag.parent_id = item.id)"), [1]),
+        (Pull(where="EXISTS (SELECT 1 FROM tag t WHERE t.box_id = item.id HAVING count(1) = 2)"), [1]),
+        (Pull(where="NOT EXISTS (SELECT * FROM tag AS t WHERE box_id = item.id)"), [2, 3]),
     ],
 )
 def test_filters_and_limits(warehouse, request_, ids):
@@ -82,6 +85,29 @@ def test_a_large_limit_does_not_pass_through_one_task(spark, scattered, odd, mon
     assert pull(database, "payments", Pull(limit=33)).count() == 33
 
 
+@pytest.mark.parametrize("limit", [100_000, 100_001, 300_000])
+def test_a_limit_without_order_takes_rows_as_they_come(spark, warehouse, limit):
+    rows = spark.range(200_000, 0, -1, 4).selectExpr("int(id) AS id", "'' AS name", "1S AS qty")
+    taken = pull(warehouse.with_tables({"item": rows}), "item", Pull(limit=limit))
+    assert tuples(taken.selectExpr("count(*)", "count(DISTINCT id)")) == [(min(limit, 200_000),) * 2]
+    assert taken.toArrow()["id"].to_numpy().max() == 200_000
+
+
+def test_a_table_under_exists_is_made_distinct_before_its_join(spark, scattered, sample):
+    plan = executed_plan(pull_where_subquery(spark, sample.folder))
+    assert "HashAggregate(keys=[rental_id" in plan.partition("LeftAnti")[2]
+
+
+def test_an_output_folder_is_refused_to_another_request(spark, sample, out):
+    def pulled(status):
+        return pull_to_files(spark, sample.folder, "rentals", Pull(values={"rental_status": status}), output=out.root)
+
+    assert pulled("lost").count() == pulled("lost").count() > 0
+    for other in (lambda: pulled("open"), lambda: pull_batch_rows(spark, sample.folder, out.root)):
+        with pytest.raises(RequestError, match="another run"):
+            other()
+
+
 def test_tables_in_a_subfolder_and_in_the_spark_catalog(spark, warehouse, tmp_path):
     warehouse.read("item").write.parquet(str(tmp_path / "shop" / "item.parquet"))
     spark.sql(f"CREATE SCHEMA shop LOCATION '{tmp_path / 'managed'}'")
@@ -147,3 +173,17 @@ def test_logged_conditions_are_served_or_refused_one_by_one(spark, odd, tmp_path
     assert_same_rows(
         [{"pull_id": row["pull_id"]} | json.loads(row["row_json"]) for row in answers if row["row_json"]], expected
     )
+
+
+def test_many_texts_of_one_shape_cost_one_scan(spark, tmp_path, monkeypatch):
+    rows = [dict.fromkeys(film_hire.MEMBERS.names) | {"member_id": key, "tier": f"it's {key % 7}"} for key in range(50)]
+    texts = [f"member_id * 200 >= {number} AND tier = 'it''s {number % 9}'" for number in range(10_000)]
+    filters = (json.dumps({"values": {}, "where": text, "limit": 0}) for text in texts)
+    moment = datetime.datetime(2025, 1, 1)
+    requests = [(number, moment, "members", ["member_id"], each) for number, each in enumerate(filters)]
+    scans, answers = [], free_sql._answers
+    monkeypatch.setattr(free_sql, "_answers", lambda *arguments: scans.append(1) or answers(*arguments))
+    served = pull_batch_free_sql(spark, write_tables(tmp_path, members=rows, pull_requests=requests))
+    expected = [(n, key) for n in range(10_000) for key in range(50) if key * 200 >= n and key % 7 == n % 9]
+    assert sorted((row["pull_id"], json.loads(row["row_json"])["member_id"]) for row in records(served)) == expected
+    assert len(scans) == 1
