@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from rowferry.errors import DatabaseError
 from rowferry.functions.sql import key_of, packed
+from rowferry.jdbc.connection import JdbcSource
 from rowferry.jdbc.describe import describe_table
 from rowferry.jdbc.writer import apply_changes
 from rowferry.model import TableSpec
@@ -71,13 +72,16 @@ def run_transactions(source: JdbcSource, steps: Iterable[tuple[ChangeSet, Push]]
     report = []
     for step_no, (changes, request) in enumerate(steps, 1):
         try:
-            outcome, affected_rows = "committed", apply_changes(source, changes, request, skip_existing=True)
-        except DatabaseError:
-            outcome, affected_rows = "rolled_back", 0
+            outcome = "committed", None, apply_changes(source, changes, request, skip_existing=bool(changes.table.keys))
+        except DatabaseError as error:
+            outcome = "rolled_back", str(error), 0
         name = changes.table.name
-        report.append((step_no, name, request.mode, outcome, affected_rows, source.count_rows(name)))
-    schema = "step_no int, table_name string, push_mode string, outcome string, affected_rows bigint, rows_after bigint"
-    return source.spark.createDataFrame(report, schema)
+        report.append((step_no, name, request.mode, request.disable_constraints, *outcome, source.count_rows(name)))
+    return source.spark.createDataFrame(
+        report,
+        "step_no int, table_name string, push_mode string, disable_constraints boolean, "
+        "outcome string, refusal string, affected_rows bigint, rows_after bigint",
+    )
 
 
 def update_until_faults(target: DataFrame, changes: ChangeSet, out: OutputFolder) -> tuple[DataFrame, DataFrame]:
