@@ -8,7 +8,7 @@ each collapsed row once, and is not shuffled at all if those are few.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -27,13 +27,15 @@ COPIES_PER_TASK = 100_000
 
 def last_writes(table: TableSpec, names: Iterable[str]) -> str:
     """An aggregate over lines: a struct with the last ``write_to`` each of the named columns."""
+    return _last_of(table, {name: f"IF({WRITES_CELLS}, {write_to(name)}, NULL)" for name in names})
 
-    def last_write(name: str) -> str:
-        write = f"IF({WRITES_CELLS}, {write_to(name)}, NULL)"
+
+def _last_of(table: TableSpec, writes: Mapping[str, str]) -> str:
+    def last(name: str, write: str) -> str:
         # max() shuffles half as much as max_by(), but Spark cannot order a value with a map in it.
         return f"max_by({write}, {write}.seq)" if "map<" in table.types[name].simpleString() else f"max({write})"
 
-    return struct_of({name: last_write(name) for name in names})
+    return struct_of({name: last(name, write) for name, write in writes.items()})
 
 
 def overwritten(value: str, write: str, after: str | None = None) -> str:
@@ -96,12 +98,22 @@ def _require_stable_matches(changes: ChangeSet, match_sets: Sequence[list[str]])
             raise RequestError("some lines change columns that others match on; apply those pushes one after another")
 
 
-def effect_aggregates(table: TableSpec) -> dict[str, str]:
-    """What a key's lines leave behind, as aggregates that ignore their order of arrival and repeats."""
-    return {
-        "_deleted_at": "max(IF(push_mode = 'delete', seq, NULL))",
-        "_writes": last_writes(table, table.non_keys or table.keys),
-    }
+def effects_of(changes: ChangeSet) -> DataFrame:
+    """What each ``_key``'s lines leave behind, whatever their order of arrival and however often they come."""
+    writes = last_writes(changes.table, changes.table.non_keys or changes.table.keys)
+    return summarize(changes.keyed(), ["_key"], _deleted_at="max(IF(push_mode = 'delete', seq, NULL))", _writes=writes)
+
+
+def merged_effects(effects: DataFrame, table: TableSpec) -> DataFrame:
+    """The ``effects_of`` several change sets as those of all their lines."""
+    writes = _last_of(table, by_name(table.non_keys or table.keys, "_writes"))
+    return summarize(effects, ["_key"], _deleted_at="max(_deleted_at)", _writes=writes)
+
+
+def creations_of(changes: ChangeSet) -> DataFrame:
+    """The lines that may create a row: ``_key``, ``seq`` and the whole row as ``data``."""
+    whole = struct_of(inserted_values(changes.table))
+    return changes.keyed().where(CREATES_ROW).selectExpr("_key", "seq", f"{whole} AS data")
 
 
 def apply_in_order(target: DataFrame, changes: ChangeSet) -> DataFrame:
@@ -109,14 +121,11 @@ def apply_in_order(target: DataFrame, changes: ChangeSet) -> DataFrame:
 
     An insert of an existing key is skipped, and updates and deletes of an absent key do nothing.
     """
-    table, lines = changes.table, changes.keyed()
-    effects = summarize(lines, ["_key"], **effect_aggregates(table))
-    creations = lines.where(CREATES_ROW).selectExpr("_key", "seq", f"{struct_of(inserted_values(table))} AS data")
-    return apply_effects(target, effects, creations, table)
+    return apply_effects(target, effects_of(changes), creations_of(changes), changes.table)
 
 
 def apply_effects(target: DataFrame, effects: DataFrame, creations: DataFrame, table: TableSpec) -> DataFrame:
-    """The rows that remain, given each key's ``effect_aggregates`` and the lines that may create a row.
+    """The rows that remain, given the ``effects_of`` and ``creations_of`` some lines.
 
     No line-by-line state is needed. A stored row survives if it was never deleted. Otherwise the row
     comes from the first creating line after the last delete. Either way it then takes the later writes.

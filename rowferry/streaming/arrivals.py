@@ -1,38 +1,38 @@
-"""A stream of raw lines joined to the stored requests that they belong to."""
+"""A stream of raw lines, handed on batch by batch with the stored requests that they belong to."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from rowferry.model import TableSpec
-from rowferry.operators.changes import ChangeSet
-from rowferry.operators.frames import extend
-from rowferry.operators.lines import LINE_ID, typed_lines
+from rowferry.operators.frames import no_rows
+from rowferry.operators.lines import LINE_ID
 from rowferry.operators.push_log import PushLog
-
-BROADCAST_REQUESTS = 500_000
-SALTS = 16
+from rowferry.sources.outputs import OutputFolder
+from rowferry.sources.storage import materialize
+from rowferry.streaming.batches import each_batch
 
 
-def arriving_entries(log: PushLog, keep_strays: bool = False, once: bool = True) -> DataFrame:
-    """Like ``PushLog.entries`` for a log whose lines are a stream.
+def each_arrival(
+    log: PushLog, out: OutputFolder, handle: Callable[[PushLog, int], None], once: bool = True
+) -> DataStreamWriter:
+    """Hand ``handle`` each batch of a log whose lines are a stream, as a stored log of those lines and their pushes.
 
-    With ``once``, the ids of all lines seen are kept as state to drop redeliveries. Jobs that repeats
-    cannot harm do without that. Streams get no adaptive skew handling, so if the requests are too many
-    to broadcast, the lines of each push are salted over several tasks.
+    Lines meet their requests there and not in the stream, where Spark would shuffle all requests for every
+    batch and could not split a huge push. With ``once``, the ids of all lines seen are kept as state to
+    drop redeliveries. Jobs that repeats cannot harm do without that.
     """
-    how = "left" if keep_strays else "inner"
-    if log.requests.count() <= BROADCAST_REQUESTS:
-        entries = log.lines.join(F.broadcast(log.requests), "push_id", how)
-    else:
-        salted = log.requests.selectExpr("*", f"explode(sequence(0L, {SALTS - 1}L)) AS _salt").hint("merge")
-        lines = extend(log.lines, _salt=f"pmod(line_no, {SALTS})")
-        entries = lines.join(salted, ["push_id", "_salt"], how).drop("_salt")
-    return entries.dropDuplicates(LINE_ID) if once else entries.repartition(*LINE_ID)
-
-
-def arriving_changes(log: PushLog, table: TableSpec, once: bool = True) -> ChangeSet:
-    """Like ``PushLog.changes`` for a log whose lines are a stream."""
-    log = log.to_tables([table.name])
-    return ChangeSet.of(table, log.requests, typed_lines(arriving_entries(log, once=once), table), match_columns=None)
+
+    def run(lines: DataFrame, batch_id: int) -> None:
+        pushes = materialize(lines.select("push_id").distinct())
+        handle(replace(log, requests=log.requests.join(pushes, "push_id", "left_semi"), lines=lines), batch_id)
+
+    return each_batch(log.lines.dropDuplicates(LINE_ID) if once else log.lines, out, run)
+
+
+def before_arrivals(log: PushLog) -> PushLog:
+    """The log without any line, from which a job can derive the schemas of its results."""
+    return replace(log, lines=no_rows(log.requests.sparkSession, log.lines.schema))

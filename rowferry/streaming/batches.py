@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowferry.functions.sql import packed
-from rowferry.operators.frames import no_rows, summarize
+from rowferry.operators.frames import no_rows, skew_join, summarize
 from rowferry.session import side_by_side
 from rowferry.sources.outputs import OutputFolder
 from rowferry.sources.storage import ScratchFolder, materialize
@@ -100,20 +100,32 @@ class BatchTable:
             rows = self.read().join(rows, list(self.keys), "left_anti").unionByName(rows)
         self.out.publish(f"{self.name}/_batch={batch_id}", rows.write.parquet)
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as the batches with an id below ``before`` left it."""
-        committed = (int(folder.partition("=")[2]) for folder in self.out.names_in(self.name))
-        batch_ids = [batch_id for batch_id in committed if batch_id < before]
+    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
+        """The table as the batches with an id below ``before`` left it.
+
+        ``among`` has different values of some key columns. Only rows with those are kept, before any are regrouped.
+        """
+        batch_ids = self.batch_ids(before)
         start = max(filter(self._is_snapshot, batch_ids), default=0)
-        folders = [self.out.path(f"{self.name}/_batch={batch_id}") for batch_id in batch_ids if batch_id >= start]
-        if not folders:
+        if not (batch_ids := [batch_id for batch_id in batch_ids if batch_id >= start]):
             return no_rows(self.out.spark, self.schema)
-        reader = self.out.spark.read.schema(T.StructType([*self.schema, T.StructField("_batch", T.LongType())]))
-        rows = reader.option("basePath", self.out.path(self.name)).parquet(*folders)
-        if not self.keys or len(folders) == 1:
+        rows = self.read_batches(batch_ids)
+        if among is not None:
+            rows = skew_join(rows, among, among.columns, "left_semi")
+        if not self.keys or len(batch_ids) == 1:
             return rows.drop("_batch")
         return summarize(rows, self.keys, _newest=f"max_by({packed(self.schema.names)}, _batch)").select("_newest.*")
 
+    def batch_ids(self, before: float = math.inf) -> list[int]:
+        committed = (int(folder.partition("=")[2]) for folder in self.out.names_in(self.name))
+        return sorted(batch_id for batch_id in committed if batch_id < before)
+
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """What some committed batches wrote, with their id as ``_batch``."""
+        reader = self.out.spark.read.schema(T.StructType([*self.schema, T.StructField("_batch", T.LongType())]))
+        folders = [self.out.path(f"{self.name}/_batch={batch_id}") for batch_id in batch_ids]
+        return reader.option("basePath", self.out.path(self.name)).parquet(*folders)
+
     def _is_snapshot(self, batch_id: int) -> bool:
         return bool(self.keys) and batch_id > 0 and batch_id % self.snapshot_every == 0
 

@@ -15,8 +15,8 @@ from rowferry.operators.push_log import PushLog
 from rowferry.sources.database import Database
 from rowferry.sources.outputs import OutputFolder
 from rowferry.sources.storage import materialize
-from rowferry.streaming.arrivals import arriving_entries
-from rowferry.streaming.batches import BatchTable, StreamJob, commit_all, each_batch
+from rowferry.streaming.arrivals import before_arrivals, each_arrival
+from rowferry.streaming.batches import BatchTable, StreamJob, commit_all
 
 _CHILD = [*LINE_ID, "_key", "read_at", "line_text"]
 
@@ -24,14 +24,17 @@ _CHILD = [*LINE_ID, "_key", "read_at", "line_text"]
 def hold_children(
     database: Database, log: PushLog, relation: Relation, patience: datetime.timedelta, out: OutputFolder
 ) -> StreamJob:
-    """Pass each good child insert on to ``released`` once its parent is stored or pushed, or to ``expired``.
+    """Release each good child insert once its parent is stored or pushed, or let it expire.
 
     Times are the lines' ``read_at``. A child is ``ready`` if its parent came no later, has ``waited`` if
-    the parent came within ``patience``, and has otherwise ``expired``. Lines that were not ready at once
-    stay in ``held``, because a parent line that is delivered late can still improve their outcome; an
-    expired line is then released after all. The result gives every child's outcome by what has arrived.
+    the parent came within ``patience``, and has otherwise ``expired``. Each batch appends its releases and
+    expiries to ``decisions``. Lines that were not ready at once stay in ``held``, because a parent line
+    that is delivered late can still improve their outcome.
+
+    The result gives every child's outcome by what has arrived. Asking for it also brings the tables
+    ``released`` and ``expired`` up to date, so that each child is in exactly one of them.
     """
-    lines = _parent_and_child_lines(database.catalog, log, relation)
+    nothing = _parent_and_child_lines(database.catalog, before_arrivals(log), relation)
     deadline = f"(read_at + INTERVAL {int(patience.total_seconds())} SECONDS)"
 
     def children_in(batch: DataFrame) -> DataFrame:
@@ -40,20 +43,23 @@ def hold_children(
     def parents_in(batch: DataFrame) -> DataFrame:
         return batch.selectExpr("parent_key AS _key", "read_at AS parent_at").where("_key IS NOT NULL")
 
-    decided_schema = extend(children_in(lines), was="''", outcome="''", released_at="read_at").schema
-    parents = BatchTable(out, "_parents", parents_in(lines).schema)
-    held = BatchTable(out, "held", decided_schema, keys=LINE_ID)
-    released, expired = (BatchTable(out, name, decided_schema) for name in ("released", "expired"))
+    decided_schema = extend(children_in(nothing), was="''", outcome="''", released_at="read_at").schema
+    parents = BatchTable(out, "_parents", parents_in(nothing).schema, keys=["_key"])
+    held = BatchTable(out, "held", decided_schema, keys=["_key", *LINE_ID])
+    waiting = BatchTable(out, "_waiting", children_in(nothing).select("_key", "read_at").schema)
+    decisions = BatchTable(out, "decisions", decided_schema)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(lines: PushLog, batch_id: int) -> None:
+        batch = materialize(_parent_and_child_lines(database.catalog, lines, relation))
         latest_read = single_value(batch, "CAST(max(read_at) AS string)")
         now = f"CAST({literal(latest_read)} AS timestamp_ntz)"
         arrived = flag_found(children_in(batch), "_key", parent_keys(database, relation), "is_stored")
-        waiting = flag_found(held.read(batch_id), "_key", parents_in(batch).select("_key").distinct(), "has_news")
-        woken = waiting.where(f"outcome <> 'ready' AND has_news OR outcome = 'held' AND {deadline} < {now}")
-        first_seen = summarize(
-            parents.read(batch_id).unionByName(parents_in(batch)), ["_key"], parent_at="min(parent_at)"
-        )
+        pending = waiting.read_batches([batch_id - 1]).drop("_batch") if batch_id else waiting.read(batch_id)
+        stirred = union_all([parents_in(batch), pending.where(f"{deadline} < {now}")]).select("_key").distinct()
+        woken = held.read(batch_id, among=stirred).where("outcome <> 'ready'")
+        asked = union_all([stirred, children_in(batch)]).select("_key").distinct()
+        seen = parents.read(batch_id, among=asked).unionByName(parents_in(batch))
+        first_seen = materialize(summarize(seen, ["_key"], parent_at="min(parent_at)"))
         children = look_up(union_all([arrived, woken.selectExpr(*_CHILD, "outcome AS was")]), "_key", first_seen)
         outcome = f"""CASE WHEN is_stored OR parent_at <= read_at THEN 'ready'
                            WHEN parent_at <= {deadline} THEN 'waited'
@@ -63,30 +69,35 @@ def hold_children(
         decided = materialize(
             extend(extend(children, outcome=outcome), released_at=released_at).select(*decided_schema.names)
         )
+        still_waiting = union_all([look_up(pending, "_key", stirred, "left_anti"), decided.where("outcome = 'held'")])
         results = {
-            parents: parents_in(batch),
+            parents: first_seen,
+            waiting: summarize(still_waiting, ["_key"], read_at="min(read_at)"),
             held: decided.where("outcome <> 'ready' OR was IS NOT NULL"),
-            released: decided.where("released_at IS NOT NULL AND NOT (was <=> 'waited')"),
-            expired: decided.where("outcome = 'expired' AND NOT (was <=> 'expired')"),
+            decisions: decided.where("outcome <> 'held' AND NOT (was <=> outcome OR was <=> 'waited')"),
         }
         commit_all(batch_id, results)
 
     def outcomes() -> DataFrame:
-        children = released.read().where("outcome = 'ready' AND was IS NULL").unionByName(held.read())
-        return children.selectExpr(
+        children = decisions.read().where("outcome = 'ready' AND was IS NULL").unionByName(held.read())
+        children = children.selectExpr(
             *LINE_ID,
             *named(key_parts("_key", relation.child_keys)),
             "IF(outcome = 'held', 'expired', outcome) AS outcome",
             "released_at",
+            "line_text",
         )
+        out.revise("expired", children.where("outcome = 'expired'"))
+        out.revise("released", children.where("outcome <> 'expired'"))
+        return children.drop("line_text")
 
-    return StreamJob(each_batch(lines, out, handle), outcomes)
+    return StreamJob(each_arrival(log, out, handle), outcomes)
 
 
 def _parent_and_child_lines(catalog: Catalog, log: PushLog, relation: Relation) -> DataFrame:
     """The good inserts on either side, with the ``parent_key`` that they bring or the ``child_key`` that they need."""
     sides = Catalog(tuple(map(catalog.table, sorted({relation.parent, relation.child}))))
-    good = checked_lines(arriving_entries(log.to_tables(sides.names).in_modes("insert")), sides).where("fault IS NULL")
+    good = checked_lines(log.to_tables(sides.names).in_modes("insert").entries(), sides).where("fault IS NULL")
     keyed = extend_once(
         good,
         parent_key=carried_key(catalog.table(relation.parent), relation.parent_keys),

@@ -4,42 +4,37 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from rowferry.functions.sql import key_of, literal, packed, struct_of
+from rowferry.functions.sql import key_of, literal, packed
 from rowferry.model import Catalog, TableSpec
-from rowferry.operators.changes import inserted_values, misses_primary_key
+from rowferry.operators.changes import ChangeSet, misses_primary_key
 from rowferry.operators.frames import extend, keys_in, look_up, summarize, union_all
 from rowferry.operators.lines import LINE_ID, checked_lines, with_data
-from rowferry.operators.mutate import CREATES_ROW, apply_effects, apply_in_order, effect_aggregates
-from rowferry.operators.push import Push
+from rowferry.operators.mutate import CREATES_ROW, apply_effects, creations_of, effects_of, merged_effects
 from rowferry.operators.push_log import PushLog
-from rowferry.sources.ndjson import number_lines, with_splits
 from rowferry.sources.outputs import OutputFolder
 from rowferry.sources.storage import materialize
-from rowferry.streaming.arrivals import arriving_changes, arriving_entries
-from rowferry.streaming.batches import BatchTable, StreamJob, commit_all, each_batch
+from rowferry.streaming.arrivals import before_arrivals, each_arrival
+from rowferry.streaming.batches import BatchTable, StreamJob, commit_all
 
 
-def _unapplied_lines(out: OutputFolder) -> BatchTable:
+def unapplied_lines(out: OutputFolder) -> BatchTable:
     schema = T.StructType.fromDDL("push_id bigint, line_no bigint, reason string, line_text string")
     return BatchTable(out, "unapplied", schema)
 
 
 def append_lines(target: DataFrame, log: PushLog, table: TableSpec, out: OutputFolder) -> StreamJob:
     """Add one row to a keyless table for each good line, exactly once."""
-    changes = arriving_changes(log, table)
-    added = BatchTable(out, table.name, table.schema)
-    unapplied = _unapplied_lines(out)
+    added, unapplied = BatchTable(out, table.name, table.schema), unapplied_lines(out)
 
-    def handle(lines: DataFrame, batch_id: int) -> None:
-        batch = changes.with_lines(lines)
-        commit_all(batch_id, {added: batch.new_rows(), unapplied: batch.unapplied()})
+    def handle(arrived: PushLog, batch_id: int) -> None:
+        changes = arrived.changes(table).materialized()
+        commit_all(batch_id, {added: changes.new_rows(), unapplied: changes.unapplied()})
 
-    return StreamJob(each_batch(changes.lines, out, handle), lambda: target.unionByName(added.read()))
+    return StreamJob(each_arrival(log, out, handle), lambda: target.unionByName(added.read()))
 
 
 def reload_table(target: DataFrame, log: PushLog, table: TableSpec, out: OutputFolder) -> StreamJob:
@@ -53,7 +48,7 @@ def reload_table(target: DataFrame, log: PushLog, table: TableSpec, out: OutputF
 
 
 @dataclass(frozen=True)
-class _Overlay:
+class Overlay:
     """A stored table under the rows that batches have changed. A deleted row is kept as a key without ``data``."""
 
     stored: DataFrame
@@ -61,7 +56,7 @@ class _Overlay:
     changed: BatchTable
 
     @classmethod
-    def on(cls, stored: DataFrame, table: TableSpec, out: OutputFolder) -> _Overlay:
+    def on(cls, stored: DataFrame, table: TableSpec, out: OutputFolder) -> Overlay:
         schema = keys_in(stored, table.keys, data=packed(table.names)).schema
         return cls(stored, table, BatchTable(out, table.name, schema, keys=["_key"]))
 
@@ -70,68 +65,47 @@ class _Overlay:
         remaining = keys_in(rows, self.table.keys, data=packed(self.table.names))
         return touched.select("_key").join(remaining, "_key", "left")
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        newest = self.changed.read(before)
-        untouched = look_up(self.stored, key_of(self.table.keys), newest, "left_anti")
-        return untouched.unionByName(newest.where("data IS NOT NULL").select("data.*"))
-
-
-def push_arriving_files(target: DataFrame, table: TableSpec, folder: str, mode: str, out: OutputFolder) -> StreamJob:
-    """Apply bare NDJSON files by primary key as they appear in a folder, as one push that never ends.
-
-    Files that are found together apply in name order. A truncate empties the table once, before the first.
-    """
-    request = Push(mode)
-    overlay = _Overlay.on(target.limit(0) if mode == "truncate" else target, table, out)
-    unapplied = _unapplied_lines(out)
-
-    def handle(lines: DataFrame, batch_id: int) -> None:
-        changes = request.parse(table, lines)
-        touched = changes.keyed().select("_key").distinct()
-        rows = apply_in_order(look_up(overlay.read(batch_id), key_of(table.keys), touched, "left_semi"), changes)
-        commit_all(batch_id, {overlay.changed: overlay.changes(touched, rows), unapplied: changes.unapplied()})
-
-    arriving = with_splits(out.spark.readStream.text(folder, recursiveFileLookup=True))
-    return StreamJob(each_batch(arriving, out, handle, store=partial(number_lines, across_files=True)), overlay.read)
+    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
+        """The rows before a batch; with ``among``, only those with one of its different ``_key`` values."""
+        newest, key = self.changed.read(before, among), key_of(self.table.keys)
+        stored = self.stored if among is None else look_up(self.stored, key, among, "left_semi")
+        return look_up(stored, key, newest, "left_anti").unionByName(newest.where("data IS NOT NULL").select("data.*"))
 
 
 def replicate(target: DataFrame, log: PushLog, table: TableSpec, out: OutputFolder) -> StreamJob:
     """Keep a table as if all insert, upsert, update and delete lines by primary key had been applied in order.
 
-    The stream's state holds, per key, its last delete and the last write to each column, which no
-    arrival order or repeat can upset. Only lines that may create a row are remembered one by one, since
-    a late delete can make any of them the one that counts. Each batch rewrites just the keys it touches.
+    Per key, its last delete and the last write to each column are kept, which no arrival order or repeat
+    can upset. Only lines that may create a row are remembered one by one, since a late delete can make any
+    of them the one that counts. Each batch regroups and rewrites just the keys that it touches.
     """
-    changes = arriving_changes(log, table, once=False).failing("partial_key", misses_primary_key(table))
-    creation = f"struct(seq, {struct_of(inserted_values(table))} AS data)"
-    tagged = changes.lines.selectExpr(
-        "*",
-        f"IF(fault IS NULL, {key_of(table.keys, 'data')}, NULL) AS _key",
-        "IF(fault IS NULL, NULL, struct(push_id, line_no, fault AS reason, line_text)) AS bad_line",
-        f"explode(IF(fault IS NULL AND {CREATES_ROW}, array(NULL, {creation}), array(NULL))) AS creation",
-    )
-    state = summarize(tagged, ["_key", "creation", "bad_line"], **effect_aggregates(table))
-    may_create = not changes.pushes.where(CREATES_ROW).isEmpty()
-
-    def new_creations(batch: DataFrame) -> DataFrame:
-        return batch.where(f"{may_create} AND creation IS NOT NULL").select("_key", "creation.*")
-
-    creations = BatchTable(out, "_creations", new_creations(state).schema)
-    unapplied = _unapplied_lines(out)
-    overlay = _Overlay.on(target, table, out)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        effects = batch.where("_key IS NOT NULL AND creation IS NULL").drop("creation", "bad_line")
-        stored = look_up(target, key_of(table.keys), effects, "left_semi")
-        rows = apply_effects(stored, effects, creations.read(batch_id).unionByName(new_creations(batch)), table)
-        bad_lines = batch.where("bad_line IS NOT NULL").select("bad_line.*")
+
+    def changes_in(arrived: PushLog) -> ChangeSet:
+        return arrived.changes(table).failing("partial_key", misses_primary_key(table))
+
+    nothing = changes_in(before_arrivals(log))
+    may_create = not nothing.pushes.where(CREATES_ROW).isEmpty()
+    effects = BatchTable(out, "_effects", effects_of(nothing).schema, keys=["_key"])
+    creations = BatchTable(out, "_creations", creations_of(nothing).schema, keys=["_key", "seq"])
+    set_aside = BatchTable(out, "_set_aside", nothing.lines.select(*LINE_ID).schema, keys=LINE_ID)
+    overlay, unapplied = Overlay.on(target, table, out), unapplied_lines(out)
+
+    def handle(arrived: PushLog, batch_id: int) -> None:
+        changes = changes_in(arrived).materialized()
+        touched, bad_ids = changes.keyed().select("_key").distinct(), changes.unapplied().select(*LINE_ID)
+        merged = materialize(merged_effects(effects_of(changes).unionByName(effects.read(batch_id, touched)), table))
+        creating = creations_of(changes).where(str(may_create))
+        stored = look_up(target, key_of(table.keys), merged, "left_semi")
+        rows = apply_effects(stored, merged, creating.unionByName(creations.read(batch_id, touched)), table)
         results = {
-            overlay.changed: overlay.changes(effects, rows),
-            unapplied: bad_lines.join(unapplied.read(batch_id), LINE_ID, "left_anti"),
+            effects: merged,
+            overlay.changed: overlay.changes(merged, rows),
+            set_aside: bad_ids,
+            unapplied: changes.unapplied().join(set_aside.read(batch_id, bad_ids), LINE_ID, "left_anti"),
         }
-        commit_all(batch_id, results | ({creations: new_creations(batch)} if may_create else {}))
+        commit_all(batch_id, results | ({creations: creating} if may_create else {}))
 
-    return StreamJob(each_batch(state, out, handle, "update"), overlay.read)
+    return StreamJob(each_arrival(log, out, handle, once=False), overlay.read)
 
 
 def route_lines(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob:
@@ -139,8 +113,10 @@ def route_lines(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob:
 
     The result counts what the folders hold, by destination and by mode or fault.
     """
-    checked = checked_lines(arriving_entries(log, keep_strays=True), catalog)
-    checked = extend(checked, line_text="IF(fault IS NULL, NULL, line_text)")
+
+    def checked(arrived: PushLog) -> DataFrame:
+        lines = checked_lines(arrived.entries(keep_strays=True), catalog)
+        return extend(lines, line_text="IF(fault IS NULL, NULL, line_text)")
 
     def share_of(destination: str, lines: DataFrame) -> DataFrame:
         if destination == "quarantine":
@@ -149,14 +125,13 @@ def route_lines(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob:
         typed = with_data(good, catalog.table(destination))
         return typed.select("received_at", *LINE_ID, "push_mode", "disable_constraints", "match_on", "supplied", "data")
 
-    folders = {name: BatchTable(out, f"changes/{name}", share_of(name, checked).schema) for name in catalog.names}
-    folders["quarantine"] = BatchTable(out, "quarantine", share_of("quarantine", checked).schema)
-
-    def store(batch: DataFrame, spark: SparkSession) -> DataFrame:
-        """Sorted, so that each destination's scan can skip the pages of the others."""
-        return materialize(batch.sortWithinPartitions("fault", "table_name"), spark)
+    nothing = checked(before_arrivals(log))
+    folders = {name: BatchTable(out, f"changes/{name}", share_of(name, nothing).schema) for name in catalog.names}
+    folders["quarantine"] = BatchTable(out, "quarantine", share_of("quarantine", nothing).schema)
 
-    def handle(lines: DataFrame, batch_id: int) -> None:
+    def handle(arrived: PushLog, batch_id: int) -> None:
+        # Sorted, so that each destination's scan can skip the pages of the others.
+        lines = materialize(checked(arrived).sortWithinPartitions("fault", "table_name"))
         commit_all(batch_id, {folder: share_of(destination, lines) for destination, folder in folders.items()})
 
     def contents() -> DataFrame:
@@ -170,4 +145,4 @@ def route_lines(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob:
         )
         return summarize(held, ["destination", "category"], line_count="count(*)", push_count="count(DISTINCT push_id)")
 
-    return StreamJob(each_batch(checked, out, handle, store=store), contents)
+    return StreamJob(each_arrival(log, out, handle), contents)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from rowferry.functions.sql import string_array
 from rowferry.model import Catalog
-from rowferry.operators.frames import extend, skew_join, summarize, unpivot
+from rowferry.operators.frames import extend, summarize, unpivot
 from rowferry.operators.lines import checked_lines
 from rowferry.operators.push_log import PushLog
 from rowferry.sources.outputs import OutputFolder
-from rowferry.streaming.arrivals import arriving_entries
+from rowferry.sources.storage import materialize
+from rowferry.streaming.arrivals import before_arrivals, each_arrival
 from rowferry.streaming.batches import BatchTable, StreamJob, each_batch
 
 LINES_PER_WORD = 60
@@ -18,18 +19,26 @@ LINES_PER_WORD = 60
 
 def hourly_rates(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob:
     """Lines, bad lines and bytes per table and clock hour of ``read_at``."""
-    lines = extend(
-        checked_lines(arriving_entries(log, keep_strays=True), catalog),
-        # date_trunc would pass through the session's time zone and move an hour that daylight saving skips.
-        hour_start="CAST(CAST(read_at AS date) AS timestamp_ntz) + make_dt_interval(0, hour(read_at))",
-        table_name=f"IF(array_contains({string_array(catalog.names)}, table_name), table_name, 'unknown')",
-    )
     keys = ["hour_start", "table_name"]
-    totals = summarize(
-        lines, keys, line_count="count(*)", bad_lines="count(fault)", byte_count="sum(octet_length(line_text))"
-    )
-    rates = BatchTable(out, "rates", totals.schema, keys)
-    return StreamJob(each_batch(totals, out, rates.commit, "update"), rates.read)
+    figures = {"line_count": "count(*)", "bad_lines": "count(fault)", "byte_count": "sum(octet_length(line_text))"}
+
+    def totals_of(arrived: PushLog) -> DataFrame:
+        lines = extend(
+            checked_lines(arrived.entries(keep_strays=True), catalog),
+            # date_trunc would pass through the session's time zone and move an hour that daylight saving skips.
+            hour_start="CAST(CAST(read_at AS date) AS timestamp_ntz) + make_dt_interval(0, hour(read_at))",
+            table_name=f"IF(array_contains({string_array(catalog.names)}, table_name), table_name, 'unknown')",
+        )
+        return summarize(lines, keys, **figures)
+
+    rates = BatchTable(out, "rates", totals_of(before_arrivals(log)).schema, keys)
+
+    def handle(arrived: PushLog, batch_id: int) -> None:
+        added = materialize(totals_of(arrived))
+        both = added.unionByName(rates.read(batch_id, among=added.select(*keys)))
+        rates.commit(summarize(both, keys, **{name: f"sum({name})" for name in figures}), batch_id)
+
+    return StreamJob(each_arrival(log, out, handle), rates.read)
 
 
 def push_progress(lines: DataFrame, out: OutputFolder) -> StreamJob:
@@ -51,8 +60,7 @@ def push_progress(lines: DataFrame, out: OutputFolder) -> StreamJob:
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         words.commit(changed, batch_id)
-        touched = skew_join(words.read(), changed.select("push_id").distinct(), ["push_id"], "left_semi")
-        progress.commit(_progress(touched), batch_id)
+        progress.commit(_progress(words.read(among=changed.select("push_id").distinct())), batch_id)
 
     return StreamJob(each_batch(seen, out, handle, "update"), progress.read)
 

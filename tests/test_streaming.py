@@ -1,17 +1,25 @@
 """Streams that are stopped in the middle of a batch, cut into other batches, or fed as files appear."""
 
-from collections import Counter
+import datetime
+import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from rowferry import Push, PushLog, PushRefused
+from rowferry.operators.push_log import LINES_SCHEMA, REQUESTS_SCHEMA
 from rowferry.plans.registry import JOBS
 from rowferry.streaming.batches import BatchTable
-from rowferry.streaming.loads import push_arriving_files
+from rowferry.streaming.files import push_arriving_files
+from rowferry.streaming.holding import hold_children
+from rowferry.streaming.loads import replicate
 from tests.model import pulls, pushes
 from tests.model.world import by_key
-from tests.small_tables import ITEM
-from tests.support import assert_same_rows, frame_of, records, text_lines, tuples
+from tests.small_tables import ITEM, ITEM_PUSHES, RELATIONS, database_of, table
+from tests.support import arrow_table, assert_same_rows, frame_of, records, text_lines, tuples
+
+START = datetime.datetime(2025, 1, 1)
 
 
 @pytest.mark.parametrize(
@@ -23,7 +31,7 @@ from tests.support import assert_same_rows, frame_of, records, text_lines, tuple
         ("stream_truncate_reload", "payments"),
         ("stream_route_lines", "changes/rentals"),
         ("stream_hourly_rates", "rates"),
-        ("stream_hold_children", "released"),
+        ("stream_hold_children", "decisions"),
         ("stream_push_progress", "progress"),
         ("stream_serve_pulls", "answers"),
     ],
@@ -43,10 +51,52 @@ def test_a_stop_inside_a_batch_neither_loses_nor_repeats_anything(spark, odd, ou
         bad_lines = spark.read.parquet(out.path("unapplied")).select("push_id", "line_no", "reason")
         assert_same_rows(records(bad_lines), [line.id | {"reason": line.fault} for line in lines if line.fault])
     if job == "stream_hold_children":
-        released = spark.read.parquet(out.path("released")).select("push_id", "line_no")
-        assert Counter(tuples(released)) == Counter(
-            (row["push_id"], row["line_no"]) for row in result if row["released_at"]
-        )
+        assert_folders_hold(result, out)
+
+
+def assert_folders_hold(children, out):
+    for name in ("released", "expired"):
+        expected = [child for child in children if (child["outcome"] == "expired") == (name == "expired")]
+        assert_same_rows(records(out.spark.read.parquet(out.path(name)).drop("line_text")), expected)
+
+
+def arriving_log(spark, inbox, *pushes):
+    """A log whose pushes, each a table and a mode, count from 0, and whose lines arrive a file per batch."""
+    inbox.mkdir()
+    requests = [(number, START, *push, False, None) for number, push in enumerate(pushes)]
+    lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(inbox))
+    return PushLog(frame_of(spark, requests, REQUESTS_SCHEMA), lines)
+
+
+def deliver(inbox, *lines):
+    rows = [(push, line_no, START + datetime.timedelta(hours=hour), json.dumps(line)) for push, line_no, hour, line in lines]
+    pq.write_table(arrow_table(rows, LINES_SCHEMA), inbox / f"{len(list(inbox.iterdir())):03}.parquet")
+
+
+def test_a_late_parent_moves_its_child_from_expired_to_released(spark, warehouse, out, tmp_path):
+    log = arriving_log(spark, inbox := tmp_path / "inbox", ("tag", "insert"), ("box", "insert"))
+
+    def outcomes():
+        job = hold_children(warehouse, log, RELATIONS[1], datetime.timedelta(hours=5), out)
+        assert_folders_hold(children := records(job.drain().orderBy("line_no")), out)
+        return [(child["outcome"], child["released_at"] and child["released_at"].hour) for child in children]
+
+    deliver(inbox, (0, 1, 1, {"id": 5, "box_id": 7}), (0, 2, 2, {"id": 6, "box_id": 1}))
+    deliver(inbox, (0, 3, 9, {"id": 7, "box_id": 8}))
+    assert outcomes() == [("expired", None), ("ready", 2), ("expired", None)]
+    deliver(inbox, (1, 1, 3, {"id": 7}))
+    assert outcomes() == [("waited", 3), ("ready", 2), ("expired", None)]
+    decisions = spark.read.parquet(out.path("decisions")).select("_batch", "line_no", "outcome")
+    assert tuples(decisions) == [(0, 2, "ready"), (1, 1, "expired"), (2, 1, "waited")]
+
+
+def test_a_replica_stays_right_beyond_a_compaction(spark, warehouse, out, tmp_path):
+    log = arriving_log(spark, inbox := tmp_path / "inbox", ("item", "upsert"))
+    for line_no in range(18, 0, -1):
+        deliver(inbox, (0, line_no, 0, {"id": 3 + line_no % 2, "qty": line_no}), (0, 99, 0, {"id": "bad"}))
+    assert tuples(replicate(warehouse.read("item"), log, ITEM, out).drain())[2:] == [(3, None, 18), (4, None, 17)]
+    assert len(out.names_in("item")) == 18 and spark.read.parquet(out.path("item/_batch=17")).count() == 1
+    assert tuples(spark.read.parquet(out.path("unapplied")).select("line_no")) == [(99,)]
 
 
 def test_a_standing_pull_does_not_repeat_a_batch_whose_commit_was_lost(spark, odd, out):
@@ -66,18 +116,57 @@ def test_a_keyed_table_is_read_from_its_last_snapshot(spark, out):
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"_batch=3", "_batch=4"}
 
 
+def pushed_files(database, name, request, out, inbox, *files):
+    """Deliver the files one by one under falling names. Returns the table and the reasons of its unapplied lines."""
+    inbox.mkdir()
+    for number, lines in enumerate(files):
+        (inbox / f"{9 - number}").write_text("".join(f"{line}\n" for line in lines))
+        rows = push_arriving_files(database, name, str(inbox), request, out).drain()
+    return tuples(rows), [reason for (reason,) in tuples(out.spark.read.parquet(out.path("unapplied")).select("reason"))]
+
+
 @pytest.mark.parametrize(
-    ("mode", "expected"),
+    ("mode", "expected", "reasons"),
     [
-        ("upsert", [(1, "y", 5), (2, "b", 20), (3, None, 20), (4, None, 1)]),
-        ("truncate", [(1, "x", 5), (4, None, 1)]),
-        ("delete", [(2, "b", 20), (3, None, 20)]),
+        ("upsert", [(1, "y", 5), (2, "b", 20), (3, None, 20), (4, None, 1)], ["malformed"]),
+        ("truncate", [(1, "x", 5), (4, None, 1)], ["duplicate_key", "duplicate_key", "malformed"]),
+        ("delete", [(2, "b", 20), (3, None, 20)], ["malformed"]),
     ],
 )
-def test_files_apply_as_they_appear(warehouse, out, tmp_path, mode, expected):
-    (inbox := tmp_path / "inbox").mkdir()
-    for name, text in (("b", '{"id":1,"name":"x","qty":5}\nnot json\n'), ("a", '{"id":1,"name":"y"}\n{"id":4}\n')):
-        (inbox / name).write_text(text)
-        rows = push_arriving_files(warehouse.read("item"), ITEM, str(inbox), mode, out).drain()
-    assert tuples(rows) == expected
-    assert tuples(out.spark.read.parquet(out.path("unapplied")).select("reason")) == [("malformed",)]
+def test_files_apply_as_they_appear(warehouse, out, tmp_path, mode, expected, reasons):
+    files = ['{"id":1,"name":"x","qty":5}', "not json"], ['{"id":1,"name":"y"}', '{"id":4}', '{"id":4}']
+    assert pushed_files(warehouse, "item", Push(mode), out, tmp_path / "inbox", *files) == (expected, reasons)
+
+
+@pytest.mark.parametrize(("mode", "keys", "texts", "expected"), [push for push in ITEM_PUSHES if push[1]])
+def test_files_may_match_on_other_columns(warehouse, out, tmp_path, mode, keys, texts, expected):
+    assert pushed_files(warehouse, "item", Push(mode, keys), out, tmp_path / "inbox", texts, texts) == (expected, [])
+
+
+@pytest.mark.parametrize(("mode", "expected"), [("insert", [(1,), (2,), (2,)]), ("truncate", [(2,), (2,)])])
+def test_files_add_to_a_keyless_table(spark, out, tmp_path, mode, expected):
+    tally, lines = database_of(spark, {table("tally", n="integer"): [(1,)]}), ['{"n":2}']
+    assert pushed_files(tally, "tally", Push(mode), out, tmp_path / "inbox", lines, lines) == (expected, [])
+
+
+@pytest.mark.parametrize(
+    ("name", "request_", "lines", "ids", "reasons"),
+    [
+        ("tag", Push("insert"), ['{"id":3,"box_id":9}', '{"id":4,"parent_id":3}', '{"id":5,"parent_id":5}'], [1, 2, 5], ["orphan"] * 2),
+        ("tag", Push("upsert"), ['{"id":2,"parent_id":2}', '{"id":2,"box_id":9}'], [1, 2], ["orphan"]),
+        ("tag", Push("insert", disable_constraints=True), ['{"id":3,"box_id":9}'], [1, 2, 3], []),
+        ("box", Push("delete"), ['{"id":1}', '{"id":2}'], [1, 3], ["referenced"]),
+        ("box", Push("delete", ["slot"]), ['{"slot":1}'], [1, 2, 3], ["push_refused"]),
+    ],
+)
+def test_files_keep_foreign_keys_unless_suspended(warehouse, out, tmp_path, name, request_, lines, ids, reasons):
+    rows, found = pushed_files(warehouse, name, request_, out, tmp_path / "inbox", lines)
+    assert ([row[0] for row in rows], found) == (ids, reasons)
+
+
+def test_a_streamed_truncate_of_a_parent_must_cascade(warehouse, out, tmp_path):
+    with pytest.raises(PushRefused):
+        push_arriving_files(warehouse, "box", str(tmp_path), Push("truncate"), out)
+    request = Push("truncate", cascade=True)
+    assert pushed_files(warehouse, "box", request, out, tmp_path / "inbox", ['{"id":5}']) == ([(5, None, None)], [])
+    assert out.spark.read.parquet(out.path("tag")).isEmpty()
