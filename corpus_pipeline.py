@@ -63,8 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``, and return the last one's result."""
-    out = OutputFolder(spark, output)
-    out.reserve(f"corpus pipeline {sf_dir}")
+    out = OutputFolder.reserved(spark, output, "corpus_pipeline", sf_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not out.has(name):

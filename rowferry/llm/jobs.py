@@ -46,9 +46,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all pages as web archives, repeated payloads as revisits, and index what the archives hold."""
-    out = OutputFolder(spark, output)
-    out.reserve(f"archived_pages {folder}")
-    return page_index(spark, out.publish("archives", lambda path: archive_pages(read_table(spark, folder, "pages"), path)))
+    pages, out = read_table(spark, folder, "pages"), OutputFolder.reserved(spark, output, "archived_pages", folder)
+    return page_index(spark, out.publish("archives", lambda path: archive_pages(pages, path)))
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
