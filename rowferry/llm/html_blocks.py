@@ -26,18 +26,20 @@ FEATURES = (
 # HTML elements by their part in a page.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BLOCKS = _HEADINGS | set(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
-    ul""".split()
+    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
+    footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead
+    tr ul""".split()
 )
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _ENDS_ITS_LIKE = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 # Words by which class, id and role attributes commonly name what surrounds an article, and the article.
 _FURNITURE_NAMES = re.compile(
     r"\b(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|dialog"
-    r"|discussion|disqus|foot(?:er)?|gdpr|header|masthead|menu|modal|nav(?:bar|igation)?|newsletter|notice|pag(?:er|ination)"
+    r"|discussion|foot(?:er)?|gdpr|header|masthead|menu|modal|nav(?:bar|igation)?|newsletter|notice|pager|pagination"
     r"|popup|promo\w*|recommended|related|repl(?:y|ies)|search|shar(?:e|ing)|side(?:bar)?|signup|social|sponsor\w*"
     r"|subscribe|toolbar|widget)\b"
 )
@@ -92,7 +94,8 @@ class Page(HTMLParser):
         in_furniture = self._within(self._furniture(own[:, 0], tags))
         plain_words = own[:, 0] * (1 - own[:, 1]) * ~in_furniture
         in_article, in_densest = self._within(self._article(plain_words)), self._within(self._densest(plain_words))
-        flags = [[tag in _HEADINGS for tag in tags], in_furniture, in_article, ~in_article & in_article.any(), in_densest]
+        beside_article = ~in_article & in_article.any()
+        flags = [[tag in _HEADINGS for tag in tags], in_furniture, in_article, beside_article, in_densest]
         return np.column_stack([own, padded[:-2], padded[2:], *flags])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -164,11 +167,12 @@ class Page(HTMLParser):
         return depth_change.cumsum()[:-1] > 0
 
     def _furniture(self, words: np.ndarray, tags: list[str]) -> list[_Element]:
-        """A form or a ``with-sidebar`` around the title and nearly all words only wraps the page."""
+        """Whatever its name, an element is none if it holds the title and is the article or nearly the page."""
         before, title = np.concatenate([[0], words.cumsum()]).tolist(), tags.index("h1") if "h1" in tags else -1
 
         def wraps_page(element: _Element) -> bool:
-            return element.first <= title < element.end and before[element.end] - before[element.first] > 0.8 * before[-1]
+            has_most_words = before[element.end] - before[element.first] > 0.8 * before[-1]
+            return element.first <= title < element.end and (has_most_words or element.tag in ("article", "main"))
 
         return [element for element in self._elements if element.is_furniture and not wraps_page(element)]
 
