@@ -33,7 +33,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line to the first document that has it. Every row stays, even if emptied, with a new ``n_chars``."""
+    """Leave each shared line to the first document that has it.
+
+    Every row stays, even if emptied, with a new ``n_chars``.
+    """
     return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

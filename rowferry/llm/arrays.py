@@ -138,7 +138,10 @@ def word_hashes(texts: pa.Array) -> Ragged:
 
 
 def window_hashes(rows: Ragged, width: int) -> Ragged:
-    """A polynomial hash of every ``width`` consecutive values of a row. Pass it through ``scramble`` to add hashes up."""
+    """A polynomial hash of every ``width`` consecutive values of a row.
+
+    Pass it through ``scramble`` to add hashes up.
+    """
     count = max(len(rows.values) - width + 1, 0)
     hashes = np.zeros(count, np.uint64)
     for step in range(width):

@@ -20,7 +20,10 @@ class Tree:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, depth: int, leaf_rows: int) -> Tree:
-        """Split greedily by Gini impurity, to at most ``depth`` tests and at least ``leaf_rows``. A tied leaf says true."""
+        """Split greedily by Gini impurity, to at most ``depth`` tests and at least ``leaf_rows``.
+
+        A tied leaf says true.
+        """
         leaf = cls(bool(2 * labels.sum() >= len(labels)))
         if not depth or labels.all() or not labels.any():
             return leaf

@@ -34,7 +34,10 @@ class DomainClassifier:
 
     @classmethod
     def fit(cls, labelled: DataFrame, sharpness: float = 8.0) -> DomainClassifier:
-        """Count the words of each whole ``text`` under its ``domain``. Rows without a domain or a word teach nothing."""
+        """Count the words of each whole ``text`` under its ``domain``.
+
+        Rows without a domain or a word teach nothing.
+        """
         usable = labelled.select(F.col("domain").cast("string"), whole_text())
         usable = store(usable.where(F.col("domain").isNotNull() & F.col("text").rlike(r"\S")))
         domains = sorted(row.domain for row in usable.select("domain").distinct().take(MOST_DOMAINS + 1))

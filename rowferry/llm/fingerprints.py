@@ -43,7 +43,10 @@ def combine(first: Column | str, second: Column | str) -> Column:
 
 
 def subtract(whole: Column | str, part: Column | str) -> Column:
-    """The fingerprint without the paragraphs of ``part``. One that was never there is owed, and cancels when inserted."""
+    """The fingerprint without the paragraphs of ``part``.
+
+    One that was never there is owed, and cancels when inserted.
+    """
     return _apply(_differences, "binary", whole, part)
 
 

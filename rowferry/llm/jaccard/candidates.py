@@ -28,7 +28,10 @@ def contested(placements: DataFrame) -> DataFrame:
     """
     entries = placements.selectExpr("placement", "explode(signatures) AS signature")
     unshared = summarize(entries, ["signature"], holders="count(*)", placement="min(placement)").where("holders = 1")
-    units = [unshared.selectExpr("placement", "-1L AS units"), placements.selectExpr("placement", "differences + 1 AS units")]
+    units = [
+        unshared.selectExpr("placement", "-1L AS units"),
+        placements.selectExpr("placement", "differences + 1 AS units"),
+    ]
     return summarize(union_all(units), ["placement"], unspent="sum(units)").where("unspent > 0").select("placement")
 
 

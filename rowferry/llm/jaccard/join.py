@@ -24,11 +24,11 @@ _SIDES = ("resident", "guest")
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach from it.
 
-    Words lie between ASCII white space, with A to Z in lower case, and texts are read whole. No link is lost and none is
-    estimated; shingles are compared by their 64-bit hashes. A similarity of exactly the threshold links.
+    Words lie between ASCII white space, with A to Z in lower case, and texts are read whole. No link is lost and none
+    is estimated; shingles are compared by their 64-bit hashes. A similarity of exactly the threshold links.
 
-    A text that is null or has no word has no shingle and links to nothing. Repeated rows, and rows that share an id, are
-    each grouped by their own text and returned. Null ids rank last, so only a group without any id has a null
+    A text that is null or has no word has no shingle and links to nothing. Repeated rows, and rows that share an id,
+    are each grouped by their own text and returned. Null ids rank last, so only a group without any id has a null
     ``component_id``. Other columns are ignored, and no rows give no rows.
     """
     component = "IF(n_shingles = 0, doc_id, keeper.doc_id) AS component_id"
@@ -63,12 +63,17 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     labels = components(connecting_edges(candidate_groups(sets, similarity), sets, similarity))
 
     grouped = extend(look_up(rows, "set_id", labels), component="coalesce(component, set_id)")
-    keepers = summarize(grouped, ["component"], keeper="min(struct(doc_id IS NULL AS lacks_id, doc_id, row_key, row_id))")
+    keepers = summarize(
+        grouped, ["component"], keeper="min(struct(doc_id IS NULL AS lacks_id, doc_id, row_key, row_id))"
+    )
     return skew_join(grouped, keepers, ["component"])
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set as a digest and as the signatures of its segments. The sets themselves, far larger, are not kept."""
+    """Each row's set as a digest and as the signatures of its segments.
+
+    The sets themselves, far larger, are not kept.
+    """
 
     def sign(chunk: pa.RecordBatch) -> Columns:
         sets = similarity.shingles(chunk["text"])

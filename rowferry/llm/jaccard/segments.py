@@ -18,7 +18,7 @@ _SPARE_SHARE, _SPARE_SEGMENTS = 0.05, 3
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts link if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``percent`` or more."""
+    """Texts link if their ``shingle_words``-word shingles have a Jaccard similarity of ``percent`` or more."""
 
     shingle_words: int = 5
     percent: int = 80

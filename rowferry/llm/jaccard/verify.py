@@ -29,7 +29,9 @@ def connecting_edges(groups: DataFrame, sets: DataFrame, similarity: Similarity)
     overlap, size, centre_size = (
         F.size(each).cast("long") for each in (F.array_intersect("shingles", "central"), "shingles", "central")
     )
-    measured = paired.select("centre", "member", overlap.alias("overlap"), size.alias("size"), centre_size.alias("other"))
+    measured = paired.select(
+        "centre", "member", overlap.alias("overlap"), size.alias("size"), centre_size.alias("other")
+    )
     is_linked = similarity.links(F.col("overlap"), F.col("size"), F.col("other"))
     checked = store(measured.select("centre", "member", "size", is_linked.alias("is_linked")))
 
@@ -42,7 +44,7 @@ def connecting_edges(groups: DataFrame, sets: DataFrame, similarity: Similarity)
 
 
 def _tiled(checked: DataFrame) -> DataFrame:
-    """Deal each group's stragglers to its first blocks and its linked members to the rest; pair blocks with stragglers."""
+    """Deal a group's stragglers to its first blocks and the others to the rest, and pair the first with all."""
     share = f"greatest(1 / {BLOCK_SETS}, least(size / {BLOCK_SHINGLES}, 1))"
     layouts = summarize(
         checked,

@@ -37,6 +37,7 @@ BROADCAST_ENTRIES = 4_000_000
 # Symbols before and after a text. They are no code points.
 _BEGIN, _END = 0x110000, 0x110001
 _WEIGHTS = ("kept", "freed", "total", "spare")
+_SPARK_HASH_SEED = np.uint64(42)
 _ROUNDING = 1e-6
 _SHARD_ENTRIES = 1 << 13
 _TALLY_ROWS = 1 << 19
@@ -131,7 +132,7 @@ class _Entries:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``shards`` has the columns ``shard``, ``key``, ``kept``, ``total`` and ``spare``; write it out to keep the model."""
+    """``shards`` has a ``shard`` number, the array ``key`` and one per weight. Write it out to keep the model."""
 
     shards: DataFrame
     grams: Grams
@@ -227,8 +228,8 @@ def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _keys(languages: np.ndarray, symbols: np.ndarray) -> list[np.ndarray]:
     """Spark's ``xxhash64(language, ...)`` of none of the symbols, the first, the first two and so on."""
-    spark_seed = np.uint64(42)
-    return list(accumulate(symbols.T, lambda key, symbol: scramble(symbol, key), initial=scramble(languages, spark_seed)))
+    empty = scramble(languages, _SPARK_HASH_SEED)
+    return list(accumulate(symbols.T, lambda key, symbol: scramble(symbol, key), initial=empty))
 
 
 def _orders(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -241,13 +242,15 @@ def _all_orders(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     levels = []
     for n in range(len(names), 0, -1):
         key, context = F.xxhash64("language", *names[:n]), F.xxhash64("language", *names[1:n])
-        levels.append(counts.select("language", F.lit(n).alias("n"), key.alias("key"), context.alias("context"), "count"))
+        levels.append(
+            counts.select("language", F.lit(n).alias("n"), key.alias("key"), context.alias("context"), "count")
+        )
         counts = counts.groupBy("language", *names[: n - 1]).count()
     return union_all(levels)
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
-    """Per language and order, the discounts of counts of 1, 2 and more; half the count where too little data gives none."""
+    """The discounts of counts of 0, 1, 2 and more, by language and order; half the count if data is too scarce."""
     seen = summarize(counts, ["language", "n"], **{f"n{k}": f"count_if(count = {k})" for k in range(1, 5)})
     estimates = {k: f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})" for k in (1, 2, 3)}
     discounts = [f"IF({estimate} > 0 AND {estimate} < {k}, {estimate}, {k} / 2)" for k, estimate in estimates.items()]

@@ -30,8 +30,8 @@ _GAP = ord(" ")
 class LanguageModel:
     """One-versus-rest scores are ``presence @ weights``, over the root of the number of n-grams present.
 
-    ``weights`` has a row for each of ``grams``, the n-grams of the landmarks, and a last row of zeros for all others. It
-    is the landmarks' presence matrix times their coefficients, multiplied out once instead of for every batch.
+    ``weights`` has a row for each of ``grams``, the n-grams of the landmarks, and a last row of zeros for all others.
+    It is the landmarks' presence matrix times their coefficients, multiplied out once instead of for every batch.
     """
 
     languages: tuple[str, ...]

@@ -25,7 +25,7 @@ _WORD_END = 0xFF
 
 @dataclass(frozen=True)
 class PieceModel:
-    """Pieces by id, and a trie over their bytes: ``256 * node + byte`` stands in ``branches`` just before the next node."""
+    """Pieces by id, and a byte trie in which node ``i + 1`` has ``branches[i] == 256 * parent + byte``."""
 
     spellings: pa.Array
     scores: np.ndarray
@@ -133,7 +133,10 @@ class Lattice:
         return forward
 
     def _best_paths(self, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Mark the edges and nodes of each word's best path. Of tied edges into a node the longest is last, and wins."""
+        """Mark the edges and nodes of each word's best path.
+
+        Of tied edges into a node the longest is last, and wins.
+        """
         lossless = np.flatnonzero(self._losses == 0)
         best_edge_into = np.full(len(self._first_edge_into), -1)
         np.maximum.at(best_edge_into, ends[lossless], lossless)

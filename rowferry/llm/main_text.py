@@ -56,7 +56,8 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
 def _parsed(html: pa.Array) -> tuple[list[list[str]], np.ndarray]:
     """The block texts of each page, and the features of all blocks."""
     pages = [Page(source) for source in html.to_pylist()]
-    return [[block.text for block in page.blocks] for page in pages], np.concatenate([page.features() for page in pages])
+    features = np.concatenate([page.features() for page in pages])
+    return [[block.text for block in page.blocks] for page in pages], features
 
 
 def _main_texts(html: pa.Array, tree: Tree) -> list[str]:

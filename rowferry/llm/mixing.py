@@ -83,7 +83,8 @@ def mixing_rates(
     names = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
     likeliest = F.get(names, F.expr("int(array_position(posteriors, array_max(posteriors))) - 1")).alias("domain")
     posteriors = F.map_from_arrays(names, "posteriors").alias("posteriors")
-    return _rated(docs, classifier, mixture, tokens).select("doc_id", "n_tokens", likeliest, posteriors, "rate", "copies")
+    rated = _rated(docs, classifier, mixture, tokens)
+    return rated.select("doc_id", "n_tokens", likeliest, posteriors, "rate", "copies")
 
 
 def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture, tokens: str | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ def encode_nbest(docs: DataFrame, model: PieceModel, n_best: int = 4, keep: Sequ
 
 
 def spell_out(encoded: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """One row per segmentation in the result of ``encode_nbest``: ``keep``, ``rank`` from 1, ``score``, ``piece_ids``."""
+    """A row per segmentation from ``encode_nbest``: ``keep``, ``rank`` from 1, ``score``, ``piece_ids``."""
     choices = "concat(array(named_struct('score', score, 'edits', array())), alternatives)"
     ranked = encoded.select(*keep, "piece_ids", F.posexplode(F.expr(choices)).alias("place", "choice"))
     edited = """aggregate(reverse(choice.edits), piece_ids, (ids, edit) ->
@@ -112,7 +112,10 @@ def _alternatives(lattice: Lattice, words: np.ndarray, piece_starts: np.ndarray,
         return []
     (_, best), *others = islice(lattice.search(words[open_words]), n_best)
     starts = piece_starts[open_words].tolist()
-    return [
-        (score - loss, [(at, at + len(old), new) for at, old, new in zip(starts, best, path, strict=True) if new != old])
-        for loss, path in others
-    ]
+
+    def edits(path: list[list[int]]) -> list[tuple]:
+        return [
+            (start, start + len(old), new) for start, old, new in zip(starts, best, path, strict=True) if new != old
+        ]
+
+    return [(score - loss, edits(path)) for loss, path in others]

@@ -87,7 +87,9 @@ def keep_quality(docs: DataFrame, model: KneserNey | None = None, bands: Bands =
 def _verdicts(docs: DataFrame, model: KneserNey | None, bands: Bands) -> DataFrame:
     keyed = docs.select(*_IDENTITY, content_key(docs, *_IDENTITY).alias("row_key"))
     base = Measures(", ".join(f"{name} long" for name in BASE_COLUMNS), _base_measures)
-    scores = (model or prose_model(docs)).score(keyed, ["doc_id", "lang", "row_key"], leave_one_out=not model, also=base)
+    scores = (model or prose_model(docs)).score(
+        keyed, ["doc_id", "lang", "row_key"], leave_one_out=not model, also=base
+    )
     scores = extend(store(scores), language="xxhash64(lang)", log_perplexity="nanvl(log_perplexity, NULL)")
     scores = scores.withColumn("base_failed", _fails_base(F.col("n_words"), F.col("n_repeat_words")))
     different = scores.where("NOT base_failed").select("language", "log_perplexity").distinct()

@@ -73,7 +73,7 @@ RULES: dict[str, Callable[[Ragged], np.ndarray]] = {
 
 
 def by_paragraph(docs: DataFrame) -> DataFrame:
-    """Sections for ``attribute_tokens``: each line with its line break, the first named ``lead`` and the rest ``body``."""
+    """Sections for ``attribute_tokens``: each line with its break, the first named ``lead``, the rest ``body``."""
 
     def section(line: Column, place: Column) -> Column:
         name = F.when(place == 0, "lead").otherwise("body")
@@ -95,14 +95,14 @@ def by_field(rows: DataFrame, *fields: str, separator: str = "\n") -> DataFrame:
 def attribute_tokens(docs: DataFrame, tokenizer: SpanTokenizer, rule: str = "majority") -> DataFrame:
     """Count the tokens of each ``text`` and of its ``sections``, consecutive stretches given as ``(name, length)``.
 
-    A token that touches several sections goes to the ``first``, to the ``last``, to the one with the ``majority`` of its
-    characters (the earliest on a tie), or to all in ``proportional`` fractions.
+    A token that touches several sections goes to the ``first``, to the ``last``, to the one with the ``majority`` of
+    its characters (the earliest on a tie), or to all in ``proportional`` fractions.
 
     Returns one row per input row, repeated rows and null ids included: ``doc_id``, ``n_tokens``, ``n_unassigned``
-    (tokens after the last section) and ``sections`` as ``(name, start, end, n_tokens, n_crossing)``, in code points from
-    0. Sections and unassigned tokens always add up to the document. A null text is empty and has no tokens, and a long
-    one is encoded whole. Null sections are none, a null or negative length is 0, and sections end where the text does.
-    Other columns are ignored, and no rows give no rows.
+    (tokens after the last section) and ``sections`` as ``(name, start, end, n_tokens, n_crossing)``, in code points
+    from 0. Sections and unassigned tokens always add up to the document. A null text is empty and has no tokens, and a
+    long one is encoded whole. Null sections are none, a null or negative length is 0, and sections end where the text
+    does. Other columns are ignored, and no rows give no rows.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")

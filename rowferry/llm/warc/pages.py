@@ -29,8 +29,9 @@ def register_warc(spark: SparkSession) -> None:
 def read_warc(spark: SparkSession, path: str, columns: str = COLUMNS, where: Column | str = "true") -> DataFrame:
     """The ``columns`` of the records under ``path`` that satisfy ``where``; see ``WarcSource``.
 
-    Tests of headers in ``where`` run in the reader, before any payload is inflated. Later filters run in Spark: it keeps
-    one reader for all uses of a DataFrame, so a filter pushed for one use would otherwise hold for the others too.
+    Tests of headers in ``where`` run in the reader, before any payload is inflated. Later filters run in Spark: it
+    keeps one reader for all uses of a DataFrame, so a filter pushed for one use would otherwise hold for the others
+    too.
     """
     register_warc(spark)
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
@@ -41,8 +42,8 @@ def read_warc(spark: SparkSession, path: str, columns: str = COLUMNS, where: Col
 def archive_pages(pages: DataFrame, path: str, min_payload_bytes: int = 0, fetched_at: datetime | None = None) -> None:
     """Add one record per row to the folder ``path``, with the whole ``html`` in UTF-8 as its payload.
 
-    Of equal payloads of at least ``min_payload_bytes``, the one with the smallest ``page_id`` is a ``response``, and the
-    others are ``revisit`` records that refer to it and store no payload. Smaller payloads are all responses.
+    Of equal payloads of at least ``min_payload_bytes``, the one with the smallest ``page_id`` is a ``response``, and
+    the others are ``revisit`` records that refer to it and store no payload. Smaller payloads are all responses.
 
     A null html is empty. A null ``url`` is ``about:blank``, and spaces and control characters in one are
     percent-encoded. A null id ranks last. Rows that tie for the smallest id are all responses, so a repeated row gives
@@ -63,7 +64,8 @@ def archive_pages(pages: DataFrame, path: str, min_payload_bytes: int = 0, fetch
 
 
 def page_index(spark: SparkSession, path: str) -> DataFrame:
-    """Per archived page: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` and ``url``.
+    """Per archived page: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` and
+    ``url``.
 
     Size and digest (SHA-1 in base 32) are measured on the payloads that are read back. A revisit has those of the
     response that it refers to, and that response's page as ``refers_to``; all three are null if it is not there.

@@ -23,7 +23,10 @@ class WarcError(ValueError):
 
 
 class Record:
-    """A record whose ``headers``, by lower-case name, are read. Its block can be read until the next one is asked for."""
+    """A record whose ``headers``, by lower-case name, are read.
+
+    Its block can be read until the next one is asked for.
+    """
 
     def __init__(self, stream: BinaryIO, offset: int):
         self.offset, self._stream = offset, stream

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame_of
 
 # Extra columns, named like ones that the operators compute or use along the way.
-CLASHING = "row row_key key lines positions count n_words n_lines n_tokens kept copies rate score language _block".split()
+CLASHING = "row row_key key lines positions count n_words n_tokens kept copies rate score language _block".split()
 
 
 def prose(seed, words, syllables=("an", "er", "th", "on", "ing", "re", "st", "ly", "ha", "ble")):

@@ -25,18 +25,24 @@ def test_decisions_take_effect_and_a_stopped_run_goes_on(spark, tmp_path, stop_o
     rows += [(key, prose(key, 200, german), "de") for key in range(40, 45)]
     rows += [(90, "too short"), (91, prose(91, 200).replace(" ", "### ")), (92, f"{prose(7, 200)} anth")]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    frame_of(spark, [(key, 1) for key in range(45)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    frame_of(spark, [(key, 1) for key in range(45)], "doc_id long, quality int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
 
     with stop_once("mixing"):
         corpus_pipeline.run(spark, folder, output)
     encoded = records(corpus_pipeline.run(spark, folder, output))
-    kept, shortened, unique, mixed, _ = (records(spark.read.parquet(f"{output}/{name}")) for name, _ in corpus_pipeline.STAGES)
+    kept, shortened, unique, mixed, _ = (
+        records(spark.read.parquet(f"{output}/{name}")) for name, _ in corpus_pipeline.STAGES
+    )
 
     assert sorted(row["doc_id"] for row in kept) == [*range(45), 92]
     assert [row["doc_id"] for row in shortened if "footer" in row["text"]] == [0]
     assert all(row["n_chars"] == len(row["text"]) for row in shortened)
     assert sorted(row["doc_id"] for row in unique) == list(range(45))
     assert 10 <= sum(row["lang"] == "de" for row in mixed) <= 15 and sum(row["lang"] == "en" for row in mixed) < 40
-    assert Counter(row["doc_id"] for row in encoded if row["decodes_exactly"]) == Counter(row["doc_id"] for row in mixed)
+    assert Counter(row["doc_id"] for row in encoded if row["decodes_exactly"]) == Counter(
+        row["doc_id"] for row in mixed
+    )
     with pytest.raises(RequestError):
         corpus_pipeline.run(spark, sample_folder(), output)

@@ -25,7 +25,9 @@ def likenesses(spark, pairs):
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     printed = odd_docs.select("doc_id", fingerprint("text").alias("print"))
-    assert_same_rows(records(printed), [{"doc_id": key, "print": summed_lane_by_lane(text)} for key, text, _ in ODD_ROWS])
+    assert_same_rows(
+        records(printed), [{"doc_id": key, "print": summed_lane_by_lane(text)} for key, text, _ in ODD_ROWS]
+    )
     assert no_docs.select(fingerprint("text")).collect() == []
 
 
@@ -36,7 +38,9 @@ def test_order_does_not_count_but_repeats_do(spark):
 
 def test_updates_equal_fingerprinting_anew(spark):
     first, _, rest = LONG_TEXT.partition("\n")
-    row = frame_of(spark, [(LONG_TEXT, first, "new\nnew", f"new\n{rest}\nnew")], "a string, b string, c string, d string")
+    row = frame_of(
+        spark, [(LONG_TEXT, first, "new\nnew", f"new\n{rest}\nnew")], "a string, b string, c string, d string"
+    )
     updated = insert_paragraphs(delete_paragraphs(fingerprint("a"), "b"), "c")
     owed = combine(delete_paragraphs(F.lit(None).cast("binary"), "b"), fingerprint("b"))
     assert tuple(row.select(updated == fingerprint("d"), owed).first()) == (True, bytes(2 * LANES))

@@ -37,7 +37,9 @@ def edited(draw, text, edits):
     words = text.split()
     for _ in range(edits):
         place = draw.randrange(len(words) + 1)
-        words[place : place + draw.randint(0, 1)] = draw.choices(["the", "of", prose(draw.random(), 1)], k=draw.randint(0, 2))
+        words[place : place + draw.randint(0, 1)] = draw.choices(
+            ["the", "of", prose(draw.random(), 1)], k=draw.randint(0, 2)
+        )
     return " ".join(words)
 
 
@@ -52,7 +54,9 @@ def borderline_texts(seed):
             yield " ".join(base.split()[: draw.randint(length // 2, length)]).upper()
 
 
-@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80), Similarity(1, 50), Similarity(2, 100)], ids=str)
+@pytest.mark.parametrize(
+    "similarity", [Similarity(3, 90), Similarity(5, 80), Similarity(1, 50), Similarity(2, 100)], ids=str
+)
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, scattered, similarity):
     monkeypatch.setattr(verify, "BLOCK_SETS", 8)
     texts = [*borderline_texts(similarity.percent), LONG_TEXT[5000:]]
@@ -88,7 +92,8 @@ def test_a_large_family_costs_candidates_in_proportion_to_its_size(spark):
     draw = random.Random(2)
     base = [draw.getrandbits(64) - 2**63 for _ in range(150)]
     rows = [(key, [*draw.sample(base, 148), draw.getrandbits(63)]) for key in range(3000)]
-    assert candidate_groups(frame_of(spark, rows, "set_id long, shingles array<long>"), Similarity()).count() < 3 * len(rows)
+    sets = frame_of(spark, rows, "set_id long, shingles array<long>")
+    assert candidate_groups(sets, Similarity()).count() < 3 * len(rows)
 
 
 def test_one_row_of_each_group_stays(odd_docs):

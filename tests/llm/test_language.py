@@ -22,7 +22,8 @@ def plain_kernel(first, second):
 
 
 def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
-    rows = [(key, prose(key, 8), "en") for key in range(6)] + [(key, prose(key, 8, OTHER_SYLLABLES), "xx") for key in range(6)]
+    rows = [(key, prose(key, 8), "en") for key in range(6)]
+    rows += [(key, prose(key, 8, OTHER_SYLLABLES), "xx") for key in range(6)]
     tested = ["Kozu, ÑA!", "thing 42 only", "er st", "q"]
     model = LanguageModel.fit(documents(spark, rows), longest_gram=3, ridge=0.1)
     gram = np.array([[plain_kernel(text, other) for _, other, _ in rows] for text in [row[1] for row in rows] + tested])
@@ -57,5 +58,8 @@ def test_a_language_is_never_left_without_a_landmark(spark):
 def test_held_out_accuracy(spark):
     folder = sample_folder("sf0.01")
     truth = {doc["doc_id"]: doc["lang"] for doc in query(folder, "FROM documents")}
-    right = [row["lang_pred"] == truth[row["doc_id"]] for row in records(predicted_languages(spark, folder)) if row["held_out"]]
+    right = [
+        row["lang_pred"] == truth[row["doc_id"]]
+        for row in records(predicted_languages(spark, folder)) if row["held_out"]
+    ]
     assert len(right) > len(truth) / 5 and sum(right) / len(right) > 0.98

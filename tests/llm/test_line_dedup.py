@@ -9,7 +9,17 @@ from rowferry.plans.sql import statements
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, ascii_lower, documents, least_id
 from tests.support import assert_same_rows, executed_plan, query, records, sample_folder
 
-LINES = ["ten  chars", " TEN  CHARS\r", "nine char", "École libre", "éCOLE LIBRE", "ÉCOLE libre\v", "ten  chars ", "😀" * 9, ""]
+LINES = [
+    "ten  chars",
+    " TEN  CHARS\r",
+    "nine char",
+    "École libre",
+    "éCOLE LIBRE",
+    "ÉCOLE libre\v",
+    "ten  chars ",
+    "😀" * 9,
+    "",
+]
 
 
 def line_by_line(rows, min_documents=2):

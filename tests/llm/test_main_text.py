@@ -34,7 +34,10 @@ def made_up_page(seed):
     [
         ("<p>a &amp;lt; b&#33;\n\t c&nbsp;d &eacute;&#x1F600; &unknown; </p>", ["a &lt; b! c d é😀 &unknown;"]),
         ('<title>t</title><script>s = "</p><p>x"</script><style>p{}</style><!-- <p>c -->shown', ["shown"]),
-        ("<p><b>un<i>closed<br>line<p>next</div></b> on<ul><li>one<li>two</ul>tail", ["unclosed line", "next on", "one", "two", "tail"]),
+        (
+            "<p><b>un<i>closed<br>line<p>next</div></b> on<ul><li>one<li>two</ul>tail",
+            ["unclosed line", "next on", "one", "two", "tail"],
+        ),
         ('<p title="a > b">1 < 2 <span hidden>no <span>never</span></span><svg/>yes<![odd[x]]>', ["1 < 2 yes"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         ("", []),

@@ -24,8 +24,12 @@ def classifier(spark):
 def blended(spark):
     """Mostly news, with code and law in changing shares."""
     shares = np.random.default_rng(0).dirichlet([0.2, 0.1, 0.7], 600)
-    parts = [zip(SYLLABLES.values(), (row * (20 + key % 90)).astype(int), strict=True) for key, row in enumerate(shares)]
-    return documents(spark, [(key, " ".join(prose(key, n, each) for each, n in part)) for key, part in enumerate(parts)])
+    parts = [
+        zip(SYLLABLES.values(), (row * (20 + key % 90)).astype(int), strict=True) for key, row in enumerate(shares)
+    ]
+    return documents(
+        spark, [(key, " ".join(prose(key, n, each) for each, n in part)) for key, part in enumerate(parts)]
+    )
 
 
 def shares_of(rows, factor):

@@ -61,5 +61,7 @@ def test_no_rows_and_only_empty_texts(spark, no_docs, piece_model):
 
 
 def test_the_library_decodes_what_the_job_encodes(spark, library):
-    decoded = {row["doc_id"]: library.decode(row["piece_ids"]) for row in records(best_segmentations(spark, sample_folder()))}
+    decoded = {
+        row["doc_id"]: library.decode(row["piece_ids"]) for row in records(best_segmentations(spark, sample_folder()))
+    }
     assert decoded == {doc["doc_id"]: doc["text"] for doc in query(sample_folder(), "FROM documents")}

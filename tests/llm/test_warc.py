@@ -32,7 +32,9 @@ CRAWL = [
         "Content-Type: application/http;\r\n msgtype=response",
         "WARC-IP-Address: 192.0.2.1",
     ),
-    plain_record("response", b"HTTP/1.1 404 No\r\n\r\n", "WARC-Target-URI: http://b.example/", "Content-Type: application/http"),
+    plain_record(
+        "response", b"HTTP/1.1 404 No\r\n\r\n", "WARC-Target-URI: http://b.example/", "Content-Type: application/http"
+    ),
     plain_record("resource", plain_record("response", b"nested")),
 ]
 
@@ -127,7 +129,9 @@ def test_pushed_filters_select_what_spark_would(spark, tmp_path):
 
 def test_large_files_are_split_and_small_ones_packed(spark, tmp_path):
     blocks = [random.Random(seed).randbytes(100_000) for seed in range(70)]
-    rows = frame_of(spark, [({"WARC-Type": "resource"}, block) for block in blocks], "headers map<string, string>, block binary")
+    rows = frame_of(
+        spark, [({"WARC-Type": "resource"}, block) for block in blocks], "headers map<string, string>, block binary"
+    )
     register_warc(spark)
     rows.coalesce(1).write.format("warc").mode("append").option("file_bytes", 4_000_000).save(str(tmp_path))
     assert len(list(tmp_path.glob("part-*"))) == 2 and len(read_in_place(tmp_path)) == 1
