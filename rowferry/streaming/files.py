@@ -81,7 +81,9 @@ class _Keyed:
             current = self._database.with_tables({changes.table.name: self._overlay.read(batch_id)})
             changes = self._with_references_checked(changes, current)
         commits = {self._overlay.changed: self._overlay.changes(touched, apply_in_order(rows, changes))}
-        return skip_existing_inserts(rows, changes) if self._request.mode in ("insert", "truncate") else changes, commits
+        if self._request.mode in ("insert", "truncate"):
+            changes = skip_existing_inserts(rows, changes)
+        return changes, commits
 
     def _with_references_checked(self, changes: ChangeSet, current: Database) -> ChangeSet:
         """A new row may refer to another of its batch, so setting one aside may orphan more."""
@@ -107,8 +109,9 @@ class _Rewritten:
         self._versions = BatchTable(out, name, database.catalog.table(name).schema)
 
     def read(self, before: float = math.inf) -> DataFrame:
-        latest = self._versions.batch_ids(before)[-1:]
-        return self._versions.read_batches(latest).drop("_batch") if latest else self._database.read(self._versions.name)
+        if latest := self._versions.batch_ids(before)[-1:]:
+            return self._versions.read_batches(latest).drop("_batch")
+        return self._database.read(self._versions.name)
 
     def apply(self, changes: ChangeSet, batch_id: int) -> tuple[ChangeSet, Commits]:
         current = self._database.with_tables({changes.table.name: self.read(batch_id)})

@@ -75,7 +75,9 @@ def test_load_levels_have_one_layout_at_every_depth(spark, tmp_path, out):
     rows = [dict.fromkeys(MEMBERS.names) | {"member_id": key, "referred_by": by} for key, by in referrers.items()]
     JOBS["row_load_order"](spark, write_tables(tmp_path, members=rows), out.root)
     levels = {
-        folder.name: [level for file in sorted(folder.glob("part-*")) for level in pq.read_table(file)["load_level"].to_pylist()]
+        folder.name: [
+            level for file in sorted(folder.glob("part-*")) for level in pq.read_table(file)["load_level"].to_pylist()
+        ]
         for folder in Path(out.path("members")).glob("has_level=*")
     }
     assert levels == {"has_level=true": list(range(300)), "has_level=false": [None, None]}

@@ -69,7 +69,9 @@ def arriving_log(spark, inbox, *pushes):
 
 
 def deliver(inbox, *lines):
-    rows = [(push, line_no, START + datetime.timedelta(hours=hour), json.dumps(line)) for push, line_no, hour, line in lines]
+    rows = [
+        (push, line_no, START + datetime.timedelta(hours=hour), json.dumps(line)) for push, line_no, hour, line in lines
+    ]
     pq.write_table(arrow_table(rows, LINES_SCHEMA), inbox / f"{len(list(inbox.iterdir())):03}.parquet")
 
 
@@ -122,7 +124,7 @@ def pushed_files(database, name, request, out, inbox, *files):
     for number, lines in enumerate(files):
         (inbox / f"{9 - number}").write_text("".join(f"{line}\n" for line in lines))
         rows = push_arriving_files(database, name, str(inbox), request, out).drain()
-    return tuples(rows), [reason for (reason,) in tuples(out.spark.read.parquet(out.path("unapplied")).select("reason"))]
+    return tuples(rows), sorted(line["reason"] for line in records(out.spark.read.parquet(out.path("unapplied"))))
 
 
 @pytest.mark.parametrize(
@@ -152,7 +154,13 @@ def test_files_add_to_a_keyless_table(spark, out, tmp_path, mode, expected):
 @pytest.mark.parametrize(
     ("name", "request_", "lines", "ids", "reasons"),
     [
-        ("tag", Push("insert"), ['{"id":3,"box_id":9}', '{"id":4,"parent_id":3}', '{"id":5,"parent_id":5}'], [1, 2, 5], ["orphan"] * 2),
+        (
+            "tag",
+            Push("insert"),
+            ['{"id":3,"box_id":9}', '{"id":4,"parent_id":3}', '{"id":5,"parent_id":5}'],
+            [1, 2, 5],
+            ["orphan"] * 2,
+        ),
         ("tag", Push("upsert"), ['{"id":2,"parent_id":2}', '{"id":2,"box_id":9}'], [1, 2], ["orphan"]),
         ("tag", Push("insert", disable_constraints=True), ['{"id":3,"box_id":9}'], [1, 2, 3], []),
         ("box", Push("delete"), ['{"id":1}', '{"id":2}'], [1, 3], ["referenced"]),
