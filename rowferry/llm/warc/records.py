@@ -100,7 +100,7 @@ class _Member(io.RawIOBase):
 
 
 def read_records(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
-    """The records of a plain or gzipped archive from byte ``start``, where one must begin, that begin before ``end``."""
+    """The records of a plain or gzipped archive, from the one at byte ``start`` to the last begun before ``end``."""
     file.seek(start)
     is_packed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     file.seek(start)
