@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import numpy as np
 
@@ -167,18 +168,20 @@ class Page(HTMLParser):
         return depth_change.cumsum()[:-1] > 0
 
     def _furniture(self, words: np.ndarray, tags: list[str]) -> list[_Element]:
-        """Whatever its name, an element is none if it holds the title and is the article or nearly the page."""
-        before, title = np.concatenate([[0], words.cumsum()]).tolist(), tags.index("h1") if "h1" in tags else -1
+        """Whatever its name, an element is none if it holds a title and is the article or nearly the page."""
+        before = list(accumulate(words.tolist(), initial=0))
+        titles_before = list(accumulate((tag == "h1" for tag in tags), initial=0))
 
         def wraps_page(element: _Element) -> bool:
             has_most_words = before[element.end] - before[element.first] > 0.8 * before[-1]
-            return element.first <= title < element.end and (has_most_words or element.tag in ("article", "main"))
+            has_title = titles_before[element.end] > titles_before[element.first]
+            return has_title and (has_most_words or element.tag in ("article", "main"))
 
         return [element for element in self._elements if element.is_furniture and not wraps_page(element)]
 
     def _article(self, plain_words: np.ndarray) -> list[_Element]:
         """The ``article`` element with the most unlinked words, or else whatever is named like one and has some."""
-        before = np.concatenate([[0], plain_words.cumsum()]).tolist()
+        before = list(accumulate(plain_words.tolist(), initial=0))
         words = {each: before[each.end] - before[each.first] for each in self._elements if each.is_article}
         named = [element for element in words if words[element]]
         articles = [element for element in named if element.tag == "article"]

@@ -22,7 +22,7 @@ from rowferry.llm.tasks import Columns, map_chunks
 BLOCK_SEPARATOR = "\n\n"
 
 
-def fit_block_tree(labelled: DataFrame, sample_blocks: int = 100_000, depth: int = 8, leaf_rows: int = 10) -> Tree:
+def fit_block_tree(labelled: DataFrame, sample_blocks: int = 100_000, depth: int = 14, leaf_rows: int = 5) -> Tree:
     """Learn from pages with their ``html`` and ``main_text``, the wanted blocks joined by blank lines.
 
     At most ``sample_blocks`` blocks are used, chosen by hash. Nulls are empty texts. Without any block, the tree keeps
