@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import Ragged, code_points, overlaps, window_hashes
 from rowferry.llm.rows import broadcast_if_few, spread, store, whole_text
 from rowferry.llm.tasks import Columns, map_chunks, sum_chunks
+from rowferry.operators.ordering import rank_rows
 
 UNDETERMINED = "und"
 # N-grams are told apart by a hash of this width, which bounds a spectrum and the model however long the texts are.
@@ -133,8 +134,8 @@ def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     """``lang``, ``text`` and ``rank`` in its language. Hashes are ranked, so only the chosen texts are shuffled."""
     usable = labelled.select(F.col("lang").cast("string"), whole_text()).where(F.col("lang").isNotNull())
     usable = usable.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = usable.select("lang", "draw").distinct().withColumn("rank", rank)
+    draws = store(usable.selectExpr("lang AS _key", "draw").distinct())
+    ranked = rank_rows(draws, ["draw"]).selectExpr("_key AS lang", "draw", "_rank AS rank")
     chosen = broadcast_if_few(store(ranked.where(F.col("rank") <= rows_per_language)))
     return store(usable.join(chosen, ["lang", "draw"]).dropDuplicates(["lang", "draw"]).drop("draw"))
 
