@@ -101,6 +101,28 @@ def differing(names: Iterable[str], left: str, right: str) -> str:
     return names_where({name: f"NOT ({left}.{quote(name)} <=> {right}.{quote(name)})" for name in names})
 
 
+def row_hash(schema: T.StructType) -> str:
+    """128 bits that stand for a whole row. Unlike a plain ``xxhash64`` they tell where its nulls are, at any depth."""
+    row = _with_nulls_marked(packed(schema.names), schema)
+    return struct_of({half: f"xxhash64({seed}, {row})" for seed, half in enumerate(("high", "low"))})
+
+
+def _with_nulls_marked(value: str, data_type: T.DataType) -> str:
+    match data_type:
+        case T.StructType():
+            parts = [_with_nulls_marked(f"{value}.{quote(field.name)}", field.dataType) for field in data_type]
+        case T.ArrayType():
+            item = _with_nulls_marked("item", data_type.elementType)
+            parts = [f"size({value})", f"transform({value}, item -> {item})"]
+        case T.MapType():
+            pair = T.StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+            entries = f"transform(map_entries({value}), item -> {_with_nulls_marked('item', pair)})"
+            parts = [f"size({value})", f"array_sort({entries})"]
+        case _:
+            parts = [value]
+    return struct_of({f"part{place}": part for place, part in enumerate([f"{value} IS NULL", *parts])})
+
+
 def comma_list(array: str) -> str:
     return f"array_join({array}, ',')"
 
