@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rowferry.operators.frames import look_up, summarize
-from rowferry.sources.storage import materialize
+from rowferry.sources.storage import materialize, releases_scratch
 
 MERGE_HOPS = 3
 
 
+@releases_scratch
 def components(edges: DataFrame) -> DataFrame:
     """Label the ends ``a`` and ``b`` of undirected edges: ``_key`` and ``component``, one of its component's nodes.
 
@@ -26,7 +27,7 @@ def components(edges: DataFrame) -> DataFrame:
     labels = merges.pop() if merges else edges.selectExpr("a AS _key", "b AS component")
     while merges:
         labels = _followed(merges.pop(), labels)
-    return materialize(labels)
+    return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,3 +104,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def releases_scratch(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many passes store its result, and then remove the scratch tables of those passes."""
+
+    @wraps(compute)
+    def run(rows: DataFrame, /, *arguments, **options) -> DataFrame:
+        with closing(ScratchFolder(rows.sparkSession)) as passes:
+            with passes.in_use():
+                result = compute(rows, *arguments, **options)
+            return materialize(result)
+
+    return run

@@ -12,6 +12,7 @@ from rowferry.operators import cascade, conflicts, hierarchy, mutate, subset
 from rowferry.operators.components import components
 from rowferry.operators.constraints import check_inserted_references
 from rowferry.plans.film_hire import RENTALS, database, push_log, stored
+from rowferry.sources import storage
 from tests.model import pushes as brute_force
 from tests.model.world import World, grouped
 from tests.odd_tables import write_tables
@@ -57,6 +58,22 @@ def test_components_of_paths_and_a_hub(spark, scattered, nodes):
     assert sorted([node for node, _ in rows] for rows in labels.values()) == sorted(map(sorted, groups))
 
 
+@pytest.mark.parametrize(
+    "walk",
+    [
+        hierarchy.load_levels,
+        lambda links: hierarchy.with_ancestors(links.where("_key = 9"), links),
+        lambda links: components(links.toDF("a", "b")),
+    ],
+    ids=["levels", "ancestors", "components"],
+)
+def test_a_walk_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, monkeypatch, walk):
+    monkeypatch.setattr(storage, "shared_folder", lambda session: str(tmp_path))
+    result = walk(links_of(spark, range(10), [None, *range(9)]))
+    assert len(list(tmp_path.glob("*/*"))) == 1
+    assert tuples(result.select("_key")) == [(node,) for node in range(10)]
+
+
 @pytest.fixture
 def family(spark):
     """A line of descent that alternates between two self-relations."""
