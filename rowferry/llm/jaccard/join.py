@@ -10,7 +10,7 @@ from xxhash import xxh3_128_digest
 from rowferry.llm.arrays import Ragged
 from rowferry.llm.jaccard.candidates import candidate_groups, contested
 from rowferry.llm.jaccard.segments import Similarity
-from rowferry.llm.jaccard.verify import connecting_edges
+from rowferry.llm.jaccard.verify import connecting_edges, linked_rows
 from rowferry.llm.rows import broadcast_if_few, content_key, one_per_key, rows_matching, spread, store, whole_text
 from rowferry.llm.tasks import Columns, map_chunks
 from rowferry.operators.components import components
@@ -21,7 +21,9 @@ _CHUNK_BYTES = 4 << 20
 _SIDES = ("resident", "guest")
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach from it.
 
     Words lie between ASCII white space, with A to Z in lower case, and texts are read whole. No link is lost and none
@@ -30,9 +32,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A text that is null or has no word has no shingle and links to nothing. Repeated rows, and rows that share an id,
     are each grouped by their own text and returned. Null ids rank last, so only a group without any id has a null
     ``component_id``. Other columns are ignored, and no rows give no rows.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row links to directly. Equal sets cost nothing
+    more, but the work on a family of different near copies then grows with the square of its size, in parallel tiles.
     """
-    component = "IF(n_shingles = 0, doc_id, keeper.doc_id) AS component_id"
-    return _with_keepers(docs, similarity).selectExpr("doc_id", "n_shingles", component)
+    columns = ["doc_id", "n_shingles", "IF(n_shingles = 0, doc_id, keeper.doc_id) AS component_id"]
+    return _with_keepers(docs, similarity, count_links).selectExpr(*columns, *(["n_links"] if count_links else []))
 
 
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -48,7 +53,7 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     return kept if repeated.isEmpty() else kept.union(one_per_key(rows_matching(docs, row_key, repeated), row_key))
 
 
-def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_keepers(docs: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
     """Equal sets are one from the start. A set is known by the ``row_id`` of one row that has it, its ``set_id``."""
     texts = spread(docs.select("doc_id", content_key(docs, *_IDENTITY).alias("row_key"), whole_text()))
     signed = store(extend(_signed(texts, similarity), row_id="monotonically_increasing_id()"))
@@ -60,7 +65,10 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     placements = unpivot(rows_matching(signed, signed["row_id"], copies, "left_anti"), [], map(_placement, _SIDES))
     suspects = contested(placements.where("size(signatures) > 0")).selectExpr("placement DIV 2")
     sets = _shingle_sets(texts, store(rows_matching(rows, rows["row_id"], suspects)), similarity)
-    labels = components(connecting_edges(candidate_groups(sets, similarity), sets, similarity))
+    groups = candidate_groups(sets, similarity)
+    labels = components(connecting_edges(groups, sets, similarity))
+    if count_links:
+        rows = _with_link_counts(rows, groups, sets, similarity)
 
     grouped = extend(look_up(rows, "set_id", labels), component="coalesce(component, set_id)")
     keepers = summarize(
@@ -69,6 +77,13 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return skew_join(grouped, keepers, ["component"])
 
 
+def _with_link_counts(rows: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    copies = summarize(rows, ["set_id"], copies="count(*)")
+    linked = copies.join(linked_rows(groups, sets.join(copies, "set_id"), similarity), "set_id", "left")
+    counts = store(linked.selectExpr("set_id", "copies - 1 + coalesce(linked, 0) AS n_links"))
+    return extend(skew_join(rows, counts, ["set_id"]), n_links="IF(n_shingles = 0, 0, n_links)")
+
+
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's set as a digest and as the signatures of its segments.
 

@@ -19,6 +19,7 @@ from rowferry.operators.frames import extend, skew_join, summarize
 
 # A tile compares two blocks, each with about this many sets or this many shingles, whichever is reached first.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 19
+_TILE = ("centre", "low_block", "high_block")
 
 
 def connecting_edges(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -38,11 +39,29 @@ def connecting_edges(groups: DataFrame, sets: DataFrame, similarity: Similarity)
     def forest(tile: pa.Table) -> pa.Table:
         return _spanning_forest(tile, similarity)
 
-    tiles = skew_join(_tiled(checked), members, ["member"]).groupBy("centre", "low_block", "high_block")
+    tiles = skew_join(_tiled(checked).drop("block"), members, ["member"]).groupBy(*_TILE)
     stars = checked.where("is_linked").selectExpr("member AS a", "centre AS b")
     return stars.unionByName(tiles.applyInArrow(forest, "a long, b long"))
 
 
+def linked_rows(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``set_id`` with a link, ``linked``: the sum of the ``copies`` of all other sets that it links to.
+
+    Here every member is compared with its whole group. Two sets may meet in several groups, and count only in the one
+    with the least centre. A set is in no more groups than it has signatures.
+    """
+    everyone = groups.unionByName(groups.selectExpr("centre", "centre AS member").distinct())
+    members = summarize(everyone, ["member"], centres="collect_set(centre)")
+    members = store(members.join(sets.withColumnRenamed("set_id", "member"), "member"))
+    sizes = members.selectExpr("member", "size(shingles) AS size", "false AS is_linked")
+
+    def count(tile: pa.Table) -> pa.Table:
+        return _link_counts(tile, similarity)
+
+    tiles = skew_join(_tiled(store(skew_join(everyone, sizes, ["member"]))), members, ["member"]).groupBy(*_TILE)
+    return summarize(tiles.applyInArrow(count, "set_id long, linked long"), ["set_id"], linked="sum(linked)")
+
+
 def _tiled(checked: DataFrame) -> DataFrame:
     """Deal a group's stragglers to its first blocks and the others to the rest, and pair the first with all."""
     share = f"greatest(1 / {BLOCK_SETS}, least(size / {BLOCK_SHINGLES}, 1))"
@@ -58,18 +77,41 @@ def _tiled(checked: DataFrame) -> DataFrame:
         block="IF(is_linked, loose + pmod(hash(member), settled), pmod(hash(member), loose))",
     )
     met = dealt.selectExpr("*", "explode(sequence(0, IF(is_linked, loose, loose + settled) - 1)) AS partner")
-    return met.selectExpr(
-        "centre", "member", "is_linked", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block"
-    )
+    paired = extend(met, low_block="least(block, partner)", high_block="greatest(block, partner)")
+    return paired.select(*_TILE, "block", "member", "is_linked")
 
 
-def _spanning_forest(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    ids, sets = tile["member"].to_numpy(), Ragged.of_lists(tile["shingles"].combine_chunks())
-    stragglers = np.flatnonzero(~tile["is_linked"].to_numpy())
+def _lists(tile: pa.Table, name: str) -> Ragged:
+    return Ragged.of_lists(tile[name].combine_chunks())
+
+
+def _links(sets: Ragged, rows: np.ndarray, columns: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Whether each of the sets at ``rows`` links to each of those at ``columns``."""
     _, numbers, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
     shared = sets.holding(numbers).where(holders[numbers] > 1)
-    linked = similarity.links(overlaps(shared.take(stragglers), shared), sets.sizes[stragglers, None], sets.sizes)
-    rows, others = np.nonzero(linked)
+    common = overlaps(shared.take(rows), shared.take(columns))
+    return similarity.links(common, sets.sizes[rows, None], sets.sizes[columns])
+
+
+def _link_counts(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    ids, copies, blocks = (tile[name].to_numpy() for name in ("member", "copies", "block"))
+    centre, low_block, high_block = (tile[name][0].as_py() for name in _TILE)
+    low, high = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
+    centres = _lists(tile, "centres")
+    earlier = centres.where(centres.values < centre)
+    counts_here = overlaps(earlier.take(low), earlier.take(high)) == 0
+    if low_block == high_block:
+        counts_here = np.triu(counts_here, 1)
+    links = counts_here & _links(_lists(tile, "shingles"), low, high, similarity)
+    linked = np.zeros(len(ids), np.int64)
+    linked[low] += links @ copies[high]
+    linked[high] += copies[low] @ links
+    return pa.table({"set_id": ids[linked > 0], "linked": linked[linked > 0]})
+
+
+def _spanning_forest(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    ids, stragglers = tile["member"].to_numpy(), np.flatnonzero(~tile["is_linked"].to_numpy())
+    rows, others = np.nonzero(_links(_lists(tile, "shingles"), stragglers, np.arange(len(ids)), similarity))
     roots = _roots(len(ids), stragglers[rows], others)
     joined = roots != np.arange(len(ids))
     return pa.table({"a": ids[joined], "b": ids[roots[joined]]})

@@ -17,20 +17,22 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, ascii_lower, documents, least_
 from tests.support import assert_same_rows, frame_of, query, records, sample_folder
 
 
-def by_all_pairs(rows, similarity):
+def by_all_pairs(rows, similarity, count_links=False):
     def shingles(words):
         starts = range(max(len(words) - similarity.shingle_words, 0) + 1) if words else ()
         return {tuple(words[start : start + similarity.shingle_words]) for start in starts}
 
     sets = [shingles(words_of(ascii_lower(row[1] or ""))) for row in rows]
-    labels = list(range(len(rows)))
+    labels, links = list(range(len(rows))), np.zeros(len(rows), int)
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         common = len(a & b)
-        if common and 100 * common >= similarity.percent * (len(a) + len(b) - common) and labels[i] != labels[j]:
+        if common and 100 * common >= similarity.percent * (len(a) + len(b) - common):
             labels = [labels[i] if label == labels[j] else label for label in labels]
-    for row, own, label in zip(rows, sets, labels, strict=True):
+            links[[i, j]] += 1
+    for row, own, label, n_links in zip(rows, sets, labels, links.tolist(), strict=True):
         group = [other[0] for other, same in zip(rows, labels, strict=True) if same == label]
-        yield {"doc_id": row[0], "n_shingles": len(own), "component_id": least_id(group)}
+        counted = {"n_links": n_links} if count_links else {}
+        yield {"doc_id": row[0], "n_shingles": len(own), "component_id": least_id(group), **counted}
 
 
 def edited(draw, text, edits):
@@ -64,6 +66,14 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, scattered, similari
     assert_same_rows(records(near_duplicate_groups(documents(spark, rows), similarity)), by_all_pairs(rows, similarity))
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(verify, "BLOCK_SETS", 8)
+    texts, similarity = list(borderline_texts(7)), Similarity(2, 70)
+    rows = [*ODD_ROWS, *enumerate(texts + texts[::5], 20)]
+    counted = near_duplicate_groups(documents(spark, rows), similarity, count_links=True)
+    assert_same_rows(records(counted), by_all_pairs(rows, similarity, count_links=True))
+
+
 @given(st.integers(1, 10**7), st.integers(1, 100), st.floats(0, 1))
 def test_sizes_that_can_link_share_a_band_with_enough_segments(size, percent, slack):
     other = size + int(slack * (100 * size // percent - size))
@@ -102,8 +112,9 @@ def test_one_row_of_each_group_stays(odd_docs):
     assert_same_rows(records(keep_one_per_group(odd_docs)), [copies[0], *(row for row in rows if row not in copies)])
 
 
-def test_no_rows(no_docs):
-    assert near_duplicate_groups(no_docs).count() == 0
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_rows(no_docs, count_links):
+    assert near_duplicate_groups(no_docs, count_links=count_links).count() == 0
 
 
 def test_the_job_equals_its_statement(spark):
