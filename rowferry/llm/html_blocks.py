@@ -47,6 +47,9 @@ _FURNITURE_NAMES = re.compile(
 _ARTICLE_NAMES = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
 _NAME_BREAKS = re.compile(r"[\W\d_]+|(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>|.*)", re.DOTALL)
+# Eight digits are beyond every code point already, and Python refuses to convert thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -72,7 +75,8 @@ class Block:
 class Page(HTMLParser):
     """The ``blocks`` of one page: its visible text, cut wherever a block-level element starts or ends.
 
-    Broken markup is taken as browsers roughly do: open elements end with their parent, and stray end tags do nothing.
+    Broken markup is taken as browsers roughly do: open elements end with their parent, stray end tags do nothing, and
+    a tag or comment that never ends shows nothing.
     """
 
     def __init__(self, html: str):
@@ -81,9 +85,9 @@ class Page(HTMLParser):
         self._elements = [_Element("", None, 0)]
         self._current, self._open = self._elements[0], Counter()
         self._text, self._linked_characters, self._in_link = [], 0, False
-        self._unseen_tag, self._unseen_depth = None, 0
-        self.feed(html)
-        self.close()
+        self._unseen_tag, self._open_unseen = None, Counter()
+        # The space flushes the last text. close() would also spell out unended tags, in quadratic time.
+        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html) + " ")
         while self._current:
             self._end_element()
 
@@ -100,32 +104,39 @@ class Page(HTMLParser):
         return np.column_stack([own, padded[:-2], padded[2:], *flags])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen_depth:
-            self._unseen_depth += tag == self._unseen_tag
+        if self._unseen_tag:
+            self._open_unseen[tag] += 1
         elif tag in _BLOCKS:
             self._start_element(tag, dict(attrs))
         elif tag in _UNSEEN or (tag not in _VOID and _is_hidden(dict(attrs))):
-            self._unseen_tag, self._unseen_depth = tag, 1
+            self._unseen_tag, self._open_unseen = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in dict(attrs)
         elif tag == "br":
             self._text.append(" ")
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen_depth:
-            self._unseen_depth -= tag == self._unseen_tag
+        if self._unseen_tag and self._open_unseen[tag]:
+            self._open_unseen[tag] -= 1
+            if not self._open_unseen[self._unseen_tag]:
+                self._unseen_tag = None
         elif tag == "a":
             self._in_link = False
         elif self._open[tag]:
+            self._unseen_tag = None
             while self._end_element() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen_depth:
+        if not self._unseen_tag:
             self._text.append(data)
             if self._in_link:
                 self._linked_characters += sum(map(len, data.split()))
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Browsers also end a comment at ``<!-->`` and ``--!>``."""
+        return _COMMENT.match(self.rawdata, i).end()
+
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Browsers take ``<![`` for a comment, where the base class may raise."""
         return self.parse_bogus_comment(i, report)

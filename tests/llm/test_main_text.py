@@ -49,6 +49,22 @@ def test_blocks(html, blocks):
     assert Page(html).features().shape == (len(blocks), len(FEATURES))
 
 
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ("<div><span hidden>no</div><p>one<form><button><div>no</div>never</form>two", ["one", "two"]),
+        (f"<p>&#{'9' * 5000};&#{'0' * 5000}65; &amp", ["\ufffdA &"]),
+        ("<!-->one <!-- no --!>two <", ["one two <"]),
+        ("<p>cut off " + "<a " * 50_000, ["cut off"]),
+        ("<p>cut off " + "<!-- a > " * 50_000, ["cut off"]),
+    ],
+    ids=["unclosed and unseen", "overlong references", "odd comments", "unended tags", "unended comments"],
+)
+def test_damaged_pages(html, blocks):
+    """The damage is made up for the test."""
+    assert [block.text for block in Page(html).blocks] == blocks
+
+
 def test_features_tell_neighbours_and_places():
     page = Page(
         '<form><div class="topNav"><a href="/">ab</a> cd</div><article><header><h1>title</h1></header>'
