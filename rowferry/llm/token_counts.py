@@ -10,11 +10,14 @@ import base64
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 class SpanTokenizer:
     """A byte-level BPE vocabulary that tells which characters each token covers."""
 
-    encoding: tiktoken.Encoding
+    ranks: dict[bytes, int]
+    pattern: str
     characters_begun: np.ndarray
     starts_inside_character: np.ndarray
 
@@ -44,10 +48,10 @@ class SpanTokenizer:
         begun, inside = np.zeros((2, max(ids) + 1), np.int64)
         begun[ids] = spelled.holding(starts_character(spelled.values)).sums()
         inside[ids] = [b"\x80" <= token < b"\xc0" for token in ranks]
-        return cls(tiktoken.Encoding("spans", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), begun, inside)
+        return cls(ranks, pattern, begun, inside)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        ids = [self.encoding.encode_to_numpy(text, disallowed_special=()) for text in texts.to_pylist()]
+        ids = [self._ids(text) for text in texts.to_pylist()]
         return Ragged.of_sizes(np.concatenate(ids), [len(row) for row in ids])
 
     def spans(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +60,22 @@ class SpanTokenizer:
         ends = np.cumsum(begun)
         return ends - begun - self.starts_inside_character[ids], ends
 
+    def _ids(self, text: str) -> np.ndarray:
+        """tiktoken's own splitter runs out of stack on a million blanks in a row; such a text is split here instead."""
+        try:
+            return self._splitting.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            stretches = (found[0] for found in regex.finditer(self.pattern, text))
+            return np.fromiter(chain.from_iterable(map(self._merging.encode_ordinary, stretches)), np.uint32)
+
+    @cached_property
+    def _splitting(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("splitting", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def _merging(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("merging", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+
 
 def _all_to_highest(merit: Ragged) -> np.ndarray:
     shares = np.zeros(len(merit.values))

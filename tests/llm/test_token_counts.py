@@ -3,6 +3,7 @@ import random
 from itertools import accumulate, pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -75,6 +76,12 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs, tokenizer, spans_of):
     assert attribute_tokens(by_paragraph(no_docs), tokenizer).count() == 0
 
 
+def test_over_a_million_blanks_in_a_row(tokenizer, spans_of):
+    text = "Naïve start," + "\n" * 1_100_001 + " and it's the end 😀"
+    starts, ends = tokenizer.spans(tokenizer.encode(pa.array([text])).values)
+    assert list(zip(starts.tolist(), ends.tolist(), strict=True)) == spans_of(text)
+
+
 def test_paragraphs_add_up_to_their_documents(spark, spans_of):
     totals = paragraph_token_counts(spark, sample_folder()).groupBy("doc_id").sum("n_tokens")
     docs = query(sample_folder(), "FROM documents")
