@@ -6,7 +6,7 @@ import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from heapq import heappop, heappush
-from itertools import count
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,10 @@ _WORD_END = 0xFF
 
 @dataclass(frozen=True)
 class PieceModel:
-    """Pieces by id, and a byte trie in which node ``i + 1`` has ``branches[i] == 256 * parent + byte``."""
+    """Pieces by id, and a byte trie in which node ``i + 1`` has ``branches[i] == 256 * parent + byte``.
+
+    ``separable[256 * a + b]`` says that every segmentation has a border between the bytes ``a`` and ``b``.
+    """
 
     spellings: pa.Array
     scores: np.ndarray
@@ -34,6 +37,7 @@ class PieceModel:
     unknown_id: int
     branches: pd.Index
     piece_at_node: np.ndarray
+    separable: np.ndarray
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
@@ -55,12 +59,13 @@ class PieceModel:
             raise ValueError("the model has pieces that span two words")
 
         spellings = [special.get(piece, name.encode()) for piece, name in enumerate(names)]
-        branches, ends = {}, {}
+        branches, ends, separable = {}, {}, np.tile(starts_character(np.arange(256)), 256)
         for piece in (piece for piece in ids if piece not in special):
             node = 0
             for byte in spellings[piece]:
                 node = branches.setdefault(256 * node + byte, len(branches) + 1)
             ends[node] = piece
+            separable[[256 * a + b for a, b in pairwise(spellings[piece])]] = False
         return cls(
             spellings=pa.array(spellings, pa.large_binary()),
             scores=np.array(model.get_score(ids)),
@@ -69,6 +74,7 @@ class PieceModel:
             unknown_id=model.unk_id(),
             branches=pd.Index(list(branches)),
             piece_at_node=np.array([ends.get(node, -1) for node in range(len(branches) + 1)], np.int32),
+            separable=separable,
         )
 
     def decode(self, ids: Ragged) -> list[str]:

@@ -73,7 +73,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel, keep: Sequence[str] = ("do
 
 
 def _encode(texts: pa.Array, model: PieceModel, n_best: int) -> Columns:
-    words, spellings = _words(texts)
+    words, spellings = _words(texts, model)
     lattice = Lattice(spellings, model)
     by_word = lattice.best_pieces.take(words.values)
     best = Ragged(by_word.values, by_word.offsets[words.offsets])
@@ -89,12 +89,15 @@ def _encode(texts: pa.Array, model: PieceModel, n_best: int) -> Columns:
     }
 
 
-def _words(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """Each text as numbers of words, and the bytes of those. A word includes the spaces before it."""
+def _words(texts: pa.Array, model: PieceModel) -> tuple[Ragged, Ragged]:
+    """Each text as numbers of words, and the bytes of those.
+
+    A word ends wherever no piece can reach on, so scripts without spaces fall into short words too.
+    """
     data = utf8(texts)
     data = data.prefixed(SPACE, np.minimum(data.sizes, 1))
-    is_space, is_border = data.values == SPACE, np.zeros(len(data.values) + 1, bool)
-    is_border[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_border = np.zeros(len(data.values) + 1, bool)
+    is_border[1:-1] = model.separable[256 * data.values[:-1].astype(np.uint16) + data.values[1:]]
     is_border[data.offsets] = True
     borders = np.flatnonzero(is_border)
     words = Ragged(data.values, borders).to_binary().dictionary_encode()

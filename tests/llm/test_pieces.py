@@ -2,9 +2,11 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from rowferry.llm import pieces
 from rowferry.llm.jobs import best_segmentations
 from rowferry.llm.pieces import decode_pieces, encode_nbest, spell_out
 from tests.llm.corpus import ODD_ROWS, documents
@@ -30,7 +32,7 @@ def every_segmentation(library, marked):
 @pytest.mark.parametrize("n_best", [1, 3, 10])
 def test_the_best_of_all_segmentations_are_found(spark, piece_model, library, n_best):
     draw = random.Random(n_best)
-    bits = [" the", "in", "  ", " a", "\n", "é", "𠀀", "aa", ".\r", " on"]
+    bits = [" the", "in", "  ", " a", "\n", "é", "𠀀", "aa", ".\r", " on", "日本", "ст", "7,"]
     texts = ["a", "on on on on", *("".join(draw.choices(bits, k=draw.randint(1, 5))) for _ in range(80))]
     ranked = records(spell_out(encode_nbest(documents(spark, enumerate(texts)), piece_model, n_best)).orderBy("rank"))
     for number, text in enumerate(texts):
@@ -48,6 +50,12 @@ def test_every_segmentation_of_odd_rows_decodes_to_its_text(odd_docs, piece_mode
     assert_same_rows(records(decode_pieces(spell_out(encoded), piece_model)), expected)
 
 
+def test_a_long_text_without_spaces_needs_only_a_small_lattice(piece_model):
+    text = "".join(random.Random(0).choices("日本語のテキスト。", k=100_000))
+    _, spellings = pieces._words(pa.array([text]), piece_model)
+    assert len(spellings.values) < 1000
+
+
 def test_odd_ids_decode(spark, piece_model, library):
     lone_byte = library.piece_to_id("<0xC3>")
     rows = [(1, None), (2, [1, *library.encode("two  words"), 2]), (3, [lone_byte]), (4, [261, None, -1, 10**6])]
