@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import Ragged, utf8
 from rowferry.llm.lattice import SPACE, Lattice, PieceModel
-from rowferry.llm.rows import spread, whole_text
+from rowferry.llm.rows import carrying, whole_text
 from rowferry.llm.tasks import Columns, map_chunks
 
 # A word's lattice is built once per chunk, so larger chunks save work; they take some sixty times their size in memory.
@@ -38,13 +38,19 @@ def encode_nbest(docs: DataFrame, model: PieceModel, n_best: int = 4, keep: Sequ
     edits, each replacing ``piece_ids[start:end]``; ``spell_out`` applies them.
 
     A null text is empty, and has one segmentation without pieces. Of tied paths the one with the longer pieces towards
-    the end is the best. Columns that are not kept are ignored, and no rows give no rows.
+    the end is the best. A kept column named like a result is replaced by it, columns that are not kept are ignored,
+    and no rows give no rows.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    texts = spread(docs.select(*keep, whole_text()))
-    return map_chunks(texts, lambda chunk: _encode(chunk["text"], shared.value, n_best), _ENCODED, keep, _CHUNK_BYTES)
+
+    def encode(rows: DataFrame, kept: list[str]) -> DataFrame:
+        return map_chunks(
+            rows, lambda chunk: _encode(chunk["text"], shared.value, n_best), _ENCODED, kept, _CHUNK_BYTES
+        )
+
+    return carrying(docs, keep, [whole_text()], encode)
 
 
 def spell_out(encoded: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -64,12 +70,11 @@ def decode_pieces(rows: DataFrame, model: PieceModel, keep: Sequence[str] = ("do
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
     ids = F.transform("piece_ids", lambda piece: F.coalesce(piece, F.lit(model.unknown_id)))
-    return map_chunks(
-        rows.select(*keep, ids.alias("piece_ids")),
-        lambda chunk: {"text": shared.value.decode(Ragged.of_lists(chunk["piece_ids"]))},
-        "text string",
-        keep,
-    )
+
+    def spell(chunk: pa.RecordBatch) -> Columns:
+        return {"text": shared.value.decode(Ragged.of_lists(chunk["ids"]))}
+
+    return carrying(rows, keep, [ids.alias("ids")], lambda known, kept: map_chunks(known, spell, "text string", kept))
 
 
 def _encode(texts: pa.Array, model: PieceModel, n_best: int) -> Columns:

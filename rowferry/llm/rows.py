@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.functions.sql import quote
 from rowferry.sources.storage import materialize
 
 # The most rows of a few fixed-width columns that are broadcast: about 30 MB.
@@ -19,6 +22,23 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
+def carrying(
+    rows: DataFrame,
+    keep: Sequence[str],
+    inputs: Sequence[Column],
+    operate: Callable[[DataFrame, list[str]], DataFrame],
+) -> DataFrame:
+    """Run ``operate`` on ``inputs``, with the columns ``keep`` under stand-in names that it is told to pass on.
+
+    They get their own names back afterwards, except that one named like a computed column gives way to it.
+    """
+    stand_ins = {f"_kept{place}": name for place, name in enumerate(keep)}
+    renamed = [rows[quote(name)].alias(stand_in) for stand_in, name in stand_ins.items()]
+    result = operate(spread(rows.select(*renamed, *inputs)), list(stand_ins))
+    replaced = [stand_in for stand_in, name in stand_ins.items() if name in result.columns]
+    return result.drop(*replaced).withColumnsRenamed(stand_ins)
+
+
 def wide_hash(*values: Column) -> Column:
     """A 128-bit hash; 64 bits would collide among the lines or documents of a large corpus."""
     return F.struct(F.xxhash64(F.lit(0), *values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))

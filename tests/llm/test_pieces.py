@@ -56,6 +56,14 @@ def test_a_long_text_without_spaces_needs_only_a_small_lattice(piece_model):
     assert len(spellings.values) < 1000
 
 
+def test_kept_columns_may_be_named_like_inputs_and_results(spark, piece_model):
+    encoded = encode_nbest(documents(spark, [(1, "two words"), (2, None)]), piece_model, keep=["text", "score"])
+    assert encoded.columns == ["text", "n_pieces", "piece_ids", "score", "decodes_exactly", "alternatives"]
+    assert tuples(encoded.selectExpr("text", "score < 0")) == [("two words", True), (None, False)]
+    decoded = decode_pieces(encoded, piece_model, keep=["piece_ids", "text"])
+    assert tuples(decoded.selectExpr("text", "size(piece_ids) > 0")) == [("", False), ("two words", True)]
+
+
 def test_odd_ids_decode(spark, piece_model, library):
     lone_byte = library.piece_to_id("<0xC3>")
     rows = [(1, None), (2, [1, *library.encode("two  words"), 2]), (3, [lone_byte]), (4, [261, None, -1, 10**6])]
