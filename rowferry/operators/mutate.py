@@ -19,6 +19,7 @@ from rowferry.operators.changes import ChangeSet, inserted_values, write_to
 from rowferry.operators.frames import flag_found, keys_in, look_up, summarize, union_all
 from rowferry.operators.lines import mode_in
 from rowferry.operators.ordering import Sequences
+from rowferry.sources.storage import materialize
 
 CREATES_ROW = mode_in("insert", "truncate", "upsert")
 WRITES_CELLS = mode_in("update", "upsert")
@@ -150,16 +151,15 @@ def skip_existing_inserts(target: DataFrame, changes: ChangeSet) -> ChangeSet:
     """Give ``duplicate_key`` to each insert whose key exists at its turn, among lines in all modes.
 
     After an insert or upsert the key exists, whether or not that line added it, and after a delete it
-    does not. So only the previous such line matters.
+    does not. So only the previous such line matters, and only keys, order and modes are sorted.
     """
     key = key_of(changes.table.keys, "data")
-    decides = f"(fault IS NULL AND push_mode <> 'update' AND {key} IS NOT NULL)"
-    in_order = Sequences.of(changes.lines.where(decides).selectExpr("*", f"{key} AS _key"), ["_key"], ["seq"])
-    lines = in_order.previous(_existed="push_mode <> 'delete'").rows
-    lines = flag_found(lines, "_key", keys_in(target, changes.table.keys), "_stored")
-    is_duplicate = f"{mode_in('insert', 'truncate')} AND coalesce(_existed, _stored)"
-    decided = changes.failing("duplicate_key", is_duplicate, lines)
-    return changes.with_lines(decided.lines.unionByName(changes.lines.where(f"NOT {decides}")))
+    deciding = changes.applied().where(f"push_mode <> 'update' AND {key} IS NOT NULL")
+    in_order = Sequences.of(deciding.selectExpr(f"{key} AS _key", "seq", "push_mode"), ["_key"], ["seq"])
+    inserts = in_order.previous(_existed="push_mode <> 'delete'").rows.where(mode_in("insert", "truncate"))
+    inserts = flag_found(inserts, "_key", keys_in(target, changes.table.keys), "_stored")
+    duplicates = materialize(keys_in(inserts.where("coalesce(_existed, _stored)"), ["seq"]).distinct())
+    return changes.failing("duplicate_key", "_repeats", flag_found(changes.lines, "seq", duplicates, "_repeats"))
 
 
 def missing_copies(target: DataFrame, changes: ChangeSet) -> DataFrame:
