@@ -15,6 +15,7 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _SIZED_MEMBER = _GZIP_MAGIC + b"\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
 _TWO_NUMBERS = struct.Struct("<II")
 _HTTP_STATUS = re.compile(rb"HTTP/\S+ (\d{3})")
+_HTTP_TRAILERS = re.compile(rb"(?:[\w-]+:.*\n)*\s*")
 _LINE_LIMIT = 1 << 20
 
 
@@ -121,7 +122,10 @@ def _member_records(file: BinaryIO) -> Iterator[Record]:
     while _version_line(stream):
         yield (record := Record(stream, offset))
         if head.startswith(_SIZED_MEMBER) and "payload" not in vars(record):
-            file.seek(offset + _TWO_NUMBERS.unpack_from(head, len(_SIZED_MEMBER))[0] - 1)
+            packed_size, _ = _TWO_NUMBERS.unpack_from(head, len(_SIZED_MEMBER))
+            if packed_size <= len(head):
+                raise WarcError(f"the record at byte {offset} states an impossible size")
+            file.seek(offset + packed_size - 1)
             if not file.read(1):
                 raise WarcError(f"the record at byte {offset} is cut off")
             return
@@ -171,7 +175,8 @@ def _unchunked(body: bytes) -> bytes:
     try:
         while size := int(stream.readline().partition(b";")[0], 16):
             chunks.append(stream.read(size))
-            stream.readline()
+            if stream.readline().strip():
+                return body
     except (ValueError, OverflowError):
         return body
-    return b"".join(chunks)
+    return b"".join(chunks) if _HTTP_TRAILERS.fullmatch(stream.read()) else body

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import random
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from rowferry.llm.jobs import archived_pages
 from rowferry.llm.warc.pages import archive_pages, page_index, read_warc, register_warc
-from rowferry.llm.warc.records import WarcError, packed_record
+from rowferry.llm.warc.records import WarcError, packed_record, read_records
 from rowferry.llm.warc.source import COLUMNS, WarcReader
 from tests.llm.corpus import LONG_TEXT, least_id
 from tests.support import assert_same_rows, executed_plan, frame_of, query, records, sample_folder, tuples
@@ -114,6 +115,30 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
         read_in_place(tmp_path)
 
 
+def test_a_member_that_states_no_size_is_refused_and_not_read_for_ever():
+    # The second member's size field is zeroed on purpose.
+    member = packed_record([("WARC-Type", "resource")], b"block", 6)
+    content = member + member[:16] + bytes(4) + member[20:]
+    found = read_records(io.BytesIO(content), 0, len(content))
+    assert [next(found).offset, next(found).offset] == [0, len(member)]
+    with pytest.raises(WarcError, match="impossible size"):
+        next(found)
+
+
+@pytest.mark.parametrize(
+    ("body", "payload"),
+    [
+        (b"1\r\na\r\n0\r\nExpires: never\r\n\r\n", b"a"),
+        (b"0\nresults were found", b"0\nresults were found"),
+        (b"a\nlist of short lines\n0\n", b"a\nlist of short lines\n0\n"),
+    ],
+)
+def test_a_body_that_only_starts_like_chunks_stays_whole(body, payload):
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + body
+    content = plain_record("response", block, "Content-Type: application/http")
+    assert [record.payload for record in read_records(io.BytesIO(content), 0, len(content))] == [payload]
+
+
 def test_pushed_filters_select_what_spark_would(spark, tmp_path):
     (tmp_path / "crawl.warc").write_bytes(b"".join(CRAWL))
     everything = read_warc(spark, str(tmp_path)).select("offset", "record_type", "target_uri", "http_status")
