@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from rowferry.errors import DatabaseError
-from rowferry.functions.sql import key_of, packed
+from rowferry.errors import DatabaseError, RequestError
+from rowferry.functions.sql import key_of, packed, quote
 from rowferry.jdbc.connection import JdbcSource
-from rowferry.jdbc.describe import describe_table
+from rowferry.jdbc.describe import describe_table, generated_columns
+from rowferry.jdbc.reader import read_in_ranges
 from rowferry.jdbc.writer import apply_changes
 from rowferry.model import TableSpec
 from rowferry.operators import mutate
-from rowferry.operators.changes import ChangeSet
+from rowferry.operators.changes import ChangeSet, supplies
 from rowferry.operators.conflicts import insert_serially
 from rowferry.operators.constraints import check_inserted_references
-from rowferry.operators.frames import extend, look_up, skew_join
+from rowferry.operators.frames import extend, look_up, single_value, skew_join
 from rowferry.operators.lines import mode_in
 from rowferry.operators.push import Push
 from rowferry.operators.push_log import PushLog
 from rowferry.sources.database import Database
 from rowferry.sources.outputs import OutputFolder
+from rowferry.sources.storage import materialize
 
 DISPATCHED_MODES = ("insert", "update", "delete", "truncate")
 
@@ -67,6 +70,31 @@ def push_modes_to_database(source: JdbcSource, log: PushLog, name: str, modes: S
         apply_changes(source, changes.in_modes(mode), Push(mode), skip_existing=True)
 
 
+def insert_with_generated_keys(source: JdbcSource, log: PushLog, name: str, out: OutputFolder) -> None:
+    """Run the insert pushes to a database table whose key the database generates for lines that leave it out.
+
+    Each push counts up to its first bad line, null key or taken key, and the other lines go to ``unapplied``. Generated
+    keys rise in line order from above every key that is stored or on a good line, so they cannot clash with those. All
+    rows are committed at once or not at all. That is then noted in ``out``, and a later run with it adds nothing.
+    """
+    table = describe_table(source, name)
+    if len(table.keys) != 1 or table.keys[0] not in generated_columns(source, name):
+        raise RequestError(f"the primary key of {name!r} is not one generated column")
+    if out.has("committed.json"):
+        return
+    key, column = table.keys[0], quote(table.keys[0])
+    changes = replace(log.in_modes("insert").changes(replace(table, keys=())), table=table).materialized()
+    stored = materialize(read_in_ranges(source, table).selectExpr(column))
+    in_use = stored.unionByName(changes.applied().selectExpr(f"data.{column}"))
+    # Null if the column's greatest value is taken, so that no key is left to generate.
+    start = single_value(in_use, f"try_cast(coalesce(max({column}), 0) + 1BD AS {table.types[key].simpleString()})")
+    changes = changes.failing("no_key", f"data.{column} IS NULL AND ({supplies(key)} OR {start is None})")
+    changes = insert_serially(stored, changes, atomic=False)
+    out.table("unapplied", changes.unapplied())
+    inserted = apply_changes(source, changes, Push("insert"), number_from={} if start is None else {key: start})
+    out.document("committed.json", {"inserted_rows": inserted})
+
+
 def run_transactions(source: JdbcSource, steps: Iterable[tuple[ChangeSet, Push]]) -> DataFrame:
     """Apply change sets to a database one after another. One that it refuses is rolled back, and the others go on."""
     report = []

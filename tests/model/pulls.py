@@ -13,7 +13,7 @@ def pull_batch_counts(world):
         yield {"pull_id": pull.pull_id, "verdict": pull.verdict} | sizes
 
 
-def _answers(pulls, rows, always=()):
+def answers(pulls, rows, always=()):
     find = Finder(rows)
     for pull in pulls:
         for row in find(pull.values)[: pull.limit]:
@@ -24,9 +24,9 @@ def _answers(pulls, rows, always=()):
 
 def pull_batch_rows(world):
     pulls = [pull for pull in world.pulls if pull.table_name == "rentals" and pull.verdict == "ok"]
-    return _answers(pulls, sorted(world.rows("rentals"), key=lambda row: row["rental_id"]), always=["rental_id"])
+    return answers(pulls, sorted(world.rows("rentals"), key=lambda row: row["rental_id"]), always=["rental_id"])
 
 
 def stream_serve_pulls(world):
     pulls = [pull for pull in world.pulls if pull.table_name == "payments" and pull.verdict == "ok" and not pull.limit]
-    return _answers(pulls, world.rows("payments"))
+    return answers(pulls, world.rows("payments"))
