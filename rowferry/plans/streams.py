@@ -16,6 +16,7 @@ from rowferry.sources.database import Database, table_path
 from rowferry.sources.outputs import OutputFolder
 from rowferry.streaming import holding, loads, monitors, pulls
 from rowferry.streaming.batches import backlog
+from rowferry.streaming.requests import run_requests
 
 BATCHES = 3
 PARENT_PATIENCE = datetime.timedelta(hours=24)
@@ -57,6 +58,16 @@ def stream_truncate_reload(spark: SparkSession, data_dir: str, output: str | Non
     return loads.reload_table(stored(spark, data_dir, PAYMENTS), log, PAYMENTS, out).drain()
 
 
+def stream_push_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the inserts, deletes and truncates of payments as their lines arrive, each up to its first bad line or orphan.
+
+    Returns every stored or added payment with the pushes that it was ``added_by`` and ``removed_by``, for an audit.
+    """
+    out = OutputFolder.reserved(spark, output, "stream_push_requests", data_dir)
+    log = _arriving_log(data_dir, out).in_modes("insert", "delete", "truncate")
+    return run_requests(database(spark, data_dir), log, "payments", out, lineage=True).drain()
+
+
 def stream_route_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the stream of raw lines into typed change folders per table, with a quarantine for bad lines."""
     out = OutputFolder.reserved(spark, output, "stream_route_lines", data_dir)

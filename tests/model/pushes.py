@@ -435,6 +435,35 @@ def stream_truncate_reload(world):
     return rows
 
 
+def payment_requests(world):
+    """Every payment with the pushes that added and removed it, and the lines that were not applied."""
+    rows, unapplied = [row | {"added_by": None, "removed_by": None} for row in world.rows("payments")], []
+
+    def remove(push, values):
+        for row in rows:
+            if row["removed_by"] is None and equals(row, values):
+                row["removed_by"] = push.push_id
+
+    for push, lines in world.pushes("payments", "insert", "delete", "truncate"):
+        if push.push_mode == "truncate":
+            remove(push, {})
+        stopped, enforced = None, push.push_mode != "delete" and not push.disable_constraints
+        for line in lines:
+            fault = line.fault or ("orphan" if enforced and world.is_orphan("payments", line.values) else stopped)
+            if fault:
+                unapplied.append(line.id | {"reason": fault})
+                stopped = "push_stopped"
+            elif push.push_mode == "delete":
+                remove(push, line.match)
+            else:
+                rows.append(world.new_row(line) | {"added_by": push.push_id, "removed_by": None})
+    return rows, unapplied
+
+
+def stream_push_requests(world):
+    return payment_requests(world)[0]
+
+
 def stream_route_lines(world):
     def route(line):
         return ("quarantine", line.fault) if line.fault else (line.push.table_name, line.push.push_mode)

@@ -14,6 +14,7 @@ from rowferry.streaming.batches import BatchTable
 from rowferry.streaming.files import push_arriving_files
 from rowferry.streaming.holding import hold_children
 from rowferry.streaming.loads import replicate
+from rowferry.streaming.requests import run_requests
 from tests.model import pulls, pushes
 from tests.model.world import by_key
 from tests.small_tables import ITEM, ITEM_PUSHES, RELATIONS, database_of, table
@@ -29,6 +30,7 @@ START = datetime.datetime(2025, 1, 1)
         ("stream_mixed_modes", "members"),
         ("stream_insert_once", "unapplied"),
         ("stream_truncate_reload", "payments"),
+        ("stream_push_requests", "payments"),
         ("stream_route_lines", "changes/rentals"),
         ("stream_hourly_rates", "rates"),
         ("stream_hold_children", "decisions"),
@@ -50,6 +52,9 @@ def test_a_stop_inside_a_batch_neither_loses_nor_repeats_anything(spark, odd, ou
         lines = [line for _, lines in odd.pushes("members", "update", override=by_key) for line in lines]
         bad_lines = spark.read.parquet(out.path("unapplied")).select("push_id", "line_no", "reason")
         assert_same_rows(records(bad_lines), [line.id | {"reason": line.fault} for line in lines if line.fault])
+    if job == "stream_push_requests":
+        aside = spark.read.parquet(out.path("unapplied")).select("push_id", "line_no", "reason")
+        assert_same_rows(records(aside), pushes.payment_requests(odd)[1])
     if job == "stream_hold_children":
         assert_folders_hold(result, out)
 
@@ -61,9 +66,9 @@ def assert_folders_hold(children, out):
 
 
 def arriving_log(spark, inbox, *pushes):
-    """A log whose pushes, each a table and a mode, count from 0, and whose lines arrive a file per batch."""
+    """A log whose pushes, each a table, a mode and any match columns, count from 0. A file of lines is a batch."""
     inbox.mkdir()
-    requests = [(number, START, *push, False, None) for number, push in enumerate(pushes)]
+    requests = [(number, START, *push[:2], False, push[2:] or None) for number, push in enumerate(pushes)]
     lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(inbox))
     return PushLog(frame_of(spark, requests, REQUESTS_SCHEMA), lines)
 
@@ -92,6 +97,38 @@ def test_a_late_parent_moves_its_child_from_expired_to_released(spark, warehouse
     assert tuples(decisions) == [(0, 2, "ready"), (1, 1, "expired"), (2, 1, "waited")]
 
 
+def test_a_late_bad_line_takes_back_the_inserts_and_deletes_behind_it(spark, out, tmp_path):
+    tally = database_of(spark, {table("tally", n="integer"): [(1,), (1,)]})
+    requests = ("tally", "insert"), ("tally", "delete", "n"), ("tally", "insert"), ("tally", "delete", "n")
+    log = arriving_log(spark, inbox := tmp_path / "inbox", *requests)
+
+    def lineage():
+        return tuples(run_requests(tally, log, "tally", out, lineage=True).drain())
+
+    deliver(inbox, (0, 1, 0, {"n": 2}), (0, 3, 0, {"n": 3}), (1, 2, 0, {"n": 1}), (1, 3, 0, {"n": 2}))
+    deliver(inbox, (2, 1, 0, {"n": 1}), (3, 1, 0, {"n": 2}), (0, 1, 0, {"n": 2}))
+    assert lineage() == [(1, 2, None), (1, None, 1), (1, None, 1), (2, 0, 1), (3, 0, None)]
+    deliver(inbox, (0, 2, 0, {"n": "bad"}), (1, 1, 0, {}))
+    assert lineage() == [(1, 2, None), (1, None, None), (1, None, None), (2, 0, 3)]
+    assert tuples(run_requests(tally, log, "tally", out).result()) == [(1,)] * 3
+    aside = spark.read.parquet(out.path("unapplied")).select("push_id", "line_no")
+    assert tuples(aside) == [(0, 2), (0, 3), (1, 1), (1, 2), (1, 3)]
+
+
+def test_requests_in_any_mode_run_on_a_keyed_table(spark, out, tmp_path):
+    requests = ("item", "delete"), ("item", "insert"), ("item", "update", "qty"), ("item", "upsert")
+    log = arriving_log(spark, inbox := tmp_path / "inbox", *requests)
+
+    def outcome():
+        rows = run_requests(database_of(spark, {ITEM: [(1, "a", 10)]}), log, "item", out).drain()
+        return tuples(rows), tuples(spark.read.parquet(out.path("unapplied")).select("reason"))
+
+    deliver(inbox, (1, 1, 0, {"id": 1}), (1, 2, 0, {"id": 2}), (2, 1, 0, {"qty": 1, "name": "z"}))
+    assert outcome() == ([(1, "a", 10)], [("duplicate_key",), ("push_stopped",)])
+    deliver(inbox, (0, 1, 0, {"id": 1}), (3, 1, 0, {"id": 2, "qty": 7}))
+    assert outcome() == ([(1, "z", 1), (2, "z", 7)], [])
+
+
 def test_a_replica_stays_right_beyond_a_compaction(spark, warehouse, out, tmp_path):
     log = arriving_log(spark, inbox := tmp_path / "inbox", ("item", "upsert"))
     for line_no in range(18, 0, -1):
