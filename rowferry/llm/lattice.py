@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+from bisect import insort
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from heapq import heappop, heappush
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -21,6 +21,8 @@ SPACE = ord(" ")
 _SPACE_MARK, _UNKNOWN_MARK = "▁", " ⁇ "
 # No UTF-8 text holds this byte, so no piece reaches across it.
 _WORD_END = 0xFF
+# All words take this many steps together. The few longer ones go on edge by edge, which is faster than tiny arrays.
+_SHARED_STEPS = 64
 
 
 @dataclass(frozen=True)
@@ -133,9 +135,15 @@ class Lattice:
     def _viterbi(self, ends: np.ndarray, scores: np.ndarray, depths: np.ndarray) -> np.ndarray:
         forward = np.full(len(self._first_edge_into), -np.inf)
         forward[self._first_node] = 0
-        by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-        for edges in Ragged.of_sizes(by_depth, np.bincount(depths)):
+        steps = np.minimum(depths, _SHARED_STEPS).astype(np.uint8)
+        edges_per_step = np.bincount(steps, minlength=_SHARED_STEPS + 1)
+        *shared, rest = Ragged.of_sizes(np.argsort(steps, kind="stable"), edges_per_step)
+        for edges in shared:
             np.maximum.at(forward, ends[edges], forward[self._starts[edges]] + scores[edges])
+        best = forward.data
+        for start, end, score in zip(self._starts[rest].data, ends[rest].data, scores[rest].data, strict=True):
+            if (reached := best[start] + score) > best[end]:
+                best[end] = reached
         return forward
 
     def _best_paths(self, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,32 +156,42 @@ class Lattice:
         np.maximum.at(best_edge_into, ends[lossless], lossless)
         chosen, visited = np.zeros(len(ends), bool), np.zeros(len(best_edge_into), bool)
         edges = best_edge_into[self._last_node]
-        while len(edges := edges[edges >= 0]):
-            chosen[edges] = visited[ends[edges]] = True
+        for _ in range(_SHARED_STEPS):
+            edges = edges[edges >= 0]
+            chosen[edges] = True
             edges = best_edge_into[self._starts[edges]]
+        for edge in edges:
+            while edge >= 0:
+                chosen[edge] = True
+                edge = best_edge_into[self._starts[edge]]
+        visited[ends[chosen]] = True
         return chosen, visited
 
-    def search(self, words: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """All paths through some words in a row, best first, by backward A*: their loss and the pieces of each word.
+    def search(self, words: Sequence[int], paths: int) -> Iterator[tuple[float, list[list[int]]]]:
+        """The best ``paths`` through some words in a row, by backward A*: their loss and the pieces of each word.
 
         A hypothesis is a path's end. Its score plus the forward score of its first node is exactly the best that it can
         become, which is the best score of all less its summed losses. Ties go to the hypothesis nearest the start, so
-        the search completes one path before it takes up the next, however many are tied.
+        the search completes one path before it takes up the next, however many are tied. As every hypothesis keeps
+        its promise, the agenda holds no more of them than paths are still wanted.
         """
         first, last = self._first_node[words].tolist(), self._last_node[words].tolist()
         arrival = count()
         agenda = [(0.0, len(words) - 1, last[-1], next(arrival), None)]
-        while agenda:
-            loss, word, node, _, path = heappop(agenda)
+        while agenda and paths:
+            loss, word, node, _, path = agenda.pop(0)
             if node == first[word] and word == 0:
                 yield loss, _pieces_by_word(path, len(words))
+                paths -= 1
                 continue
             if node == first[word]:
                 word, node = word - 1, last[word - 1]
             edges = slice(*self._first_edge_into[node : node + 2].tolist())
             incoming = self._starts[edges].tolist(), self._pieces[edges].tolist(), self._losses[edges].tolist()
             for start, piece, extra in zip(*incoming, strict=True):
-                heappush(agenda, (loss + extra, word, start, next(arrival), (word, piece, path)))
+                if len(agenda) < paths or loss + extra <= agenda[-1][0]:
+                    insort(agenda, (loss + extra, word, start, next(arrival), (word, piece, path)))
+                    del agenda[paths:]
 
 
 def _pieces_by_word(path: tuple | None, words: int) -> list[list[int]]:

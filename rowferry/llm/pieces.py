@@ -8,7 +8,6 @@ text as greedy merging does but need not use the same pieces.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -118,7 +117,7 @@ def _alternatives(lattice: Lattice, words: np.ndarray, piece_starts: np.ndarray,
     open_words = np.sort(np.argsort(lattice.margins[words], kind="stable")[: n_best - 1])
     if not len(open_words):
         return []
-    (_, best), *others = islice(lattice.search(words[open_words]), n_best)
+    (_, best), *others = lattice.search(words[open_words], n_best)
     starts = piece_starts[open_words].tolist()
 
     def edits(path: list[list[int]]) -> list[tuple]:

@@ -56,6 +56,19 @@ def test_a_long_text_without_spaces_needs_only_a_small_lattice(piece_model):
     assert len(spellings.values) < 1000
 
 
+@pytest.mark.parametrize("unit", ["x", " ", "ab", "theinon"])
+def test_long_words_get_the_scores_of_a_plain_dynamic_program(piece_model, library, unit):
+    for text in (unit * (size // len(unit)) for size in (62, 63, 64, 65, 1500)):
+        marked, best = f" {text}".replace(" ", "▁"), [[0.0]]
+        for end in range(1, len(marked) + 1):
+            last = {start: library.piece_to_id(marked[start:end]) for start in range(max(end - 20, 0), end)}
+            known = {start: library.get_score(piece) for start, piece in last.items() if piece != library.unk_id()}
+            best.append(sorted((score + known[start] for start in known for score in best[start]), reverse=True)[:4])
+        encoded = pieces._encode(pa.array([text]), piece_model, 4)
+        assert [encoded["score"][0], *(score for score, _ in encoded["alternatives"][0])] == best[-1]
+        assert library.decode(encoded["piece_ids"][0].as_py()) == text
+
+
 def test_kept_columns_may_be_named_like_inputs_and_results(spark, piece_model):
     encoded = encode_nbest(documents(spark, [(1, "two words"), (2, None)]), piece_model, keep=["text", "score"])
     assert encoded.columns == ["text", "n_pieces", "piece_ids", "score", "decodes_exactly", "alternatives"]
