@@ -17,11 +17,14 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "group_words",
+    "group_link_density",
     "is_heading",
     "in_furniture",
     "in_article",
     "beside_article",
     "in_densest_element",
+    "in_titled_text",
 )
 
 # HTML elements by their part in a page.
@@ -31,6 +34,7 @@ _BLOCKS = _HEADINGS | set(
     footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead
     tr ul""".split()
 )
+_RUNNING_TEXT = _HEADINGS | set("blockquote dd dl dt li ol p pre ul".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -62,6 +66,12 @@ class _Element:
     end: int = 0
     is_furniture: bool = False
     is_article: bool = False
+    flows_in: _Element | None = None
+
+    @property
+    def group(self) -> _Element:
+        """The nearest element that is more than a piece of running text. Blocks with the same one belong together."""
+        return self.flows_in or self
 
 
 @dataclass(frozen=True, slots=True)
@@ -95,13 +105,13 @@ class Page(HTMLParser):
         """A row of ``FEATURES`` per block."""
         own = np.array([(block.words, block.link_density) for block in self.blocks], float).reshape(-1, 2)
         padded = np.concatenate([[[0, 0]], own, [[0, 0]]])
-        tags = [block.element.tag for block in self.blocks]
+        tags, groups = [block.element.tag for block in self.blocks], [block.element.group for block in self.blocks]
         in_furniture = self._within(self._furniture(own[:, 0], tags))
         plain_words = own[:, 0] * (1 - own[:, 1]) * ~in_furniture
         in_article, in_densest = self._within(self._article(plain_words)), self._within(self._densest(plain_words))
-        beside_article = ~in_article & in_article.any()
-        flags = [[tag in _HEADINGS for tag in tags], in_furniture, in_article, beside_article, in_densest]
-        return np.column_stack([own, padded[:-2], padded[2:], *flags])
+        beside_article, in_titled = ~in_article & in_article.any(), self._titled_text(plain_words, tags, groups)
+        flags = [[tag in _HEADINGS for tag in tags], in_furniture, in_article, beside_article, in_densest, in_titled]
+        return np.column_stack([own, padded[:-2], padded[2:], *_group_totals(*own.T, groups), *flags])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen_tag:
@@ -152,6 +162,7 @@ class Page(HTMLParser):
         is_furniture = tag in _FURNITURE or bool(_FURNITURE_NAMES.search(names))
         heads_article = (tag == "header" or "header" in names) and self._open["article"]
         self._current = _Element(tag, self._current, len(self.blocks))
+        self._current.flows_in = self._current.parent.group if tag in _RUNNING_TEXT else None
         self._current.is_furniture = _is_hidden(attributes) or (is_furniture and not heads_article)
         self._current.is_article = tag in ("article", "main") or bool(_ARTICLE_NAMES.search(names))
         self._elements.append(self._current)
@@ -205,6 +216,30 @@ class Page(HTMLParser):
             totals[block.element.parent if block.element.tag == "p" else block.element] += words
         return [element for element, words in totals.most_common(1) if words]
 
+    def _titled_text(self, plain_words: np.ndarray, tags: list[str], groups: list[_Element]) -> np.ndarray:
+        """Mark what follows the title that heads the most unlinked words, in the element that holds half of those.
+
+        Where that element is the whole page, only its own running text counts and not the boxes around it.
+        """
+        marked, titles = np.zeros(len(tags), bool), [place for place, tag in enumerate(tags) if tag == "h1"]
+        if titles:
+            headed = np.add.reduceat(plain_words, titles)
+            start = titles[headed.argmax()]
+            middle, around = start + plain_words[start:].cumsum().searchsorted(headed.max() / 2), groups[start]
+            while around.end <= middle:
+                around = around.parent
+            is_page = around.first == 0 and around.end == len(tags)
+            marked[start : around.end] = [group is around or not is_page for group in groups[start : around.end]]
+        return marked
+
+
+def _group_totals(words: np.ndarray, link_density: np.ndarray, groups: list[_Element]) -> tuple[np.ndarray, np.ndarray]:
+    """For each block, the words and the link density of all blocks of its group."""
+    numbers: dict[_Element, int] = {}
+    owners = np.array([numbers.setdefault(group, len(numbers)) for group in groups], int)
+    totals = np.bincount(owners, words)[owners]
+    return totals, np.bincount(owners, words * link_density)[owners] / totals
+
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))

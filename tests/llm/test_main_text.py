@@ -72,14 +72,25 @@ def test_features_tell_neighbours_and_places():
     )
     features = page.features()
     assert features[1, :6].tolist() == [1, 0, 2, 0.5, 30, 0]
-    assert [set(compress(FEATURES[6:], flags)) - {"in_densest_element"} for flags in features[:, 6:]] == [
+    assert [set(compress(FEATURES[8:], flags)) - {"in_densest_element"} for flags in features[:, 8:]] == [
         {"in_furniture", "beside_article"},
-        {"is_heading", "in_article"},
-        {"in_article"},
-        {"in_furniture", "in_article"},
+        {"is_heading", "in_article", "in_titled_text"},
+        {"in_article", "in_titled_text"},
+        {"in_furniture", "in_article", "in_titled_text"},
     ]
 
 
+def test_bare_markup_is_grouped_by_running_text_and_title():
+    page = Page(
+        '<div><h1>site</h1><ul><li><a href="/">home</a></ul></div><h1>title</h1>'
+        f"<p>{prose(1, 30)}</p><ul><li>one<li>two</ul><div><p>small print</p></div>"
+    )
+    features = dict(zip(FEATURES, page.features().T.tolist(), strict=True))
+    assert features["group_words"] == [2, 2, 33, 33, 33, 33, 2]
+    assert features["group_link_density"] == [0.5, 0.5, 0, 0, 0, 0, 0]
+    assert features["in_titled_text"] == [0, 0, 1, 1, 1, 1, 0]
+
+
 def test_a_tree_recovers_a_rule():
     features = np.random.default_rng(0).integers(0, 10, (2000, 3)).astype(float)
     labels = (features[:, 0] > 6) | ((features[:, 2] <= 3) & (features[:, 0] > 1))
