@@ -59,7 +59,7 @@ def stream_truncate_reload(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def stream_push_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the inserts, deletes and truncates of payments as their lines arrive, each up to its first bad line or orphan.
+    """Run the inserts, deletes and truncates of payments as lines arrive, each up to its first bad line or orphan.
 
     Returns every stored or added payment with the pushes that it was ``added_by`` and ``removed_by``, for an audit.
     """

@@ -1,7 +1,7 @@
 """Streamed lines run under their whole requests: mode, match columns and constraint switch.
 
 After every batch the table is what running all pushes in order would leave, had they only the lines seen so far. A
-push stops at its first failing line, so a late one takes back the lines behind it, with whatever those added or removed.
+push stops at its first failing line, so a late one takes back the lines behind it, and what those added or removed.
 """
 
 from __future__ import annotations
