@@ -90,3 +90,19 @@ def executed_plan(frame):
     """The physical plan as adaptive execution finally ran it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(frame):
+    """How many rows all the shuffles in a DataFrame's plan write."""
+
+    def below(plan):
+        kind, children = plan.getClass().getSimpleName(), plan.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())

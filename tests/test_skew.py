@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rowferry.operators import mutate
-from rowferry.operators.frames import look_up, summarize
+from rowferry.operators import mutate, pull_log
+from rowferry.operators.frames import look_up, screened, summarize
 from rowferry.operators.ordering import Sequences, first_rows, in_sorted_blocks, number_rows
 from rowferry.operators.tiling import tiled_join
-from tests.support import executed_plan, frame_of, tuples
+from rowferry.sources.storage import materialize
+from tests.support import executed_plan, frame_of, shuffled_rows, tuples
 
 ROWS = 30_000
 PARTITIONS = 12
@@ -48,6 +49,23 @@ def test_a_key_that_is_hot_on_both_sides_of_a_join_spreads_its_result(skewed):
     assert largest_block(joined.selectExpr("spark_partition_id() AS _block")) < joined.count() / 5
 
 
+def test_serving_pulls_does_not_bring_the_rows_of_a_hot_key_together(spark, skewed, monkeypatch):
+    schema = "pull_id bigint, _key bigint, selected boolean, row_limit int"
+    pulls, moved = frame_of(spark, [(1, 500, True, 2), (2, 7, True, None), (3, None, True, None)], schema), []
+    monkeypatch.setattr(pull_log, "materialize", lambda rows: moved.append(shuffled_rows(rows)) or materialize(rows))
+    answers = pull_log.answer(skewed, pulls, ["id"]).select("pull_id", "id")
+    assert tuples(answers) == [(1, 0), (1, 3), *((2, number) for number in range(7, ROWS, 1000) if number % 3)]
+    assert 0 < sum(moved) < ROWS / 100
+
+
+def test_a_screen_keeps_all_known_keys_even_of_a_narrower_type(spark, skewed):
+    known = spark.range(100).selectExpr("int(id) AS _key")
+    passed, rest = (screened(skewed, "id", known, how) for how in ("left_semi", "left_anti"))
+    assert passed.columns == skewed.columns
+    assert passed.where("id < 100").count() == 100
+    assert passed.count() == ROWS - rest.count() < 110
+
+
 def test_sequences_equal_plain_windows_but_spread_the_hot_key(skewed):
     sequences = Sequences.of(skewed, ["_key"], ["id"])
     assert largest_block(sequences.blocks) < ROWS / 6
