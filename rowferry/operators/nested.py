@@ -7,16 +7,20 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowferry.errors import RequestError
-from rowferry.functions.sql import key_of, packed, quote, quoted
+from rowferry.functions.sql import key_of, named, packed, quote, quoted
 from rowferry.model import Catalog, Relation, TableSpec
-from rowferry.operators.frames import extend, keys_in, look_up, single_value, summarize, union_all
+from rowferry.operators.frames import extend, keys_in, look_up, screened, single_value, skew_join, summarize, union_all
 from rowferry.sources.database import Database
+from rowferry.sources.storage import materialize
 
 # The longest string that the JVM can hold.
 LONGEST_LINE_BYTES = 2**31 - 1
+# A list up to this size is gathered without first asking whether any document wants it.
+SHORT_LIST_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -64,31 +68,47 @@ def nest(database: Database, layout: Layout, longest_list_bytes: int = LONGEST_L
     A list must fit in one line and one task. Lists are therefore measured before any is gathered, and one
     whose JSON exceeds ``longest_list_bytes`` raises ``RequestError``.
     """
-    documents = database.read(layout.table)
+    documents, own_keys = database.read(layout.table), database.catalog.table(layout.table).keys
     for part in layout.lists:
-        joined = look_up(documents, key_of(part.relation.parent_keys), _lists(database, part, longest_list_bytes))
+        key, lists = key_of(part.relation.parent_keys), _lists(database, part, longest_list_bytes)
+        if set(part.relation.parent_keys) == set(own_keys):
+            # No value of a primary key is hot, so the lists can be joined where they were gathered.
+            joined = documents.join(lists, F.expr(f"{key} = _owner"), "left").drop("_owner")
+        else:
+            joined = look_up(documents, key, lists.withColumnRenamed("_owner", "_key"))
         documents = extend(joined, **{part.field: "coalesce(_items, array())"}).drop("_items")
     # Parents come last because they make the rows wide.
     return _with_parents(database, documents, layout.parents).selectExpr(*quoted(layout.schema(database.catalog).names))
 
 
 def _with_parents(database: Database, rows: DataFrame, parents: Sequence[Parent]) -> DataFrame:
-    for parent in parents:
+    """Each join shuffles the parents that are embedded by then, so the one with the most columns comes last."""
+
+    def width(parent: Parent) -> int:
+        return len(database.catalog.table(parent.relation.parent).names) + sum(map(width, parent.parents))
+
+    columns = [*rows.columns, *(parent.field for parent in parents)]
+    for parent in sorted(parents, key=width):
         whole = _with_parents(database, database.read(parent.relation.parent), parent.parents)
-        objects = keys_in(whole, parent.relation.parent_keys, **{parent.field: packed(whole.columns)})
-        rows = look_up(rows, key_of(parent.relation.child_keys), objects)
-    return rows
+        keys = dict(zip(parent.relation.child_keys, quoted(parent.relation.parent_keys), strict=True))
+        objects = whole.selectExpr(*named(keys | {parent.field: packed(whole.columns)}))
+        rows = skew_join(rows, objects, list(keys), "left")
+    return rows.selectExpr(*quoted(columns))
 
 
 def _lists(database: Database, part: Children, longest_bytes: int) -> DataFrame:
-    """The children as ``_items`` per ``_key``. Orphans are in no document, so they are not gathered."""
+    """The children as ``_items`` per ``_owner``. Orphans are in no document, so long lists of them are not gathered."""
     whole = _with_parents(database, database.read(part.relation.child), part.parents)
     items = keys_in(whole, part.relation.child_keys, _item=packed(whole.columns))
-    items = look_up(items, "_key", keys_in(database.read(part.relation.parent), part.relation.parent_keys), "left_semi")
     sizes = summarize(items, ["_key"], size="sum(octet_length(to_json(_item, map('ignoreNullFields', 'false'))) + 1)")
-    if longest := single_value(sizes.where(f"size > {longest_bytes}"), "max(struct(size, string(_key) AS owner))"):
-        raise RequestError(f"the {part.field} of {longest.owner} take {longest.size} bytes, too many for one document")
-    return summarize(items, ["_key"], _items="sort_array(collect_list(_item))")
+    long_lists = materialize(sizes.where(f"size > {min(longest_bytes, SHORT_LIST_BYTES)}"))
+    if not long_lists.isEmpty():
+        owners = screened(keys_in(database.read(part.relation.parent), part.relation.parent_keys), "_key", long_lists)
+        too_long = look_up(long_lists.where(f"size > {longest_bytes}"), "_key", owners, "left_semi")
+        if worst := single_value(too_long, "max(struct(size, string(_key) AS owner))"):
+            raise RequestError(f"the {part.field} of {worst.owner} take {worst.size} bytes, too many for one document")
+        items = look_up(items, "_key", materialize(look_up(long_lists, "_key", owners, "left_anti")), "left_anti")
+    return summarize(items.withColumnRenamed("_key", "_owner"), ["_owner"], _items="sort_array(collect_list(_item))")
 
 
 def occurrences(documents: DataFrame, layout: Layout, catalog: Catalog) -> dict[str, DataFrame]:

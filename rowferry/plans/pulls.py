@@ -106,9 +106,12 @@ def pull_chunked_export(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def pull_nested_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write one JSON document per rental with its member, copy, film and payments, and sum up what each holds."""
+    """Write one JSON document per rental with its member, copy, film and payments, and sum up what each holds.
+
+    Documents repeat their parents, which makes them many times larger than the tables, so the files are compressed.
+    """
     out = OutputFolder.reserved(spark, output, "pull_nested_documents", data_dir)
-    documents = out.ndjson("documents", nested.nest(database(spark, data_dir), RENTAL_DOCUMENT))
+    documents = out.ndjson("documents", nested.nest(database(spark, data_dir), RENTAL_DOCUMENT), gzip=True)
     total = "CAST(total + coalesce(payment.amount, 0) AS decimal(20, 2))"
     return documents.selectExpr(
         "rental_id",

@@ -1,9 +1,13 @@
+import gzip
+import json
+from pathlib import Path
+
 import pytest
 
 from rowferry import RequestError
 from rowferry.operators.nested import Children, Layout, nest
 from rowferry.plans.film_hire import CATALOG, database
-from rowferry.plans.pulls import RENTAL_DOCUMENT
+from rowferry.plans.pulls import RENTAL_DOCUMENT, pull_nested_documents
 from rowferry.workflows.transfer import load_documents
 from tests.small_tables import RELATIONS
 from tests.support import assert_same_rows, json_lines, query, records
@@ -38,3 +42,19 @@ def test_a_very_long_list_is_one_document_or_is_refused(spark, warehouse, out):
     assert sorted((document["id"], len(document["tags"])) for document in documents) == [(1, 100_001), (2, 0), (3, 0)]
     with pytest.raises(RequestError, match="the tags of 1 take"):
         nest(crowded, layout, longest_list_bytes=1_000_000)
+
+
+def test_exported_documents_are_compressed_lines(spark, odd, out):
+    pull_nested_documents(spark, odd.folder, out.root)
+    files = [path.read_bytes() for path in Path(out.path("documents")).glob("part-*")]
+    text = b"".join(map(gzip.decompress, files))
+    plain = json_lines(out.lines("plain", nest(database(spark, odd.folder), RENTAL_DOCUMENT)))
+    assert sorted(json.dumps(json.loads(line)) for line in text.splitlines()) == sorted(map(json.dumps, plain))
+    assert sum(map(len, files)) < len(text) / 3
+
+
+def test_a_very_long_list_of_orphans_is_left_out_and_not_refused(spark, warehouse):
+    tags = spark.range(100_001).selectExpr("int(id) AS id", "IF(id = 0, 1, 9) AS box_id", "int(NULL) AS parent_id")
+    crowded, layout = warehouse.with_tables({"tag": tags}), Layout("box", lists=(Children("tags", RELATIONS[1]),))
+    documents = records(nest(crowded, layout, longest_list_bytes=1_000_000))
+    assert sorted((document["id"], len(document["tags"])) for document in documents) == [(1, 1), (2, 0), (3, 0)]
