@@ -131,5 +131,13 @@ def occurrences(documents: DataFrame, layout: Layout, catalog: Catalog) -> dict[
 
 
 def stored_once(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """One row per key. A keyless table keeps every occurrence, since its repeats are rows of their own."""
-    return rows.dropDuplicates(list(table.keys)) if table.keys else rows
+    """One row per key. A keyless table keeps every occurrence, since its repeats are rows of their own.
+
+    Keys are counted first, so that rows which come once need not be shuffled. ``rows`` is read three times.
+    """
+    if not table.keys:
+        return rows
+    key, counts = packed(table.keys), summarize(rows, table.keys, _uses="count(*)")
+    repeated = materialize(counts.where("_uses > 1").selectExpr(f"{key} AS _key"))
+    shared = screened(rows, key, repeated).dropDuplicates(list(table.keys))
+    return shared.unionByName(screened(rows, key, repeated, "left_anti"))

@@ -5,12 +5,12 @@ from pathlib import Path
 import pytest
 
 from rowferry import RequestError
-from rowferry.operators.nested import Children, Layout, nest
+from rowferry.operators.nested import Children, Layout, nest, stored_once
 from rowferry.plans.film_hire import CATALOG, database
 from rowferry.plans.pulls import RENTAL_DOCUMENT, pull_nested_documents
 from rowferry.workflows.transfer import load_documents
-from tests.small_tables import RELATIONS
-from tests.support import assert_same_rows, json_lines, query, records
+from tests.small_tables import ITEM, RELATIONS
+from tests.support import assert_same_rows, json_lines, query, records, shuffled_rows, tuples
 
 EMBEDDED_ROWS = {
     "rentals": "FROM rentals",
@@ -58,3 +58,11 @@ def test_a_very_long_list_of_orphans_is_left_out_and_not_refused(spark, warehous
     crowded, layout = warehouse.with_tables({"tag": tags}), Layout("box", lists=(Children("tags", RELATIONS[1]),))
     documents = records(nest(crowded, layout, longest_list_bytes=1_000_000))
     assert sorted((document["id"], len(document["tags"])) for document in documents) == [(1, 1), (2, 0), (3, 0)]
+
+
+def test_only_rows_with_a_repeated_key_are_shuffled_to_store_each_once(spark, scattered):
+    ids = "CASE WHEN id < 10 THEN NULL WHEN id < 20 THEN 10 ELSE int(id) END"
+    rows = spark.range(0, 5000, 1, 4).selectExpr(f"{ids} AS id", "'a' AS name", "1S AS qty")
+    once = stored_once(rows, ITEM)
+    assert shuffled_rows(once) < 50
+    assert tuples(once) == tuples(rows.distinct())
