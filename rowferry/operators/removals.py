@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rowferry.operators.frames import look_up, summarize, union_all
+from rowferry.operators.frames import look_up, screened, summarize, union_all
 from rowferry.operators.matching import Matcher
 from rowferry.operators.ordering import Sequences
 from rowferry.sources.storage import materialize
@@ -12,8 +12,9 @@ from rowferry.sources.storage import materialize
 
 def reached_rows(rows: DataFrame, deletes: DataFrame, matcher: Matcher) -> DataFrame:
     """The rows, told apart by ``_born``, that equal any of the deletes (``data``, ``match_on``)."""
-    keys = deletes.selectExpr(f"{matcher.probe_key()} AS _key").distinct()
-    return look_up(matcher.spread(rows), "_key", keys, "left_semi").drop("_key").dropDuplicates(["_born"])
+    keys = deletes.selectExpr(f"{matcher.probe_key()} AS _key")
+    likely = screened(matcher.spread(rows), "_key", keys)
+    return look_up(likely, "_key", keys.distinct(), "left_semi").drop("_key").dropDuplicates(["_born"])
 
 
 def with_removals(rows: DataFrame, deletes: DataFrame, matcher: Matcher) -> DataFrame:

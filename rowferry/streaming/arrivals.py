@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from rowferry.operators.frames import no_rows
+from rowferry.operators.frames import keys_in, no_rows, screened
 from rowferry.operators.lines import LINE_ID
 from rowferry.operators.push_log import PushLog
 from rowferry.sources.outputs import OutputFolder
@@ -17,20 +17,22 @@ from rowferry.streaming.batches import each_batch
 
 
 def each_arrival(
-    log: PushLog, out: OutputFolder, handle: Callable[[PushLog, int], None], once: bool = True
+    log: PushLog, out: OutputFolder, handle: Callable[[PushLog, int], None], once: bool = True, strays: bool = False
 ) -> DataStreamWriter:
     """Hand ``handle`` each batch of a log whose lines are a stream, as a stored log of those lines and their pushes.
 
     Lines meet their requests there and not in the stream, where Spark would shuffle all requests for every
     batch and could not split a huge push. With ``once``, the ids of all lines seen are kept as state to
-    drop redeliveries. Jobs that repeats cannot harm do without that.
+    drop redeliveries. Jobs that repeats cannot harm do without that. Unless a job wants the ``strays``, which
+    belong to no request of this log, most of them are dropped as they are read.
     """
 
     def run(lines: DataFrame, batch_id: int) -> None:
         pushes = materialize(lines.select("push_id").distinct())
         handle(replace(log, requests=log.requests.join(pushes, "push_id", "left_semi"), lines=lines), batch_id)
 
-    return each_batch(log.lines.dropDuplicates(LINE_ID) if once else log.lines, out, run)
+    wanted = log.lines if strays else screened(log.lines, "push_id", keys_in(log.requests, ["push_id"]))
+    return each_batch(wanted.dropDuplicates(LINE_ID) if once else wanted, out, run)
 
 
 def before_arrivals(log: PushLog) -> PushLog:

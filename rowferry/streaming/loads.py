@@ -145,4 +145,4 @@ def route_lines(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob:
         )
         return summarize(held, ["destination", "category"], line_count="count(*)", push_count="count(DISTINCT push_id)")
 
-    return StreamJob(each_arrival(log, out, handle), contents)
+    return StreamJob(each_arrival(log, out, handle, strays=True), contents)

@@ -38,7 +38,7 @@ def hourly_rates(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob
         both = added.unionByName(rates.read(batch_id, among=added.select(*keys)))
         rates.commit(summarize(both, keys, **{name: f"sum({name})" for name in figures}), batch_id)
 
-    return StreamJob(each_arrival(log, out, handle), rates.read)
+    return StreamJob(each_arrival(log, out, handle, strays=True), rates.read)
 
 
 def push_progress(lines: DataFrame, out: OutputFolder) -> StreamJob:

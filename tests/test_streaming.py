@@ -8,8 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowferry import Push, PushLog, PushRefused
+from rowferry.operators.matching import Matcher
 from rowferry.operators.push_log import LINES_SCHEMA, REQUESTS_SCHEMA
+from rowferry.operators.removals import reached_rows
 from rowferry.plans.registry import JOBS
+from rowferry.streaming.arrivals import each_arrival
 from rowferry.streaming.batches import BatchTable
 from rowferry.streaming.files import push_arriving_files
 from rowferry.streaming.holding import hold_children
@@ -18,7 +21,7 @@ from rowferry.streaming.requests import run_requests
 from tests.model import pulls, pushes
 from tests.model.world import by_key
 from tests.small_tables import ITEM, ITEM_PUSHES, RELATIONS, database_of, table
-from tests.support import arrow_table, assert_same_rows, frame_of, records, text_lines, tuples
+from tests.support import arrow_table, assert_same_rows, frame_of, records, shuffled_rows, text_lines, tuples
 
 START = datetime.datetime(2025, 1, 1)
 
@@ -115,6 +118,26 @@ def test_a_late_bad_line_takes_back_the_inserts_and_deletes_behind_it(spark, out
     assert tuples(aside) == [(0, 2), (0, 3), (1, 1), (1, 2), (1, 3)]
 
 
+def test_a_delete_moves_only_the_rows_that_it_may_reach(spark, scattered):
+    rows = spark.range(5000).selectExpr("int(id % 1000) AS n", "id AS _born")
+    deletes = spark.sql("SELECT named_struct('n', 7) AS data, array('n') AS match_on")
+    reached = reached_rows(rows, deletes, Matcher(table("tally", n="integer"), [["n"]]))
+    assert shuffled_rows(reached) < 50
+    assert tuples(reached) == [(7, born) for born in range(7, 5000, 1000)]
+
+
+@pytest.mark.parametrize(("options", "expected"), [({}, [(0,)]), ({"strays": True}, [(0,), (1,), (9,)])])
+def test_lines_of_other_pushes_reach_a_batch_only_if_asked_for(spark, out, tmp_path, options, expected):
+    log, seen = arriving_log(spark, inbox := tmp_path / "inbox", ("item", "insert"), ("box", "insert")), []
+
+    def handle(arrived, batch_id):
+        seen.extend(tuples(arrived.lines.select("push_id")))
+
+    deliver(inbox, *((push, 1, 0, {"id": 5}) for push in (0, 0, 1, 9)))
+    each_arrival(log.to_tables(["item"]), out, handle, **options).trigger(availableNow=True).start().awaitTermination()
+    assert seen == expected
+
+
 def test_requests_in_any_mode_run_on_a_keyed_table(spark, out, tmp_path):
     requests = ("item", "delete"), ("item", "insert"), ("item", "update", "qty"), ("item", "upsert")
     log = arriving_log(spark, inbox := tmp_path / "inbox", *requests)
