Hold fewer column pair values per task in discover_keys

Symptom: discover_keys kept every scanned row in a task's hash table once per candidate pair, so memory grew with split size times pairs and large tables spilled.
Evidence: On ten times sf0.1, the rentals pair stage turned 1,500,000 rows into 9,604,446 grouped values and held 218 MB in one task; grouping before the shuffle saved almost nothing.
Fix: Skip pairs that a column's most frequent value already rules out. For the rest, shuffle each row once by a column that the pairs share and expand it afterwards, in partitions sized from the row count. Pairs of two uneven columns are still grouped first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1273 -> 639 s, shuffle 2.97 -> 1.41 GB, spill 1.88 -> 0.32 GB, read 0.82 -> 0.80 GB, longest task 44 -> 24 s, peak JVM execution memory of a task 985 -> 772 MB; at 6 GB of input CPU 9913 -> 4447 s, shuffle 22.55 -> 13.65 GB, spill 29.94 -> 7.72 GB, read 5.59 -> 7.41 GB, longest task 165 -> 58 s, peak JVM execution memory of a task 2718 -> 1141 MB; with hot keys, at 1 GB of input CPU 1117 -> 565 s, shuffle 2.80 -> 1.18 GB, spill 1.57 -> 0.25 GB, read 0.80 -> 0.69 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 940 -> 772 MB.

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
@@ -20,6 +21,10 @@ from rowferry.operators.matching import Matcher
 from rowferry.sources.database import Database
 from rowferry.sources.storage import materialize
 
+# About how many values of column pairs one task holds while it counts them.
+VALUES_PER_TASK = 250_000
+# Rows are not divided by a column in which one value holds more than this share of them.
+UNEVEN_SHARE = 0.01
 # What is reported of a set of columns, from the number of holders of each of its values.
 _UNIQUENESS = {
     "null_rows": "sum(IF(_key IS NULL, holders, 0))",
@@ -33,11 +38,16 @@ def _at_least(part: str, share: Fraction, whole: str) -> str:
     return f"{part} > 0 AND {part} * {share.denominator} >= {whole} * {share.numerator}"
 
 
-def uniqueness(rows: DataFrame, table: TableSpec, column_sets: Sequence[Sequence[str]]) -> DataFrame:
-    """How well each set of ``columns`` identifies rows, exactly and from one scan. An empty table gives no rows."""
+def uniqueness(
+    rows: DataFrame, table: TableSpec, column_sets: Sequence[Sequence[str]], divided_by: Sequence[str] = ()
+) -> DataFrame:
+    """How well each set of ``columns`` identifies rows, exactly and from one scan. An empty table gives no rows.
+
+    Rows that are already ``divided_by`` a value that all the sets contain are counted where they are.
+    """
     matcher = Matcher(table, column_sets)
     values = [{"set_no": str(place), "_key": matcher.row_key(names)} for place, names in enumerate(column_sets)]
-    holders = summarize(unpivot(rows, [], values), ["set_no", "_key"], holders="count(*)")
+    holders = summarize(unpivot(rows, divided_by, values), [*divided_by, "set_no", "_key"], holders="count(*)")
     measured = summarize(holders, ["set_no"], row_count="sum(holders)", **_UNIQUENESS)
     labels = array_of(literal(",".join(names)) for names in column_sets)
     return extend(measured, table_name=literal(table.name), columns=f"{labels}[set_no]").drop("set_no")
@@ -66,20 +76,50 @@ def candidate_keys(rows: DataFrame, table: TableSpec, share: Fraction) -> DataFr
     A pair is only counted if the exact figures of its two columns leave it a chance.
     """
 
+    def usable_rows(one: Row, other: Row) -> int:
+        """The rows with a column's most frequent value can only differ in the other column."""
+        return one.row_count - one.null_rows - max(one.max_rows - other.distinct_values, 0)
+
     def has_a_chance(first: Row, second: Row) -> bool:
-        filled_rows = first.row_count - max(first.null_rows, second.null_rows)
-        at_most = min(first.distinct_values * second.distinct_values, filled_rows)
+        combined = first.distinct_values * second.distinct_values
+        at_most = min(combined, usable_rows(first, second), usable_rows(second, first))
         return max(first.distinct_values, second.distinct_values) < share * first.row_count <= at_most
 
     singles = materialize(uniqueness(rows, table, [[name] for name in table.names]))
     figures = sorted(singles.collect(), key=lambda row: table.names.index(row.columns))
     pairs = [(one.columns, other.columns) for one, other in combinations(figures, 2) if has_a_chance(one, other)]
-    candidates = singles.unionByName(uniqueness(rows, table, pairs)) if pairs else singles
+    candidates = union_all([singles, *_counted_pairs(rows, table, pairs, figures)])
     return candidates.where(_at_least("distinct_values", share, "row_count")).selectExpr(
         "table_name", "columns AS key_columns", "row_count", "distinct_values", "distinct_values = row_count AS is_key"
     )
 
 
+def _counted_pairs(
+    rows: DataFrame, table: TableSpec, pairs: Sequence[Sequence[str]], figures: Sequence[Row]
+) -> Iterator[DataFrame]:
+    """The ``distinct_values`` of the pairs, counted together where they share a column.
+
+    Pairs are nearly unique, so grouping them before a shuffle would hold a task's whole input once per pair and
+    save little. The rows are shuffled by the shared column instead, and become pair values only in tasks of a
+    known size. Only a pair of two uneven columns is grouped first, so that its frequent values fill no task.
+    """
+    pair_counts = Counter(name for pair in pairs for name in pair)
+
+    def is_uneven(column: Row) -> bool:
+        fills_a_task = column.max_rows * pair_counts[column.columns] > VALUES_PER_TASK
+        return fills_a_task or column.max_rows > UNEVEN_SHARE * column.row_count
+
+    for column in sorted(figures, key=lambda row: (is_uneven(row), -pair_counts[row.columns])):
+        own = [pair for pair in pairs if column.columns in pair]
+        pairs = [pair for pair in pairs if column.columns not in pair]
+        if own and is_uneven(column):
+            yield uniqueness(rows, table, own)
+        elif own:
+            filled = extend(rows, _shared=quote(column.columns)).where("_shared IS NOT NULL")
+            divided = filled.repartition(math.ceil(column.row_count * len(own) / VALUES_PER_TASK), "_shared")
+            yield extend(uniqueness(divided, table, own, ["_shared"]), row_count=f"{column.row_count}L")
+
+
 @dataclass(frozen=True)
 class _IdColumn:
     """A column that may hold ids. Its ``number`` is its bit in the masks that say where a value occurs."""
