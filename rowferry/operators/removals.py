Settle only rows a delete can change in stream_push_requests

Symptom: In every batch, stream_push_requests rescanned the stored payments, re-read the batch's lines for each use of its deletes, and sorted rows whose fate could not change.
Evidence: On ten times sf0.1 it read 24,967,846 rows for 939,836 results. 8.6 million were five passes over the removal ordering, which held every match value of every row, and 2.4 million were the stored table once per batch.
Fix: Gather a batch's deletes and first faults once and reuse them. Match stored rows only against deletes before the first truncate, since later ones cannot change them, and order only the values that some delete asks for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1879 -> 1221 s, shuffle 3.11 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.52 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 471 -> 268 MB; at 6 GB of input CPU 5424 -> 3946 s, shuffle 19.25 -> 14.50 GB, spill 0.40 -> 0.08 GB, read 20.96 -> 16.72 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 1678 -> 1007 MB; with hot keys, at 1 GB of input CPU 1742 -> 1277 s, shuffle 2.99 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.51 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 370 -> 268 MB.

@@ -21,11 +21,16 @@ def with_removals(rows: DataFrame, deletes: DataFrame, matcher: Matcher) -> Data
     """Add ``_removed_at``: the ``seq`` of the first delete after a row's own, ``_born``, that equals it; else null.
 
     A delete without match columns equals every row. Rows and deletes are never paired: they are sorted into one
-    sequence per value, in which each row reads off the next delete. ``rows`` is read three times.
+    sequence per value, in which each row reads off the next delete. Only values that both sides have are sorted.
+    ``rows`` is read three times and ``deletes`` twice.
     """
     held = matcher.spread(rows).selectExpr("_key", "_born AS seq")
     probes = deletes.selectExpr(f"{matcher.probe_key()} AS _key", "seq", "seq AS removal")
-    events = materialize(union_all([held, look_up(probes, "_key", held.select("_key").distinct(), "left_semi")]))
+    events = materialize(union_all([_sharing_a_key(held, probes), _sharing_a_key(probes, held)]))
     ends = Sequences.of(events, ["_key"], ["seq"]).following(_removed_at="removal").rows.where("removal IS NULL")
     firsts = summarize(ends.selectExpr("seq AS _key", "_removed_at"), ["_key"], _removed_at="min(_removed_at)")
     return look_up(rows, "_born", firsts)
+
+
+def _sharing_a_key(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return look_up(rows, "_key", others.select("_key").distinct(), "left_semi")

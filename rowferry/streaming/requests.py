@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from rowferry.errors import RequestError
-from rowferry.functions.sql import named, quoted, string_array
+from rowferry.functions.sql import literal, named, quoted, string_array
 from rowferry.model import TableSpec
 from rowferry.operators.changes import LINE_ORDER, ChangeSet, inserted_values
 from rowferry.operators.constraints import check_inserted_references
@@ -62,8 +62,12 @@ class _Lifetimes:
         self._database, self._table = database, table
         truncates = extend(log.in_modes("truncate").requests, line_no="CAST(NULL AS bigint)")
         self._truncates = materialize(truncates.selectExpr(f"{LINE_ORDER} AS seq", f"{string_array([])} AS match_on"))
-        emptied_by = single_value(self._truncates, "min(seq).push_id")
+        emptied_at, emptied_by = single_value(self._truncates, "struct(string(min(seq).received_at), min(seq).push_id)")
         removed_by = f"bigint({'NULL' if emptied_by is None else emptied_by})"
+        first_truncate = f"struct(CAST({literal(emptied_at)} AS timestamp_ntz), {removed_by})"
+        # The first truncate takes all stored rows that are left, so no later delete can change their fate.
+        precedes_it = f"struct(seq.received_at, seq.push_id) < {first_truncate}"
+        self._meets_stored = "true" if emptied_by is None else precedes_it
         stored = out.table("stored", extend(database.read(table.name), _born=_STORED_ORDER, _removed_by=removed_by))
         self._rows = Overlay.on(stored, TableSpec.from_schema(table.name, stored.schema, keys=["_born"]), out)
 
@@ -82,9 +86,10 @@ class _Lifetimes:
     def apply(self, arrived: PushLog, batch_id: int) -> None:
         """A push's stop only ever moves to an earlier line, so a line that is set aside stays there."""
         changes, earlier = self._checked(arrived), self._accepted.read(batch_id)
-        faults = union_all([extend(self._faults.read(batch_id), known="first_bad_line"), changes.first_faults()])
-        stops = summarize(extend(faults, _key="push_id"), ["_key"], _stop="min(first_bad_line)", _old_stop="min(known)")
-        stops = materialize(stops)
+        self._faults.commit(changes.first_faults(), batch_id)
+        faults = self._faults.read_batches(self._faults.batch_ids(batch_id + 1))
+        faults = extend(faults, _key="push_id", known=f"IF(_batch < {batch_id}, first_bad_line, NULL)")
+        stops = materialize(summarize(faults, ["_key"], _stop="min(first_bad_line)", _old_stop="min(known)"))
 
         overtaken = look_up(earlier, "push_id", stops.where("NOT _stop <=> _old_stop"), "inner")
         overtaken = overtaken.where("line_no > _stop AND (line_no > _old_stop) IS NOT TRUE")
@@ -93,7 +98,6 @@ class _Lifetimes:
         commits = {
             self._rows.changed: self._changed_rows(decided, earlier, stops),
             self._accepted: extend(decided.lines.where("fault IS NULL"), was_applied="true"),
-            self._faults: changes.first_faults(),
             self._unapplied: decided.unapplied(),
         }
         commit_all(batch_id, commits)
@@ -106,20 +110,23 @@ class _Lifetimes:
     def _changed_rows(self, decided: ChangeSet, earlier: DataFrame, stops: DataFrame) -> DataFrame:
         """Settle the new rows and those that a new or withdrawn delete equals, and drop those of withdrawn inserts."""
 
-        def standing(rows: DataFrame, seq: str) -> DataFrame:
-            checked = look_up(rows, f"{seq}.push_id", stops).where(f"({seq}.line_no > _stop) IS NOT TRUE")
-            return checked.selectExpr(*quoted(rows.columns))
+        def with_standing(rows: DataFrame, seq: str) -> DataFrame:
+            checked = look_up(rows, f"{seq}.push_id", stops)
+            return checked.selectExpr(*quoted(rows.columns), f"({seq}.line_no > _stop) IS NOT TRUE AS _stands")
 
         def rows_of(lines: DataFrame) -> DataFrame:
             return lines.where(CREATES_ROW).selectExpr(*named(inserted_values(self._table)), "seq AS _born")
 
         applied, withdrawn = decided.lines.where("fault IS NULL"), decided.lines.where("was_applied")
-        deletes = union_all([earlier.where(_DELETES), applied.where(_DELETES), self._truncates])
-        matcher = Matcher.for_probes(self._table, deletes)
-        older = self._rows.stored.drop("_removed_by").unionByName(rows_of(earlier))
-        reached = reached_rows(older, applied.unionByName(withdrawn).where(_DELETES), matcher)
-        rows = materialize(standing(reached, "_born").unionByName(rows_of(applied)))
-        settled = extend(with_removals(rows, standing(deletes, "seq"), matcher), _removed_by="_removed_at.push_id")
+        news = extend(decided.lines.where("fault IS NULL OR was_applied"), _is_news="true")
+        deletes = union_all([earlier.where(_DELETES), news.where(_DELETES), self._truncates])
+        deletes = materialize(with_standing(deletes.select("seq", "data", "match_on", "_is_news"), "seq"))
+        matcher, new_deletes = Matcher.for_probes(self._table, deletes), deletes.where("_is_news")
+
+        stored = reached_rows(self._rows.stored.drop("_removed_by"), new_deletes.where(self._meets_stored), matcher)
+        added = with_standing(reached_rows(rows_of(earlier), new_deletes, matcher), "_born")
+        rows = materialize(union_all([stored, added.where("_stands").drop("_stands"), rows_of(applied)]))
+        settled = extend(with_removals(rows, deletes.where("_stands"), matcher), _removed_by="_removed_at.push_id")
         return self._rows.changes(rows.unionByName(rows_of(withdrawn)).selectExpr("_born AS _key"), settled)
 
 

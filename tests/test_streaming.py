@@ -10,7 +10,8 @@ import pytest
 from rowferry import Push, PushLog, PushRefused
 from rowferry.operators.matching import Matcher
 from rowferry.operators.push_log import LINES_SCHEMA, REQUESTS_SCHEMA
-from rowferry.operators.removals import reached_rows
+from rowferry.operators.ordering import Sequences
+from rowferry.operators.removals import reached_rows, with_removals
 from rowferry.plans.registry import JOBS
 from rowferry.streaming.arrivals import each_arrival
 from rowferry.streaming.batches import BatchTable
@@ -126,6 +127,39 @@ def test_a_delete_moves_only_the_rows_that_it_may_reach(spark, scattered):
     assert tuples(reached) == [(7, born) for born in range(7, 5000, 1000)]
 
 
+def test_only_values_that_a_delete_asks_for_are_sorted(spark, monkeypatch):
+    sorted_rows, sequences_of = [], Sequences.of
+
+    def counting(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return sequences_of(rows, *arguments)
+
+    monkeypatch.setattr(Sequences, "of", counting)
+    rows = spark.range(5000).selectExpr("int(nullif(id % 1000, 0)) AS n", "id AS _born")
+    deletes = frame_of(spark, [(7, 2500), (7, 2500), (None, 2600), (1000, 2700)], "n int, seq bigint")
+    deletes = deletes.selectExpr("struct(n) AS data", "array('n') AS match_on", "seq")
+    settled = with_removals(rows, deletes, Matcher(table("tally", n="integer"), [["n"]]))
+    assert tuples(settled.where("_removed_at IS NOT NULL")) == [(7, born, 2500) for born in (7, 1007, 2007)]
+    assert settled.count() == 5000 and sorted_rows == [7]
+
+
+def test_a_delete_after_a_truncate_leaves_the_stored_rows_unwritten(spark, out, tmp_path):
+    tally = database_of(spark, {table("tally", n="integer"): [(1,), (2,), (2,), (None,)]})
+    requests = ("tally", "delete", "n"), ("tally", "truncate"), ("tally", "delete", "n")
+    log = arriving_log(spark, inbox := tmp_path / "inbox", *requests)
+
+    def lineage():
+        return tuples(run_requests(tally, log, "tally", out, lineage=True).drain())
+
+    deliver(inbox, (1, 1, 0, {"n": 2}), (2, 1, 0, {"n": 2}), (2, 1, 0, {"n": 2}), (2, 2, 0, {"n": None}))
+    assert lineage() == [(1, None, 1), (2, 1, 2), (2, None, 1), (2, None, 1), (None, None, 1)]
+    assert spark.read.parquet(out.path("tally/_batch=0")).count() == 1
+    deliver(inbox, (0, 2, 0, {"n": 2}))
+    assert lineage() == [(1, None, 1), (2, 1, 2), (2, None, 0), (2, None, 0), (None, None, 1)]
+    deliver(inbox, (0, 1, 0, {"n": "bad"}))
+    assert lineage() == [(1, None, 1), (2, 1, 2), (2, None, 1), (2, None, 1), (None, None, 1)]
+
+
 @pytest.mark.parametrize(("options", "expected"), [({}, [(0,)]), ({"strays": True}, [(0,), (1,), (9,)])])
 def test_lines_of_other_pushes_reach_a_batch_only_if_asked_for(spark, out, tmp_path, options, expected):
     log, seen = arriving_log(spark, inbox := tmp_path / "inbox", ("item", "insert"), ("box", "insert")), []
