Let each destination of stream_route_lines read only its own lines

Symptom: stream_route_lines stored each batch's checked lines in one table, and the writer of every table's folder and of the quarantine scanned much of it again.
Evidence: On ten times sf0.1, the seven writers read 4,911,249 rows to write 971,479. Sorting the lines let Parquet skip only some of the other destinations' pages.
Fix: Store the checked lines partitioned by destination instead of sorted, so that each writer opens only its own files.
Effect: at 1 GB of input CPU 1360 -> 1509 s, shuffle 2.82 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 1.90 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 13126 -> 8936 s, shuffle 18.20 -> 19.23 GB, spill 1.08 -> 0.12 GB, read 14.35 -> 12.59 GB, longest task 443 -> 323 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1357 -> 1450 s, shuffle 2.82 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.90 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -106,6 +106,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_divided(rows: DataFrame, by: str) -> DataFrame:
+    """Like ``materialize``, with a folder per value of the column ``by``, so that a filter on it skips the others."""
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.partitionBy(by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def releases_scratch(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator of many passes store its result, and then remove the scratch tables of those passes."""
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from rowferry.functions.sql import key_of, literal, packed
+from rowferry.functions.sql import choose, key_of, literal, packed
 from rowferry.model import Catalog, TableSpec
 from rowferry.operators.changes import ChangeSet, misses_primary_key
 from rowferry.operators.frames import extend, keys_in, look_up, summarize, union_all
@@ -16,7 +16,7 @@ from rowferry.operators.lines import LINE_ID, checked_lines, with_data
 from rowferry.operators.mutate import CREATES_ROW, apply_effects, creations_of, effects_of, merged_effects
 from rowferry.operators.push_log import PushLog
 from rowferry.sources.outputs import OutputFolder
-from rowferry.sources.storage import materialize
+from rowferry.sources.storage import materialize, materialize_divided
 from rowferry.streaming.arrivals import before_arrivals, each_arrival
 from rowferry.streaming.batches import BatchTable, StreamJob, commit_all
 
@@ -128,11 +128,14 @@ def route_lines(log: PushLog, catalog: Catalog, out: OutputFolder) -> StreamJob:
     nothing = checked(before_arrivals(log))
     folders = {name: BatchTable(out, f"changes/{name}", share_of(name, nothing).schema) for name in catalog.names}
     folders["quarantine"] = BatchTable(out, "quarantine", share_of("quarantine", nothing).schema)
+    numbers = {destination: str(number) for number, destination in enumerate(folders)}
+    route = choose("IF(fault IS NULL, table_name, 'quarantine')", numbers)
 
     def handle(arrived: PushLog, batch_id: int) -> None:
-        # Sorted, so that each destination's scan can skip the pages of the others.
-        lines = materialize(checked(arrived).sortWithinPartitions("fault", "table_name"))
-        commit_all(batch_id, {folder: share_of(destination, lines) for destination, folder in folders.items()})
+        # Stored by destination, so that each one reads only its own lines.
+        lines = materialize_divided(extend(checked(arrived), _route=route), "_route")
+        shares = {folders[name]: share_of(name, lines.where(f"_route = {number}")) for name, number in numbers.items()}
+        commit_all(batch_id, shares)
 
     def contents() -> DataFrame:
         held = union_all(

@@ -106,3 +106,10 @@ def shuffled_rows(frame):
 
     frame.collect()
     return below(frame._jdf.queryExecution().executedPlan())
+
+
+def scanned_rows(frame):
+    """How many rows the scans of a DataFrame without shuffles read."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))

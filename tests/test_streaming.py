@@ -17,12 +17,21 @@ from rowferry.streaming.arrivals import each_arrival
 from rowferry.streaming.batches import BatchTable
 from rowferry.streaming.files import push_arriving_files
 from rowferry.streaming.holding import hold_children
-from rowferry.streaming.loads import replicate
+from rowferry.streaming.loads import replicate, route_lines
 from rowferry.streaming.requests import run_requests
 from tests.model import pulls, pushes
 from tests.model.world import by_key
 from tests.small_tables import ITEM, ITEM_PUSHES, RELATIONS, database_of, table
-from tests.support import arrow_table, assert_same_rows, frame_of, records, shuffled_rows, text_lines, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    frame_of,
+    records,
+    scanned_rows,
+    shuffled_rows,
+    text_lines,
+    tuples,
+)
 
 START = datetime.datetime(2025, 1, 1)
 
@@ -172,6 +181,28 @@ def test_lines_of_other_pushes_reach_a_batch_only_if_asked_for(spark, out, tmp_p
     assert seen == expected
 
 
+def test_each_destination_reads_only_its_own_lines(spark, warehouse, out, tmp_path, monkeypatch):
+    log = arriving_log(spark, inbox := tmp_path / "inbox", ("item", "insert"), ("box", "upsert"), ("item", None))
+    scanned, commit = {}, BatchTable.commit
+
+    def counting(folder, rows, batch_id):
+        scanned[folder.name, batch_id] = scanned_rows(rows)
+        commit(folder, rows, batch_id)
+
+    monkeypatch.setattr(BatchTable, "commit", counting)
+    deliver(inbox, *((push, 1, 0, {"id": 5}) for push in (0, 0, 1, 2, 9)), (0, 2, 0, {"id": 6}), (1, 2, 0, None))
+    deliver(inbox)
+    assert tuples(route_lines(log, warehouse.catalog, out).drain()) == [
+        ("box", "upsert", 1, 1),
+        ("item", "insert", 2, 1),
+        ("quarantine", "bad_request", 2, 2),
+        ("quarantine", "malformed", 1, 1),
+    ]
+    assert {batch_id for _, batch_id in scanned} == {0, 1}
+    read = {name: rows for (name, _), rows in scanned.items() if rows}
+    assert read == {"changes/item": 2, "changes/box": 1, "quarantine": 3}
+
+
 def test_requests_in_any_mode_run_on_a_keyed_table(spark, out, tmp_path):
     requests = ("item", "delete"), ("item", "insert"), ("item", "update", "qty"), ("item", "upsert")
     log = arriving_log(spark, inbox := tmp_path / "inbox", *requests)
